@@ -36,8 +36,8 @@ def _sequence_words(text: Column) -> Column:
     return last_items(unpunctuated_words(text), SEQUENCE_LENGTH)
 
 
-SENTIMENT_WORDS = Recipe("sentiment_words", lowercase_words, (1,), 65_536, regularization=0.1)
-SENTIMENT_NGRAMS = Recipe("sentiment_ngrams", lowercase_words, (1, 2, 3), 5_460, regularization=0.1)
+SENTIMENT_WORDS = Recipe("sentiment_words", lowercase_words, (1,), 65_536, regularization=0.3)
+SENTIMENT_NGRAMS = Recipe("sentiment_ngrams", lowercase_words, (1, 2, 3), 5_460, regularization=0.3)
 AI_TWEETS = Recipe("ai_classifier", _sequence_words, (1,), VOCABULARY_SIZE - FIRST_WORD_ID, regularization=0.05)
 
 

@@ -27,7 +27,7 @@ class TopicModel:
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, key: str, n_topics: int = 10, iterations: int = 40, seed: int = 1
+        cls, documents: DataFrame, key: str, n_topics: int = 10, iterations: int = 20, seed: int = 1
     ) -> "TopicModel | None":
         """Learn from the ``terms`` of documents with a unique ``key``; None if there is no term at all."""
         laid_out = materialize(in_fixed_layout(documents.select(key, "terms"), key))
