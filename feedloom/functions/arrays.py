@@ -39,17 +39,17 @@ def ngrams(words: Column, lengths: Iterable[int]) -> Column:
     """Every run of ``n`` neighbouring words joined by spaces, for each ``n`` in ``lengths`` in turn."""
 
     def runs(items: Column, n: int) -> Column:
-        if n == 1:
-            return items
-        starts = F.slice(items, 1, F.greatest(F.size(items) - (n - 1), F.lit(0)))
-        return F.transform(starts, lambda _, start: F.array_join(F.slice(items, start + 1, n), " "))
+        def ending_in(last: Column, start: Column) -> Column:
+            return F.concat_ws(" ", items[start], *[items[start + step] for step in range(1, n - 1)], last)
+
+        return items if n == 1 else F.transform(F.slice(items, n, F.size(items)), ending_in)
 
     return let(words, lambda items: F.concat(*[runs(items, n) for n in lengths]))
 
 
 def last_items(items: Column, count: int) -> Column:
     """The last ``count`` elements of an array, or all of them if it is shorter."""
-    return let(items, lambda held: F.slice(held, F.greatest(F.size(held) - (count - 1), F.lit(1)), count))
+    return let(items, lambda held: F.when(F.size(held) > count, F.slice(held, -count, count)).otherwise(held))
 
 
 def pad_right(items: Column, length: int, filler: Column) -> Column:

@@ -4,6 +4,8 @@ The patterns use possessive quantifiers and start only at word borders, so their
 linear in the length of a text. ``(?U)`` makes ``\\s`` mean all Unicode white space.
 """
 
+import re
+import string
 from functools import reduce
 
 from pyspark.sql import Column
@@ -16,6 +18,9 @@ WHITE_SPACE = (
 )
 
 NO_TAGS = "no tags"
+LETTER_RUN = "[a-z]+"
+
+_PUNCTUATION = string.punctuation.replace("'", "")
 
 # Words whose full stop does not end a sentence, besides single letters.
 ABBREVIATIONS = ("Mr", "Mrs", "Ms", "Dr", "Prof", "St", "Jr", "Sr", "Co", "Inc", "Ltd", "No", "vs", "etc")
@@ -36,6 +41,15 @@ def find_all(text: Column, pattern: str, group: int = 0) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), group)
 
 
+def pieces_between(text: Column, separators: str) -> Column:
+    """The non-empty pieces between any of some characters.
+
+    Java tests characters that are listed one by one with a single lookup, which is several
+    times faster than a class of ranges.
+    """
+    return find_all(text, f"[^{re.escape(separators)}]+")
+
+
 def first_non_empty(*texts: Column) -> Column:
     """The first text that is neither null nor empty, else the empty text."""
     return F.coalesce(*[F.nullif(text, F.lit("")) for text in texts], F.lit(""))
@@ -54,22 +68,22 @@ def hashtags(text: Column) -> Column:
 
 def verbatim_words(text: Column) -> Column:
     """The pieces between spaces and line breaks, exactly as written."""
-    return find_all(text, r"[^ \r\n]++")
+    return pieces_between(text, " \r\n")
 
 
 def lowercase_words(text: Column) -> Column:
     """The lower-cased pieces between ASCII white space; punctuation stays attached."""
-    return find_all(F.lower(text), r"\S++")
+    return pieces_between(F.lower(text), string.whitespace)
 
 
 def letter_words(text: Column) -> Column:
     """The runs of the letters a to z in the lower-cased text."""
-    return find_all(F.lower(text), "[a-z]++")
+    return find_all(F.lower(text), LETTER_RUN)
 
 
 def unpunctuated_words(text: Column) -> Column:
     """Lower-cased words parted by spaces, tabs, line feeds and ASCII punctuation other than ``'``."""
-    return find_all(F.lower(text), r"[^ \t\n!-&(-/:-@\[-`{-~]++")
+    return pieces_between(F.lower(text), " \t\n" + _PUNCTUATION)
 
 
 def normalized_words(text: Column) -> Column:
@@ -79,7 +93,7 @@ def normalized_words(text: Column) -> Column:
 
 def display_words(text: Column) -> Column:
     """Lower-cased words of two or more characters: Unicode letters with inner apostrophes."""
-    return find_all(F.lower(text), r"\p{L}(?:'*+\p{L})++")
+    return find_all(F.lower(text), r"\p{L}(?:'*+\p{L}+)++")
 
 
 def prose_words(text: Column) -> Column:

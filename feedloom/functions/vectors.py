@@ -39,6 +39,10 @@ def cosine_to(vector: Column, target: Sequence[float] | None) -> Column:
     return F.try_divide(dot, norm(vector) * math.hypot(*target))
 
 
-def mean_vector(vector: Column, dimensions: int) -> Column:
-    """Aggregate: the element-wise mean of a group's vectors, combined before the shuffle."""
-    return F.array(*[F.avg(vector[index]) for index in range(dimensions)])
+def mean_vector(column: str, dimensions: int) -> Column:
+    """Aggregate: the element-wise mean of a group's non-null vectors, null if it has none.
+
+    The sums are combined before the shuffle, and all of them share one count.
+    """
+    sums = F.expr(f"array({', '.join(f'sum(`{column}`[{index}])' for index in range(dimensions))})")
+    return F.when(F.count(column) > 0, let(F.count(column), lambda count: F.transform(sums, lambda x: x / count)))

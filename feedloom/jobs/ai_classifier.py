@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import strip
+from feedloom.jobs.datasets import read_annotated
 from feedloom.models.label_model import LabelModel
 from feedloom.models.text_classifier import AI_TWEETS, TextClassifier
 from feedloom.operators.dedup import distinct_texts
-from feedloom.operators.labelling import verdict, with_votes
+from feedloom.operators.labelling import ABSTAIN, verdict, with_votes
 from feedloom.operators.metrics import classification_report
+from feedloom.operators.splits import TRAIN
 from feedloom.storage import folders
 from feedloom.storage.workspace import Workspace
 
@@ -39,7 +41,9 @@ def load_ai_classifier(workspace: Workspace, version: int) -> TextClassifier:
     return TextClassifier.load(workspace.spark, _model_folder(workspace, version), AI_TWEETS)
 
 
-def evaluate_ai_classifier(model: TextClassifier, gold_rows: DataFrame, workspace: Workspace, version: int) -> DataFrame:
+def evaluate_ai_classifier(
+    model: TextClassifier, gold_rows: DataFrame, workspace: Workspace, version: int
+) -> DataFrame:
     """Score rows with a ``gold`` label into ``ai_classifier_test_<version>``, log the report, return the table."""
     scored = gold_rows.select("row_id", "gold", model.probability(F.col("text")).alias("ai_prob"))
     table = f"ai_classifier_test_{version}"
@@ -49,5 +53,13 @@ def evaluate_ai_classifier(model: TextClassifier, gold_rows: DataFrame, workspac
     return workspace.table(table)
 
 
+def train_on_exports(workspace: Workspace, version: int) -> DataFrame:
+    """Learn the weak labels of a version's exported train split; return the scores on its corrected test split."""
+    train, test = (read_annotated(workspace, split, version) for split in (TRAIN, "test"))
+    model = ensure_ai_classifier(workspace, version, lambda: train.select("text", F.col("slabel").alias("label")))
+    decided = test.where(F.col("label") != ABSTAIN).withColumnRenamed("label", "gold")
+    return evaluate_ai_classifier(model, decided, workspace, version)
+
+
 def _model_folder(workspace: Workspace, version: int) -> str:
     return workspace.path("models", AI_TWEETS.name, str(version))

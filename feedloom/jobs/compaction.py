@@ -1,20 +1,25 @@
 """Rewriting the many small files that streams leave behind."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.dates import tweet_time, utc_day
+from feedloom.storage import folders
 from feedloom.storage.layout import file_report, write_compacted
 
 UNKNOWN_DAY = "unknown"
 MAX_FILE_ROWS = 100_000
 
 
-def compact_by_day(tweets: DataFrame, folder: str, unique_key: str, max_file_rows: int = MAX_FILE_ROWS) -> DataFrame:
-    """Replace ``folder`` by one sub-folder per UTC day of creation; return a report on its files.
+def compact_by_day(
+    spark: SparkSession, source: str, folder: str, unique_key: str, max_file_rows: int = MAX_FILE_ROWS
+) -> DataFrame:
+    """Replace ``folder`` by the tweets in ``source``, one sub-folder per UTC day; return a report on its files.
 
-    Tweets whose date cannot be read go to the day ``unknown``.
+    Tweets whose date of creation cannot be read go to the day ``unknown``.
     """
+    if f"{folders.absolute(spark, source)}/".startswith(f"{folders.absolute(spark, folder)}/"):
+        raise ValueError(f"replacing {folder} would destroy the tweets that are to be compacted")
     day = F.coalesce(utc_day(tweet_time(F.col("created_at"))).cast("string"), F.lit(UNKNOWN_DAY))
-    write_compacted(tweets.withColumn("day", day), folder, "day", unique_key, max_file_rows)
-    return file_report(tweets.sparkSession, folder, "day")
+    write_compacted(spark.read.parquet(source).withColumn("day", day), folder, "day", unique_key, max_file_rows)
+    return file_report(spark, folder, "day")

@@ -1,12 +1,11 @@
 """One whole turn of the model cycle: collect, build datasets, correct, train, score, serve."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.jobs.ai_classifier import ensure_ai_classifier, evaluate_ai_classifier
-from feedloom.jobs.datasets import export_annotated, prepare_datasets
+from feedloom.jobs.ai_classifier import train_on_exports
+from feedloom.jobs.datasets import export_annotated, prepare_datasets, read_annotated
 from feedloom.operators.listings import dashboard_page, tagger_pages
-from feedloom.operators.splits import TRAIN
 from feedloom.sources.tweets import flatten_tweets
 from feedloom.storage.workspace import Workspace
 from feedloom.streaming.collection import DEFAULT_BUDGET, collect_tweets
@@ -35,14 +34,12 @@ def run_model_cycle(
     collected = collect_tweets(feed, workspace, version, budget, trigger)
     prepare_datasets(workspace, term_lists, version, overwrite, archive)
     exported = export_annotated(workspace, edits, version, overwrite)
-    train, test = (exported.where(F.col("split") == split) for split in (TRAIN, "test"))
-    model = ensure_ai_classifier(workspace, version, lambda: train.select("text", F.col("slabel").alias("label")))
-    tested = evaluate_ai_classifier(model, test.where("label >= 0").withColumnRenamed("label", "gold"), workspace, version)
+    tested = train_on_exports(workspace, version)
     scored = score_ai_tweets(flatten_tweets(feed), workspace, version, trigger)
     workspace.save_table(dashboard_page(scored, "message_id", 1), "dashboard_page", "replace")
-    workspace.save_table(tagger_pages(test, [1]), "tagger_page", "replace")
+    workspace.save_table(tagger_pages(read_annotated(workspace, "test", version), [1]), "tagger_page", "replace")
 
-    def rows_by(step: str, rows: DataFrame, group) -> DataFrame:
+    def rows_by(step: str, rows: DataFrame, group: Column) -> DataFrame:
         counts = rows.groupBy(F.concat(group, F.lit(" rows")).alias("measure")).count()
         return counts.select(F.lit(step).alias("step"), "measure", F.col("count").cast("double").alias("value"))
 

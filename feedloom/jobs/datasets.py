@@ -16,7 +16,7 @@ from feedloom.operators.ranking import KeyOrder
 from feedloom.operators.splits import FIXED_SIZES, TRAIN, with_fixed_split
 from feedloom.sources.files import refuse_existing, write_parquet
 from feedloom.storage.batches import BATCH_ID
-from feedloom.storage.folders import materialize, stage
+from feedloom.storage.folders import stage
 from feedloom.storage.workspace import Workspace
 
 SPLITS = (*FIXED_SIZES, TRAIN)
@@ -53,17 +53,21 @@ def prepare_datasets(
         stored = [workspace.path("tables", name) for name in (unique_table, *tables.values())]
         refuse_existing(spark, *stored, *exports.values())
 
-    unique = materialize(first_per_text(tweets).drop("n_copies"))
-    workspace.save_table(KeyOrder(unique, "row_id").numbered("text_id"), unique_table, policy)
-    dealt = with_fixed_split(workspace.table(unique_table).drop("text_id"), "row_id")
-    labelled = stage(_with_labels(KeyOrder(dealt, "row_id", within="split").numbered("text_id"), term_lists), "split")
+    dealt = with_fixed_split(stage(first_per_text(tweets).drop("n_copies")), "row_id")
+    model = LabelModel.fit(with_votes(dealt.where(F.col("split") == WEAK_TRAIN), term_lists))
+    numbered = KeyOrder(dealt, "row_id", within="split").numbered("text_id", overall="_overall_id")
+    labelled = stage(_with_labels(with_votes(numbered, term_lists), model), "split")
+
+    def store_unique() -> None:
+        rows = labelled.select(*tweets.columns, F.col("_overall_id").alias("text_id"))
+        workspace.save_table(rows, unique_table, policy)
 
     def store(split: str) -> None:
-        rows = labelled.where(F.col("split") == split).drop("split")
+        rows = labelled.where(F.col("split") == split).drop("split", "_overall_id")
         workspace.save_table(rows, tables[split], policy)
         write_parquet(_with_export_id(rows), exports[split], overwrite)
 
-    run_together(spark, [partial(store, split) for split in SPLITS])
+    run_together(spark, [store_unique, *[partial(store, split) for split in SPLITS]])
     return _all_splits({split: workspace.table(table) for split, table in tables.items()})
 
 
@@ -72,7 +76,7 @@ def export_annotated(workspace: Workspace, edits: DataFrame, version: int, overw
 
     The folders lie apart from those of ``prepare_datasets``. Returns their rows.
     """
-    spark, exports = workspace.spark, _export_folders(workspace, f"{raw_table_name(version)}_annotated")
+    spark, exports = workspace.spark, _annotated_folders(workspace, version)
     tables = {split: workspace.table(split_table_name(split, version)) for split in SPLITS}
     if not overwrite:
         refuse_existing(spark, *exports.values())
@@ -85,6 +89,11 @@ def export_annotated(workspace: Workspace, edits: DataFrame, version: int, overw
     return _all_splits(dict(zip(SPLITS, run_together(spark, [partial(export, split) for split in SPLITS]))))
 
 
+def read_annotated(workspace: Workspace, split: str, version: int) -> DataFrame:
+    """One split as ``export_annotated`` has written it."""
+    return workspace.spark.read.parquet(_annotated_folders(workspace, version)[split])
+
+
 def _with_row_ids(raw: DataFrame, archive: DataFrame | None) -> DataFrame:
     """Uploaded tweets have a ``row_id``; collected ones take their ``message_id``, after the archive's ids."""
     tweets = raw if "row_id" in raw.columns else raw.withColumnRenamed("message_id", "row_id").drop(BATCH_ID)
@@ -95,18 +104,20 @@ def _with_row_ids(raw: DataFrame, archive: DataFrame | None) -> DataFrame:
     return archive.unionByName(shifted, allowMissingColumns=True)
 
 
-def _with_labels(dealt: DataFrame, term_lists: DataFrame) -> DataFrame:
-    voted, is_weak_train = with_votes(dealt, term_lists), F.col("split") == WEAK_TRAIN
-    modelled = LabelModel.fit(voted.where(is_weak_train)).transform(voted)
+def _with_labels(voted: DataFrame, model: LabelModel) -> DataFrame:
     labels = {"slabel": F.col("slabel"), "label": (F.col("is_ai") == POSITIVE).cast("int")}
-    outside_weak_train = {name: F.when(~is_weak_train, label) for name, label in labels.items()}
-    return modelled.withColumns(outside_weak_train).drop(*VOTES, "prob_ai")
+    outside_weak_train = {name: F.when(F.col("split") != WEAK_TRAIN, label) for name, label in labels.items()}
+    return model.transform(voted).withColumns(outside_weak_train).drop(*VOTES, "prob_ai")
 
 
 def _export_folders(workspace: Workspace, name: str) -> dict[str, str]:
     return {split: workspace.path("exports", name, split) for split in SPLITS}
 
 
+def _annotated_folders(workspace: Workspace, version: int) -> dict[str, str]:
+    return _export_folders(workspace, f"{raw_table_name(version)}_annotated")
+
+
 def _with_export_id(rows: DataFrame) -> DataFrame:
     return rows.withColumn("id", F.col("text_id") - 1)
 

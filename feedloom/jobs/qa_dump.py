@@ -5,7 +5,6 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from feedloom.operators.frames import run_together, small_table
 from feedloom.sources.xml_rows import infer_attributes, parse_xml_rows
@@ -59,5 +58,6 @@ def column_fill(workspace: Workspace, tables: list[str]) -> DataFrame:
         ]
         return rows.agg(F.array(*columns).alias("columns")).select(F.lit(table).alias("table_name"), F.inline("columns"))
 
-    schema = StructType.fromDDL("table_name string, column_name string, n_rows bigint, n_filled bigint")
-    return reduce(DataFrame.union, map(describe, tables)) if tables else small_table(workspace.spark, [], schema)
+    if not tables:
+        return small_table(workspace.spark, [], "table_name string, column_name string, n_rows bigint, n_filled bigint")
+    return reduce(DataFrame.union, map(describe, tables))

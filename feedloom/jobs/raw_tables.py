@@ -3,10 +3,11 @@
 import re
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.sources.files import write_parquet
+from feedloom.sources.jdbc import Database
 from feedloom.storage.workspace import MissingTableError, Workspace
 
 RAW_PREFIX = "raw_tweet_dataset_"
@@ -63,6 +64,21 @@ def download(workspace: Workspace, path: str, version: int, overwrite: bool = Fa
     return workspace.spark.read.parquet(path)
 
 
+def upload_to_database(spark: SparkSession, database: Database, path: str, version: int, if_exists: str) -> None:
+    """Like ``upload``, into a relational database. The lists of links are stored as JSON."""
+    database.write(spark.read.parquet(path), raw_table_name(version), if_exists)
+
+
+def download_from_database(
+    spark: SparkSession, database: Database, path: str, version: int, overwrite: bool = False, split_by: str = "row_id"
+) -> DataFrame:
+    """Like ``download``, from a relational database that is read in parallel over ``split_by``."""
+    stored = database.read(spark, raw_table_name(version), split_by)
+    lists = {name: F.from_json(name, "array<string>") for name in LIST_LIMITS}
+    write_parquet(stored.withColumns(lists), path, overwrite)
+    return spark.read.parquet(path)
+
+
 def broken_limits() -> Column:
     """The names of the columns in which a flattened tweet breaks the raw table's limits."""
     breaks = {name: F.coalesce(F.length(name) > limit, F.lit(True)) for name, limit in TEXT_LIMITS.items()}

@@ -5,7 +5,6 @@ import time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from feedloom.models.topics import TopicModel
 from feedloom.operators.frames import small_table
@@ -31,12 +30,11 @@ def train_topics(workspace: Workspace, lexicon: DataFrame, **options) -> DataFra
     model = TopicModel.fit(Lexicon(lexicon).topic_terms(headlines, "headline"), "message_id", **options)
     if model is None:
         log.warning("the news lake holds no headline with a term; no topic model was trained")
-        return small_table(spark, [], StructType.fromDDL("topic int, position int, term string, weight double"))
+        return small_table(spark, [], "topic int, position int, term string, weight double")
     model.save(topic_model_path(workspace))
     top_terms = model.top_terms()
     words = F.sort_array(F.collect_list(F.struct("position", "term")))["term"]
     workspace.save_table(top_terms.groupBy("topic").agg(words.alias("words")), "topics", "replace")
     run = [(str(time.time_ns() // 1_000_000), topic_model_path(workspace))]
-    info = small_table(spark, run, StructType.fromDDL("run_id string, model_path string"))
-    workspace.save_table(info, "model_info", "replace")
+    workspace.save_table(small_table(spark, run, "run_id string, model_path string"), "model_info", "replace")
     return top_terms

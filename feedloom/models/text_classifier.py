@@ -57,12 +57,16 @@ class TextClassifier:
     def fit(cls, examples: DataFrame, recipe: Recipe) -> "TextClassifier":
         """Learn vocabulary and weights from rows of ``text`` and ``label`` (0 or 1)."""
         documents = folders.materialize(examples.select("label", recipe.terms(F.col("text")).alias("terms")))
-        if documents.isEmpty():
-            raise ValueError(f"there are no examples to train {recipe.name} on")
         vocabulary = Vocabulary(documents, recipe.terms_per_length, recipe.ngram_lengths)
+        if not vocabulary.n_documents:
+            raise ValueError(f"there are no examples to train {recipe.name} on")
         idf = vocabulary.idf(MIN_DOCUMENTS)
         regression = LogisticRegression(family="binomial", maxIter=MAX_ITERATIONS, regParam=recipe.regularization)
-        fitted = regression.fit(vocabulary.weighted_vectors(documents, idf))
+        vectors = vocabulary.weighted_vectors(documents, idf).persist()
+        try:
+            fitted = regression.fit(vectors)
+        finally:
+            vectors.unpersist()
         weights = idf * fitted.coefficients.toArray()
         return cls(recipe, fitted.intercept, dict(zip(vocabulary.terms, weights.tolist())))
 

@@ -1,10 +1,10 @@
 """Which start page leads to which URL, and in how many steps."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from feedloom.operators.pages import ARTICLE_LINK, NEXT_LINK
-from feedloom.storage.folders import materialize
+from feedloom.storage.folders import stage
 
 
 def start_sections(pages: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def section_reach(starts: DataFrame, links: DataFrame) -> DataFrame:
     near. Only the pagination links are iterated over; the far more numerous article links
     are joined once at the end.
     """
-    links = materialize(links.select("field", "url", "target").distinct())
+    links = stage(links.select("field", "url", "target").distinct(), "field")
     listings = shortest_paths(starts, links.where(F.col("field") == NEXT_LINK).drop("field"))
     articles = _follow(listings, links.where(F.col("field") == ARTICLE_LINK).withColumn("length", F.lit(1)))
     paths = listings.unionByName(articles).groupBy("url").agg(F.min(F.struct("depth", "section")).alias("best"))
@@ -34,21 +34,23 @@ def shortest_paths(starts: DataFrame, edges: DataFrame) -> DataFrame:
     Pagination forms long chains, so every URL also has a shortcut whose length doubles with
     each pass: a chain of n pages takes about log2(n) passes. Shortcuts are real paths, so they
     only bring the exact result sooner, and there is never more than one per URL.
+    ``edges`` is read in every pass, so it should be stored.
     """
-    edges = materialize(edges.withColumn("length", F.lit(1)))
+    edges = edges.withColumn("length", F.lit(1))
     longest_path, stride = edges.count(), 1
     shortcuts = edges.groupBy("url").agg(F.min("target").alias("target"), F.lit(1).alias("length"))
-    paths = starts.select("url", F.lit(0).alias("depth"), "section", F.lit(True).alias("improved"))
+    paths = starts.select("url", F.lit(0).alias("depth"), "section", F.lit(True).alias("improved")).distinct()
     while True:
         offers = _follow(paths.where("improved"), edges.unionByName(shortcuts))
         # On a tie the known path wins, as False sorts before True.
         candidates = paths.withColumn("improved", F.lit(False)).unionByName(offers.withColumn("improved", F.lit(True)))
         best = candidates.groupBy("url").agg(F.min(F.struct("depth", "section", "improved")).alias("best"))
-        paths = materialize(best.select("url", "best.*"))
-        if paths.where("improved").isEmpty():
+        progress = Observation()
+        paths = stage(best.select("url", "best.*").observe(progress, F.count_if("improved").alias("improved")))
+        if not progress.get["improved"]:
             return paths.drop("improved")
         if 2 * stride <= longest_path:
-            shortcuts, stride = materialize(_doubled(shortcuts)), 2 * stride
+            shortcuts, stride = stage(_doubled(shortcuts)), 2 * stride
 
 
 def _follow(paths: DataFrame, edges: DataFrame) -> DataFrame:

@@ -1,42 +1,53 @@
 """Looking up every word of a text in a side table of any size."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.arrays import constant_lookup
-from feedloom.operators.frames import collect_at_most
+from feedloom.operators.frames import collect_if_small
 from feedloom.operators.joins import lookup_join
-from feedloom.storage.folders import materialize
+from feedloom.operators.ranking import with_unique_ids
 
 INLINE_LIMIT = 20_000
 
 
 class Dictionary:
-    """A two-column table of unique, non-null string keys and their values.
+    """A two-column table of unique, non-null string keys and their non-null values.
 
-    Up to ``inline_limit`` entries travel with the query as a constant: rows are looked up
+    Up to ``inline_limit`` short entries travel with the query as a constant: rows are looked up
     where they lie, without a shuffle, in streams too. A larger table is joined instead,
     which gives the same result and needs a batch DataFrame.
     """
 
     def __init__(self, entries: DataFrame, inline_limit: int = INLINE_LIMIT):
         self._entries = entries.toDF("key", "value")
-        self._value_type = self._entries.schema["value"].dataType.simpleString()
-        inlined = collect_at_most(self._entries, inline_limit)
-        self._find = None if inlined is None else constant_lookup(dict(inlined), self._value_type)
+        value_type = self._entries.schema["value"].dataType.simpleString()
+        inlined = collect_if_small(self._entries, inline_limit)
+        self._find = None if inlined is None else constant_lookup(dict(inlined), value_type)
 
     def look_up(self, rows: DataFrame, keys: Column, output: str) -> DataFrame:
-        """Add ``output``: the value of each element of the array ``keys``, null where it has none."""
+        """Set ``output`` to the value of each element of the array ``keys``, null where it has none."""
+        return self._apply(rows, keys, output, F.transform, lambda _, value: value)
+
+    def replace(self, rows: DataFrame, keys: Column, output: str) -> DataFrame:
+        """Like ``look_up``, but an element without a value stays as it is."""
+        return self._apply(rows, keys, output, F.transform, lambda key, value: F.coalesce(value, key))
+
+    def remove(self, rows: DataFrame, keys: Column, output: str) -> DataFrame:
+        """Set ``output`` to the elements of the array ``keys`` that the dictionary does not hold."""
+        return self._apply(rows, keys, output, F.filter, lambda _, value: value.isNull())
+
+    def _apply(
+        self, rows: DataFrame, keys: Column, output: str, each: Callable, use: Callable[[Column, Column], Column]
+    ) -> DataFrame:
+        """Run the array function ``each`` over the keys; ``use`` sees a key and its value."""
         if self._find:
-            return rows.withColumn(output, F.transform(keys, self._find))
-        # The row numbers are stored, so that both sides of the last join see the same ones.
-        numbered = materialize(rows.withColumns({"_keys": keys, "_row": F.monotonically_increasing_id()}))
+            return rows.withColumn(output, each(keys, lambda key: use(key, self._find(key))))
+        numbered = with_unique_ids(rows.withColumn("_keys", keys), "_row")
         occurrences = numbered.select("_row", F.posexplode("_keys").alias("position", "key"))
-        in_order = F.sort_array(F.collect_list(F.struct("position", "value")))["value"]
-        values = (
-            lookup_join(occurrences, self._entries, "key", spread_by=["_row"])
-            .groupBy("_row")
-            .agg(in_order.alias("_values"))
-        )
-        found = F.when(F.col("_keys").isNotNull(), F.coalesce("_values", F.array()))
-        return numbered.join(values, "_row", "left").withColumn(output, found).drop("_row", "_keys", "_values")
+        in_order = F.sort_array(F.collect_list(F.struct("position", "value")))["value"].alias("_values")
+        values = lookup_join(occurrences, self._entries, "key", spread_by=["_row"]).groupBy("_row").agg(in_order)
+        result = each("_keys", lambda key, position: use(key, F.col("_values")[position]))
+        return numbered.join(values, "_row", "left").withColumn(output, result).drop("_row", "_keys", "_values")

@@ -4,23 +4,32 @@ A mention is a term written exactly as listed, with no ASCII letter or digit dir
 or after it. Amounts of money are recognised by their form.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.arrays import constant, let
-from feedloom.functions.patterns import any_of
+from feedloom.functions.patterns import NOTHING, any_of
 from feedloom.functions.text import find_all
 from feedloom.operators.dictionary import INLINE_LIMIT, Dictionary
-from feedloom.operators.frames import collect_at_most, with_column_once
+from feedloom.operators.frames import collect_if_small, with_column_once
 
 PERSON, MONEY = "PERSON", "MONEY"
 NAME_LISTS = (PERSON, "ORG", "GPE", "DATE")
 MASK = "[MASKED]"
 
 _AMOUNT = r"\$[0-9]++(?:\.[0-9]++)?"
-_WORD_CHARACTER = "[A-Za-z0-9]"
+_WORD_CHARACTER = r"\p{Alnum}"
+
+
+def _mention_pattern(terms: Sequence[str]) -> str:
+    """Matches a mention of any term. Most places in a text fail the first, cheapest test."""
+    if not terms:
+        return NOTHING
+    initials = re.escape("".join(sorted({term[0] for term in terms})))
+    return f"(?=[{initials}])(?<!{_WORD_CHARACTER}){any_of(terms)}(?!{_WORD_CHARACTER})"
 
 
 def _segments(text: Column) -> Column:
@@ -43,7 +52,7 @@ class Gazetteer:
         self.types = tuple(types)
         self._inline_limit = inline_limit
         self._terms = term_lists.where(F.col("list_name").isin(*types) & (F.col("term") != ""))
-        self._inlined = collect_at_most(self._terms.select("list_name", "term"), inline_limit)
+        self._inlined = collect_if_small(self._terms.select("list_name", "term"), inline_limit)
 
     def tag(self, rows: DataFrame) -> DataFrame:
         """One row per row and entity type in its ``text``, with the type as ``ner``.
@@ -52,12 +61,11 @@ class Gazetteer:
         """
         text = F.col("text")
         if self._inlined is None:
-            prepared = self._with_mentions(rows)
-            last = {kind: self._last_joined(kind) for kind in self.types}
+            prepared, last_mention = self._with_mentions(rows), self._last_joined
         else:
-            prepared = rows.withColumn("_backwards", F.reverse(text))
-            last = {kind: self._last_inlined(kind) for kind in self.types}
-        last[MONEY] = F.try_element_at(find_all(text, _AMOUNT), F.lit(-1))
+            prepared, last_mention = rows, self._last_inlined
+        last = {kind: last_mention(kind) for kind in self.types}
+        last[MONEY] = F.when(text.contains("$"), F.try_element_at(find_all(text, _AMOUNT), F.lit(-1)))
         candidates = [F.struct(F.lit(kind).alias("ner"), word.alias("word")) for kind, word in last.items()]
         return prepared.select(*rows.columns, F.inline(F.array(*candidates))).where(F.col("word") != "")
 
@@ -68,18 +76,18 @@ class Gazetteer:
         """
         if self._inlined is None:
             return self._mask_joined(rows)
-        pattern = self._pattern(term for _, term in self._inlined)
-        pieces = rows.withColumn("masked", F.regexp_replace("text", pattern, MASK))
-        return pieces.withColumn("n_masked", F.zeroifnull(F.regexp_count("text", F.lit(pattern))))
-
-    @staticmethod
-    def _pattern(terms) -> str:
-        return f"(?<!{_WORD_CHARACTER}){any_of(terms)}(?!{_WORD_CHARACTER})"
+        pattern = _mention_pattern([term for _, term in self._inlined])
+        n_masked = F.when(F.col("masked").contains(MASK), F.regexp_count("text", F.lit(pattern))).otherwise(0)
+        return rows.withColumn("masked", F.regexp_replace("text", pattern, MASK)).withColumn("n_masked", n_masked)
 
     def _last_inlined(self, kind: str) -> Column:
-        """Read backwards, the wanted mention is simply the first match, overlaps or not."""
-        pattern = self._pattern(term[::-1] for list_name, term in self._inlined if list_name == kind)
-        return F.reverse(F.regexp_extract("_backwards", pattern, 0))
+        """Read backwards, the wanted mention is simply the first match, overlaps or not.
+
+        Names begin with rarer letters than they end with, so a forward search first rules out most texts.
+        """
+        terms = [term for list_name, term in self._inlined if list_name == kind]
+        backwards = F.regexp_extract(F.reverse("text"), _mention_pattern([term[::-1] for term in terms]), 0)
+        return F.when(F.col("text").rlike(_mention_pattern(terms)), F.reverse(backwards))
 
     @staticmethod
     def _last_joined(kind: str) -> Column:

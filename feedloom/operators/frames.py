@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from feedloom.functions.arrays import constant
 from feedloom.session import task_count
 
+SMALL_ROW_BYTES = 1024
+
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters must not compute again.
@@ -27,8 +29,21 @@ def collect_at_most(rows: DataFrame, limit: int) -> list[Row] | None:
     return fetched if len(fetched) <= limit else None
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+def collect_if_small(rows: DataFrame, limit: int) -> list[Row] | None:
+    """Like ``collect_at_most``, but also None if any row takes more than ``SMALL_ROW_BYTES`` as JSON.
+
+    Rows are measured where they lie, so neither many rows nor one huge row is ever fetched.
+    """
+    row = F.struct("*")
+    measured = collect_at_most(rows.select(F.when(F.octet_length(F.to_json(row)) <= SMALL_ROW_BYTES, row)), limit)
+    if measured is None or any(small is None for (small,) in measured):
+        return None
+    return [small for (small,) in measured]
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A few rows of numbers and texts, such as a log entry, as a DataFrame that is written as one file."""
+    schema = StructType.fromDDL(columns)
     records = constant([dict(zip(schema.names, row, strict=True)) for row in rows], f"array<{schema.simpleString()}>")
     return spark.range(1, numPartitions=1).select(F.inline(records))
 

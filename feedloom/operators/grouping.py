@@ -7,10 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.arrays import let
-from feedloom.session import task_count
 
-# How the partial results of each aggregate are put together.
-_MERGES = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
+# How each aggregate is computed per salt, and how those results are put together.
+_STEPS = {
+    "count": (F.count, F.sum),
+    "count_distinct": (F.count_distinct, F.sum),
+    "sum": (F.sum, F.sum),
+    "min": (F.min, F.min),
+    "max": (F.max, F.max),
+}
 
 
 def skew_report(rows: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
@@ -45,22 +50,35 @@ def skew_report(rows: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def shuffle_balance(rows: DataFrame, table: str, keys: Sequence[str], n_partitions: int) -> DataFrame:
+    """One row per candidate key: how a shuffle by it would fill ``n_partitions``, found without that shuffle.
+
+    ``imbalance`` is how many times more rows the largest partition would get than its fair share.
+    """
+    targets = [F.struct(F.lit(f"{table}.{key}"), F.pmod(F.hash(key), F.lit(n_partitions))) for key in keys]
+    dealt = rows.select(F.inline(F.array(*targets)).alias("key_name", "partition"))
+    sizes = dealt.groupBy("key_name", "partition").count()
+    return sizes.groupBy("key_name").agg(
+        (n_partitions - F.count("*")).alias("n_empty"),
+        F.max("count").alias("max_rows"),
+        (F.max("count") * n_partitions / F.sum("count")).alias("imbalance"),
+    )
+
+
 def salted_aggregate(
-    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], aggregates: Mapping[str, tuple[str, str]]
+    rows: DataFrame, keys: Sequence[str], spread_by: str, aggregates: Mapping[str, tuple[str, str]], salts: int = 64
 ) -> DataFrame:
     """Aggregate in two steps, first per key and salt; ``aggregates`` maps outputs to (function, column).
 
-    A plain ``groupBy`` already combines rows before its shuffle. This one is for input whose
-    partitions are themselves skewed, so that one task would fold most of a hot key alone.
+    A plain ``groupBy`` sends one partial row per task to the single task that owns a key. Here
+    ``salts`` tasks share that merge. Equal values of ``spread_by`` get the same salt, so the
+    function ``count_distinct`` is exact for that column, and for no other.
     """
-    n_tasks = task_count(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(n_tasks)))
-    partial = (
-        salted.repartition(n_tasks, *keys, "_salt")
-        .groupBy(*keys, "_salt")
-        .agg(*[F.call_function(function, F.col(column)).alias(name) for name, (function, column) in aggregates.items()])
-    )
-    return partial.groupBy(*keys).agg(*[_MERGES[function](name).alias(name) for name, (function, _) in aggregates.items()])
+    if any(function == "count_distinct" and column != spread_by for function, column in aggregates.values()):
+        raise ValueError(f"only the distinct values of {spread_by} add up over the salts")
+    first = [_STEPS[function][0](column).alias(name) for name, (function, column) in aggregates.items()]
+    second = [_STEPS[function][1](name).alias(name) for name, (function, _) in aggregates.items()]
+    return rows.groupBy(*keys, F.pmod(F.xxhash64(spread_by), F.lit(salts))).agg(*first).groupBy(*keys).agg(*second)
 
 
 def cogroup_pages(rows: DataFrame, item: str, roles: Mapping[str, str], key: str, page_span: int = 2**20) -> DataFrame:

@@ -58,15 +58,13 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequen
 def hot_key_salts(facts: DataFrame, key: str) -> dict[str, int]:
     """The number of salts for each hot key, by its label.
 
-    Two salts per task are shared out among the heaviest keys in proportion to their rows,
-    so the result is bounded by the size of the cluster and not by that of the data.
+    A key is hot if it has more rows than half of a task's fair share, and gets a salt for each
+    such half. There can be no more than two hot keys per task, however large the table is.
     """
-    budget = 2 * task_count(facts.sparkSession)
-    counts = facts.groupBy(key).count().orderBy(F.desc("count"), key).limit(budget)
-    heaviest = counts.select(_key_label(key), "count").collect()
-    n_rows = sum(count for _, count in heaviest)
-    shares = {label: count * budget // n_rows for label, count in heaviest}
-    return {label: share for label, share in shares.items() if share > 1}
+    counts = facts.groupBy(key).count()
+    half_share = F.greatest(facts.agg(F.count("*")).scalar() / (2 * task_count(facts.sparkSession)), F.lit(1))
+    salts = counts.select(_key_label(key), F.ceil(F.col("count") / half_share).alias("n_salts"))
+    return dict(salts.where(F.col("n_salts") > 1).collect())
 
 
 def left_join_around_nulls(facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
-"""The NumPy steps that run inside tasks, each on one bounded block of rows."""
+"""The NumPy steps of the vector operators. Each works on one bounded block of rows."""
 
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,9 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SCORES_AT_ONCE = 2**18
-_COLUMN_BITS, _SCORE_BITS = 22, 40
+_ROW_BITS, _SCORE_BITS = 22, 40
+_RUN_LENGTH = 16
+_BELOW_ANY_COSINE = -1.5
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -26,46 +29,85 @@ def lists(values: np.ndarray) -> pa.ListArray:
 
 
 def best_matches(queries: pa.Table, corpus: pa.Table, k: int) -> pa.Table:
-    """Replace each query's unit ``vector`` by the ``matches`` and ``similarities`` of its best ``k``.
+    """Each query's ``id`` with the ``matches`` and ``similarities`` of its best ``k``, in no particular order.
 
-    Ties go to the lowest ``id``. The matches of a query are in no particular order.
+    Both tables hold an ``id`` and a unit ``vector``. Ties go to the lowest ``id``. The best rows lie
+    in the ``k`` runs of corpus rows with the best maximum, so only those runs are ranked in full.
     """
     corpus = corpus.sort_by([("id", "descending")])
-    wanted, offered, k = matrix(queries["vector"]), matrix(corpus["vector"]), min(k, corpus.num_rows)
-    columns, similarities = [], []
-    for block in np.array_split(wanted, min(len(wanted), len(wanted) * len(offered) // _SCORES_AT_ONCE + 1)):
-        # With the column in its low bits, one integer orders by score and breaks ties.
-        ranks = ((block * 2.0**_SCORE_BITS) @ offered.T).astype(np.int64)
-        ranks <<= _COLUMN_BITS
-        ranks |= np.arange(len(offered))
-        ranks.partition(-k)
-        columns.append(ranks[:, -k:] & (2**_COLUMN_BITS - 1))
-        similarities.append((block[:, None, :] * offered[columns[-1]]).sum(axis=2))
-    return (
-        queries.drop_columns("vector")
-        .append_column("matches", lists(corpus["id"].to_numpy()[np.vstack(columns)]))
-        .append_column("similarities", lists(np.vstack(similarities)))
-    )
-
-
-def cluster_directions(sample: np.ndarray, n_clusters: int, min_members: int, passes: int = 8) -> np.ndarray:
-    """Unit centres for shuffled unit vectors, each of them the nearest to at least ``min_members``."""
-    centres = np.unique(sample[:n_clusters], axis=0)
-    for _ in range(passes):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, (sample @ centres.T).argmax(axis=1), sample)
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.divide(sums, lengths, out=centres, where=lengths > 0)
-    members = np.bincount((sample @ centres.T).argmax(axis=1), minlength=len(centres))
-    return centres[members >= min(min_members, members.max())]
+    offered, n_runs = matrix(corpus["vector"]), -(-corpus.num_rows // _RUN_LENGTH)
+    rows, similarities = [], []
+    for block in _blocks(matrix(queries["vector"]), len(offered)):
+        scores, own = np.empty((n_runs * _RUN_LENGTH, len(block))), np.arange(len(block))[:, None]
+        np.matmul(offered, block.T, out=scores[: len(offered)])
+        scores[len(offered) :] = _BELOW_ANY_COSINE
+        runs = _highest(scores.reshape(n_runs, _RUN_LENGTH, -1).max(axis=1).T, np.arange(n_runs), k)
+        shortlist = (runs[:, :, None] * _RUN_LENGTH + np.arange(_RUN_LENGTH)).reshape(len(block), -1)
+        rows.append(_highest(scores.take(shortlist * len(block) + own), shortlist, min(k, len(offered))))
+        similarities.append(np.einsum("qd,qkd->qk", block, offered[rows[-1]]))
+    matches = corpus["id"].to_numpy()[np.vstack(rows)]
+    return pa.table({"id": queries["id"], "matches": lists(matches), "similarities": lists(np.vstack(similarities))})
+
+
+def train_codebooks(sample: np.ndarray, n_centres: int, n_levels: int, passes: int = 10) -> list[np.ndarray]:
+    """K-means centres for a shuffled sample, then for what they leave unexplained, and so on."""
+    codebooks = []
+    for _ in range(n_levels):
+        centres = np.unique(sample[:n_centres], axis=0)
+        for _ in range(passes):
+            nearest = nearest_cells(sample, [centres], 1)[:, 0]
+            sizes = np.bincount(nearest, minlength=len(centres))[:, None]
+            sums = np.column_stack([np.bincount(nearest, values, len(centres)) for values in sample.T])
+            centres = np.divide(sums, sizes, out=centres, where=sizes > 0)
+        codebooks.append(centres)
+        sample = sample - centres[nearest_cells(sample, [centres], 1)[:, 0]]
+    return codebooks
+
+
+def nearest_cells(vectors: np.ndarray, codebooks: Sequence[np.ndarray], count: int) -> np.ndarray:
+    """The numbers of ``count`` cells near each vector, nearest first, by beam search.
+
+    A cell is a choice of one centre from each codebook and lies at their sum.
+    """
+    found = []
+    for block in _blocks(vectors, count * len(codebooks[0])):
+        rests, cells, own = block[:, None, :], np.zeros((len(block), 1), np.int64), np.arange(len(block))[:, None]
+        for centres in codebooks:
+            flat = rests.reshape(-1, rests.shape[2])
+            distances = (flat**2).sum(axis=1, keepdims=True) - 2 * flat @ centres.T + (centres**2).sum(axis=1)
+            parent, child = np.divmod(_lowest(distances.reshape(len(block), -1), count), len(centres))
+            rests, cells = rests[own, parent] - centres[child], cells[own, parent] * len(centres) + child
+        found.append(cells)
+    return np.vstack(found)
 
 
 def scatter_product(rows: pa.RecordBatch, directions: np.ndarray) -> np.ndarray:
     """``X.T @ X @ direction`` for each direction, where the rows' ``indices`` and ``values`` make up ``X``."""
     indices, values = (pc.list_flatten(rows[name]).to_numpy() for name in ("indices", "values"))
-    owners = pc.list_parent_indices(rows["indices"]).to_numpy()
+    indices, owners = indices.astype(np.intp), pc.list_parent_indices(rows["indices"]).to_numpy()
     products = np.empty_like(directions)
     for number, direction in enumerate(directions):
         projections = np.bincount(owners, values * direction[indices], minlength=rows.num_rows)
         products[number] = np.bincount(indices, values * projections[owners], minlength=len(direction))
     return products
+
+
+def _blocks(rows: np.ndarray, scores_per_row: int) -> list[np.ndarray]:
+    """The rows in blocks whose scores stay in the processor's cache."""
+    return np.array_split(rows, min(len(rows), len(rows) * scores_per_row // _SCORES_AT_ONCE + 1))
+
+
+def _highest(cosines: np.ndarray, numbers: np.ndarray, count: int) -> np.ndarray:
+    """The numbers that go with each row's highest cosines; the higher number wins a tie."""
+    # With the number in its low bits, one integer orders by cosine and breaks ties.
+    ranks = (cosines * 2.0**_SCORE_BITS).astype(np.int64, order="C") << _ROW_BITS | numbers
+    count = min(count, ranks.shape[1])
+    return np.partition(ranks, -count)[:, -count:] & (2**_ROW_BITS - 1)
+
+
+def _lowest(values: np.ndarray, count: int) -> np.ndarray:
+    """The columns of each row's lowest values, in ascending order of those."""
+    if count == 1:
+        return values.argmin(axis=1, keepdims=True)
+    columns = np.argpartition(values, min(count, values.shape[1]) - 1)[:, :count]
+    return np.take_along_axis(columns, np.take_along_axis(values, columns, 1).argsort(kind="stable"), 1)

@@ -5,16 +5,17 @@ every ``#`` and ``@`` and are in lower case. Only the plain space is a border, s
 ``tensorflow,`` does not match ``tensorflow``.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.arrays import ngrams
+from feedloom.functions.arrays import let, ngrams
 from feedloom.functions.patterns import any_of
-from feedloom.functions.text import delete
+from feedloom.functions.text import delete, find_all
 from feedloom.operators.dictionary import INLINE_LIMIT, Dictionary
-from feedloom.operators.frames import collect_at_most
+from feedloom.operators.frames import collect_if_small
 from feedloom.session import task_count
 
 AI, LOOKALIKE, GENERAL = "ai", "lookalike", "general"
@@ -25,6 +26,10 @@ def keyword_form(text: Column) -> Column:
     return F.lower(delete(text, "#", "@"))
 
 
+def _padded(text: Column) -> Column:
+    return F.concat(F.lit(" "), keyword_form(text), F.lit(" "))
+
+
 class KeywordLists:
     """Some named lists of a table of ``term`` and ``list_name``.
 
@@ -38,7 +43,7 @@ class KeywordLists:
         self._terms = term_lists.where(F.col("list_name").isin(*names)).select(
             "list_name", "term", keyword_form(F.col("term")).alias("phrase")
         )
-        self._inlined = collect_at_most(self._terms, inline_limit)
+        self._inlined = collect_if_small(self._terms, inline_limit)
 
     def mark(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add ``matches``, a struct that says for each list whether the text matches it."""
@@ -46,9 +51,9 @@ class KeywordLists:
             found = self._find(rows, text, "list_name")
             flags = [F.array_contains("_found", name).alias(name) for name in self.names]
             return found.withColumn("matches", F.struct(*flags)).drop("_found")
-        padded = F.concat(F.lit(" "), keyword_form(text), F.lit(" "))
-        flags = [F.coalesce(F.col("_padded").rlike(self._pattern(name)), F.lit(False)).alias(name) for name in self.names]
-        return rows.withColumn("_padded", padded).withColumn("matches", F.struct(*flags)).drop("_padded")
+        padded = F.col("_padded")
+        flags = [F.coalesce(padded.rlike(self._pattern(name)), F.lit(False)).alias(name) for name in self.names]
+        return rows.withColumn("_padded", _padded(text)).withColumn("matches", F.struct(*flags)).drop("_padded")
 
     def matching(self, rows: DataFrame, name: str) -> DataFrame:
         """The rows whose ``text`` matches one list."""
@@ -73,7 +78,18 @@ class KeywordLists:
 
     def _find(self, rows: DataFrame, text: Column, attribute: str) -> DataFrame:
         """Add ``_found``: the distinct values that the matching terms have in one attribute."""
-        lengths = [row[0] for row in self._terms.select(F.size(F.split("phrase", " "))).distinct().collect()]
         phrases = Dictionary(self._terms.groupBy("phrase").agg(F.collect_set(attribute)), self._inline_limit)
-        hits = phrases.look_up(rows, ngrams(F.split(keyword_form(text), " "), lengths or [1]), "_found")
-        return hits.withColumn("_found", F.coalesce(F.array_distinct(F.flatten(F.array_compact("_found"))), F.array()))
+        distinct = F.coalesce(F.array_distinct(F.flatten(F.array_compact("_found"))), F.array())
+        return phrases.look_up(rows, self._candidates(text), "_found").withColumn("_found", distinct)
+
+    def _candidates(self, text: Column) -> Column:
+        """The word sequences of a text that may be terms."""
+        if not self._inlined:
+            lengths = [length for (length,) in self._terms.select(F.size(F.split("phrase", " "))).distinct().collect()]
+            return ngrams(F.split(keyword_form(text), " "), lengths or [1])
+        # Terms may overlap, but at most one of each length begins at any one space.
+        by_length = defaultdict(list)
+        for term in self._inlined:
+            by_length[term.phrase.count(" ")].append(term.phrase)
+        patterns = [f" (?=({any_of(phrases)}) )" for phrases in by_length.values()]
+        return let(_padded(text), lambda padded: F.concat(*[find_all(padded, pattern, 1) for pattern in patterns]))

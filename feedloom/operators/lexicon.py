@@ -1,5 +1,6 @@
 """Stop words, base forms and polarity from a lexicon table."""
 
+import string
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from feedloom.operators.dictionary import INLINE_LIMIT, Dictionary
 
 NEUTRAL_MARGIN = 0.05
 
+_NOT_PLAIN = f"[^{string.ascii_lowercase}{string.digits}]"
+
 
 def sentiment_class(polarity: Column) -> Column:
     """1 from 0.05 upwards, -1 from -0.05 downwards, 0 between."""
@@ -24,35 +27,26 @@ class Lexicon:
         self._entries = entries
         self._inline_limit = inline_limit
 
-    def without_stop_words(self, rows: DataFrame, words: str) -> DataFrame:
-        """Drop the stop words, compared with case, from an array column."""
-        flagged = self._stop_words.look_up(rows, F.col(words), "_is_stop")
-        kept = F.zip_with(words, "_is_stop", lambda word, is_stop: F.when(is_stop.isNull(), word))
-        return flagged.withColumn(words, F.array_compact(kept)).drop("_is_stop")
-
-    def lemmatize(self, rows: DataFrame, words: str) -> DataFrame:
-        """Replace each word of an array column by its base form, if it has one."""
-        found = self._lemmas.look_up(rows, F.col(words), "_lemmas")
-        based = F.zip_with("_lemmas", words, lambda lemma, word: F.coalesce(lemma, word))
-        return found.withColumn(words, based).drop("_lemmas")
-
     def clean_words(self, tweets: DataFrame) -> DataFrame:
-        """Add ``words``: the ``text`` as base words without links, mentions, stop words or punctuation."""
-        rows = self.without_stop_words(tweets.withColumn("words", prose_words(F.col("text"))), "words")
-        rows = self.lemmatize(rows.withColumn("words", F.transform("words", F.lower)), "words")
-        plain = F.transform("words", lambda word: F.regexp_replace(word, "[^a-z0-9]++", ""))
+        """Add ``words``: the ``text`` as base words without links, mentions, stop words or punctuation.
+
+        Stop words are compared with case, so ``the`` goes and ``The`` stays.
+        """
+        rows = self._stop_words.remove(tweets, prose_words(F.col("text")), "words")
+        rows = self._lemmas.replace(rows, F.transform("words", F.lower), "words")
+        plain = F.transform("words", lambda word: F.regexp_replace(word, _NOT_PLAIN, ""))
         return rows.withColumn("words", F.array_remove(plain, ""))
 
     def content_words(self, tweets: DataFrame) -> DataFrame:
         """Add ``words``: the clean words fit to be features, longer than a character and no stop word."""
-        cleaned = self.clean_words(tweets)
-        longer = cleaned.withColumn("words", F.filter("words", lambda word: F.length(word) > 1))
-        return self.without_stop_words(longer, "words")
+        longer = F.filter("words", lambda word: F.length(word) > 1)
+        return self._stop_words.remove(self.clean_words(tweets), longer, "words")
 
     def topic_terms(self, rows: DataFrame, text: str) -> DataFrame:
         """Add ``terms``: a text's base words without stop words, then each two neighbours among them."""
-        based = self.lemmatize(rows.withColumn("terms", normalized_words(F.col(text))), "terms")
-        return self.without_stop_words(based, "terms").withColumn("terms", ngrams(F.col("terms"), (1, 2)))
+        based = self._lemmas.replace(rows, normalized_words(F.col(text)), "terms")
+        kept = self._stop_words.remove(based, F.col("terms"), "terms")
+        return kept.withColumn("terms", ngrams(F.col("terms"), (1, 2)))
 
     def rate_sentiment(self, rows: DataFrame) -> DataFrame:
         """Add the mean ``polarity`` of the ``n_scored`` rated words in ``text``, and its ``sentiment``."""

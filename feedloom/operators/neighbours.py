@@ -8,19 +8,19 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.vectors import unit
 from feedloom.operators import kernels
 from feedloom.operators.joins import lookup_join
+from feedloom.operators.splits import SEED, draw
 from feedloom.storage.folders import materialize
 
-BLOCK_ROWS = 10_000
+BLOCK_ROWS = 20_000
 
-_MATCHES = "matches array<bigint>, similarities array<double>"
-_CROWDING = 8
-_SAMPLE_PER_CELL = 64
+_MATCHES = "id bigint, matches array<bigint>, similarities array<double>"
+_SAMPLE_PER_CENTRE = 64
 
 
 def exact_neighbours(queries: DataFrame, corpus: DataFrame, k: int = 10, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -37,115 +37,107 @@ def exact_neighbours(queries: DataFrame, corpus: DataFrame, k: int = 10, block_r
             for batch in filter(len, batches):
                 yield from kernels.best_matches(shared.value, pa.table(batch), k).to_batches()
 
-        found = corpus.mapInArrow(scan, f"id bigint, {_MATCHES}")
+        found = corpus.mapInArrow(scan, _MATCHES)
     else:
         cell = F.lit(0).cast("bigint")
         found = _search_cells(queries.withColumn("cell", cell), corpus.withColumn("cell", cell), k, block_rows)
-    return _best_per_query(_candidates(found), k)
+    candidates = found.select("id", F.inline(F.arrays_zip("matches", "similarities")).alias("neighbour_id", "similarity"))
+    position = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour_id"))
+    ranked = candidates.select("id", position.alias("position"), "neighbour_id", "similarity")
+    return ranked.where(F.col("position") <= k)
 
 
 def approximate_neighbours(
-    rows: DataFrame, k: int = 10, cell_rows: int = 500, branching: int = 256, probes: int | None = None
+    rows: DataFrame, k: int = 10, cell_rows: int = 1_500, max_centres: int = 1_024, probes: int | None = None
 ) -> DataFrame:
     """For every row ``k`` others that are nearly always as good as the best, with their true cosine.
 
-    The rows are filed in a tree of k-means cells of about ``cell_rows``, built one level at a
-    time. Each row searches all of the ``probes`` cells nearest to it, by default a number that
-    grows with the logarithm of the table, so the work is close to linear.
-
-    Of equal vectors only ``k + 1`` are filed, which is all that any row can use. Every copy
-    still searches, and gets as good an answer as if all had been filed.
+    A residual quantizer (Chen, Guan and Wang, 2010) divides the space into cells of about
+    ``cell_rows``; three codebooks of ``max_centres`` are enough for a billion cells. Each row is
+    filed in its nearest cell and searches all of its ``probes`` nearest, by default a number that
+    grows with the logarithm of the table. That takes the same few shuffles at any size.
     """
     points = materialize(_unit_vectors(rows))
-    n_cells = max(points.count() / cell_rows, 1)
-    probes = probes or max(3, int(math.log2(n_cells)))
-    copy = F.row_number().over(Window.partitionBy(F.col("vector").cast("array<float>")).orderBy("id"))
-    filed = points.withColumn("copy", copy).where(F.col("copy") <= k + 1).select("id", F.lit(True).alias("home"))
-    at_root = {"cell": F.lit(0).cast("bigint"), "closeness": F.lit(1.0)}
-    visits = materialize(points.join(filed, "id", "left").fillna({"home": False}).withColumns(at_root))
-    # Uneven cells get two spare levels. One that is still crowded then is searched in full.
-    for _ in range(math.ceil(math.log(n_cells, branching)) + 2):
-        sizes = visits.where("home").groupBy("cell").count()
-        crowded = materialize(sizes.where(F.col("count") > _CROWDING * cell_rows))
-        if crowded.isEmpty():
-            break
-        n_children = F.least(F.ceil(F.col("count") / cell_rows), F.lit(branching))
-        centres = materialize(_child_centres(visits.where("home"), crowded.withColumn("n_children", n_children), k + 1))
-        visits = materialize(_descend(visits, centres, probes).join(points, "id"))
-    found = _search_cells(visits.select("id", "vector", "cell"), visits.where("home"), k + 1)
-    return _best_per_query(_candidates(found).where(F.col("neighbour_id") != F.col("id")), k)
+    n_rows = points.count()
+    if not n_rows:
+        return exact_neighbours(points, points, k)
+    n_cells = math.ceil(n_rows / cell_rows)
+    n_levels = max(math.ceil(math.log(n_cells, max_centres)), 1)
+    n_centres = math.ceil(n_cells ** (1 / n_levels))
+    probes = probes or n_levels + math.ceil(math.log2(n_cells) / 3)
+    sample = _shuffled_sample(points, n_rows, max(n_centres, k + 1) * _SAMPLE_PER_CENTRE)
+    codebooks = kernels.train_codebooks(kernels.matrix(sample["vector"]), n_centres, n_levels)
+
+    @F.arrow_udf("array<bigint>")
+    def nearest_cells(vectors: pa.Array) -> pa.Array:
+        return kernels.lists(kernels.nearest_cells(kernels.matrix(vectors), codebooks, probes))
+
+    routed = materialize(points.withColumn("cells", nearest_cells("vector")))
+    queries = routed.select("id", "vector", F.explode("cells").alias("cell"))
+    corpus = _without_spare_copies(routed, k + 1).select("id", "vector", F.col("cells")[0].alias("cell"))
+    reserve = pa.Table.from_pydict(sample[: k + 1].to_pydict())
+    return _best_others(_search_cells(queries, corpus, k + 1, reserve=reserve), k)
 
 
 def _unit_vectors(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("id").cast("bigint"), unit(F.col("vector")).alias("vector"))
 
 
-def _child_centres(members: DataFrame, crowded: DataFrame, min_members: int) -> DataFrame:
-    """Split each crowded ``cell`` on a sample of bounded size; ``id`` names the new cell around ``vector``."""
+def _shuffled_sample(points: DataFrame, n_rows: int, size: int) -> pa.Table:
+    lot = draw("id", "codebooks", SEED)
+    return points.where(lot < 2 * size / n_rows).orderBy(lot, "id").limit(size).toArrow()
 
-    def split(sample: pa.Table) -> pa.Table:
-        vectors = kernels.matrix(sample.sort_by([("lot", "ascending"), ("id", "ascending")])["vector"])
-        centres = kernels.cluster_directions(vectors, sample["n_children"][0].as_py(), min_members)
-        return pa.table({"cell": sample["cell"][: len(centres)], "vector": kernels.lists(centres)})
 
-    sized = lookup_join(members, crowded, "cell", ["id"], "inner")
-    drawn = sized.withColumn("lot", F.pmod(F.xxhash64("id", "cell"), F.col("count")))
-    sample = drawn.where(F.col("lot") < F.col("n_children") * max(_SAMPLE_PER_CELL, 4 * min_members))
-    centres = sample.groupBy("cell").applyInArrow(split, "cell bigint, vector array<double>")
-    return centres.withColumn("id", F.xxhash64("cell", "vector"))
+def _without_spare_copies(points: DataFrame, n_useful: int) -> DataFrame:
+    """Of equal vectors only the first ``n_useful``: no search can use more, so none gets a worse answer."""
+    hashed = points.withColumn("fingerprint", F.xxhash64(F.col("vector").cast("array<float>")))
+    # Spark applies a limit on the rank before the shuffle too, so a flood of copies never meets in a task.
+    copy = F.row_number().over(Window.partitionBy("fingerprint").orderBy("id"))
+    numbered = hashed.select("fingerprint", F.col("id").alias("last_useful"), copy.alias("copy"))
+    limits = materialize(numbered.where(F.col("copy") == n_useful))
+    is_spare = F.coalesce(F.col("id") > F.col("last_useful"), F.lit(False))
+    return lookup_join(hashed, limits, "fingerprint", ["id"]).where(~is_spare)
 
 
-def _descend(visits: DataFrame, centres: DataFrame, probes: int) -> DataFrame:
-    """Move visits from split cells to their nearest children, and keep each row's best ``probes``."""
-    children = _search_cells(visits.select("id", "vector", "cell", "home"), centres, probes)
-    nearest_first = F.posexplode(F.sort_array(F.arrays_zip("similarities", "matches"), asc=False))
-    moved = children.select("id", "home", nearest_first).select(
-        "id",
-        (F.col("home") & (F.col("pos") == 0)).alias("home"),
-        F.col("col.matches").alias("cell"),
-        F.col("col.similarities").alias("closeness"),
-    )
-    split = centres.select("cell", F.lit(True).alias("is_split")).distinct()
-    stayed = lookup_join(visits, split, "cell", ["id"]).where(F.col("is_split").isNull()).select(*moved.columns)
-    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("home"), F.desc("closeness"), "cell"))
-    return moved.unionByName(stayed).withColumn("rank", rank).where(F.col("rank") <= probes).drop("rank")
-
-
-def _search_cells(queries: DataFrame, corpus: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Each query's best ``k`` in every block of its ``cell``.
+def _search_cells(
+    queries: DataFrame, corpus: DataFrame, k: int, block_rows: int = BLOCK_ROWS, reserve: pa.Table | None = None
+) -> DataFrame:
+    """Each query's best ``k`` in every block of its ``cell``. The ``reserve`` fills up a block of fewer rows.
 
     Both sides of a large cell are cut into blocks, and each pair of blocks is a group of its own.
     """
+    sides = ("query_block", "corpus_block")
+    members = queries.select("cell", F.lit(sides[0]).alias("side")).union(corpus.select("cell", F.lit(sides[1])))
+
+    def n_blocks(side: str) -> Column:
+        return F.greatest(F.ceil(F.count_if(F.col("side") == side) / block_rows), F.lit(1)).alias(side)
 
-    def block_counts(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(side))
+    large_cells = materialize(members.groupBy("cell").agg(*map(n_blocks, sides)).where(F.greatest(*sides) > 1))
 
-    def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
-        sized = lookup_join(rows, blocks, "cell", ["id"], "inner")
+    def in_blocks(rows: DataFrame, own: str, other: str) -> GroupedData:
+        # The aliases tell the two sides apart when both come from the same rows.
+        side = rows.select(*[F.col(name).alias(name) for name in ("cell", "id", "vector")])
+        sized = lookup_join(side, large_cells, "cell", ["id"]).fillna(1, list(sides))
         dealt = sized.withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)))
-        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).groupBy("cell", *sides)
 
     def search(wanted: pa.Table, offered: pa.Table) -> pa.Table:
-        if not wanted.num_rows or not offered.num_rows:
-            return pa.table({})
-        return kernels.best_matches(wanted.select(columns), offered, k)
-
-    columns = queries.drop("cell").columns
-    blocks = materialize(block_counts(queries, "query_block").join(block_counts(corpus, "corpus_block"), "cell"))
-    group = ("cell", "query_block", "corpus_block")
-    wanted_groups = in_blocks(queries, "query_block", "corpus_block").groupBy(*group)
-    # The aliases tell the two sides apart when both come from the same rows.
-    offered = corpus.select(*[F.col(name).alias(name) for name in ("cell", "id", "vector")])
-    offered_groups = in_blocks(offered, "corpus_block", "query_block").groupBy(*group)
-    schema = f"{queries.drop('cell', 'vector').schema.toNullable().toDDL()}, {_MATCHES}"
-    return wanted_groups.cogroup(offered_groups).applyInArrow(search, schema)
-
-
-def _candidates(found: DataFrame) -> DataFrame:
-    return found.select("id", F.inline(F.arrays_zip("matches", "similarities")).alias("neighbour_id", "similarity"))
-
-
-def _best_per_query(candidates: DataFrame, k: int) -> DataFrame:
-    position = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour_id"))
-    ranked = candidates.select("id", position.alias("position"), "neighbour_id", "similarity")
-    return ranked.where(F.col("position") <= k)
+        offered = offered.select(["id", "vector"])
+        if reserve is not None and offered.num_rows < k:
+            offered = pa.concat_tables([offered, reserve.cast(offered.schema)])
+        return kernels.best_matches(wanted, offered, k) if wanted.num_rows and offered.num_rows else pa.table({})
+
+    return in_blocks(queries, *sides).cogroup(in_blocks(corpus, *reversed(sides))).applyInArrow(search, _MATCHES)
+
+
+def _best_others(found: DataFrame, k: int) -> DataFrame:
+    """Merge each query's few lists of matches, leaving out the query itself and rows that came twice."""
+    candidates = F.flatten(F.collect_list(F.arrays_zip("similarities", "matches")))
+    ranked = found.groupBy("id").agg(F.sort_array(candidates, asc=False).alias("ranked"))
+    best = F.slice(F.array_distinct(F.array_remove("matches", F.col("id"))), 1, k)
+    similarity = F.element_at("similarities", F.array_position("matches", F.col("neighbour_id")).cast("int"))
+    return (
+        ranked.select("id", "ranked.matches", "ranked.similarities")
+        .select("*", F.posexplode(best).alias("index", "neighbour_id"))
+        .select("id", (F.col("index") + 1).alias("position"), "neighbour_id", similarity.alias("similarity"))
+    )

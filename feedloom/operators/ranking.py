@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.arrays import constant
-from feedloom.operators.frames import collect_at_most
+from feedloom.operators.frames import collect_at_most, with_column_once
 from feedloom.session import task_count
+from feedloom.storage.folders import materialize
 
 PAGE_SIZE = 50
 MAX_GROUPS = 100
@@ -30,6 +31,11 @@ def most_frequent(rows: DataFrame, columns: Sequence[str], k: int, count: str =
     return top_ranked(counts, [F.desc(count), *columns], k)
 
 
+def with_unique_ids(rows: DataFrame, output: str) -> DataFrame:
+    """Add increasing ids with gaps, without a shuffle. The rows are stored, so their ids never change."""
+    return materialize(rows.withColumn(output, F.monotonically_increasing_id()))
+
+
 class KeyOrder:
     """The positions of a table's rows in ascending order of a unique integer key.
 
@@ -58,13 +64,17 @@ class KeyOrder:
     def where(self, condition: Column) -> "KeyOrder":
         """The order of the rows that meet a condition. It keeps the ranges and so takes one pass."""
         subset = copy.copy(self)
-        subset.rows = self.rows.where(condition)
+        # A page then reads its key ranges first, and tests the condition on their rows only.
+        subset.rows = with_column_once(self.rows, "_meets", condition).where("_meets").drop("_meets")
         subset._rows_before = subset._count_ranges()
         return subset
 
-    def numbered(self, output: str, start: int = 1) -> DataFrame:
-        """All rows with their position, counted from ``start``, in the column ``output``."""
-        return self._number(self.rows, output, start)
+    def numbered(self, output: str, overall: str | None = None) -> DataFrame:
+        """All rows with their position, from 1, in ``output``.
+
+        ``overall`` adds the position regardless of ``within``, in the same shuffle.
+        """
+        return self._number(self.rows, output, overall)
 
     def between(self, first: int, last: int, output: str) -> DataFrame:
         """The rows at positions ``first`` to ``last``. Only the key ranges that hold them are read."""
@@ -79,7 +89,7 @@ class KeyOrder:
             wanted &= F.col(self.key) >= self._borders[min(touched) - 1]
         if touched and max(touched) < len(self._borders):
             wanted &= F.col(self.key) < self._borders[max(touched)]
-        return self._number(self.rows.where(wanted), output, 1).where(F.col(output).between(first, last))
+        return self._number(self.rows.where(wanted), output).where(F.col(output).between(first, last))
 
     def first(self, count: int) -> DataFrame:
         """The ``count`` rows with the lowest keys. Unlike ``limit``, this leaves them where they are."""
@@ -117,8 +127,14 @@ class KeyOrder:
             sizes.setdefault(group, [0] * n_ranges)[index] = count
         return {group: [0, *accumulate(counts)] for group, counts in sizes.items()}
 
-    def _number(self, rows: DataFrame, output: str, start: int) -> DataFrame:
-        rows_before = constant(self._rows_before, "map<string,array<bigint>>")[F.col("_group")][F.col("_range")]
-        rank = F.row_number().over(Window.partitionBy("_group", "_range").orderBy(self.key))
+    def _number(self, rows: DataFrame, output: str, overall: str | None = None) -> DataFrame:
+        def position(rows_before: Column, *group: str) -> Column:
+            rank = F.row_number().over(Window.partitionBy("_range", *group).orderBy(self.key))
+            return rows_before[F.col("_range")] + rank
+
         ranged = rows.withColumns({"_group": self._group, "_range": self._range()})
-        return ranged.withColumn(output, rows_before + rank + (start - 1)).drop("_group", "_range")
+        if overall:
+            in_all_groups = [sum(counts) for counts in zip(*self._rows_before.values())]
+            ranged = ranged.withColumn(overall, position(constant(in_all_groups, "array<bigint>")))
+        in_own_group = constant(self._rows_before, "map<string,array<bigint>>")[F.col("_group")]
+        return ranged.withColumn(output, position(in_own_group, "_group")).drop("_group", "_range")

@@ -5,6 +5,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, Normalizer
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.arrays import constant, total
+from feedloom.operators.frames import small_table
 from feedloom.storage.folders import materialize
 
 MIN_DOCUMENTS = 5
@@ -33,12 +35,22 @@ class TermCounts:
         occurrences = ordered.select(F.inline(F.arrays_zip("term", before)))
         is_new = ~F.col("term").eqNullSafe(F.col("before"))
         counts = materialize(occurrences.groupBy("term").agg(F.count("*").alias("tf"), F.count_if(is_new).alias("df")))
-        self.n_documents = sum(row.tf for row in counts.where(F.col("term").isNull()).collect())
         self.counts = counts.where(F.col("term").isNotNull())
+        # How many terms of each length have a frequency between each two powers of two.
+        bands = counts.groupBy(_length_in_words(F.col("term")).alias("n"), F.floor(F.log2("tf")))
+        summary = bands.agg(F.min("tf").alias("min_tf"), F.count("term").alias("n_terms")).collect()
+        self._bands = sorted(summary, key=lambda band: band.min_tf, reverse=True)
+        self.n_documents = sum(band.min_tf for band in self._bands if not band.n_terms)
 
-    def most_frequent(self, size: int, lengths: Sequence[int] = ()) -> DataFrame:
-        """The ``size`` commonest terms, or that many of each length in words; ties go to the smaller."""
-        groups = [self.counts.where(_length_in_words(F.col("term")) == n) for n in lengths] or [self.counts]
+    def most_frequent(self, size: int, lengths: Sequence[int]) -> DataFrame:
+        """The ``size`` commonest terms of each length in words; ties go to the smaller term.
+
+        The long tail of terms that are too rare to get in is left out before the ranking.
+        """
+        groups = [
+            self.counts.where((F.col("tf") >= self._entry_frequency(size, n)) & (_length_in_words(F.col("term")) == n))
+            for n in lengths
+        ]
         return reduce(DataFrame.union, [group.orderBy(F.desc("tf"), "term").limit(size) for group in groups])
 
     def report(self, size: int, lengths: Sequence[int]) -> DataFrame:
@@ -48,30 +60,36 @@ class TermCounts:
         """
         rank, n = F.struct((-F.col("tf")).alias("rarity"), "term"), _length_in_words(F.col("term"))
         last_in = self.most_frequent(size, lengths).groupBy(n).agg(F.max(rank)).collect()
-        limits = constant({length: last.asDict() for length, last in last_in}, "map<string,struct<rarity:long,term:string>>")
+        limits = {length: last.asDict() for length, last in last_in}
+        limit = constant(limits, "map<string,struct<rarity:bigint,term:string>>")[n.cast("string")]
         idf = F.when(F.col("df") >= MIN_DOCUMENTS, F.ln((self.n_documents + 1) / (F.col("df") + 1))).otherwise(0.0)
-        in_vocabulary = rank <= limits[n.cast("string")]
-        return self.counts.select(n.alias("n"), "term", "tf", "df", idf.alias("idf"), in_vocabulary.alias("in_vocabulary"))
+        return self.counts.select(n.alias("n"), "*", idf.alias("idf"), (rank <= limit).alias("in_vocabulary"))
+
+    def _entry_frequency(self, size: int, n: int) -> int:
+        """A frequency that all of the ``size`` commonest terms of length ``n`` reach."""
+        bands = [band for band in self._bands if band.n == n]
+        so_far = accumulate(band.n_terms for band in bands)
+        return next((band.min_tf for band, n_terms in zip(bands, so_far) if n_terms >= size), 0)
 
 
 class Vocabulary:
     """The most frequent terms of some documents. Its size is set by the caller, not by the data."""
 
-    def __init__(self, documents: DataFrame, size: int, lengths: Sequence[int] = ()):
+    def __init__(self, documents: DataFrame, size: int, lengths: Sequence[int] = (1,)):
         counts = TermCounts(documents)
-        chosen = materialize(counts.most_frequent(size, lengths))
-        frequencies = dict(chosen.select("term", "df").collect())
-        # Spark ML needs at least one feature; no document holds the empty term.
-        names = chosen if frequencies else documents.sparkSession.range(1).select(F.lit("").alias("term"))
-        counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=len(frequencies) or 1)
-        self._counter = counter.fit(names.select(F.array("term").alias("terms")))
+        frequencies = dict(counts.most_frequent(size, lengths).select("term", "df").collect())
+        # Spark ML needs at least one feature; no document holds the empty term. Fitting on one
+        # row hands the terms over at once, where ``from_vocabulary`` sends them one by one.
+        chosen = sorted(frequencies) or [""]
+        one_row = small_table(documents.sparkSession, [(chosen,)], "terms array<string>")
+        self._counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=len(chosen)).fit(one_row)
         self.terms: list[str] = self._counter.vocabulary
         self._frequencies = np.array([frequencies.get(term, 0) for term in self.terms])
-        self._n_documents = counts.n_documents
+        self.n_documents = counts.n_documents
 
     def idf(self, min_documents: int = 0) -> np.ndarray:
         """``ln((N + 1) / (df + 1))`` for each term, or 0 if too few documents hold it."""
-        return np.log((self._n_documents + 1) / (self._frequencies + 1)) * (self._frequencies >= min_documents)
+        return np.log((self.n_documents + 1) / (self._frequencies + 1)) * (self._frequencies >= min_documents)
 
     def count_vectors(self, documents: DataFrame) -> DataFrame:
         """Replace ``terms`` by the sparse vector ``features`` of their counts."""

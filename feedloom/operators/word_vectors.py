@@ -1,12 +1,13 @@
 """Similarity of words and texts by pretrained word vectors."""
 
+import re
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.text import letter_words
+from feedloom.functions.text import LETTER_RUN, letter_words
 from feedloom.functions.vectors import cosine_to, is_usable, mean_vector
 from feedloom.operators.joins import lookup_join
 from feedloom.operators.ranking import top_ranked
@@ -45,21 +46,17 @@ class WordVectors:
         A text's words lie together, so they are folded into one row before the shuffle.
         """
         words = rows.select(key, F.explode_outer(letter_words(F.col("text"))).alias("word"))
-        means = (
-            lookup_join(words, self._usable, "word", spread_by=[key])
-            .groupBy(key)
-            .agg(
-                F.count("vector").cast("int").alias("n_known"),
-                mean_vector(F.col("vector"), self._dimensions).alias("vector"),
-            )
-        )
-        return means.withColumn("vector", F.when(F.col("n_known") > 0, F.col("vector")))
+        found = lookup_join(words, self._usable, "word", spread_by=[key])
+        n_known, mean = F.count("vector").cast("int"), mean_vector("vector", self._dimensions)
+        return found.groupBy(key).agg(n_known.alias("n_known"), mean.alias("vector"))
 
     def text_similarity(self, rows: DataFrame, key: str, target: str) -> DataFrame:
         """Per unique ``key``: ``n_known`` and the ``similarity`` of the row's ``text`` to a target text."""
-        target_row = rows.sparkSession.range(1).withColumn("text", F.lit(target))
-        similarity = cosine_to(F.col("vector"), self.text_vectors(target_row, "id").first().vector)
+        words = re.findall(LETTER_RUN, target.lower())
+        vectors = self._fetch(words)
+        known = [vectors[word] for word in words if word in vectors]
+        similarity = cosine_to(F.col("vector"), np.mean(known, axis=0).tolist() if known else None)
         return self.text_vectors(rows, key).select(key, "n_known", similarity.alias("similarity"))
 
     def _fetch(self, words: Sequence[str]) -> dict[str, list[float]]:
-        return dict(self._usable.where(F.col("word").isin(*words)).collect())
+        return dict(self._usable.where(F.col("word").isin(list(words))).collect())

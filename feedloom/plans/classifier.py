@@ -41,7 +41,8 @@ def ai_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ai_tweets_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page 2 of all tweets and of the AI tweets, scored by the rules' majority, with clickable links."""
-    voted = with_votes(read_table(spark, data_dir, "tweets"), read_table(spark, data_dir, "term_lists"))
+    tweets = read_table(spark, data_dir, "tweets", use_all_cores=True)
+    voted = with_votes(tweets, read_table(spark, data_dir, "term_lists"))
     return dashboard_page(with_majority(voted).withColumnRenamed("prob_ai", "ai_prob"), "row_id", page=2)
 
 

@@ -57,7 +57,7 @@ def bigram_count_features(spark: SparkSession, data_dir: str) -> DataFrame:
     tweets = read_table(spark, data_dir, "tweets", use_all_cores=True).select("row_id", "text").dropna()
     worded = Lexicon(read_table(spark, data_dir, "lexicon")).content_words(tweets)
     documents = materialize(worded.select("row_id", ngrams(F.col("words"), [2]).alias("terms")))
-    vocabulary = Vocabulary(documents, N_FEATURES)
+    vocabulary = Vocabulary(documents, N_FEATURES, lengths=[2])
     entries = vocabulary.entries(vocabulary.count_vectors(documents))
     return entries.selectExpr("row_id", "term AS bigram", "feature_index", "int(value) AS count")
 

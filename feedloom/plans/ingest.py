@@ -1,10 +1,12 @@
 """Taking in the raw tweet feed."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.operators.frames import run_together
 from feedloom.plans import sql
 from feedloom.sources.feeds import stream_table, throttled_stream
 from feedloom.sources.files import read_dumps, read_table, write_parquet
@@ -62,10 +64,11 @@ WHERE {sql.matches_list("text", "ai", "lookalike", "general")}"""
 def tweet_budgeted_table_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect two raw datasets from the feed: run 0 with 50,000 tweets and a trial run 1 with 100."""
     workspace, feed = Workspace.scratch(spark), stream_table(spark, data_dir, "tweet_messages")
-    full, trial = (
-        collect_tweets(feed, workspace, run_id, budget, DRAIN).withColumn("run_id", F.lit(run_id))
-        for run_id, budget in enumerate((DEFAULT_BUDGET, 100))
-    )
+
+    def collect(run_id: int, budget: int) -> DataFrame:
+        return collect_tweets(feed, workspace, run_id, budget, DRAIN).withColumn("run_id", F.lit(run_id))
+
+    full, trial = run_together(spark, [partial(collect, 0, DEFAULT_BUDGET), partial(collect, 1, 100)])
     return full.union(trial).select("run_id", "message_id", "topic", "id_str", "text")
 
 

@@ -1,21 +1,20 @@
 """Labelling tweets as about AI or not without people, and measuring that against people."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from feedloom.jobs.label_evaluation import compare_labellers
 from feedloom.models.label_model import LabelModel
 from feedloom.operators.annotations import gold_labels
 from feedloom.operators.keywords import AI, KeywordLists
 from feedloom.operators.labelling import (
     PHRASE_RULES,
-    POSITIVE,
     VOTES,
     summarize_votes,
     with_keyword_label,
     with_majority,
     with_votes,
 )
-from feedloom.operators.metrics import accuracy_by_method, classification_report, confusion_matrix
+from feedloom.operators.metrics import classification_report, confusion_matrix
 from feedloom.plans import sql
 from feedloom.sources.files import read_table
 
@@ -103,11 +102,8 @@ def label_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_model_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy on human labels of the keyword rule, the majority, and a label model fitted on other rows."""
-    gold = gold_labels(read_table(spark, data_dir, "label_edits"))
-    model = LabelModel.fit(_voted_tweets(spark, data_dir).join(gold, "row_id", "anti"))
-    voted = with_votes(gold_tweets(spark, data_dir), read_table(spark, data_dir, "term_lists"))
-    judged = model.transform(with_majority(voted)).withColumn("keyword", (F.col("is_ai") == POSITIVE).cast("int"))
-    return accuracy_by_method(judged, "gold", {"keyword": "keyword", "majority": "label", "label_model": "slabel"})
+    term_lists, edits = read_table(spark, data_dir, "term_lists"), read_table(spark, data_dir, "label_edits")
+    return compare_labellers(read_table(spark, data_dir, "tweets", use_all_cores=True), term_lists, edits)
 
 
 def label_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

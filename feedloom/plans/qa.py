@@ -11,20 +11,24 @@ from feedloom.sources.files import read_table
 from feedloom.storage.workspace import Workspace
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "qa_lines", use_all_cores=True)
+
+
 def qa_dump_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert each XML file of the dump into a typed table; return how well each column is filled."""
     workspace = Workspace.scratch(spark)
-    return column_fill(workspace, convert_dump(read_table(spark, data_dir, "qa_lines"), workspace))
+    return column_fill(workspace, convert_dump(_lines(spark, data_dir), workspace))
 
 
 def qa_posts_from_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts of the dump in typed columns."""
-    return read_posts(read_table(spark, data_dir, "qa_lines"))
+    return read_posts(_lines(spark, data_dir))
 
 
 def qa_top_answered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five questions of the dump with the most answers."""
-    posts = read_posts(read_table(spark, data_dir, "qa_lines"), "Id", "AnswerCount", "Body")
+    posts = read_posts(_lines(spark, data_dir), "Id", "AnswerCount", "Body")
     top = top_ranked(posts.dropna(subset="_AnswerCount"), [F.desc("_AnswerCount"), "line_id"], 5)
     return top.drop("line_id").withColumnsRenamed({"_Id": "post_id", "_AnswerCount": "answer_count", "_Body": "body"})
 

@@ -76,7 +76,7 @@ FROM tweets LEFT JOIN means USING (row_id)"""
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each label, the ten embeddings most similar to the mean of that label's embeddings."""
     embeddings = read_table(spark, data_dir, "embeddings").where(is_usable(F.col("embedding"), EMBEDDING_DIMENSIONS))
-    mean = mean_vector(F.col("embedding"), EMBEDDING_DIMENSIONS)
+    mean = mean_vector("embedding", EMBEDDING_DIMENSIONS)
     means = embeddings.dropna(subset="label").groupBy(F.col("label").alias("id")).agg(mean.alias("vector"))
     queries = means.where(is_usable(F.col("vector"), EMBEDDING_DIMENSIONS))
     nearest = exact_neighbours(queries, embeddings.selectExpr("vec_id AS id", "embedding AS vector"))

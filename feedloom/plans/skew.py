@@ -1,10 +1,12 @@
 """Joins and aggregations over unevenly spread keys."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.operators.dedup import text_spread
-from feedloom.operators.grouping import cogroup_pages, join_pages, skew_report
+from feedloom.operators.grouping import cogroup_pages, join_pages, salted_aggregate, shuffle_balance, skew_report
 from feedloom.operators.joins import left_join_around_nulls, lookup_join, salted_join
 from feedloom.operators.ranking import most_frequent
 from feedloom.plans import sql
@@ -18,8 +20,8 @@ CANDIDATE_KEYS = {
 
 def key_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unevenly the candidate join and grouping keys are spread, and how often they are null."""
-    tweets, posts = (skew_report(read_table(spark, data_dir, table), table, keys) for table, keys in CANDIDATE_KEYS.items())
-    return tweets.union(posts)
+    reports = [skew_report(read_table(spark, data_dir, name), name, keys) for name, keys in CANDIDATE_KEYS.items()]
+    return reduce(DataFrame.union, reports)
 
 
 KEY_SKEW_SQL = " UNION ALL ".join(
@@ -33,6 +35,14 @@ KEY_SKEW_SQL = " UNION ALL ".join(
 )
 
 
+def shuffle_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each candidate key would fill the 200 partitions of a default shuffle."""
+    reports = [
+        shuffle_balance(read_table(spark, data_dir, name), name, keys, 200) for name, keys in CANDIDATE_KEYS.items()
+    ]
+    return reduce(DataFrame.union, reports)
+
+
 def source_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten clients that sent the most tweets."""
     return most_frequent(read_table(spark, data_dir, "tweets"), ["source"], 10)
@@ -69,6 +79,23 @@ SELECT owner_user_id, count(*) AS n_posts, sum(score)::BIGINT AS total_score, av
 FROM qa_posts WHERE owner_user_id IS NOT NULL GROUP BY ALL"""
 
 
+def source_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's rows, distinct tweets and first and last row, though a few clients send nearly all tweets."""
+    aggregates = {
+        "n_rows": ("count", "row_id"),
+        "n_tweets": ("count_distinct", "id_str"),
+        "first_row_id": ("min", "row_id"),
+        "last_row_id": ("max", "row_id"),
+    }
+    return salted_aggregate(read_table(spark, data_dir, "tweets"), ["source"], "id_str", aggregates)
+
+
+SOURCE_ACTIVITY_SQL = """
+SELECT source, count(*) AS n_rows, count(DISTINCT id_str) AS n_tweets,
+       min(row_id) AS first_row_id, max(row_id) AS last_row_id
+FROM tweets GROUP BY source"""
+
+
 def user_activity_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user, the posts that they own and the posts that they edited last."""
     roles = {"owned": "owner_user_id", "edited": "last_editor_user_id"}

@@ -51,7 +51,7 @@ SELECT row_id, failed = [] AS accepted, failed FROM (
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the tweets into one folder per day with few files of limited size; report on those files."""
     folder = Workspace.scratch(spark).path("lake", "tweets_by_day")
-    return compact_by_day(read_table(spark, data_dir, "tweets"), folder, "row_id")
+    return compact_by_day(spark, table_path(data_dir, "tweets"), folder, "row_id")
 
 
 def bucketed_tables_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
 from feedloom.sources.files import leaves_cores_idle, table_path
 from feedloom.storage import folders
@@ -18,6 +18,14 @@ AI_TOPIC = "ai_tweets_topic"
 MIXED_TOPIC = "mix_tweets_topic"
 NEWS_TOPIC = "news_data"
 
+MESSAGE_SCHEMA = (
+    StructType()
+    .add("message_id", LongType())
+    .add("topic", StringType())
+    .add("received_at", TimestampType())
+    .add("payload", StringType())
+)
+
 MAX_KAFKA_PARTITIONS = 10_000
 
 

@@ -9,6 +9,8 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 
 from feedloom.storage.workspace import SAVE_MODES
 
+_NESTED = (ArrayType, MapType, StructType)
+
 
 @dataclass(frozen=True)
 class Database:
@@ -30,7 +32,7 @@ class Database:
 
     def write(self, rows: DataFrame, table: str, if_exists: str = "fail") -> None:
         """Store rows under the policy ``fail``, ``replace`` or ``append``; nested columns become JSON."""
-        nested = [column.name for column in rows.schema if isinstance(column.dataType, ArrayType | MapType | StructType)]
+        nested = [column.name for column in rows.schema if isinstance(column.dataType, _NESTED)]
         (
             rows.withColumns({name: F.to_json(name) for name in nested})
             .write.option("numPartitions", self.connections)

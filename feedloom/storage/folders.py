@@ -36,10 +36,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Like ``materialize``, but as Parquet, for later steps that need only some columns or partitions."""
+    """Like ``materialize``, but as Parquet: later steps can skip columns and partitions, and know its true size.
+
+    The folder has a fresh name and is removed when the application ends.
+    """
     spark = rows.sparkSession
     folder = f"{shared_folder(spark)}/stage-{uuid.uuid4().hex}"
     rows.write.partitionBy(*partition_by).parquet(folder)
+    file_system, location = _resolve(spark, folder)
+    file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from feedloom.operators.joins import lookup_join
 from feedloom.session import task_count
+from feedloom.storage.folders import materialize
 from feedloom.storage.workspace import Workspace, quote_name
 
 
 def write_compacted(
     rows: DataFrame, folder: str, partition: str, unique_key: str, max_file_rows: int, files_per_task: int = 4
 ) -> None:
-    """Replace a folder by one sub-folder per ``partition`` value, each with few, well-filled files.
+    """Replace a folder by one sub-folder per value of the non-null ``partition``, with few, full files.
 
     Every value gets writers in proportion to its rows, so a huge partition is shared by many
     tasks and a small one still becomes a single file. A writer leaves at most one file
@@ -24,7 +25,7 @@ def write_compacted(
     writers = rows.groupBy(partition).agg(F.ceil(F.count("*") / (max_file_rows * files_per_task)).alias("_writers"))
     writer = F.pmod(F.xxhash64(unique_key), F.col("_writers"))
     (
-        lookup_join(rows, writers, partition, spread_by=[unique_key])
+        lookup_join(rows, materialize(writers), partition, spread_by=[unique_key])
         .repartition(task_count(rows.sparkSession), partition, writer)
         .drop("_writers")
         .write.partitionBy(partition)

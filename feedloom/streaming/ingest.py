@@ -18,9 +18,14 @@ UNIQUE_TWEETS = "lake/bronze/unique_tweets"
 
 
 def dump_tweets(feed: DataFrame, workspace: Workspace, trigger: Trigger = LIVE, folder: str | None = None) -> DataFrame:
-    """Append a feed's flattened tweets, with ``received_at``, to the bronze lake and return its content."""
+    """Append a feed's flattened tweets, with ``received_at``, to the bronze lake and return its content.
+
+    A dump into another ``folder`` is a job of its own and keeps its checkpoint there.
+    """
     tweets = flatten_tweets(feed, "received_at")
-    return append_to_lake(tweets, folder or workspace.path(BRONZE_TWEETS), workspace.checkpoint("bronze_tweets"), trigger)
+    if folder:
+        return append_to_lake(tweets, folder, f"{folder}/_checkpoint", trigger)
+    return append_to_lake(tweets, workspace.path(BRONZE_TWEETS), workspace.checkpoint("bronze_tweets"), trigger)
 
 
 def dump_news(feed: DataFrame, workspace: Workspace, trigger: Trigger = LIVE) -> DataFrame:

@@ -5,7 +5,7 @@ import time
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructType
+from pyspark.sql.types import StructType
 
 from feedloom.operators.frames import small_table
 from feedloom.sources.tweets import flatten_tweets
@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 TWEETS_TABLE = "ingested_tweets"
 LOG_TABLE = "ingest_progress"
-LOG_SCHEMA = StructType().add("rows_read", LongType()).add("rows_written", LongType()).add("rows_per_second", DoubleType())
+LOG_COLUMNS = "rows_read bigint, rows_written bigint, rows_per_second double"
 
 
 def ingest_with_progress(feed: DataFrame, workspace: Workspace, trigger: Trigger = LIVE) -> DataFrame:
@@ -27,7 +27,7 @@ def ingest_with_progress(feed: DataFrame, workspace: Workspace, trigger: Trigger
     lost nor doubled when the job stops at a bad moment.
     """
     tweets = BatchTable(workspace, TWEETS_TABLE, flatten_tweets(feed).schema)
-    progress = BatchTable(workspace, LOG_TABLE, LOG_SCHEMA)
+    progress = BatchTable(workspace, LOG_TABLE, StructType.fromDDL(LOG_COLUMNS))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         started, read, was_written = time.monotonic(), Observation(), tweets.holds(batch_id)
@@ -35,7 +35,7 @@ def ingest_with_progress(feed: DataFrame, workspace: Workspace, trigger: Trigger
         rows_read = batch.count() if was_written else read.get["rows"]
         entry = (rows_read, rows_written, rows_read / (time.monotonic() - started))
         log.info("batch %d: read %d messages, wrote %d tweets, %.0f messages per second", batch_id, *entry)
-        progress.append(small_table(workspace.spark, [entry], LOG_SCHEMA), batch_id)
+        progress.append(small_table(workspace.spark, [entry], LOG_COLUMNS), batch_id)
 
     for_each_new_batch(feed.select("message_id", "payload"), progress, workspace.checkpoint(LOG_TABLE), trigger, ingest)
     return progress.read()

@@ -39,5 +39,5 @@ def route_feed(
 ) -> None:
     """Publish a feed to either topic or both, reading and parsing it once."""
     keywords = KeywordLists(term_lists, sorted({name for topic in topics for name in ROUTES[topic]}))
-    checkpoint = workspace.checkpoint("routing")
+    checkpoint = workspace.checkpoint("_".join(["routing", *sorted(topics)]))
     append_batches(feed, sink, checkpoint, trigger, lambda batch: route(batch, keywords, topics, languages))
