@@ -13,6 +13,8 @@ from feedloom.functions.arrays import argmax, constant
 from feedloom.operators.frames import in_fixed_layout
 from feedloom.storage.folders import materialize
 
+N_TOPICS = 10
+ITERATIONS = 20
 MAX_TERMS = 2**18
 
 # Each iteration learns from this share of the documents, but from no fewer than this many.
@@ -27,7 +29,7 @@ class TopicModel:
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, key: str, n_topics: int = 10, iterations: int = 20, seed: int = 1
+        cls, documents: DataFrame, key: str, n_topics: int = N_TOPICS, iterations: int = ITERATIONS, seed: int = 1
     ) -> "TopicModel | None":
         """Learn from the ``terms`` of documents with a unique ``key``; None if there is no term at all."""
         laid_out = materialize(in_fixed_layout(documents.select(key, "terms"), key))
