@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from functools import cache
 from pathlib import Path
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 from feedloom.sources.feeds import MIXED_TOPIC, parquet_stream
 
 MESSAGES = "message_id bigint, topic string, received_at timestamp, payload string"
+EDITS = "edit_id bigint, row_id bigint, choice string, edited_at timestamp"
 NOON = datetime(2024, 4, 1, 12)
 
 
@@ -35,6 +37,11 @@ def texts(spark, values):
     return frame(spark, "row_id bigint, text string", enumerate(values))
 
 
+def documents(spark, values):
+    """Rows of ``row_id`` and ``terms``, numbered from 0."""
+    return frame(spark, "row_id bigint, terms array<string>", enumerate(values))
+
+
 def term_lists(spark, **lists):
     """A table of ``term`` and ``list_name``."""
     return frame(spark, "term string, list_name string", [(term, name) for name in lists for term in lists[name]])
@@ -46,6 +53,24 @@ def evaluate(spark, function, values, data_type="string"):
     return [result for _, result in sorted(rows.select("place", function(F.col("value"))).collect())]
 
 
+def assert_maps(spark, function, examples):
+    """A column function turns each key of a dict into its value."""
+    assert dict(zip(examples, evaluate(spark, function, examples))) == examples
+
+
+@contextmanager
+def settings(spark, changed):
+    """Change some settings of the session for a while."""
+    before = {name: spark.conf.get(name) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def by_key(rows, key, *columns):
     """A DataFrame as a dict from a unique key to one column's value, or to a tuple of several."""
     fetched = rows.select(key, *columns).collect()
