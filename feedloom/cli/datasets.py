@@ -1,8 +1,5 @@
 """Commands that manage raw tables, build datasets from them and take in annotators' work."""
 
-import json
-from pathlib import Path
-
 from pyspark.sql import DataFrame
 
 from feedloom.cli.options import (
@@ -15,6 +12,7 @@ from feedloom.cli.options import (
     command,
     in_workspace,
     option,
+    over_jdbc,
     table_option,
 )
 from feedloom.jobs import raw_tables
@@ -23,19 +21,10 @@ from feedloom.jobs.datasets import export_annotated, prepare_datasets
 from feedloom.jobs.label_evaluation import compare_labellers
 from feedloom.operators.labelling import summarize_votes, with_keyword_label, with_votes
 from feedloom.operators.listings import tagger_pages
-from feedloom.sources.jdbc import Database
 from feedloom.storage.workspace import SAVE_MODES
 
 _TWEETS = table_option("--tweets", "flattened tweets with a row_id")
-_JDBC = (
-    option("--jdbc-url", "the raw table is in this database instead of the workspace", metavar="URL"),
-    option("--jdbc-properties", "a JSON file of connection properties, such as user and password", type=Path),
-)
-
-
-def _database(run: Invocation) -> Database:
-    properties = run.options.jdbc_properties
-    return Database(run.options.jdbc_url, json.loads(properties.read_text()) if properties else {})
+_JDBC = over_jdbc("the raw table is in this database instead of the workspace")
 
 
 @command(
@@ -43,23 +32,23 @@ def _database(run: Invocation) -> Database:
     in_workspace,
     VERSION,
     option("--if-exists", "what to do with an existing table", choices=list(SAVE_MODES), default="fail"),
-    *_JDBC,
+    _JDBC,
 )
 def upload(run: Invocation) -> None:
     """Load Parquet files into a raw tweet table."""
     request = (run.options.path, run.options.version, run.options.if_exists)
     if run.options.jdbc_url:
-        raw_tables.upload_to_database(run.spark, _database(run), *request)
+        raw_tables.upload_to_database(run.spark, run.jdbc, *request)
     else:
         raw_tables.upload(run.workspace, *request)
 
 
-@command(option("path", "the Parquet folder to write"), in_workspace, VERSION, OVERWRITE, *_JDBC)
+@command(option("path", "the Parquet folder to write"), in_workspace, VERSION, OVERWRITE, _JDBC)
 def download(run: Invocation) -> DataFrame:
     """Write a raw tweet table into a Parquet folder."""
     request = (run.options.path, run.options.version, run.options.overwrite)
     if run.options.jdbc_url:
-        return raw_tables.download_from_database(run.spark, _database(run), *request)
+        return raw_tables.download_from_database(run.spark, run.jdbc, *request)
     return raw_tables.download(run.workspace, *request)
 
 

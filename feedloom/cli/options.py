@@ -1,13 +1,16 @@
 """Declaring commands, the options that several of them share, and what those options stand for."""
 
+import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.sources.feeds import AI_TOPIC, MIXED_TOPIC, kafka_feed, parquet_stream
+from feedloom.sources.jdbc import Database
 from feedloom.sources.tweets import flatten_tweets
 from feedloom.storage.workspace import Workspace
 from feedloom.streaming.ingest import BRONZE_TWEETS
@@ -35,6 +38,12 @@ class Invocation:
         """The pace of ``--interval``, ``--drain`` and ``--time-limit``."""
         return Trigger(None if self.options.drain else self.options.interval, self.options.time_limit)
 
+    @property
+    def jdbc(self) -> Database:
+        """The relational database of ``--jdbc-url`` and ``--jdbc-properties``."""
+        properties = self.options.jdbc_properties
+        return Database(self.options.jdbc_url, json.loads(properties.read_text()) if properties else {})
+
     def table(self, name: str) -> DataFrame:
         """The table at the path in an option: Parquet, or CSV with a header if the path ends in ``.csv``."""
         path = getattr(self.options, name)
@@ -117,6 +126,16 @@ def from_feed(required: bool = True, or_bronze: bool = False) -> Option:
     return add
 
 
+def over_jdbc(description: str, required: bool = False) -> Option:
+    """The options behind ``Invocation.jdbc``."""
+
+    def add(parser: ArgumentParser) -> None:
+        parser.add_argument("--jdbc-url", required=required, metavar="URL", help=description)
+        parser.add_argument("--jdbc-properties", type=Path, metavar="FILE", help="JSON with user, password and so on")
+
+    return add
+
+
 TERM_LISTS = table_option("--term-lists", "term and list_name")
 LEXICON = table_option("--lexicon", "word, lemma and is_stop")
 EDITS = table_option("--edits", "edit_id, row_id, choice and edited_at")

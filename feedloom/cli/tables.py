@@ -6,13 +6,15 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.cli.options import KAFKA, TERM_LISTS, Invocation, command, in_workspace, option, table_option
+from feedloom.cli.options import KAFKA, TERM_LISTS, Invocation, command, in_workspace, option, over_jdbc, table_option
 from feedloom.jobs import compaction, news_publishing, qa_dump
 from feedloom.jobs.user_graph import build_user_graph
-from feedloom.operators.pages import extract_links, with_fetched
+from feedloom.operators.pages import extract_links, unfetched_targets
 from feedloom.sources.feeds import KafkaSink
 from feedloom.sources.files import read_lines
 from feedloom.storage import layout
+from feedloom.storage.upserts import current_rows
+from feedloom.storage.workspace import SAVE_MODES
 
 _PAGES = table_option("--pages", "page_id, url, status and html")
 _SITE_RULES = table_option("--site-rules", "where each site keeps each field")
@@ -29,8 +31,7 @@ def publish_news(run: Invocation) -> DataFrame:
 def crawl_frontier(run: Invocation) -> DataFrame:
     """List the pagination and article links that are still to be fetched."""
     pages = run.table("pages")
-    links = with_fetched(extract_links(pages, run.table("site_rules")), pages)
-    return links.where("NOT fetched").select("field", "target").distinct()
+    return unfetched_targets(extract_links(pages, run.table("site_rules")), pages)
 
 
 @command(option("path", "the XML files of the dump"), in_workspace)
@@ -77,6 +78,17 @@ def analyze(run: Invocation) -> DataFrame:
     return layout.stored_statistics(run.workspace, run.options.table, run.options.columns)
 
 
+@command(
+    option("table", "a table of the workspace, such as trending_hashtags or ai_tweets"),
+    in_workspace,
+    over_jdbc("the database that a dashboard reads", required=True),
+    option("--if-exists", "what to do with an existing table", choices=list(SAVE_MODES), default="fail"),
+)
+def publish_table(run: Invocation) -> None:
+    """Copy a table of the workspace into a relational database."""
+    run.jdbc.write(current_rows(run.workspace, run.options.table), run.options.table, run.options.if_exists)
+
+
 def _plan(name: str) -> Callable[[SparkSession, str], DataFrame]:
     module, _, function = name.partition(".")
     try:

@@ -62,6 +62,12 @@ def total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
 
 
+def unit(vector: Column) -> Column:
+    """An array of finite numbers, not all zero, scaled to the Euclidean length 1."""
+    length = F.sqrt(F.aggregate(vector.cast("array<double>"), F.lit(0.0), lambda so_far, x: so_far + x * x))
+    return let(length, lambda held: F.transform(vector, lambda x: x / held))
+
+
 def argmax(numbers: Column) -> Column:
     """The position of the largest element, from 0; the first one wins a tie."""
     return let(numbers, lambda held: F.array_position(held, F.array_max(held)) - 1).cast("int")

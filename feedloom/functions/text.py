@@ -18,9 +18,10 @@ WHITE_SPACE = (
 )
 
 NO_TAGS = "no tags"
-LETTER_RUN = "[a-z]+"
 
-_PUNCTUATION = string.punctuation.replace("'", "")
+# Java tests characters that are listed one by one with a single lookup, which is faster than ranges.
+LETTER_RUN = f"[{string.ascii_lowercase}]+"
+_UNPUNCTUATED_RUN = "[^ \t\n" + re.escape(string.punctuation.replace("'", "")) + "]+"
 
 # Words whose full stop does not end a sentence, besides single letters.
 ABBREVIATIONS = ("Mr", "Mrs", "Ms", "Dr", "Prof", "St", "Jr", "Sr", "Co", "Inc", "Ltd", "No", "vs", "etc")
@@ -41,13 +42,13 @@ def find_all(text: Column, pattern: str, group: int = 0) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), group)
 
 
-def pieces_between(text: Column, separators: str) -> Column:
-    """The non-empty pieces between any of some characters.
+def split_at_spaces(text: Column, also_at: str) -> Column:
+    """The non-empty pieces between spaces and a few more characters.
 
-    Java tests characters that are listed one by one with a single lookup, which is several
-    times faster than a class of ranges.
+    Java splits at a single character several times faster than it runs a regular expression.
     """
-    return find_all(text, f"[^{re.escape(separators)}]+")
+    spaced = reduce(lambda rest, separator: F.replace(rest, F.lit(separator), F.lit(" ")), also_at, text)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def first_non_empty(*texts: Column) -> Column:
@@ -62,18 +63,18 @@ def content_hash(text: Column) -> Column:
 
 def hashtags(text: Column) -> Column:
     """The pieces between spaces and line feeds that hold a ``#``, with case and punctuation."""
-    tags = find_all(delete(text, "\r"), r"(?<![^ \n])[^ \n#]*+#[^ \n]*+")
+    tags = F.filter(split_at_spaces(delete(text, "\r"), also_at="\n"), lambda piece: piece.contains("#"))
     return F.when(text.contains("#"), tags).otherwise(F.array())
 
 
 def verbatim_words(text: Column) -> Column:
     """The pieces between spaces and line breaks, exactly as written."""
-    return pieces_between(text, " \r\n")
+    return split_at_spaces(text, also_at="\r\n")
 
 
 def lowercase_words(text: Column) -> Column:
     """The lower-cased pieces between ASCII white space; punctuation stays attached."""
-    return pieces_between(F.lower(text), string.whitespace)
+    return split_at_spaces(F.lower(text), also_at="\t\n\x0b\x0c\r")
 
 
 def letter_words(text: Column) -> Column:
@@ -83,7 +84,7 @@ def letter_words(text: Column) -> Column:
 
 def unpunctuated_words(text: Column) -> Column:
     """Lower-cased words parted by spaces, tabs, line feeds and ASCII punctuation other than ``'``."""
-    return pieces_between(F.lower(text), " \t\n" + _PUNCTUATION)
+    return find_all(F.lower(text), _UNPUNCTUATED_RUN)
 
 
 def normalized_words(text: Column) -> Column:
@@ -122,7 +123,6 @@ def sentences(text: Column) -> Column:
     Initials and common abbreviations do not close a sentence. Null gives no sentences.
     """
     abbreviation = rf"(?<![\p{{L}}\p{{N}}])(?:\p{{L}}|{'|'.join(ABBREVIATIONS)})\."
-    closed = r"""(?<=[.!?…]|[.!?…]["'”’)\]»])"""
-    border = rf"(?U)\R|(?=\s){closed}(?<!{abbreviation})\s++(?!\p{{Ll}})|(?<=[。！？])"
-    pieces = F.split(F.coalesce(text, F.lit("")), border)
-    return F.array_remove(F.transform(pieces, strip), "")
+    closed = rf"""["'”’)\]»]?(?<!{abbreviation})(?=\s++(?!\p{{Ll}}))"""
+    one_per_line = F.regexp_replace(F.coalesce(text, F.lit("")), f"(?U)[.!?…。！？](?:(?<=[。！？])|{closed})", "$0\n")
+    return find_all(one_per_line, r"(?U)\S(?:\V*\S)?")

@@ -1,4 +1,8 @@
-"""Arithmetic on vectors that are stored as arrays, always in double precision."""
+"""Arithmetic on vectors that are stored as arrays, always in double precision.
+
+The functions take a column's name and spell out one term per dimension. Spark compiles such
+an expression, whereas it interprets ``transform`` and ``aggregate`` element by element.
+"""
 
 import math
 from collections.abc import Sequence
@@ -6,43 +10,42 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedloom.functions.arrays import constant, let, total
-
 
-def norm(vector: Column) -> Column:
-    """The Euclidean length."""
-    return F.sqrt(F.aggregate(vector.cast("array<double>"), F.lit(0.0), lambda so_far, x: so_far + x * x))
+def _elements(column: str, dimensions: int) -> list[str]:
+    return [f"double(get(`{column}`, {index}))" for index in range(dimensions)]
 
 
-def is_usable(vector: Column, dimensions: int) -> Column:
-    """Whether the vector has a direction: the right size, only finite values, not all zero."""
-    has_length = let(norm(vector), lambda length: (length > 0) & (length < math.inf))
-    return F.coalesce((F.size(vector) == dimensions) & has_length, F.lit(False))
+def _sum(terms: Sequence[str]) -> str:
+    """The terms added up in halves, which keeps the expression shallow for any number of them."""
+    half = len(terms) // 2
+    return f"({_sum(terms[:half])} + {_sum(terms[half:])})" if half else terms[0]
 
 
-def unit(vector: Column) -> Column:
-    """The vector scaled to length 1. It must be usable."""
-    return let(norm(vector), lambda length: F.transform(vector, lambda x: x / length))
+def norm(column: str, dimensions: int) -> Column:
+    """The Euclidean length; null if an element is null or missing."""
+    return F.sqrt(F.expr(_sum([f"pow({element}, 2)" for element in _elements(column, dimensions)])))
 
 
-def cosine(left: Column, right: Column) -> Column:
-    """The cosine of the angle between two vectors; null if either is null or all zero."""
-    dot = total(F.zip_with(left, right, lambda x, y: x.cast("double") * y))
-    return F.try_divide(dot, norm(left) * norm(right))
+def is_usable(column: str, dimensions: int) -> Column:
+    """Whether the vector has a direction: the right size, only finite values, not all zero."""
+    # Spark orders NaN above infinity.
+    largest = F.greatest(F.abs(F.array_max(column)), F.abs(F.array_min(column)))
+    is_complete = (F.size(column) == dimensions) & F.get(F.sort_array(column), 0).isNotNull()
+    return is_complete & (largest > 0) & (largest < math.inf)
 
 
-def cosine_to(vector: Column, target: Sequence[float] | None) -> Column:
-    """The cosine to one fixed vector, whose length is worked out only once."""
+def cosine_to(column: str, target: Sequence[float] | None) -> Column:
+    """The cosine of the angle to one fixed vector; null if either is null or all zero."""
     if not target or not any(target):
         return F.lit(None).cast("double")
-    dot = total(F.zip_with(vector, constant(list(target), "array<double>"), lambda x, y: x * y))
-    return F.try_divide(dot, norm(vector) * math.hypot(*target))
+    products = [f"{element} * {weight!r}D" for element, weight in zip(_elements(column, len(target)), target)]
+    return F.try_divide(F.expr(_sum(products)), norm(column, len(target)) * math.hypot(*target))
 
 
 def mean_vector(column: str, dimensions: int) -> Column:
-    """Aggregate: the element-wise mean of a group's non-null vectors, null if it has none.
+    """Aggregate: the element-wise mean of a group's non-null vectors, all zero if it has none.
 
     The sums are combined before the shuffle, and all of them share one count.
     """
-    sums = F.expr(f"array({', '.join(f'sum(`{column}`[{index}])' for index in range(dimensions))})")
-    return F.when(F.count(column) > 0, let(F.count(column), lambda count: F.transform(sums, lambda x: x / count)))
+    means = [f"coalesce(sum({element}) / count(`{column}`), 0)" for element in _elements(column, dimensions)]
+    return F.expr(f"array({', '.join(means)})")

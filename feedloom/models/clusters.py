@@ -2,7 +2,7 @@
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.arrays import constant, total
@@ -20,14 +20,15 @@ def cluster_documents(
     returned in them, so the distances describe the result and not the step before it.
     """
     laid_out = materialize(in_fixed_layout(vectors.select(key, "features"), key))
-    if laid_out.isEmpty():
-        labelled = laid_out.withColumn("cluster", F.lit(0))
+    if _has_different_vectors(laid_out):
+        k_means = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster")
+        labelled = k_means.fit(laid_out).transform(laid_out)
     else:
-        labelled = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster").fit(laid_out).transform(laid_out)
+        labelled = laid_out.withColumn("cluster", F.lit(0))
     members = labelled.select(key, "cluster", *sparse_parts(F.col("features")))
     centres = mean_features(members, F.col("cluster"), (k, len(terms)))
 
-    def of_own_centre(values: list, data_type: str):
+    def of_own_centre(values: list, data_type: str) -> Column:
         return constant(values, f"array<{data_type}>")[F.col("cluster")]
 
     distance = (
@@ -36,7 +37,14 @@ def cluster_documents(
         + of_own_centre((centres**2).sum(axis=1).tolist(), "double")
     )
     top_terms = of_own_centre([_heaviest(centre, terms, n_top_terms) for centre in centres], "array<string>")
-    return members.select(key, "cluster", F.greatest(distance, F.lit(0.0)).alias("distance"), top_terms.alias("top_terms"))
+    described = {"distance": F.greatest(distance, F.lit(0.0)), "top_terms": top_terms}
+    return members.withColumns(described).select(key, "cluster", *described)
+
+
+def _has_different_vectors(rows: DataFrame) -> bool:
+    """Spark's k-means fails unless it has two different points to start from."""
+    fingerprint = F.xxhash64("features")
+    return bool(rows.agg(F.min(fingerprint) < F.max(fingerprint)).first()[0])
 
 
 def _heaviest(centre: np.ndarray, terms: list[str], count: int) -> list[str]:

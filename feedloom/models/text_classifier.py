@@ -1,5 +1,6 @@
 """Two-class text classifiers: logistic regression on TF-IDF weighted terms."""
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -13,6 +14,9 @@ from feedloom.functions.text import lowercase_words, unpunctuated_words
 from feedloom.operators.sequences import FIRST_WORD_ID, SEQUENCE_LENGTH, VOCABULARY_SIZE
 from feedloom.operators.terms import MIN_DOCUMENTS, Vocabulary
 from feedloom.storage import folders
+from feedloom.storage.workspace import OutputExistsError
+
+log = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 100
 
@@ -59,7 +63,8 @@ class TextClassifier:
         documents = folders.materialize(examples.select("label", recipe.terms(F.col("text")).alias("terms")))
         vocabulary = Vocabulary(documents, recipe.terms_per_length, recipe.ngram_lengths)
         if not vocabulary.n_documents:
-            raise ValueError(f"there are no examples to train {recipe.name} on")
+            log.warning("there are no examples to train %s on; it gives every text one half", recipe.name)
+            return cls(recipe, 0.0, {})
         idf = vocabulary.idf(MIN_DOCUMENTS)
         regression = LogisticRegression(family="binomial", maxIter=MAX_ITERATIONS, regParam=recipe.regularization)
         vectors = vocabulary.weighted_vectors(documents, idf).persist()
@@ -78,6 +83,8 @@ class TextClassifier:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store ``term`` and ``weight`` in place of an older model; the intercept has a null term."""
+        if not self.weights and folders.is_marked(spark, folder):
+            raise OutputExistsError(f"a model that has learned nothing must not replace the one in {folder}")
         terms = pa.array([None, *self.weights], pa.string())
         table = pa.table({"term": terms, "weight": [self.intercept, *self.weights.values()]})
         folders.write_marked(spark.createDataFrame(table), folder)

@@ -29,18 +29,25 @@ def distinct_texts(tweets: DataFrame) -> DataFrame:
 def text_spread(tweets: DataFrame) -> DataFrame:
     """Per text ``hash``: its rows, distinct tweets and clients, and first and last ``row_id``.
 
-    Spark counts distinct values in two steps. The first is keyed by hash and value together,
-    which shares a viral text among all tasks; the second adds up one partial count per task.
+    The first step is keyed by hash and tweet, or hash and client, which shares a viral text among
+    all tasks. The second adds up one partial row per task. Two ``count_distinct`` would do the
+    same, but shuffle every row three times instead of twice.
     """
+    is_tweet, has_value = F.col("kind") == 0, F.col("value").isNotNull()
     return (
         tweets.where(F.col("text").isNotNull())
-        .select(content_hash(F.col("text")).alias("hash"), "id_str", "source", "row_id")
-        .groupBy("hash")
+        .withColumn("digest", F.unhex(content_hash(F.col("text"))))
+        .select("digest", "row_id", F.posexplode(F.array("id_str", "source")).alias("kind", "value"))
+        .groupBy("digest", "kind", "value")
+        .agg(F.count("*").alias("n_rows"), F.min("row_id").alias("first"), F.max("row_id").alias("last"))
+        .groupBy("digest")
         .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("id_str").alias("n_tweets"),
-            F.count_distinct("source").alias("n_sources"),
-            F.min("row_id").alias("first_row_id"),
-            F.max("row_id").alias("last_row_id"),
+            F.lower(F.hex("digest")).alias("hash"),
+            F.sum(F.when(is_tweet, F.col("n_rows"))).alias("n_rows"),
+            F.count_if(is_tweet & has_value).alias("n_tweets"),
+            F.count_if(~is_tweet & has_value).alias("n_sources"),
+            F.min("first").alias("first_row_id"),
+            F.max("last").alias("last_row_id"),
         )
+        .drop("digest")
     )

@@ -32,6 +32,11 @@ def _mention_pattern(terms: Sequence[str]) -> str:
     return f"(?=[{initials}])(?<!{_WORD_CHARACTER}){any_of(terms)}(?!{_WORD_CHARACTER})"
 
 
+def _backwards(terms: Sequence[str]) -> str:
+    """Matches any term in a reversed text, if a mention may begin where the term does."""
+    return f"{any_of(term[::-1] for term in terms)}(?!{_WORD_CHARACTER})"
+
+
 def _segments(text: Column) -> Column:
     """The text cut into words and single other characters. A mention is a run of whole segments."""
     return find_all(text, f"(?s){_WORD_CHARACTER}++|.")
@@ -63,7 +68,7 @@ class Gazetteer:
         if self._inlined is None:
             prepared, last_mention = self._with_mentions(rows), self._last_joined
         else:
-            prepared, last_mention = rows, self._last_inlined
+            prepared, last_mention = self._with_endings(rows), self._last_inlined
         last = {kind: last_mention(kind) for kind in self.types}
         last[MONEY] = F.when(text.contains("$"), F.try_element_at(find_all(text, _AMOUNT), F.lit(-1)))
         candidates = [F.struct(F.lit(kind).alias("ner"), word.alias("word")) for kind, word in last.items()]
@@ -80,14 +85,20 @@ class Gazetteer:
         n_masked = F.when(F.col("masked").contains(MASK), F.regexp_count("text", F.lit(pattern))).otherwise(0)
         return rows.withColumn("masked", F.regexp_replace("text", pattern, MASK)).withColumn("n_masked", n_masked)
 
-    def _last_inlined(self, kind: str) -> Column:
-        """Read backwards, the wanted mention is simply the first match, overlaps or not.
+    def _with_endings(self, rows: DataFrame) -> DataFrame:
+        """Add ``_endings``: for each place where mentions end, the longest of them; all of it reversed.
 
-        Names begin with rarer letters than they end with, so a forward search first rules out most texts.
+        Read backwards, the mention that ends last is simply the first match, overlaps or not.
         """
-        terms = [term for list_name, term in self._inlined if list_name == kind]
-        backwards = F.regexp_extract(F.reverse("text"), _mention_pattern([term[::-1] for term in terms]), 0)
-        return F.when(F.col("text").rlike(_mention_pattern(terms)), F.reverse(backwards))
+        backwards = _backwards([term for _, term in self._inlined])
+        endings = find_all(F.reverse("text"), f"(?<!{_WORD_CHARACTER})(?=({backwards}))", 1)
+        return with_column_once(rows, "_endings", endings)
+
+    def _last_inlined(self, kind: str) -> Column:
+        """Only the few endings are searched for each type, not the whole text again."""
+        backwards = _backwards([term for list_name, term in self._inlined if list_name == kind])
+        of_kind = F.transform("_endings", lambda ending: F.regexp_extract(ending, f"^{backwards}", 0))
+        return F.reverse(F.get(F.array_remove(of_kind, ""), 0))
 
     @staticmethod
     def _last_joined(kind: str) -> Column:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.arrays import let
 
+PAGE_SPAN = 2**20
+
 # How each aggregate is computed per salt, and how those results are put together.
 _STEPS = {
     "count": (F.count, F.sum),
@@ -81,7 +83,9 @@ def salted_aggregate(
     return rows.groupBy(*keys, F.pmod(F.xxhash64(spread_by), F.lit(salts))).agg(*first).groupBy(*keys).agg(*second)
 
 
-def cogroup_pages(rows: DataFrame, item: str, roles: Mapping[str, str], key: str, page_span: int = 2**20) -> DataFrame:
+def cogroup_pages(
+    rows: DataFrame, item: str, roles: Mapping[str, str], key: str, page_span: int = PAGE_SPAN
+) -> DataFrame:
     """For each id in any role, its items in each role as sorted lists, cut into pages.
 
     ``roles`` maps a list's name to the column with the id. A ``page`` covers ``page_span``

@@ -14,13 +14,9 @@ _ROW_OVERHEAD_BYTES = 32
 
 
 def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
-    """Measure whether the rows, written as JSON, take at most ``max_bytes``.
-
-    Only as many rows are measured as could possibly fit.
-    """
+    """Measure whether the rows, written as JSON, take at most ``max_bytes``."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    sizes = rows.select(row_bytes.alias("bytes")).limit(max_bytes // _ROW_OVERHEAD_BYTES + 1)
-    return (sizes.agg(F.sum("bytes")).first()[0] or 0) <= max_bytes
+    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= max_bytes
 
 
 def lookup_join(

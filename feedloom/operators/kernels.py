@@ -28,6 +28,17 @@ def lists(values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, values.ravel())
 
 
+def mean_word_vectors(texts: pa.Array, lexicon: pa.Table, dimensions: int) -> pa.StructArray:
+    """For each list of words, the ``n_known`` that are a ``word`` of the lexicon and the mean of their ``vector``."""
+    places = pc.index_in(pc.list_flatten(texts), lexicon["word"])
+    owners = pc.list_parent_indices(texts).filter(places.is_valid()).to_numpy()
+    places = places.drop_null().to_numpy().astype(np.intp)
+    vectors = pc.list_flatten(lexicon["vector"]).to_numpy().reshape(-1, dimensions)
+    sums = np.column_stack([np.bincount(owners, values[places], len(texts)) for values in vectors.T])
+    n_known = np.bincount(owners, minlength=len(texts)).astype(np.int32)
+    return pa.StructArray.from_arrays([n_known, lists(sums / np.maximum(n_known, 1)[:, None])], ["n_known", "vector"])
+
+
 def best_matches(queries: pa.Table, corpus: pa.Table, k: int) -> pa.Table:
     """Each query's ``id`` with the ``matches`` and ``similarities`` of its best ``k``, in no particular order.
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from feedloom.functions.vectors import unit
+from feedloom.functions.arrays import unit
 from feedloom.operators import kernels
 from feedloom.operators.joins import lookup_join
 from feedloom.operators.splits import SEED, draw

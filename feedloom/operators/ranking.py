@@ -15,6 +15,9 @@ from feedloom.storage.folders import materialize
 PAGE_SIZE = 50
 MAX_GROUPS = 100
 
+_RANGES_PER_TASK = 4
+_SAMPLE_PER_RANGE = 20
+
 
 def top_ranked(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows in an order without ties, after a ``position`` from 1.
@@ -36,11 +39,18 @@ def with_unique_ids(rows: DataFrame, output: str) -> DataFrame:
     return materialize(rows.withColumn(output, F.monotonically_increasing_id()))
 
 
+def _range_borders(rows: DataFrame, key: str) -> list[int]:
+    """Keys that cut the rows into a few ranges per task. The sample grows with the tasks, not with the rows."""
+    size = _SAMPLE_PER_RANGE * _RANGES_PER_TASK * task_count(rows.sparkSession)
+    drawn = rows.select(key).sample(size / max(rows.count(), size), seed=0)
+    return [row[key] for row in drawn.orderBy(key).take(2 * size)[_SAMPLE_PER_RANGE::_SAMPLE_PER_RANGE]]
+
+
 class KeyOrder:
     """The positions of a table's rows in ascending order of a unique integer key.
 
-    Quantiles cut the key into ranges of similar size, and the rows of each range are counted;
-    both passes read the key alone. A row's position is the number of rows in earlier ranges
+    A sample cuts the key into ranges of similar size, and the rows of each range are counted;
+    these passes read the key alone. A row's position is the number of rows in earlier ranges
     plus its rank within its own. Since the range follows from the key, a task that runs again
     gives every row the same position.
 
@@ -50,9 +60,7 @@ class KeyOrder:
     def __init__(self, rows: DataFrame, key: str, within: str | None = None):
         self.rows = rows
         self.key = key
-        n_ranges = 4 * task_count(rows.sparkSession)
-        quantiles = rows.approxQuantile(key, [step / n_ranges for step in range(1, n_ranges)], 0.25 / n_ranges)
-        self._borders = sorted({min(int(quantile), 2**63 - 1) for quantile in quantiles})
+        self._borders = _range_borders(rows, key)
         self._group = F.col(within) if within else F.lit("")
         self._rows_before = self._count_ranges()
 
@@ -76,8 +84,8 @@ class KeyOrder:
         """
         return self._number(self.rows, output, overall)
 
-    def between(self, first: int, last: int, output: str) -> DataFrame:
-        """The rows at positions ``first`` to ``last``. Only the key ranges that hold them are read."""
+    def covering(self, first: int, last: int) -> Column:
+        """A condition on the key that selects the whole ranges in which positions ``first`` to ``last`` lie."""
         touched = [
             index
             for before in self._rows_before.values()
@@ -89,7 +97,12 @@ class KeyOrder:
             wanted &= F.col(self.key) >= self._borders[min(touched) - 1]
         if touched and max(touched) < len(self._borders):
             wanted &= F.col(self.key) < self._borders[max(touched)]
-        return self._number(self.rows.where(wanted), output).where(F.col(output).between(first, last))
+        return wanted
+
+    def between(self, first: int, last: int, output: str) -> DataFrame:
+        """The rows at positions ``first`` to ``last``. Only the key ranges that hold them are read."""
+        nearby = self.rows.where(self.covering(first, last))
+        return self._number(nearby, output).where(F.col(output).between(first, last))
 
     def first(self, count: int) -> DataFrame:
         """The ``count`` rows with the lowest keys. Unlike ``limit``, this leaves them where they are."""

@@ -4,21 +4,24 @@ import re
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import LETTER_RUN, letter_words
 from feedloom.functions.vectors import cosine_to, is_usable, mean_vector
-from feedloom.operators.joins import lookup_join
+from feedloom.operators import kernels
+from feedloom.operators.joins import BROADCAST_BYTES, fits_broadcast, salted_join
 from feedloom.operators.ranking import top_ranked
 
 
 class WordVectors:
     """A table with one row per ``word`` and its ``vector``. Unusable vectors count as missing."""
 
-    def __init__(self, lexicon: DataFrame, dimensions: int):
+    def __init__(self, lexicon: DataFrame, dimensions: int, max_bytes: int = BROADCAST_BYTES):
         self._dimensions = dimensions
-        usable = is_usable(F.col("vector"), dimensions)
+        self._max_bytes = max_bytes
+        usable = is_usable("vector", dimensions)
         self._all = lexicon.select("word", F.when(usable, F.col("vector")).alias("vector"))
         self._usable = lexicon.where(usable).select("word", "vector")
 
@@ -26,7 +29,7 @@ class WordVectors:
         """``word``, ``anchor`` and their ``similarity``, for every word and each of a few anchors."""
         vectors = self._fetch(anchors)
         scores = [
-            F.struct(F.lit(anchor).alias("anchor"), cosine_to(F.col("vector"), vectors.get(anchor)).alias("similarity"))
+            F.struct(F.lit(anchor).alias("anchor"), cosine_to("vector", vectors.get(anchor)).alias("similarity"))
             for anchor in anchors
         ]
         return self._all.select("word", F.inline(F.array(*scores)))
@@ -37,25 +40,35 @@ class WordVectors:
         query = None
         if vectors.keys() == {word, minus, plus}:
             query = (np.array(vectors[word]) - vectors[minus] + vectors[plus]).tolist()
-        scored = self._usable.select("word", cosine_to(F.col("vector"), query).alias("similarity"))
+        scored = self._usable.select("word", cosine_to("vector", query).alias("similarity"))
         return top_ranked(scored, [F.desc("similarity"), "word"], k).dropna()
 
     def text_vectors(self, rows: DataFrame, key: str) -> DataFrame:
         """Per unique ``key``: the ``n_known`` words of ``text`` that have a vector, and their mean ``vector``.
 
-        A text's words lie together, so they are folded into one row before the shuffle.
+        Word vectors of up to ``max_bytes`` are sent to the texts, which then need no shuffle. More
+        than that are joined with the words, and summed up again per text.
         """
-        words = rows.select(key, F.explode_outer(letter_words(F.col("text"))).alias("word"))
-        found = lookup_join(words, self._usable, "word", spread_by=[key])
-        n_known, mean = F.count("vector").cast("int"), mean_vector("vector", self._dimensions)
-        return found.groupBy(key).agg(n_known.alias("n_known"), mean.alias("vector"))
+        words = letter_words(F.col("text"))
+        if not fits_broadcast(self._usable, self._max_bytes):
+            occurrences = rows.select(key, F.explode_outer(words).alias("word"))
+            found = salted_join(occurrences, self._usable, "word", [key], "left")
+            n_known, mean = F.count("vector").cast("int"), mean_vector("vector", self._dimensions)
+            return found.groupBy(key).agg(n_known.alias("n_known"), mean.alias("vector"))
+        shared, dimensions = rows.sparkSession.sparkContext.broadcast(self._usable.toArrow()), self._dimensions
+
+        @F.arrow_udf("n_known int, vector array<double>")
+        def average(texts: pa.Array) -> pa.Array:
+            return kernels.mean_word_vectors(texts, shared.value, dimensions)
+
+        return rows.select(key, F.inline(F.array(average(words))))
 
     def text_similarity(self, rows: DataFrame, key: str, target: str) -> DataFrame:
         """Per unique ``key``: ``n_known`` and the ``similarity`` of the row's ``text`` to a target text."""
         words = re.findall(LETTER_RUN, target.lower())
         vectors = self._fetch(words)
         known = [vectors[word] for word in words if word in vectors]
-        similarity = cosine_to(F.col("vector"), np.mean(known, axis=0).tolist() if known else None)
+        similarity = cosine_to("vector", np.mean(known, axis=0).tolist() if known else None)
         return self.text_vectors(rows, key).select(key, "n_known", similarity.alias("similarity"))
 
     def _fetch(self, words: Sequence[str]) -> dict[str, list[float]]:

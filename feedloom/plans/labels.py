@@ -17,6 +17,7 @@ from feedloom.operators.labelling import (
 from feedloom.operators.metrics import classification_report, confusion_matrix
 from feedloom.plans import sql
 from feedloom.sources.files import read_table
+from feedloom.storage.folders import stage
 
 
 def _voted_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +97,7 @@ FROM ballots GROUP BY ALL"""
 
 def label_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each rule's reliability from the votes alone, and give every tweet a probability of AI."""
-    voted = _voted_tweets(spark, data_dir)
+    voted = stage(labelling_votes(spark, data_dir))
     return LabelModel.fit(voted).transform(voted).select("row_id", "prob_ai", "slabel")
 
 

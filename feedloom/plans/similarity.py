@@ -75,10 +75,10 @@ FROM tweets LEFT JOIN means USING (row_id)"""
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each label, the ten embeddings most similar to the mean of that label's embeddings."""
-    embeddings = read_table(spark, data_dir, "embeddings").where(is_usable(F.col("embedding"), EMBEDDING_DIMENSIONS))
+    embeddings = read_table(spark, data_dir, "embeddings").where(is_usable("embedding", EMBEDDING_DIMENSIONS))
     mean = mean_vector("embedding", EMBEDDING_DIMENSIONS)
     means = embeddings.dropna(subset="label").groupBy(F.col("label").alias("id")).agg(mean.alias("vector"))
-    queries = means.where(is_usable(F.col("vector"), EMBEDDING_DIMENSIONS))
+    queries = means.where(is_usable("vector", EMBEDDING_DIMENSIONS))
     nearest = exact_neighbours(queries, embeddings.selectExpr("vec_id AS id", "embedding AS vector"))
     return nearest.selectExpr("int(id) AS label", "position", "neighbour_id AS vec_id", "similarity")
 
@@ -100,6 +100,7 @@ SELECT label, generate_subscripts(best, 1)::INT AS position, unnest(best).vec_id
 
 def similar_tweets_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every distinct tweet ten others of similar meaning, found without comparing all pairs."""
-    vectors = _word_vectors(spark, data_dir).text_vectors(distinct_texts(read_table(spark, data_dir, "tweets")), "row_id")
-    usable = vectors.where(is_usable(F.col("vector"), WORD_DIMENSIONS)).withColumnRenamed("row_id", "id")
+    texts = distinct_texts(read_table(spark, data_dir, "tweets"))
+    vectors = _word_vectors(spark, data_dir).text_vectors(texts, "row_id")
+    usable = vectors.where(is_usable("vector", WORD_DIMENSIONS)).withColumnRenamed("row_id", "id")
     return approximate_neighbours(usable).withColumnRenamed("id", "row_id")

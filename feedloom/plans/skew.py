@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.operators.dedup import text_spread
-from feedloom.operators.grouping import cogroup_pages, join_pages, salted_aggregate, shuffle_balance, skew_report
+from feedloom.operators.grouping import (
+    PAGE_SPAN,
+    cogroup_pages,
+    join_pages,
+    salted_aggregate,
+    shuffle_balance,
+    skew_report,
+)
 from feedloom.operators.joins import left_join_around_nulls, lookup_join, salted_join
 from feedloom.operators.ranking import most_frequent
 from feedloom.plans import sql
@@ -96,10 +103,22 @@ SELECT source, count(*) AS n_rows, count(DISTINCT id_str) AS n_tweets,
 FROM tweets GROUP BY source"""
 
 
-def user_activity_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each user, the posts that they own and the posts that they edited last."""
+def user_activity_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts that each user owns and edited last, in pages of bounded size however active the user is."""
     roles = {"owned": "owner_user_id", "edited": "last_editor_user_id"}
-    return join_pages(cogroup_pages(read_table(spark, data_dir, "qa_posts"), "post_id", roles, "user_id"), "user_id")
+    return cogroup_pages(read_table(spark, data_dir, "qa_posts"), "post_id", roles, "user_id")
+
+
+ACTIVITY_PAGES_SQL = f"""
+SELECT user_id, floor(post_id / {PAGE_SPAN})::BIGINT AS page,
+       coalesce(list(post_id ORDER BY post_id) FILTER (role = 'owner_user_id'), []) AS owned,
+       coalesce(list(post_id ORDER BY post_id) FILTER (role = 'last_editor_user_id'), []) AS edited
+FROM (UNPIVOT qa_posts ON owner_user_id, last_editor_user_id INTO NAME role VALUE user_id) GROUP BY ALL"""
+
+
+def user_activity_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``user_activity_pages``, with all of a user's posts in one row."""
+    return join_pages(user_activity_pages(spark, data_dir), "user_id")
 
 
 USER_ACTIVITY_SQL = """

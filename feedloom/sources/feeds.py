@@ -4,6 +4,7 @@ A *feed* is a streaming DataFrame of messages with ``message_id``, ``topic``, ``
 and ``payload``. Jobs take a feed and do not care whether Kafka or a folder is behind it.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,6 +29,8 @@ MESSAGE_SCHEMA = (
 
 MAX_KAFKA_PARTITIONS = 10_000
 
+_ROWS_WORTH_A_TASK = 5_000
+
 
 def kafka_feed(
     spark: SparkSession,
@@ -92,7 +95,7 @@ def parquet_stream(
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Follow a table of a data folder as a stream, dealt out to all cores if it has too few files."""
+    """Follow a table of a data folder as a stream, dealt out to all cores if it is in few pieces."""
     stored = spark.read.parquet(table_path(data_dir, table))
     # The file source insists on a folder, but accepts a pattern that matches a single file.
     stream = parquet_stream(spark, table_path(data_dir, f"{{{table}}}"), stored.schema)
@@ -112,7 +115,8 @@ def throttled_stream(backlog: DataFrame, folder: str, rows_per_batch: int, rows_
     a known size in ``folder``. A restart finds them there and goes on.
     """
     spark = backlog.sparkSession
-    files_per_batch = -(-rows_per_batch // rows_per_file)
+    busy_cores = min(spark.sparkContext.defaultParallelism, rows_per_batch // _ROWS_WORTH_A_TASK)
+    files_per_batch = max(math.ceil(rows_per_batch / rows_per_file), busy_cores)
     if not folders.is_marked(spark, folder):
         folders.write_marked(backlog, folder, max_file_rows=rows_per_batch // files_per_batch)
     return parquet_stream(spark, folder, backlog.schema, files_per_batch)

@@ -3,6 +3,7 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedloom.storage import folders
 from feedloom.storage.workspace import OutputExistsError
@@ -16,8 +17,8 @@ def table_path(data_dir: str, table: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, table: str, use_all_cores: bool = False) -> DataFrame:
     """A table of a data folder.
 
-    ``use_all_cores`` is for heavy work on each row: a table too small to give every core a
-    file is dealt out among them. Larger tables are never shuffled for this.
+    ``use_all_cores`` is for heavy work on each row: a table stored in too few pieces to keep
+    the cores busy is dealt out among them. Larger tables are never shuffled for this.
     """
     rows = spark.read.parquet(table_path(data_dir, table))
     if use_all_cores and leaves_cores_idle(rows):
@@ -26,9 +27,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str, use_all_cores: bo
 
 
 def leaves_cores_idle(stored: DataFrame) -> bool:
-    """Whether a table consists of a few small files, fewer than the cluster has cores."""
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.rdd.getNumPartitions() <= cores and len(stored.inputFiles()) < cores
+    """Whether reading a table would keep no more than half of the cluster's cores busy."""
+    cores, n_tasks = stored.sparkSession.sparkContext.defaultParallelism, stored.rdd.getNumPartitions()
+    if cores // 2 < n_tasks <= cores:
+        # A file is cut into pieces by size, but only those that hold a row group have any rows.
+        n_tasks = stored.select(F.spark_partition_id()).distinct().count()
+    return n_tasks <= cores // 2
 
 
 def read_dumps(spark: SparkSession, *dump_folders: str) -> DataFrame:

@@ -26,7 +26,7 @@ VALUE_FORMS = {
 _NAME = r"""[^\s=<>/"']++"""
 _VALUE = r"""(?:"[^"]*+"|'[^']*+')"""
 _ROW = rf"(?s)^<row(?:\s++{_NAME}\s*+=\s*+{_VALUE})*+\s*+(?:/>|>(?:(?!</row).)*+</row\s*+>)\z"
-_ATTRIBUTE = rf"\G(?:^<row)?\s++({_NAME})\s*+=\s*+({_VALUE})"
+_ATTRIBUTE = rf"\G(?:^<row)?\s++({_NAME}\s*+=\s*+{_VALUE})"
 _OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "malformed", "valueTag": "#text"}
 
 
@@ -59,12 +59,12 @@ def infer_attributes(lines: DataFrame) -> dict[str, dict[str, str]]:
 
     All files share one pass, which shuffles a single row per task and attribute.
     """
-    names, values = (find_all(F.col("line"), _ATTRIBUTE, group) for group in (1, 2))
-    found = parse_xml_rows(lines, {}).select("file_name", F.inline(F.arrays_zip(names, values)).alias("name", "quoted"))
-    value = F.substring("quoted", 2, F.length("quoted") - 2)
-    fitting = [
-        F.when(F.every(F.when(value != "", typed_value(value, kind).isNotNull())), kind) for kind in VALUE_FORMS
-    ]
+    attributes = F.explode(find_all(F.col("line"), _ATTRIBUTE, 1)).alias("attribute")
+    written = parse_xml_rows(lines, {}).select("file_name", attributes)
+    name, quoted = (strip(F.split("attribute", "=", 2)[side]) for side in (0, 1))
+    found = with_column_once(written.withColumn("name", name), "value", F.substring(quoted, 2, F.length(quoted) - 2))
+    value = F.col("value")
+    fitting = [F.when(F.every(F.when(value != "", typed_value(value, kind).isNotNull())), kind) for kind in VALUE_FORMS]
     types = found.groupBy("file_name", "name").agg(F.coalesce(*fitting, F.lit("string")))
     rows = collect_at_most(types, MAX_COLUMNS)
     if rows is None:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from feedloom.storage import folders
-from feedloom.storage.workspace import Workspace, quote_name
+from feedloom.storage.workspace import MissingTableError, Workspace, quote_name
 
+_UPSERTS = "upserts"
 _FULL, _CHANGES = "full", "changes"
 
 
@@ -17,7 +18,8 @@ class UpsertTable:
     write leaves the table as it was. Every ``compact_every``-th write stores a new full copy.
     Keys must be unique within a write, and a table has one writer at a time.
 
-    ``schema`` makes the table readable, as an empty one, before its first write.
+    A stream that writes the table passes its ``schema``. The view is then there from the start,
+    empty if need be, and up to date even if the last run stopped just before repointing it.
     """
 
     def __init__(
@@ -27,13 +29,12 @@ class UpsertTable:
         self.table = table
         self.key = key
         self.compact_every = compact_every
-        self._folder = workspace.path("upserts", table)
+        self._schema = schema
+        self._folder = workspace.path(_UPSERTS, table, key)
         self._parts = self._stored_parts()
         self._written: list[folders.OwnFolder] = []
-        if self._parts:
-            self._publish(self._content_sql())
-        elif schema is not None:
-            self._publish(f"SELECT inline(CAST(array() AS array<struct<{schema.toNullable().toDDL()}>>))")
+        if schema is not None:
+            self._publish()
 
     @property
     def last_number(self) -> int:
@@ -46,7 +47,7 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self.workspace.table(self.table)
+        return self.workspace.spark.sql(self._content_sql())
 
     def upsert(self, rows: DataFrame, number: int) -> None:
         """Insert the rows with new keys and replace those with known ones."""
@@ -54,7 +55,7 @@ class UpsertTable:
             self.replace(rows, number)
             return
         self._parts.append(self._write(rows, number, _CHANGES))
-        self._publish(self._content_sql())
+        self._publish()
         if len(self._parts) > self.compact_every:
             self.replace(self.read(), number)
 
@@ -62,7 +63,7 @@ class UpsertTable:
         """Make the rows the table's whole content."""
         previous = self._parts
         self._parts = [self._write(rows, number, _FULL)]
-        self._publish(self._content_sql())
+        self._publish()
         # The previous content stays for queries that are still reading it.
         for folder in [folder for folder in self._written if folder.name not in previous + self._parts]:
             folder.discard()
@@ -82,6 +83,10 @@ class UpsertTable:
         return parts
 
     def _content_sql(self) -> str:
+        if not self._parts and self._schema is None:
+            raise MissingTableError(f"there is no table {self.table} in {self.workspace.root}")
+        if not self._parts:
+            return f"SELECT inline(CAST(array() AS array<struct<{self._schema.toNullable().toDDL()}>>))"
         full = f"SELECT * FROM parquet.{quote_name(f'{self._folder}/{self._parts[0]}')}"
         if len(self._parts) == 1:
             return full
@@ -95,5 +100,12 @@ class UpsertTable:
             {full} AS stored ANTI JOIN changed ON stored.{key} = changed.{key}
             UNION ALL SELECT * FROM changed"""
 
-    def _publish(self, query: str) -> None:
-        self.workspace.spark.sql(f"CREATE OR REPLACE VIEW {self.workspace.full_name(self.table)} AS {query}")
+    def _publish(self) -> None:
+        view = self.workspace.full_name(self.table)
+        self.workspace.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._content_sql()}")
+
+
+def current_rows(workspace: Workspace, table: str) -> DataFrame:
+    """Read any table of a workspace. An upsert table is found by its folder, so it needs no metastore."""
+    keys = folders.subfolders(workspace.spark, workspace.path(_UPSERTS, table))
+    return UpsertTable(workspace, table, keys[0]).read() if keys else workspace.table(table)

@@ -40,11 +40,14 @@ def earliest_tweets(messages: DataFrame, count: int) -> DataFrame:
 
     Only about as many messages are parsed as are needed, however long the backlog is.
     """
-    by_arrival, reach = KeyOrder(messages, "message_id"), 2 * count
-    if by_arrival.total <= count:
+    # Every pass over a stream's batch reads all of its columns, so the ids are set apart first.
+    ids = materialize(messages.select("message_id"))
+    if ids.count() <= count:
         return flatten_tweets(messages, "topic")
+    by_arrival, reach = KeyOrder(ids, "message_id"), 2 * count
     while True:
-        tweets = KeyOrder(materialize(flatten_tweets(by_arrival.first(reach), "topic")), "message_id")
+        early = messages.where(by_arrival.covering(1, reach))
+        tweets = KeyOrder(materialize(flatten_tweets(early, "topic")), "message_id")
         if tweets.total >= count or reach >= by_arrival.total:
             return tweets.first(count)
         reach *= 4

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.text import NO_TAGS, hashtags
 from feedloom.operators.ranking import top_ranked
-from feedloom.storage.upserts import UpsertTable
+from feedloom.storage.upserts import UpsertTable, current_rows
 from feedloom.storage.workspace import Workspace
 from feedloom.streaming.runner import LIVE, Trigger, mirror_aggregate
 
@@ -35,7 +35,7 @@ def track_hashtags(tweets: DataFrame, workspace: Workspace, trigger: Trigger = L
 
 def top_hashtags(workspace: Workspace, k: int = 20) -> DataFrame:
     """The dashboard's top list, read from the stored counts."""
-    counts = UpsertTable(workspace, COUNTS_TABLE, "hashtag").read()
+    counts = current_rows(workspace, COUNTS_TABLE)
     return top_ranked(counts.where(F.col("hashtag") != NO_TAGS), [F.desc("count"), "hashtag"], k)
 
 

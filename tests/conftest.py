@@ -7,6 +7,7 @@ import pytest
 
 from feedloom.session import build_session
 from feedloom.storage.workspace import Workspace
+from tests.helpers import Inbox
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +21,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -35,6 +37,11 @@ def workspace(spark):
     return Workspace.scratch(spark)
 
 
+@pytest.fixture
+def inbox(spark, tmp_path):
+    return Inbox(spark, tmp_path / "inbox")
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -43,3 +50,8 @@ def data_dir():
 @pytest.fixture(scope="session")
 def tiny_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_data_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")

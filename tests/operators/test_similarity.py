@@ -5,18 +5,27 @@ import math
 import numpy as np
 import pytest
 
+from feedloom.operators.joins import BROADCAST_BYTES
 from feedloom.operators.neighbours import approximate_neighbours, exact_neighbours
 from feedloom.operators.word_vectors import WordVectors
 from tests.brute_force import cosines, share_of_good_neighbours
 from tests.helpers import assert_rows, frame, texts
 
 USABLE = {"east": [2.0, 0.0], "west": [-2.0, 0.0], "north": [0.0, 3.0]}
-UNUSABLE = {"zero": [0.0, 0.0], "short": [1.0], "hole": [1.0, None], "nan": [math.nan, 1.0], "none": None}
-
-
-@pytest.fixture
-def words(spark):
-    return WordVectors(frame(spark, "word string, vector array<float>", (USABLE | UNUSABLE).items()), 2)
+UNUSABLE = {
+    "zero": [0.0, -0.0],
+    "short": [1.0],
+    "long": [1.0, 1.0, 1.0],
+    "hole": [1.0, None],
+    "nan": [math.nan, 1.0],
+    "endless": [1.0, -math.inf],
+    "none": None,
+}
+
+
+@pytest.fixture(params=[BROADCAST_BYTES, 0], ids=["broadcast", "joined"])
+def words(spark, request):
+    return WordVectors(frame(spark, "word string, vector array<float>", (USABLE | UNUSABLE).items()), 2, request.param)
 
 
 def points(spark, vectors):
