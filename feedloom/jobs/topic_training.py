@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedloom.models.topics import TopicModel
 from feedloom.operators.frames import small_table
 from feedloom.operators.lexicon import Lexicon
+from feedloom.storage import folders
 from feedloom.storage.workspace import Workspace
 from feedloom.streaming.ingest import BRONZE_NEWS
 
@@ -20,6 +21,13 @@ def topic_model_path(workspace: Workspace) -> str:
     return workspace.path("models", "topics")
 
 
+def load_topic_model(workspace: Workspace) -> TopicModel:
+    """The stored topic model."""
+    if not folders.exists(workspace.spark, topic_model_path(workspace)):
+        raise FileNotFoundError(f"there is no topic model in {workspace.root}; train it first")
+    return TopicModel.load(topic_model_path(workspace))
+
+
 def train_topics(workspace: Workspace, lexicon: DataFrame, **options) -> DataFrame:
     """Fit and store the model, replace the tables ``topics`` and ``model_info``, and return the top terms.
 

@@ -34,10 +34,8 @@ _FULL_TEXT = """regexp_replace(coalesce(
 FLAT_MESSAGES_SQL = f"""
 SELECT *, body ->> '$.id_str' AS id_str, body ->> '$.created_at' AS created_at,
        regexp_replace(body ->> '$.source', '<[^>]*>', '', 'g') AS source, {sql.stripped(_FULL_TEXT)} AS text,
-       if(json_type(body, '$.entities.urls') = 'ARRAY', body ->> '$.entities.urls[*].expanded_url', NULL)
-           AS expanded_url,
-       if(json_type(body, '$.entities.media') = 'ARRAY', body ->> '$.entities.media[*].media_url_https', NULL)
-           AS media_url_https
+       [link ->> 'expanded_url' FOR link IN (body -> '$.entities.urls')::JSON[]] AS expanded_url,
+       [link ->> 'media_url_https' FOR link IN (body -> '$.entities.media')::JSON[]] AS media_url_https
 FROM {sql.json_objects("tweet_messages")} WHERE (body ->> '$.id_str') IS NOT NULL"""
 
 BRONZE_TWEETS_SQL = f"""

@@ -57,16 +57,14 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def bucketed_tables_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store orders and their lines bucketed by order, then total the lines per order without a shuffle."""
     workspace, keys = Workspace.scratch(spark), {"orders": "o_orderkey", "lineitem": "l_orderkey"}
+    buckets = task_count(spark)
 
     def store(table: str) -> None:
-        layout.save_bucketed(workspace, read_table(spark, data_dir, table), table, keys[table], task_count(spark))
+        layout.save_bucketed(workspace, read_table(spark, data_dir, table), table, keys[table], buckets)
 
     run_together(spark, [partial(store, table) for table in keys])
-    totals = (
-        workspace.table("lineitem")
-        .groupBy("l_orderkey")
-        .agg(F.count("*").alias("n_lines"), F.sum("l_quantity").alias("quantity"))
-    )
+    by_order = layout.group_bucketed(workspace.table("lineitem"), "l_orderkey", buckets)
+    totals = by_order.agg(F.count("*").alias("n_lines"), F.sum("l_quantity").alias("quantity"))
     joined = workspace.table("orders").join(totals.hint("merge"), F.col("o_orderkey") == F.col("l_orderkey"), "left")
     return joined.select("o_orderkey", "o_custkey", F.zeroifnull("n_lines").alias("n_lines"), "quantity")
 

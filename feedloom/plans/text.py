@@ -95,14 +95,11 @@ FROM {_DOCUMENT_WORDS} WHERE word <> '' GROUP BY ALL"""
 
 
 def word_cloud_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 500 most frequent words of the tweets without stop words, as input for a word cloud.
-
-    Stop words are removed after counting, when each of them is a single row.
-    """
+    """The 500 most frequent words of the tweets without stop words, as input for a word cloud."""
     tweets = read_table(spark, data_dir, "tweets", use_all_cores=True)
     counts = tweets.select(F.explode(text.display_words(F.col("text"))).alias("word")).groupBy("word").count()
-    flagged = counts.join(read_table(spark, data_dir, "lexicon").where("is_stop"), "word", "left")
-    return top_ranked(flagged.where(F.col("is_stop").isNull()).select("word", "count"), [F.desc("count"), "word"], 500)
+    stop_words = read_table(spark, data_dir, "lexicon").where("is_stop")
+    return top_ranked(counts.join(stop_words, "word", "anti"), [F.desc("count"), "word"], 500)
 
 
 CLOUD_WORDS_SQL = sql.top(

@@ -2,26 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.functions.text import find_all
 from feedloom.operators.frames import with_column_once
-from feedloom.storage.workspace import quote_name
 
 SENTIMENT_COLUMNS = ("target", "id", "date", "flag", "user", "text")
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# Matches a field up to its comma, but only right where the field before it ended.
+_FIELD = r'\G(?:"(?:[^"]++|"")*+"|[^",]*+),'
 
 
 def parse_csv_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace ``line`` by its string fields; empty fields are null.
 
     A field is bare or quoted, with inner quotes doubled. Lines of any other shape or with
-    another number of fields are left out rather than guessed at.
+    another number of fields are left out, where Spark's CSV reader would guess at them.
     """
-    shape = rf"^{_FIELD}(?:,{_FIELD}){{{len(columns) - 1}}}\z"
-    schema = ", ".join(f"{quote_name(column)} string" for column in columns)
-    record = F.from_csv("line", schema, {"escape": '"'})
-    records = with_column_once(lines.where(F.col("line").rlike(shape)), "_record", record)
-    fields = {column: F.nullif(F.col("_record")[column], F.lit("")) for column in columns}
-    return records.withColumns(fields).drop("line", "_record")
+    closed, fields = F.concat("line", F.lit(",")), F.col("_fields")
+    split = with_column_once(lines, "_fields", find_all(closed, _FIELD))
+    records = split.where((F.size(fields) == len(columns)) & (F.array_join(fields, "") == closed))
+    values = {column: _unquoted(fields[index]) for index, column in enumerate(columns)}
+    return records.withColumns(values).drop("line", "_fields")
+
+
+def _unquoted(field: Column) -> Column:
+    inside_quotes = F.replace(F.substring(field, 2, F.length(field) - 3), F.lit('""'), F.lit('"'))
+    value = F.when(field.startswith('"'), inside_quotes).otherwise(F.substring_index(field, ",", 1))
+    return F.when(~field.isin(",", '"",'), value)

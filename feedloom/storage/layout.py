@@ -4,14 +4,17 @@ import json
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.operators.frames import with_column_once
 from feedloom.operators.joins import lookup_join
 from feedloom.session import task_count
 from feedloom.storage.folders import materialize
 from feedloom.storage.workspace import Workspace, quote_name
 
+_MAX_IMBALANCE = 2
+
 
 def write_compacted(
     rows: DataFrame, folder: str, partition: str, unique_key: str, max_file_rows: int, files_per_task: int = 4
@@ -57,6 +60,18 @@ def save_bucketed(workspace: Workspace, rows: DataFrame, table: str, key: str, b
     workspace.write_table(writer, table, "replace")
 
 
+def group_bucketed(rows: DataFrame, key: str, buckets: int) -> GroupedData:
+    """Group a bucketed table by its key, without a shuffle unless a hot key has swollen a bucket.
+
+    A single task would have to read all of that bucket. The table is then read in even pieces
+    instead, each of which is aggregated before the shuffle.
+    """
+    sizes = rows.groupBy(F.pmod(F.hash(key), F.lit(buckets))).count()
+    is_swollen = sizes.agg(F.max("count") > _MAX_IMBALANCE * F.sum("count") / buckets).first()[0]
+    # Spark does not take a generated copy of the key for the bucketing column.
+    return (with_column_once(rows, key, F.col(key)) if is_swollen else rows).groupBy(key)
+
+
 def analyze_table(workspace: Workspace, table: str, columns: Sequence[str]) -> None:
     """Gather the table's and the columns' statistics in one scan and keep them in the catalog."""
     names = ", ".join(map(quote_name, columns))

@@ -6,9 +6,8 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
 from feedloom.jobs.ai_classifier import load_ai_classifier
 from feedloom.jobs.sentiment import load_sentiment_model, predict_sentiment
-from feedloom.jobs.topic_training import topic_model_path
+from feedloom.jobs.topic_training import load_topic_model
 from feedloom.models.text_classifier import SENTIMENT_NGRAMS, Recipe
-from feedloom.models.topics import TopicModel
 from feedloom.operators.lexicon import Lexicon
 from feedloom.sources.news import flatten_news
 from feedloom.storage.batches import BatchTable
@@ -38,7 +37,7 @@ def score_sentiment(
 
 def assign_topics(feed: DataFrame, lexicon: DataFrame, workspace: Workspace, trigger: Trigger = EVERY_MINUTE) -> DataFrame:
     """Append each article with a headline, its topic ``mixture`` and ``topic_predict`` to ``model_result``."""
-    model, words = TopicModel.load(topic_model_path(workspace)), Lexicon(lexicon)
+    model, words = load_topic_model(workspace), Lexicon(lexicon)
     articles = flatten_news(feed).where(F.col("headline").isNotNull())
     schema = StructType(list(articles.schema)).add("mixture", ArrayType(DoubleType())).add("topic_predict", IntegerType())
     table = BatchTable(workspace, TOPIC_TABLE, schema)

@@ -100,7 +100,8 @@ def database(data_dir):
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
     for path in Path(data_dir).glob("*.parquet"):
-        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return connection
 
 

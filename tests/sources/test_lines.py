@@ -33,10 +33,10 @@ def lines(spark, values):
 
 
 def test_a_bad_csv_line_costs_only_itself(spark):
-    good = ['"a ""b"", c", d ,"e\\"', ',"",x', "\\,#,é"]
-    bad = ['"open,b,c', "a,b", "a,b,c,d", 'a"b,c,d', '"a" ,b,c', ""]
-    records = parse_csv_lines(lines(spark, bad + good), ["first", "second", "third"])
-    assert_rows(records, [(6, 'a "b", c', " d ", "e\\"), (7, None, None, "x"), (8, "\\", "#", "é")])
+    good = ['"a ""b"", c", d ,"e\\"', ',"",x', '\\,#,"é\x00\r"']
+    bad = ['"open,b,c', "a,b", "a,b,c,d", 'a"b,c,d', '"a" ,b,c', 'a,b,c,"open', ""]
+    records = parse_csv_lines(lines(spark, good + bad), ["first", "second", "third"])
+    assert_rows(records, [(0, 'a "b", c', " d ", "e\\"), (1, None, None, "x"), (2, "\\", "#", "é\x00\r")])
 
 
 def test_xml_rows_equal_those_of_a_plain_parser(spark):
