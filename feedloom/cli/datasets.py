@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from feedloom.cli.options import (
     EDITS,
+    KEYWORDS,
     OVERWRITE,
     PAGE,
-    TERM_LISTS,
     VERSION,
     Invocation,
     command,
@@ -65,10 +65,10 @@ def versions(run: Invocation) -> DataFrame:
     return raw_tables.describe_versions(run.workspace)
 
 
-@command(in_workspace, TERM_LISTS, VERSION, OVERWRITE)
+@command(in_workspace, KEYWORDS, VERSION, OVERWRITE)
 def prepare(run: Invocation) -> DataFrame:
     """Turn a raw table into labelled test, dev, weak-label and train datasets."""
-    splits = prepare_datasets(run.workspace, run.table("term_lists"), run.options.version, run.options.overwrite)
+    splits = prepare_datasets(run.workspace, run.keywords(), run.options.version, run.options.overwrite)
     return splits.groupBy("split", "slabel", "label").count().orderBy("split", "slabel", "label")
 
 
@@ -78,22 +78,22 @@ def export(run: Invocation) -> DataFrame:
     return export_annotated(run.workspace, run.table("edits"), run.options.version, run.options.overwrite)
 
 
-@command(_TWEETS, TERM_LISTS)
+@command(_TWEETS, KEYWORDS)
 def summarize_rules(run: Invocation) -> DataFrame:
     """Report coverage, overlaps and conflicts of the labelling rules."""
-    return summarize_votes(with_votes(run.table("tweets"), run.table("term_lists")))
+    return summarize_votes(with_votes(run.table("tweets"), run.keywords()))
 
 
-@command(_TWEETS, TERM_LISTS, EDITS)
+@command(_TWEETS, KEYWORDS, EDITS)
 def evaluate_labels(run: Invocation) -> DataFrame:
     """Measure the keyword rule, the majority vote and the label model against human labels."""
-    return compare_labellers(run.table("tweets"), run.table("term_lists"), run.table("edits"))
+    return compare_labellers(run.table("tweets"), run.keywords(), run.table("edits"))
 
 
-@command(in_workspace, _TWEETS, TERM_LISTS)
+@command(in_workspace, _TWEETS, KEYWORDS)
 def start_annotation(run: Invocation) -> None:
     """Store tweets with their keyword label as the table that annotators correct."""
-    LabelledTable(run.workspace).create(with_keyword_label(run.table("tweets"), run.table("term_lists")))
+    LabelledTable(run.workspace).create(with_keyword_label(run.table("tweets"), run.keywords()))
 
 
 @command(in_workspace, EDITS)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 
 from feedloom.cli.options import (
     EDITS,
+    KEYWORDS,
     LEXICON,
+    NAMES,
     OVERWRITE,
     PAGE,
-    TERM_LISTS,
     VERSION,
     Invocation,
     command,
@@ -72,7 +73,7 @@ def dashboard(run: Invocation) -> DataFrame:
     in_workspace,
     from_feed(),
     paced(DRAIN),
-    TERM_LISTS,
+    KEYWORDS,
     EDITS,
     VERSION,
     OVERWRITE,
@@ -81,7 +82,7 @@ def dashboard(run: Invocation) -> DataFrame:
 )
 def cycle(run: Invocation) -> DataFrame:
     """Collect, prepare, export, train, score and serve one version."""
-    options, inputs = run.options, (run.feed(), run.table("term_lists"), run.table("edits"))
+    options, inputs = run.options, (run.feed(), run.keywords(), run.table("edits"))
     archive = run.table("archive") if options.archive else None
     return run_model_cycle(
         *inputs, run.workspace, options.version, archive, options.budget, run.trigger, options.overwrite
@@ -107,10 +108,10 @@ def topics(run: Invocation) -> DataFrame:
     return scoring.assign_topics(run.feed([NEWS_TOPIC]), lexicon, run.workspace, run.trigger)
 
 
-@command(in_workspace, table_option("--texts", "rows with a text"), TERM_LISTS)
+@command(in_workspace, table_option("--texts", "rows with a text"), NAMES)
 def train_names(run: Invocation) -> None:
     """Train and store the statistical name tagger."""
-    train_name_tagger(run.table("texts"), run.table("term_lists"), run.workspace)
+    train_name_tagger(run.table("texts"), run.table("names"), run.workspace)
 
 
 @command(in_workspace, from_feed(or_bronze=True), paced())

@@ -9,6 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedloom.sources.default_keywords import default_term_lists
 from feedloom.sources.feeds import AI_TOPIC, MIXED_TOPIC, kafka_feed, parquet_stream
 from feedloom.sources.jdbc import Database
 from feedloom.sources.tweets import flatten_tweets
@@ -51,6 +52,10 @@ class Invocation:
             return self.spark.read.csv(path, header=True, inferSchema=True, escape='"')
         return self.spark.read.parquet(path)
 
+    def keywords(self) -> DataFrame:
+        """The keyword lists of ``--keywords``, or the built-in ones."""
+        return self.table("keywords") if self.options.keywords else default_term_lists(self.spark)
+
     def feed(self, default_topics: Sequence[str] = (AI_TOPIC, MIXED_TOPIC)) -> DataFrame:
         """The stream of messages that ``--feed`` names."""
         source, limit = self.options.feed, self.options.batch_limit
@@ -136,7 +141,8 @@ def over_jdbc(description: str, required: bool = False) -> Option:
     return add
 
 
-TERM_LISTS = table_option("--term-lists", "term and list_name")
+KEYWORDS = option("--keywords", "table of term and list_name, instead of the built-in lists", metavar="PATH")
+NAMES = table_option("--names", "term and list_name, with the lists PERSON, ORG, GPE and DATE")
 LEXICON = table_option("--lexicon", "word, lemma and is_stop")
 EDITS = table_option("--edits", "edit_id, row_id, choice and edited_at")
 VERSION = option("--version", "the number of the dataset and its model", type=int, default=0)

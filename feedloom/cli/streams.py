@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from feedloom.cli.options import KAFKA, TERM_LISTS, Invocation, command, from_feed, in_workspace, option, paced
+from feedloom.cli.options import KAFKA, KEYWORDS, NAMES, Invocation, command, from_feed, in_workspace, option, paced
 from feedloom.sources.feeds import MESSAGE_SCHEMA, NEWS_TOPIC, KafkaSink, json_lines_stream
 from feedloom.storage.batches import BatchFolder
 from feedloom.streaming import collection, ingest, layers, links, progress, routing, tagging, trending
@@ -12,7 +12,7 @@ from feedloom.streaming import collection, ingest, layers, links, progress, rout
     in_workspace,
     from_feed(),
     paced(),
-    TERM_LISTS,
+    KEYWORDS,
     KAFKA,
     option("--topic", "fill only this topic instead of both", choices=list(routing.ROUTES)),
     option("--languages", "the languages to keep", nargs="+", default=list(routing.LANGUAGES)),
@@ -23,8 +23,7 @@ def route(run: Invocation) -> DataFrame | None:
     folder = run.workspace.path("topics", topic or "tweets")
     sink = KafkaSink(brokers) if brokers else BatchFolder(run.spark, folder, MESSAGE_SCHEMA, ("topic",))
     topics = [topic] if topic else list(routing.ROUTES)
-    term_lists = run.table("term_lists")
-    routing.route_feed(run.feed(), term_lists, run.workspace, sink, run.trigger, topics, run.options.languages)
+    routing.route_feed(run.feed(), run.keywords(), run.workspace, sink, run.trigger, topics, run.options.languages)
     return None if brokers else sink.read()
 
 
@@ -95,16 +94,16 @@ def top_hashtags(run: Invocation) -> DataFrame:
     return trending.top_hashtags(run.workspace, run.options.top)
 
 
-@command(in_workspace, from_feed(or_bronze=True), paced(), TERM_LISTS)
+@command(in_workspace, from_feed(or_bronze=True), paced(), NAMES)
 def tag_entities(run: Invocation) -> DataFrame:
     """Tag tweets with the listed names, dates and amounts of money in them."""
-    return tagging.tag_with_gazetteer(run.tweets(), run.table("term_lists"), run.workspace, run.trigger)
+    return tagging.tag_with_gazetteer(run.tweets(), run.table("names"), run.workspace, run.trigger)
 
 
-@command(in_workspace, paced(), TERM_LISTS)
+@command(in_workspace, paced(), NAMES)
 def silver(run: Invocation) -> DataFrame:
     """Follow the bronze lake and append its entities to the silver layer."""
-    return layers.build_silver(run.table("term_lists"), run.workspace, run.trigger)
+    return layers.build_silver(run.table("names"), run.workspace, run.trigger)
 
 
 @command(in_workspace, paced(layers.EVERY_FIVE_MINUTES))
@@ -113,7 +112,7 @@ def gold(run: Invocation) -> DataFrame:
     return layers.build_gold(run.workspace, run.trigger)
 
 
-@command(in_workspace, from_feed(), paced(), TERM_LISTS)
+@command(in_workspace, from_feed(), paced(), KEYWORDS)
 def store_links(run: Invocation) -> DataFrame:
     """Keep a table of the links shared in AI tweets."""
-    return links.store_ai_links(run.feed(), run.table("term_lists"), run.workspace, run.trigger)
+    return links.store_ai_links(run.feed(), run.keywords(), run.workspace, run.trigger)

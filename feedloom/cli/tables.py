@@ -6,14 +6,14 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.cli.options import KAFKA, TERM_LISTS, Invocation, command, in_workspace, option, over_jdbc, table_option
+from feedloom.cli.options import KAFKA, KEYWORDS, Invocation, command, in_workspace, option, over_jdbc, table_option
 from feedloom.jobs import compaction, news_publishing, qa_dump
 from feedloom.jobs.user_graph import build_user_graph
 from feedloom.operators.pages import extract_links, unfetched_targets
 from feedloom.sources.feeds import KafkaSink
 from feedloom.sources.files import read_lines
 from feedloom.storage import layout
-from feedloom.storage.upserts import current_rows
+from feedloom.storage.upserts import current_rows, upsert_table_names
 from feedloom.storage.workspace import SAVE_MODES
 
 _PAGES = table_option("--pages", "page_id, url, status and html")
@@ -41,10 +41,10 @@ def convert_dump(run: Invocation) -> DataFrame:
     return qa_dump.column_fill(run.workspace, tables)
 
 
-@command(in_workspace, table_option("--messages", "archived feed messages"), TERM_LISTS)
+@command(in_workspace, table_option("--messages", "archived feed messages"), KEYWORDS)
 def user_graph(run: Invocation) -> DataFrame:
     """Build the graph of people who talk about AI."""
-    return build_user_graph(run.table("messages"), run.table("term_lists"), run.workspace)
+    return build_user_graph(run.table("messages"), run.keywords(), run.workspace)
 
 
 @command(
@@ -89,6 +89,15 @@ def publish_table(run: Invocation) -> None:
     run.jdbc.write(current_rows(run.workspace, run.options.table), run.options.table, run.options.if_exists)
 
 
+@command(option("statement", "a query in Spark SQL over the workspace's tables"), in_workspace)
+def sql(run: Invocation) -> DataFrame:
+    """Query the tables of a workspace."""
+    run.spark.catalog.setCurrentDatabase(run.workspace.database)
+    for table in upsert_table_names(run.workspace):
+        current_rows(run.workspace, table).createOrReplaceTempView(table)
+    return run.spark.sql(run.options.statement)
+
+
 def _plan(name: str) -> Callable[[SparkSession, str], DataFrame]:
     module, _, function = name.partition(".")
     try:

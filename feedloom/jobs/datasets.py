@@ -55,19 +55,17 @@ def prepare_datasets(
 
     dealt = with_fixed_split(stage(first_per_text(tweets).drop("n_copies")), "row_id")
     model = LabelModel.fit(with_votes(dealt.where(F.col("split") == WEAK_TRAIN), term_lists))
-    numbered = KeyOrder(dealt, "row_id", within="split").numbered("text_id", overall="_overall_id")
-    labelled = stage(_with_labels(with_votes(numbered, term_lists), model), "split")
-
-    def store_unique() -> None:
-        rows = labelled.select(*tweets.columns, F.col("_overall_id").alias("text_id"))
-        workspace.save_table(rows, unique_table, policy)
+    numbered = KeyOrder(dealt, "row_id", within="split").numbered("id_in_split", overall="text_id")
+    labelled = _with_labels(with_votes(numbered, term_lists), model)
+    workspace.write_table(labelled.write.partitionBy("split"), unique_table, policy)
 
     def store(split: str) -> None:
-        rows = labelled.where(F.col("split") == split).drop("split", "_overall_id")
+        members = workspace.table(unique_table).where(F.col("split") == split)
+        rows = members.withColumn("text_id", F.col("id_in_split")).drop("split", "id_in_split")
         workspace.save_table(rows, tables[split], policy)
         write_parquet(_with_export_id(rows), exports[split], overwrite)
 
-    run_together(spark, [store_unique, *[partial(store, split) for split in SPLITS]])
+    run_together(spark, [partial(store, split) for split in SPLITS])
     return _all_splits({split: workspace.table(table) for split, table in tables.items()})
 
 

@@ -16,7 +16,9 @@ NEWS_FILES = "exports/news"
 RECORD_SCHEMA = StructType([StructField("spider", StringType()), *NEWS_SCHEMA])
 
 
-def publish_news(pages: DataFrame, site_rules: DataFrame, workspace: Workspace, kafka: KafkaSink | None = None) -> DataFrame:
+def publish_news(
+    pages: DataFrame, site_rules: DataFrame, workspace: Workspace, kafka: KafkaSink | None = None
+) -> DataFrame:
     """Extract articles, correct their dates, publish them and save them; return the saved records.
 
     Each article is serialised once, so messages and files cannot differ. Without ``kafka`` the

@@ -56,7 +56,8 @@ def column_fill(workspace: Workspace, tables: list[str]) -> DataFrame:
             )
             for name in rows.columns
         ]
-        return rows.agg(F.array(*columns).alias("columns")).select(F.lit(table).alias("table_name"), F.inline("columns"))
+        counted = rows.agg(F.array(*columns).alias("columns"))
+        return counted.select(F.lit(table).alias("table_name"), F.inline("columns"))
 
     if not tables:
         return small_table(workspace.spark, [], "table_name string, column_name string, n_rows bigint, n_filled bigint")

@@ -21,7 +21,8 @@ def graph_edges(messages: DataFrame, term_lists: DataFrame) -> DataFrame:
     person = F.lower("tweet.user.screen_name").alias("person")
     mentioned = F.transform("tweet.entities.user_mentions.screen_name", F.lower).alias("mentioned")
     tweets = flatten_tweets(messages, person, mentioned).where(F.col("person").isNotNull())
-    outgoing = F.concat(edges(MENTIONS, F.array_remove("mentioned", F.col("person"))), edges(SHARES, F.col("expanded_url")))
+    others = F.array_remove("mentioned", F.col("person"))
+    outgoing = F.concat(edges(MENTIONS, others), edges(SHARES, F.col("expanded_url")))
     return (
         KeywordLists(term_lists, [AI])
         .matching(tweets, AI)

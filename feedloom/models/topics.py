@@ -45,7 +45,8 @@ class TopicModel:
     def top_terms(self, n_terms: int = 10) -> DataFrame:
         """``topic``, ``position``, ``term`` and its probability ``weight`` for each topic's likeliest terms."""
         counter, topics = self.stages.stages
-        ranked = topics.describeTopics(n_terms).select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")))
+        weighted_terms = F.arrays_zip("termIndices", "termWeights")
+        ranked = topics.describeTopics(n_terms).select("topic", F.posexplode(weighted_terms))
         return ranked.select(
             "topic",
             (F.col("pos") + 1).alias("position"),
@@ -56,7 +57,8 @@ class TopicModel:
     def assign(self, documents: DataFrame) -> DataFrame:
         """Replace ``terms`` by the topic shares ``mixture`` and the likeliest topic ``topic_predict``."""
         mixed = self.stages.transform(documents).withColumn("mixture", vector_to_array(F.col("topicDistribution")))
-        return mixed.withColumn("topic_predict", argmax(F.col("mixture"))).drop("terms", "features", "topicDistribution")
+        assigned = mixed.withColumn("topic_predict", argmax(F.col("mixture")))
+        return assigned.drop("terms", "features", "topicDistribution")
 
     def save(self, folder: str) -> None:
         """Store the model in place of an older one."""

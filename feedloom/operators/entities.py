@@ -5,16 +5,17 @@ or after it. Amounts of money are recognised by their form.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.arrays import constant, let
+from feedloom.functions.arrays import constant, constant_lookup, let
 from feedloom.functions.patterns import NOTHING, any_of
 from feedloom.functions.text import find_all
 from feedloom.operators.dictionary import INLINE_LIMIT, Dictionary
 from feedloom.operators.frames import collect_if_small, with_column_once
+from feedloom.storage.workspace import quote_name
 
 PERSON, MONEY = "PERSON", "MONEY"
 NAME_LISTS = (PERSON, "ORG", "GPE", "DATE")
@@ -32,9 +33,10 @@ def _mention_pattern(terms: Sequence[str]) -> str:
     return f"(?=[{initials}])(?<!{_WORD_CHARACTER}){any_of(terms)}(?!{_WORD_CHARACTER})"
 
 
-def _backwards(terms: Sequence[str]) -> str:
-    """Matches any term in a reversed text, if a mention may begin where the term does."""
-    return f"{any_of(term[::-1] for term in terms)}(?!{_WORD_CHARACTER})"
+def _mentions_at_end(term: str, lists: Mapping[str, set[str]]) -> dict[str, str | None]:
+    """For each list, its longest mention that ends where the term does: ``York`` in ``New York``."""
+    tails = [term[border.start() :] for border in re.finditer("(?<![A-Za-z0-9])", term)]
+    return {kind: next((tail for tail in tails if tail in terms), None) for kind, terms in lists.items()}
 
 
 def _segments(text: Column) -> Column:
@@ -86,19 +88,20 @@ class Gazetteer:
         return rows.withColumn("masked", F.regexp_replace("text", pattern, MASK)).withColumn("n_masked", n_masked)
 
     def _with_endings(self, rows: DataFrame) -> DataFrame:
-        """Add ``_endings``: for each place where mentions end, the longest of them; all of it reversed.
+        """Add ``_endings``: for each place where mentions end, last place first, the longest of each type.
 
-        Read backwards, the mention that ends last is simply the first match, overlaps or not.
+        One search through the reversed text finds them in that order, overlaps or not.
         """
-        backwards = _backwards([term for _, term in self._inlined])
-        endings = find_all(F.reverse("text"), f"(?<!{_WORD_CHARACTER})(?=({backwards}))", 1)
-        return with_column_once(rows, "_endings", endings)
+        lists = {kind: {term for name, term in self._inlined if name == kind} for kind in self.types}
+        by_reversed_term = {term[::-1]: _mentions_at_end(term, lists) for _, term in self._inlined}
+        longest = f"[^{_WORD_CHARACTER}](?=({any_of(by_reversed_term)})(?!{_WORD_CHARACTER}))"
+        found = find_all(F.concat(F.lit(" "), F.reverse("text")), longest, 1)
+        by_type = f"struct<{', '.join(f'{quote_name(kind)}: string' for kind in self.types)}>"
+        return with_column_once(rows, "_endings", F.transform(found, constant_lookup(by_reversed_term, by_type)))
 
-    def _last_inlined(self, kind: str) -> Column:
-        """Only the few endings are searched for each type, not the whole text again."""
-        backwards = _backwards([term for list_name, term in self._inlined if list_name == kind])
-        of_kind = F.transform("_endings", lambda ending: F.regexp_extract(ending, f"^{backwards}", 0))
-        return F.reverse(F.get(F.array_remove(of_kind, ""), 0))
+    @staticmethod
+    def _last_inlined(kind: str) -> Column:
+        return F.get(F.array_compact(F.col("_endings")[kind]), 0)
 
     @staticmethod
     def _last_joined(kind: str) -> Column:
@@ -140,7 +143,8 @@ class Gazetteer:
             return F.when(is_border(start - 1), F.array_compact(stretches))
 
         segmented = with_column_once(rows, "_segments", _segments(F.col("text")))
-        stretched = segmented.withColumn("_stretches", F.flatten(F.array_compact(F.transform(segments, stretches_from))))
+        from_each_start = F.array_compact(F.transform(segments, stretches_from))
+        stretched = segmented.withColumn("_stretches", F.flatten(from_each_start))
         types = Dictionary(self._terms.groupBy("term").agg(F.collect_set("list_name")), self._inline_limit)
         typed = F.zip_with("_stretches", "_types", lambda found, kinds: found.withField("types", kinds))
         mentions = F.filter(typed, lambda found: found["types"].isNotNull())

@@ -33,7 +33,9 @@ def lookup_join(
     return salted_join(facts, lookup, key, spread_by, how)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An inner or left join in which the rows of a hot key are shared by many tasks.
 
     The facts of a hot key are dealt to its salts by a hash of the ``spread_by`` columns, which

@@ -41,9 +41,9 @@ def exact_neighbours(queries: DataFrame, corpus: DataFrame, k: int = 10, block_r
     else:
         cell = F.lit(0).cast("bigint")
         found = _search_cells(queries.withColumn("cell", cell), corpus.withColumn("cell", cell), k, block_rows)
-    candidates = found.select("id", F.inline(F.arrays_zip("matches", "similarities")).alias("neighbour_id", "similarity"))
+    matches = F.inline(F.arrays_zip("matches", "similarities")).alias("neighbour_id", "similarity")
     position = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour_id"))
-    ranked = candidates.select("id", position.alias("position"), "neighbour_id", "similarity")
+    ranked = found.select("id", matches).select("id", position.alias("position"), "neighbour_id", "similarity")
     return ranked.where(F.col("position") <= k)
 
 

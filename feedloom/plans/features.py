@@ -63,8 +63,10 @@ def bigram_count_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _CONTENT_WORDS = f"""(
-    SELECT row_id, [w FOR w IN string_split(cleaned, ' ') IF length(w) > 1 AND NOT list_contains(stop_words, w)] AS words
-    FROM (SELECT *, (SELECT coalesce(list(word), []) FROM lexicon WHERE is_stop) AS stop_words FROM ({CLEAN_TEXTS_SQL})))"""
+    SELECT row_id,
+           [w FOR w IN string_split(cleaned, ' ') IF length(w) > 1 AND NOT list_contains(stop_words, w)] AS words
+    FROM (SELECT *, (SELECT coalesce(list(word), []) FROM lexicon WHERE is_stop) AS stop_words
+          FROM ({CLEAN_TEXTS_SQL})))"""
 
 BIGRAM_COUNTS_SQL = f"""
 WITH pairs AS (SELECT row_id, unnest({sql.neighbours("words")}) AS bigram FROM {_CONTENT_WORDS}), vocabulary AS (

@@ -67,7 +67,8 @@ FROM (SELECT *, {sql.neighbours("words")} AS pairs FROM seen)"""
 
 def majority_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine each tweet's votes by majority, the baseline that the label model has to beat."""
-    return with_majority(_voted_tweets(spark, data_dir)).select("row_id", "n_positive", "n_negative", "prob_ai", "label")
+    labelled = with_majority(_voted_tweets(spark, data_dir))
+    return labelled.select("row_id", "n_positive", "n_negative", "prob_ai", "label")
 
 
 _ALL_VOTES = f"[{', '.join(VOTES)}]"
@@ -114,7 +115,9 @@ def label_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONFUSION_MATRIX_SQL = f"""
-WITH judged AS (SELECT row_id, gold, label AS prediction FROM ({GOLD_LABELS_SQL}) JOIN ({MAJORITY_LABELS_SQL}) USING (row_id))
+WITH judged AS (
+    SELECT row_id, gold, label AS prediction FROM ({GOLD_LABELS_SQL}) JOIN ({MAJORITY_LABELS_SQL}) USING (row_id)
+)
 SELECT gold, prediction, count(row_id) AS n_rows
 FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) cells(gold, prediction) LEFT JOIN judged USING (gold, prediction)
 GROUP BY ALL"""

@@ -33,7 +33,8 @@ WITH quoted AS (
     SELECT line_id, unnest(regexp_extract(line, '^{_CSV_RECORD}$', {list(SENTIMENT_COLUMNS)}))
     FROM sentiment_lines WHERE regexp_full_match(line, '{_CSV_RECORD}')
 )
-SELECT line_id, nullif(replace(regexp_replace(COLUMNS(* EXCLUDE line_id), '^"|"$', '', 'g'), '""', '"'), '') FROM quoted"""
+SELECT line_id, nullif(replace(regexp_replace(COLUMNS(* EXCLUDE line_id), '^"|"$', '', 'g'), '""', '"'), '')
+FROM quoted"""
 
 
 def ngram_idf(spark: SparkSession, data_dir: str) -> DataFrame:

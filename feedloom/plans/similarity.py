@@ -63,7 +63,8 @@ def text_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 TEXT_SIMILARITIES_SQL = f"""
 WITH texts AS (SELECT row_id, text FROM tweets UNION ALL SELECT NULL, 'Cats are beautiful animals.'), elements AS (
     SELECT row_id, generate_subscripts(v, 1) AS i, unnest(v) AS x
-    FROM (SELECT row_id, unnest(regexp_extract_all(lower(text), '[a-z]+')) AS word FROM texts) JOIN {_WORDS} USING (word)
+    FROM (SELECT row_id, unnest(regexp_extract_all(lower(text), '[a-z]+')) AS word FROM texts)
+    JOIN {_WORDS} USING (word)
 ), means AS (
     SELECT row_id, max(n) AS n, list(x ORDER BY i) AS v
     FROM (SELECT row_id, i, count(*) AS n, avg(x) AS x FROM elements GROUP BY ALL) GROUP BY row_id

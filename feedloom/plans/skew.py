@@ -137,7 +137,8 @@ def lineitem_supplier_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     suppliers = lookup_join(read_table(spark, data_dir, "supplier"), nations, "s_nationkey", ["s_suppkey"])
     lookup = suppliers.select(F.col("s_suppkey").alias("l_suppkey"), "s_name", "n_name")
     lines = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_linenumber", "l_suppkey")
-    return lookup_join(lines, lookup, "l_suppkey", ["l_orderkey", "l_linenumber"]).select(*lines.columns, "s_name", "n_name")
+    enriched = lookup_join(lines, lookup, "l_suppkey", ["l_orderkey", "l_linenumber"])
+    return enriched.select(*lines.columns, "s_name", "n_name")
 
 
 LINES_WITH_SUPPLIER_SQL = """
@@ -153,7 +154,8 @@ def posts_owner_hot_key_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 POSTS_WITH_OWNER_SQL = """
-SELECT post_id, score, user_id, display_name, reputation, home_place FROM qa_posts JOIN qa_users ON user_id = owner_user_id"""
+SELECT post_id, score, user_id, display_name, reputation, home_place
+FROM qa_posts JOIN qa_users ON user_id = owner_user_id"""
 
 
 def posts_editor_null_key_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,8 @@ TWEETS_TWICE_SQL = "SELECT * FROM tweets UNION ALL SELECT * FROM tweets"
 
 def raw_table_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the tweets that keep the raw table's limits; return for every tweet which limits it broke."""
-    accepted, refused = raw_tables.load_checked(Workspace.scratch(spark), read_table(spark, data_dir, "tweets"), version=0)
+    tweets = read_table(spark, data_dir, "tweets")
+    accepted, refused = raw_tables.load_checked(Workspace.scratch(spark), tweets, version=0)
     verdicts = accepted.select("row_id", F.array().alias("failed")).union(refused.select("row_id", "failed"))
     return verdicts.select("row_id", (F.size("failed") == 0).alias("accepted"), "failed")
 

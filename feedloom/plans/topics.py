@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.jobs.topic_training import train_topics
+from feedloom.models.topics import N_TOPICS
 from feedloom.operators.lexicon import Lexicon
 from feedloom.plans import sql
 from feedloom.plans.news import BRONZE_NEWS_SQL
@@ -29,9 +30,11 @@ def headline_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HEADLINE_TERMS_SQL = rf"""
-WITH headlines AS (SELECT message_id, {sql.pieces("headline")} AS pieces FROM ({BRONZE_NEWS_SQL}) WHERE headline IS NOT NULL),
-words AS (
-    SELECT message_id, generate_subscripts(pieces, 1) AS place, regexp_replace(lower(unnest(pieces)), '\PL', '', 'g') AS word
+WITH headlines AS (
+    SELECT message_id, {sql.pieces("headline")} AS pieces FROM ({BRONZE_NEWS_SQL}) WHERE headline IS NOT NULL
+), words AS (
+    SELECT message_id, generate_subscripts(pieces, 1) AS place,
+           regexp_replace(lower(unnest(pieces)), '\PL', '', 'g') AS word
     FROM headlines
 ), kept AS (
     SELECT message_id, list(coalesce(lemma, word) ORDER BY place) AS bases FROM words LEFT JOIN lexicon USING (word)
@@ -55,7 +58,11 @@ def topic_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_assign_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the topic model, then give each article of the news feed its likeliest topic."""
     workspace = Workspace.scratch(spark)
-    _trained(workspace, data_dir)
-    feed, lexicon = stream_table(spark, data_dir, "news_messages"), read_table(spark, data_dir, "lexicon")
-    assigned = assign_topics(feed, lexicon, workspace, DRAIN)
+    if _trained(workspace, data_dir).isEmpty():
+        # No headline holds a term, so there is no model and no article has a share in any topic.
+        articles = flatten_news(read_table(spark, data_dir, "news_messages")).dropna(subset="headline")
+        assigned = articles.withColumns({"mixture": F.lit([0.0] * N_TOPICS), "topic_predict": F.lit(0)})
+    else:
+        feed, lexicon = stream_table(spark, data_dir, "news_messages"), read_table(spark, data_dir, "lexicon")
+        assigned = assign_topics(feed, lexicon, workspace, DRAIN)
     return assigned.select("message_id", "link", "headline", "mixture", "topic_predict")

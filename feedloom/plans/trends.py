@@ -117,4 +117,5 @@ def url_parameter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 PARAMETER_COUNTS_SQL = """
 WITH links AS (SELECT split_part(unnest(expanded_url), '#', 1) AS url FROM tweets),
 pieces AS (SELECT unnest(string_split(url[strpos(url, '?') + 1:], '&')) AS piece FROM links WHERE contains(url, '?'))
-SELECT split_part(piece, '=', 1) AS parameter, count(*) AS count FROM pieces WHERE strpos(piece, '=') > 1 GROUP BY ALL"""
+SELECT split_part(piece, '=', 1) AS parameter, count(*) AS count
+FROM pieces WHERE strpos(piece, '=') > 1 GROUP BY ALL"""

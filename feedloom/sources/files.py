@@ -27,12 +27,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str, use_all_cores: bo
 
 
 def leaves_cores_idle(stored: DataFrame) -> bool:
-    """Whether reading a table would keep no more than half of the cluster's cores busy."""
+    """Whether a table is stored in fewer pieces than the cluster has cores."""
     cores, n_tasks = stored.sparkSession.sparkContext.defaultParallelism, stored.rdd.getNumPartitions()
-    if cores // 2 < n_tasks <= cores:
-        # A file is cut into pieces by size, but only those that hold a row group have any rows.
+    if n_tasks == cores:
+        # Spark cuts a small file into one piece per core, but only pieces with a row group have any rows.
         n_tasks = stored.select(F.spark_partition_id()).distinct().count()
-    return n_tasks <= cores // 2
+    return n_tasks < cores
 
 
 def read_dumps(spark: SparkSession, *dump_folders: str) -> DataFrame:

@@ -105,6 +105,11 @@ class UpsertTable:
         self.workspace.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._content_sql()}")
 
 
+def upsert_table_names(workspace: Workspace) -> list[str]:
+    """The sorted names of a workspace's upsert tables."""
+    return folders.subfolders(workspace.spark, workspace.path(_UPSERTS))
+
+
 def current_rows(workspace: Workspace, table: str) -> DataFrame:
     """Read any table of a workspace. An upsert table is found by its folder, so it needs no metastore."""
     keys = folders.subfolders(workspace.spark, workspace.path(_UPSERTS, table))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from feedloom.jobs.ai_classifier import load_ai_classifier
 from feedloom.jobs.sentiment import load_sentiment_model, predict_sentiment
@@ -35,11 +35,13 @@ def score_sentiment(
     return _append(tweets.withColumn("prediction", prediction), workspace, SENTIMENT_TABLE, trigger)
 
 
-def assign_topics(feed: DataFrame, lexicon: DataFrame, workspace: Workspace, trigger: Trigger = EVERY_MINUTE) -> DataFrame:
+def assign_topics(
+    feed: DataFrame, lexicon: DataFrame, workspace: Workspace, trigger: Trigger = EVERY_MINUTE
+) -> DataFrame:
     """Append each article with a headline, its topic ``mixture`` and ``topic_predict`` to ``model_result``."""
     model, words = load_topic_model(workspace), Lexicon(lexicon)
     articles = flatten_news(feed).where(F.col("headline").isNotNull())
-    schema = StructType(list(articles.schema)).add("mixture", ArrayType(DoubleType())).add("topic_predict", IntegerType())
+    schema = StructType([*articles.schema, *StructType.fromDDL("mixture array<double>, topic_predict int")])
     table = BatchTable(workspace, TOPIC_TABLE, schema)
 
     def assign(batch: DataFrame) -> DataFrame:

@@ -24,7 +24,9 @@ def tagged_schema(tweets: DataFrame) -> StructType:
     return StructType(list(tweets.schema)).add("ner", StringType()).add("word", StringType())
 
 
-def tag_with_gazetteer(tweets: DataFrame, term_lists: DataFrame, workspace: Workspace, trigger: Trigger = LIVE) -> DataFrame:
+def tag_with_gazetteer(
+    tweets: DataFrame, term_lists: DataFrame, workspace: Workspace, trigger: Trigger = LIVE
+) -> DataFrame:
     """Append one row per tweet and entity type to ``tweet_entities``, and return that table."""
     table = BatchTable(workspace, GAZETTEER_TABLE, tagged_schema(tweets))
     append_batches(tweets, table, workspace.checkpoint(GAZETTEER_TABLE), trigger, Gazetteer(term_lists).tag)

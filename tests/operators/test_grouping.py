@@ -10,7 +10,8 @@ from tests.helpers import assert_rows, frame
 
 @pytest.fixture
 def rows(spark):
-    return spark.range(900).selectExpr("id", "CASE WHEN id < 300 THEN 0 WHEN id < 800 THEN id END AS key", "id % 7 AS x")
+    key = "CASE WHEN id < 300 THEN 0 WHEN id < 800 THEN id END AS key"
+    return spark.range(900).selectExpr("id", key, "id % 7 AS x")
 
 
 def test_the_skew_report_counts_nulls_apart(rows):

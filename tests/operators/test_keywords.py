@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.operators.keywords import KeywordLists
 from feedloom.operators.labelling import lacks_partner, summarize_votes, with_keyword_label, with_majority, with_votes
+from feedloom.sources.default_keywords import default_term_lists
 from tests.brute_force import random_texts
 from tests.helpers import assert_rows, by_key, evaluate, frame, term_lists, texts
 
@@ -58,6 +59,12 @@ def test_votes_and_their_majority(spark):
     }
 
 
+def test_the_built_in_lists_tell_ai_from_what_sounds_like_it(spark):
+    rows = texts(spark, ["I love #DataScience", "deep learning book", "machine shop", "Tensorflow, rocks"])
+    votes = by_key(with_votes(rows, default_term_lists(spark)), "row_id", "is_ai", "is_not_ai")
+    assert votes == {0: (1, -1), 1: (1, -1), 2: (-1, 0), 3: (-1, -1)}
+
+
 def test_the_summary_covers_silent_rules_and_empty_tables(spark):
     voted = frame(spark, "a int, b int, c int", [(1, 0, -1), (0, 0, -1), (1, -1, -1), (-1, -1, -1)])
     shares = [("a", [0, 1], 0.75, 0.5, 0.25), ("b", [0], 0.5, 0.5, 0.25), ("c", [], 0.0, 0.0, 0.0)]

@@ -29,7 +29,8 @@ def site_rules(spark):
 def test_a_page_belongs_to_its_longest_domain(spark, site_rules):
     urls = ["http://M.Sport.News.example:80/", SITE, "http://fakenews.example", "news.example"]
     pages = frame(spark, PAGES, [(key, url, 404, None) for key, url in enumerate(urls)])
-    assert by_key(on_known_sites(pages, site_rules), "page_id", "domain") == {0: "sport.news.example", 1: "news.example"}
+    domains = by_key(on_known_sites(pages, site_rules), "page_id", "domain")
+    assert domains == {0: "sport.news.example", 1: "news.example"}
 
 
 def test_articles_follow_their_sites_rules(spark, site_rules):
@@ -37,7 +38,8 @@ def test_articles_follow_their_sites_rules(spark, site_rules):
         "<!-- <h1>Old</h1> --><h1> </h1><h1><b>Big</b> &amp;lt; ne\nws</h1>[p+]One.[/p][p+]Two.[/p]"
         "<by>a:b: By Ann | x:y</by><by>no separator</by><by>:Ann|</by>[p+]unclosed"
     )
-    pages = frame(spark, PAGES, [(1, SITE, 200, html), (2, SITE, 500, html), (3, SITE, 200, None), (4, SITE, 200, "<h1>")])
+    unusable = [(2, SITE, 500, html), (3, SITE, 200, None), (4, SITE, 200, "<h1>")]
+    pages = frame(spark, PAGES, [(1, SITE, 200, html), *unusable])
     articles = extract_articles(pages, site_rules).select("page_id", "headline", "content", "authors", "tags", "link")
     assert_rows(articles, [(1, "Big &lt; news", "One. Two.", ["Ann", "Ann"], None, SITE)])
 

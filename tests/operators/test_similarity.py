@@ -44,7 +44,8 @@ def test_an_analogy_needs_all_three_words(words):
 
 
 def test_texts_are_compared_by_their_mean_vector(spark, words):
-    scored = words.text_similarity(texts(spark, ["East, east; NORTH", "east west", "zero nan", None]), "row_id", "East!")
+    rows = texts(spark, ["East, east; NORTH", "east west", "zero nan", None])
+    scored = words.text_similarity(rows, "row_id", "East!")
     assert_rows(scored, [(0, 3, 0.8), (1, 2, None), (2, 0, None), (3, 0, None)])
 
 

@@ -100,7 +100,8 @@ def test_dominant_hashtags(spark, data_dir, tweet_texts):
 
 
 def test_similar_tweets(spark, data_dir):
-    lexicon = {word: vector for word, vector in query(data_dir, "SELECT word, vector FROM lexicon") if any(vector or [])}
+    entries = query(data_dir, "SELECT word, vector FROM lexicon")
+    lexicon = {word: vector for word, vector in entries if any(vector or [])}
     vectors = {}
     for key, value in query(data_dir, f"SELECT row_id, text FROM ({datasets.FIRST_PER_TEXT_SQL})"):
         if known := [lexicon[word] for word in re.findall("[a-z]+", value.lower()) if word in lexicon]:

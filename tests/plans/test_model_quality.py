@@ -26,7 +26,8 @@ def tfidf(tiny_data_dir):
 
 @pytest.fixture(scope="module")
 def sections(large_data_dir):
-    return dict(query(large_data_dir, f"SELECT message_id, section FROM ({news.BRONZE_NEWS_SQL}) WHERE section NOTNULL"))
+    articles = f"SELECT message_id, section FROM ({news.BRONZE_NEWS_SQL}) WHERE section IS NOT NULL"
+    return dict(query(large_data_dir, articles))
 
 
 def test_the_label_model_keeps_up_with_the_majority(spark, data_dir):
@@ -68,7 +69,8 @@ def test_sentiment_is_predicted_outside_the_train_split(spark, large_data_dir, t
 
 
 def test_live_tweets_with_kind_words_are_more_often_positive(spark, large_data_dir):
-    verdicts = {(row.text, row.prediction) for row in sentiment.sentiment_scoring_stream(spark, large_data_dir).collect()}
+    rows = sentiment.sentiment_scoring_stream(spark, large_data_dir).collect()
+    verdicts = {(row.text, row.prediction) for row in rows}
 
     def positive_share(*words):
         return mean(prediction == "4" for text, prediction in verdicts if set(words) & set(text.lower().split()))

@@ -1,5 +1,6 @@
 """The commands, chained as an operator would chain them over the sample tables."""
 
+import shlex
 import shutil
 import uuid
 
@@ -18,7 +19,8 @@ def feedloom(spark, workspace, tiny_data_dir, tmp_path):
     shorthands = {
         "here": f"--workspace {workspace.root} --database {workspace.database}",
         "feed": f"--feed {tmp_path}/tweet_messages --drain",
-        "terms": f"--term-lists {tiny_data_dir}/term_lists.parquet",
+        "keywords": f"--keywords {tiny_data_dir}/term_lists.parquet",
+        "names": f"--names {tiny_data_dir}/term_lists.parquet",
         "edits": f"--edits {tiny_data_dir}/label_edits.parquet",
         "tweets": f"{tiny_data_dir}/tweets.parquet",
         "data": tiny_data_dir,
@@ -26,7 +28,7 @@ def feedloom(spark, workspace, tiny_data_dir, tmp_path):
     }
 
     def run(line):
-        result = cli.execute(spark, cli.parse(line.format(**shorthands).split()))
+        result = cli.execute(spark.newSession(), cli.parse(shlex.split(line.format(**shorthands))))
         return None if result is None else result.collect()
 
     return run
@@ -50,20 +52,22 @@ def test_from_the_feed_to_a_dashboards_database(spark, feedloom):
     bronze = feedloom("dump-tweets {here} {feed}")
     assert len(feedloom("dump-tweets {here} {feed} --folder {tmp}/copy")) == len(bronze) > 0
     assert sum(day.n_rows for day in feedloom("compact {tmp}/copy {tmp}/by_day")) == len(bronze)
-    silver, gold = feedloom("silver {here} {terms} --drain"), feedloom("gold {here} --drain")
-    assert sum(row.n_messages for row in gold) == len(silver) == len(feedloom("tag-entities {here} {feed} {terms}"))
+    silver, gold = feedloom("silver {here} {names} --drain"), feedloom("gold {here} --drain")
+    assert sum(row.n_messages for row in gold) == len(silver) == len(feedloom("tag-entities {here} {feed} {names}"))
     counts = dict(feedloom("count-hashtags {here} --bronze --drain"))
     assert all(counts[tag] == count for _, tag, count in feedloom("top-hashtags {here}"))
+    assert dict(feedloom("sql 'SELECT * FROM trending_hashtags' {here}")) == counts
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     feedloom("publish-table trending_hashtags {here} --jdbc-url " + url)
     assert dict(spark.read.jdbc(url, "trending_hashtags").collect()) == counts
 
 
 def test_from_routed_topics_to_scored_tweets(workspace, feedloom):
-    feedloom("route {here} {feed} {terms}")
-    assert len(feedloom("collect {here} --drain --run-id 1 --budget 60 --feed " + workspace.path("topics/tweets"))) == 60
+    feedloom("route {here} {feed} {keywords}")
+    collected = feedloom("collect {here} --drain --run-id 1 --budget 60 --feed " + workspace.path("topics/tweets"))
+    assert len(collected) == 60
     assert [(row.version, row.n_rows) for row in feedloom("versions {here}")] == [(1, 60)]
-    prepared = feedloom("prepare {here} {terms} --version 1")
+    prepared = feedloom("prepare {here} {keywords} --version 1")
     assert len(feedloom("export {here} {edits} --version 1")) == sum(row["count"] for row in prepared)
     feedloom("train-classifier {here} --version 1")
     scored = feedloom("score-tweets {here} {feed} --version 1")
@@ -73,7 +77,7 @@ def test_from_routed_topics_to_scored_tweets(workspace, feedloom):
 def test_from_uploaded_tweets_to_an_annotators_page(feedloom):
     feedloom("upload {tweets} {here}")
     tweets = feedloom("download {tmp}/copy {here}")
-    feedloom("start-annotation {here} {terms} --tweets {tmp}/copy")
+    feedloom("start-annotation {here} --tweets {tmp}/copy")
     feedloom("merge-edits {here} {edits}")
     assert feedloom("annotation-page {here} --page -1")[-1].text_id == len(tweets)
 
@@ -96,4 +100,5 @@ def test_from_a_csv_file_to_live_sentiment(feedloom, tiny_data_dir, tmp_path):
 def test_from_xml_files_to_statistics(feedloom, tmp_path):
     (tmp_path / "Votes.xml").write_text('<votes>\n<row Id="1" />\n<row Id="5" />\n</votes>')
     assert feedloom("convert-dump {tmp}/Votes.xml {here}") == [("votes", "_Id", 2, 2)]
+    assert feedloom("sql 'SELECT sum(_Id) FROM votes' {here}") == [(6,)]
     assert feedloom("analyze votes _Id {here}") == [("_Id", 2, 0, 1, 5, 2)]
