@@ -35,7 +35,7 @@ def run_model_cycle(
     prepare_datasets(workspace, term_lists, version, overwrite, archive)
     exported = export_annotated(workspace, edits, version, overwrite)
     tested = train_on_exports(workspace, version)
-    scored = score_ai_tweets(flatten_tweets(feed), workspace, version, trigger)
+    scored = score_ai_tweets(flatten_tweets(feed, "received_at"), workspace, version, trigger)
     workspace.save_table(dashboard_page(scored, "message_id", 1), "dashboard_page", "replace")
     workspace.save_table(tagger_pages(read_annotated(workspace, "test", version), [1]), "tagger_page", "replace")
 

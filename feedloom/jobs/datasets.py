@@ -40,8 +40,8 @@ def prepare_datasets(
 
     The label model learns from ``weak_train`` alone and gives the other splits ``slabel``, next
     to the keyword rule's ``label``. Each split becomes a table, numbered by ``text_id`` for the
-    annotation pages, and a Parquet folder with an ``id`` from 0. Existing outputs are refused
-    before anything is written, unless ``overwrite`` is set.
+    annotation pages, and a Parquet folder with an ``id`` from 0; a split of fixed size is a single
+    file. Existing outputs are refused before anything is written, unless ``overwrite`` is set.
 
     ``archive`` adds stored tweets; they keep their ``row_id``, so their annotations still apply.
     """
@@ -61,6 +61,8 @@ def prepare_datasets(
 
     def store(split: str) -> None:
         members = workspace.table(unique_table).where(F.col("split") == split)
+        if split in FIXED_SIZES:
+            members = members.coalesce(1)
         rows = members.withColumn("text_id", F.col("id_in_split")).drop("split", "id_in_split")
         workspace.save_table(rows, tables[split], policy)
         write_parquet(_with_export_id(rows), exports[split], overwrite)

@@ -1,6 +1,7 @@
 """Two-class text classifiers: logistic regression on TF-IDF weighted terms."""
 
 import logging
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -20,6 +21,9 @@ log = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 100
 
+# In each iteration a task sends a gradient as large as the model, however few examples it has.
+_EXAMPLES_WORTH_A_TASK = 10_000
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -67,7 +71,8 @@ class TextClassifier:
             return cls(recipe, 0.0, {})
         idf = vocabulary.idf(MIN_DOCUMENTS)
         regression = LogisticRegression(family="binomial", maxIter=MAX_ITERATIONS, regParam=recipe.regularization)
-        vectors = vocabulary.weighted_vectors(documents, idf).persist()
+        n_tasks = math.ceil(vocabulary.n_documents / _EXAMPLES_WORTH_A_TASK)
+        vectors = vocabulary.weighted_vectors(documents, idf).coalesce(n_tasks).persist()
         try:
             fitted = regression.fit(vectors)
         finally:

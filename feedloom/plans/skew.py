@@ -136,9 +136,10 @@ def lineitem_supplier_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     nations = read_table(spark, data_dir, "nation").select(F.col("n_nationkey").alias("s_nationkey"), "n_name")
     suppliers = lookup_join(read_table(spark, data_dir, "supplier"), nations, "s_nationkey", ["s_suppkey"])
     lookup = suppliers.select(F.col("s_suppkey").alias("l_suppkey"), "s_name", "n_name")
-    lines = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_linenumber", "l_suppkey")
-    enriched = lookup_join(lines, lookup, "l_suppkey", ["l_orderkey", "l_linenumber"])
-    return enriched.select(*lines.columns, "s_name", "n_name")
+    # Lines have no key of their own; their place in the file tells even exact copies apart.
+    lines = read_table(spark, data_dir, "lineitem").select("*", "_metadata.row_index")
+    enriched = lookup_join(lines, lookup, "l_suppkey", spread_by=["row_index"])
+    return enriched.select("l_orderkey", "l_linenumber", *lookup.columns)
 
 
 LINES_WITH_SUPPLIER_SQL = """

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -44,6 +45,9 @@ class Workspace:
         self.database = database
         location = quote_text(self.path("tables"))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} LOCATION {location}")
+        registered = folders.absolute(spark, unquote(spark.catalog.getDatabase(quote_name(database)).locationUri))
+        if registered != self.path("tables"):
+            raise OutputExistsError(f"database {database} already belongs to the workspace that holds {registered}")
         self._register_stored_tables()
 
     @classmethod

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedloom.storage import folders
 from feedloom.storage.batches import BatchTable
 from feedloom.storage.upserts import UpsertTable, current_rows
-from feedloom.storage.workspace import MissingTableError, Workspace
+from feedloom.storage.workspace import MissingTableError, OutputExistsError, Workspace
 from tests.helpers import assert_rows, frame, local_path
 
 
@@ -45,6 +45,12 @@ def test_tables_are_found_again_without_a_metastore(spark, workspace):
         current_rows(again, "unknown")
 
 
+def test_two_workspaces_cannot_share_a_database(spark, tmp_path):
+    Workspace(spark, f"{tmp_path}/first one", "shared_name")
+    with pytest.raises(OutputExistsError, match="first one"):
+        Workspace(spark, f"{tmp_path}/second one", "shared_name")
+
+
 def test_a_batch_is_stored_once_and_whole(spark, workspace):
     table = BatchTable(workspace, "numbers", spark.range(0).schema)
     assert [table.append(spark.range(2), 0), table.append(spark.range(9), 0)] == [2, 2]

@@ -13,12 +13,11 @@ from tests.helpers import query
 @pytest.fixture
 def feedloom(spark, workspace, tiny_data_dir, tmp_path):
     """Runs a command line in the test's workspace and returns the rows of its result."""
-    for table in ("tweet_messages", "news_messages"):
-        (tmp_path / table).mkdir()
-        shutil.copyfile(f"{tiny_data_dir}/{table}.parquet", tmp_path / table / "first.parquet")
+    (tmp_path / "messages").mkdir()
+    shutil.copyfile(f"{tiny_data_dir}/tweet_messages.parquet", tmp_path / "messages" / "first.parquet")
     shorthands = {
         "here": f"--workspace {workspace.root} --database {workspace.database}",
-        "feed": f"--feed {tmp_path}/tweet_messages --drain",
+        "feed": f"--feed {tmp_path}/messages --drain",
         "keywords": f"--keywords {tiny_data_dir}/term_lists.parquet",
         "names": f"--names {tiny_data_dir}/term_lists.parquet",
         "edits": f"--edits {tiny_data_dir}/label_edits.parquet",
@@ -48,6 +47,37 @@ def test_a_result_is_printed_and_a_missing_table_is_a_plain_message(workspace, t
         cli.main(["top-hashtags", "--workspace", workspace.root, "--database", workspace.database])
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "dump-unique-tweets {here} {feed}",
+        "ingest-backlog {here} {feed} --batch-limit 1",
+        "count-hashtags {here} {feed} --approximate",
+        "store-links {here} {feed}",
+        "user-graph {here} --messages {tmp}/messages",
+        "load-checked {here} --tweets {tweets}",
+        "summarize-rules --tweets {tweets}",
+        "evaluate-labels --tweets {tweets} {edits}",
+        "crawl-frontier --pages {data}/news_pages.parquet --site-rules {data}/site_rules.parquet",
+    ],
+    ids=lambda line: line.split()[0],
+)
+def test_a_command_that_needs_no_other_returns_rows(feedloom, line):
+    assert feedloom(line)
+
+
+def test_scoring_goes_on_where_a_cycle_ended(feedloom):
+    figures = feedloom("cycle {here} {feed} {edits} --budget 100")
+    assert len(feedloom("score-tweets {here} {feed}")) == sum(row.value for row in figures if row.step == "score")
+
+
+def test_from_name_lists_to_a_tagged_feed(feedloom):
+    feedloom("train-names {here} {names} --texts {tweets}")
+    tagged = feedloom("tag-names {here} {feed}")
+    assert any(row.entities for row in tagged)
+    assert sorted(feedloom("repair-names {here}")) == sorted(tagged)
+
+
 def test_from_the_feed_to_a_dashboards_database(spark, feedloom):
     bronze = feedloom("dump-tweets {here} {feed}")
     assert len(feedloom("dump-tweets {here} {feed} --folder {tmp}/copy")) == len(bronze) > 0
