@@ -33,10 +33,15 @@ def dump_tweets(run: Invocation) -> DataFrame:
     return ingest.dump_tweets(run.feed(), run.workspace, run.trigger, run.options.folder)
 
 
-@command(in_workspace, from_feed(), paced())
+@command(
+    in_workspace,
+    from_feed(),
+    paced(),
+    option("--within", "how long ids are remembered, and how late a message may be", default=ingest.REDELIVERY_SPAN),
+)
 def dump_unique_tweets(run: Invocation) -> DataFrame:
-    """Append flattened tweets to the lake without those redelivered within ten minutes."""
-    return ingest.dump_unique_tweets(run.feed(), run.workspace, run.trigger)
+    """Append flattened tweets to the lake without the redelivered ones."""
+    return ingest.dump_unique_tweets(run.feed(), run.workspace, run.trigger, run.options.within)
 
 
 @command(in_workspace, from_feed(), paced())

@@ -83,10 +83,15 @@ def analyze(run: Invocation) -> DataFrame:
     in_workspace,
     over_jdbc("the database that a dashboard reads", required=True),
     option("--if-exists", "what to do with an existing table", choices=list(SAVE_MODES), default="fail"),
+    option("--new-by", "append only the rows that are new by this unique integer column", metavar="KEY"),
 )
 def publish_table(run: Invocation) -> None:
     """Copy a table of the workspace into a relational database."""
-    run.jdbc.write(current_rows(run.workspace, run.options.table), run.options.table, run.options.if_exists)
+    options, rows = run.options, current_rows(run.workspace, run.options.table)
+    if options.new_by:
+        run.jdbc.append_missing(rows, options.table, options.new_by)
+    else:
+        run.jdbc.write(rows, options.table, options.if_exists)
 
 
 @command(option("statement", "a query in Spark SQL over the workspace's tables"), in_workspace)

@@ -19,7 +19,7 @@ def cluster_documents(
     ``vectors`` holds sparse ``features`` over ``terms``. Centres are the exact means of the rows
     returned in them, so the distances describe the result and not the step before it.
     """
-    laid_out = materialize(in_fixed_layout(vectors.select(key, "features"), key))
+    laid_out = materialize(in_fixed_layout(vectors.select(key, "features"), key, rows_worth_a_task=10_000))
     if _has_different_vectors(laid_out):
         k_means = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster")
         labelled = k_means.fit(laid_out).transform(laid_out)

@@ -32,7 +32,7 @@ class TopicModel:
         cls, documents: DataFrame, key: str, n_topics: int = N_TOPICS, iterations: int = ITERATIONS, seed: int = 1
     ) -> "TopicModel | None":
         """Learn from the ``terms`` of documents with a unique ``key``; None if there is no term at all."""
-        laid_out = materialize(in_fixed_layout(documents.select(key, "terms"), key))
+        laid_out = materialize(in_fixed_layout(documents.select(key, "terms"), key, rows_worth_a_task=400))
         with_terms = laid_out.where(F.size("terms") > 0)
         n_documents = with_terms.count()
         if not n_documents:

@@ -48,9 +48,13 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(records))
 
 
-def in_fixed_layout(rows: DataFrame, key: str) -> DataFrame:
-    """Place and order rows by a unique key, so that seeded sampling ignores how they were stored."""
-    return rows.repartition(task_count(rows.sparkSession), key).sortWithinPartitions(key)
+def in_fixed_layout(rows: DataFrame, key: str, rows_worth_a_task: int) -> DataFrame:
+    """Place and order rows by a unique key, so that a seeded model ignores how they were stored.
+
+    Few rows get few tasks, because every task sends a model-sized result in every iteration.
+    """
+    n_tasks = min(task_count(rows.sparkSession), rows.count() // rows_worth_a_task + 1)
+    return rows.repartition(n_tasks, key).sortWithinPartitions(key)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]], at_once: int = 8) -> list:

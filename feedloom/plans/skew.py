@@ -32,8 +32,9 @@ def key_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 KEY_SKEW_SQL = " UNION ALL ".join(
-    f"""SELECT '{table}.{key}' AS key_name, sum(n)::BIGINT AS n_rows,
-               coalesce(sum(n) FILTER ({key} IS NULL), 0)::BIGINT AS n_nulls, n_nulls / n_rows AS null_share,
+    f"""SELECT '{table}.{key}' AS key_name, coalesce(sum(n), 0)::BIGINT AS n_rows,
+               coalesce(sum(n) FILTER ({key} IS NULL), 0)::BIGINT AS n_nulls,
+               n_nulls / nullif(n_rows, 0) AS null_share,
                count({key}) AS n_keys, coalesce(max(n) FILTER ({key} IS NOT NULL), 0) AS max_rows,
                max_rows / avg(n) FILTER ({key} IS NOT NULL) AS skew
         FROM (SELECT {key}, count(*) AS n FROM {table} GROUP BY ALL)"""

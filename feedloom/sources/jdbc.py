@@ -39,5 +39,11 @@ class Database:
             .jdbc(self.url, table, SAVE_MODES[if_exists], dict(self.properties))
         )
 
+    def append_missing(self, rows: DataFrame, table: str, key: str) -> None:
+        """Append the rows whose unique integer ``key`` the table lacks, so a rerun mends a failed one."""
+        self.write(rows.limit(0), table, "append")
+        stored = self.read(rows.sparkSession, table, key).select(key)
+        self.write(rows.join(stored, key, "anti"), table, "append")
+
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("jdbc").options(url=self.url, fetchsize=10_000).options(**self.properties)

@@ -16,6 +16,8 @@ BRONZE_TWEETS = "lake/bronze/tweets"
 BRONZE_NEWS = "lake/bronze/news"
 UNIQUE_TWEETS = "lake/bronze/unique_tweets"
 
+REDELIVERY_SPAN = "10 minutes"
+
 
 def dump_tweets(feed: DataFrame, workspace: Workspace, trigger: Trigger = LIVE, folder: str | None = None) -> DataFrame:
     """Append a feed's flattened tweets, with ``received_at``, to the bronze lake and return its content.
@@ -33,7 +35,7 @@ def dump_news(feed: DataFrame, workspace: Workspace, trigger: Trigger = LIVE) ->
     return append_to_lake(flatten_news(feed), workspace.path(BRONZE_NEWS), workspace.checkpoint("bronze_news"), trigger)
 
 
-def drop_redeliveries(tweets: DataFrame, within: str = "10 minutes", salts: int = 32) -> DataFrame:
+def drop_redeliveries(tweets: DataFrame, within: str = REDELIVERY_SPAN, salts: int = 32) -> DataFrame:
     """Pass each ``id_str`` once, remembering it for ``within`` of the broker's time ``received_at``.
 
     The broker's clock is used because a tweet's own date may be old or unreadable. The stream
@@ -47,9 +49,11 @@ def drop_redeliveries(tweets: DataFrame, within: str = "10 minutes", salts: int
     return thinned.drop("_salt").dropDuplicatesWithinWatermark(["id_str"])
 
 
-def dump_unique_tweets(feed: DataFrame, workspace: Workspace, trigger: Trigger = LIVE) -> DataFrame:
+def dump_unique_tweets(
+    feed: DataFrame, workspace: Workspace, trigger: Trigger = LIVE, within: str = REDELIVERY_SPAN
+) -> DataFrame:
     """Like ``dump_tweets``, without redelivered tweets and into a folder of its own."""
-    tweets = drop_redeliveries(flatten_tweets(feed, "received_at"))
+    tweets = drop_redeliveries(flatten_tweets(feed, "received_at"), within)
     return append_to_lake(tweets, workspace.path(UNIQUE_TWEETS), workspace.checkpoint("unique_tweets"), trigger)
 
 

@@ -1,7 +1,5 @@
 """Finding, filling and downloading the raw tweet tables."""
 
-import uuid
-
 import pytest
 
 from feedloom.jobs import raw_tables
@@ -34,9 +32,8 @@ def test_uploads_follow_their_policy(workspace, dump):
     assert_rows(raw_tables.download(workspace, workspace.path("copy"), 0), TWEETS * 2)
 
 
-def test_a_trip_through_a_database_changes_nothing(spark, workspace, dump):
-    # Derby comes with Spark and runs inside its process.
-    database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2)
+def test_a_trip_through_a_database_changes_nothing(spark, workspace, dump, jdbc_url):
+    database = Database(jdbc_url, connections=2)
     raw_tables.upload_to_database(spark, database, dump, 0, "fail")
     assert_rows(raw_tables.download_from_database(spark, database, workspace.path("copy"), 0), TWEETS)
 

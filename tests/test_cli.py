@@ -2,7 +2,6 @@
 
 import shlex
 import shutil
-import uuid
 
 import pytest
 
@@ -78,7 +77,7 @@ def test_from_name_lists_to_a_tagged_feed(feedloom):
     assert sorted(feedloom("repair-names {here}")) == sorted(tagged)
 
 
-def test_from_the_feed_to_a_dashboards_database(spark, feedloom):
+def test_from_the_feed_to_a_dashboards_database(spark, feedloom, jdbc_url):
     bronze = feedloom("dump-tweets {here} {feed}")
     assert len(feedloom("dump-tweets {here} {feed} --folder {tmp}/copy")) == len(bronze) > 0
     assert sum(day.n_rows for day in feedloom("compact {tmp}/copy {tmp}/by_day")) == len(bronze)
@@ -87,9 +86,15 @@ def test_from_the_feed_to_a_dashboards_database(spark, feedloom):
     counts = dict(feedloom("count-hashtags {here} --bronze --drain"))
     assert all(counts[tag] == count for _, tag, count in feedloom("top-hashtags {here}"))
     assert dict(feedloom("sql 'SELECT * FROM trending_hashtags' {here}")) == counts
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    feedloom("publish-table trending_hashtags {here} --jdbc-url " + url)
-    assert dict(spark.read.jdbc(url, "trending_hashtags").collect()) == counts
+    feedloom("publish-table trending_hashtags {here} --jdbc-url " + jdbc_url)
+    assert dict(spark.read.jdbc(jdbc_url, "trending_hashtags").collect()) == counts
+
+
+def test_publishing_again_adds_only_new_rows(spark, workspace, feedloom, jdbc_url):
+    for n_rows in (2, 5, 5):
+        workspace.save_table(spark.range(n_rows), "scores", "replace")
+        feedloom("publish-table scores {here} --new-by id --jdbc-url " + jdbc_url)
+    assert sorted(row.id for row in spark.read.jdbc(jdbc_url, "scores").collect()) == [0, 1, 2, 3, 4]
 
 
 def test_from_routed_topics_to_scored_tweets(workspace, feedloom):
