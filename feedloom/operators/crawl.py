@@ -1,8 +1,11 @@
 """Which start page leads to which URL, and in how many steps."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from feedloom.operators.frames import run_together
 from feedloom.operators.pages import ARTICLE_LINK, NEXT_LINK
 from feedloom.storage.folders import stage
 
@@ -37,20 +40,25 @@ def shortest_paths(starts: DataFrame, edges: DataFrame) -> DataFrame:
     ``edges`` is read in every pass, so it should be stored.
     """
     edges = edges.withColumn("length", F.lit(1))
-    longest_path, stride = edges.count(), 1
+    longest_path = edges.count()
     shortcuts = edges.groupBy("url").agg(F.min("target").alias("target"), F.lit(1).alias("length"))
     paths = starts.select("url", F.lit(0).alias("depth"), "section", F.lit(True).alias("improved")).distinct()
     while True:
-        offers = _follow(paths.where("improved"), edges.unionByName(shortcuts))
-        # On a tie the known path wins, as False sorts before True.
-        candidates = paths.withColumn("improved", F.lit(False)).unionByName(offers.withColumn("improved", F.lit(True)))
-        best = candidates.groupBy("url").agg(F.min(F.struct("depth", "section", "improved")).alias("best"))
         progress = Observation()
-        paths = stage(best.select("url", "best.*").observe(progress, F.count_if("improved").alias("improved")))
-        if not progress.get["improved"]:
+        extended = _extend(paths, edges.unionByName(shortcuts)).observe(progress, F.count_if("improved").alias("n"))
+        doubled = _doubled(shortcuts).where(F.col("length") <= longest_path)
+        paths, shortcuts = run_together(edges.sparkSession, [partial(stage, extended), partial(stage, doubled)])
+        if not progress.get["n"]:
             return paths.drop("improved")
-        if 2 * stride <= longest_path:
-            shortcuts, stride = stage(_doubled(shortcuts)), 2 * stride
+
+
+def _extend(paths: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each URL's best path once those that ``improved`` last time have gone one edge further."""
+    offers = _follow(paths.where("improved"), edges).withColumn("improved", F.lit(True))
+    # On a tie the known path wins, as False sorts before True.
+    candidates = paths.withColumn("improved", F.lit(False)).unionByName(offers)
+    best = candidates.groupBy("url").agg(F.min(F.struct("depth", "section", "improved")).alias("best"))
+    return best.select("url", "best.*")
 
 
 def _follow(paths: DataFrame, edges: DataFrame) -> DataFrame:

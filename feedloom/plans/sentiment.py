@@ -23,7 +23,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six fields of every well-formed line of the labelled CSV file."""
-    return parse_csv_lines(read_table(spark, data_dir, "sentiment_lines"), SENTIMENT_COLUMNS)
+    return parse_csv_lines(_lines(spark, data_dir), SENTIMENT_COLUMNS)
 
 
 _CSV_RECORD = ",".join(['("(?:[^"]|"")*"|[^",]*)'] * len(SENTIMENT_COLUMNS))

@@ -42,7 +42,7 @@ FROM tweets LEFT JOIN based USING (row_id) GROUP BY row_id, text"""
 def strip_url_noise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tweet without link-like pieces and escaped ampersands, at a length that language tools accept."""
     cleaned = text.strip_url_noise(F.col("text"), MAX_ANALYSIS_LENGTH)
-    return read_table(spark, data_dir, "tweets").select("row_id", cleaned.alias("cleaned"))
+    return read_table(spark, data_dir, "tweets", use_all_cores=True).select("row_id", cleaned.alias("cleaned"))
 
 
 TEXTS_WITHOUT_NOISE_SQL = f"""

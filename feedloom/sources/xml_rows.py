@@ -1,7 +1,8 @@
 """XML dumps that hold one ``<row .../>`` element per line.
 
 Parsing line by line splits a dump of any size evenly, and a cut line costs only itself.
-Columns are named after the attributes, with a leading underscore.
+Columns are named after the attributes, with a leading underscore. Like all names in Spark they
+ignore case, so ``Id`` and ``id`` are one column.
 """
 
 from collections.abc import Mapping
@@ -65,11 +66,11 @@ def infer_attributes(lines: DataFrame) -> dict[str, dict[str, str]]:
     found = with_column_once(written.withColumn("name", name), "value", F.substring(quoted, 2, F.length(quoted) - 2))
     value = F.col("value")
     fitting = [F.when(F.every(F.when(value != "", typed_value(value, kind).isNotNull())), kind) for kind in VALUE_FORMS]
-    types = found.groupBy("file_name", "name").agg(F.coalesce(*fitting, F.lit("string")))
+    types = found.groupBy("file_name", F.lower("name")).agg(F.min("name"), F.coalesce(*fitting, F.lit("string")))
     rows = collect_at_most(types, MAX_COLUMNS)
     if rows is None:
         raise ValueError(f"the dump has more than {MAX_COLUMNS} attributes, too many for tables")
     inferred: dict[str, dict[str, str]] = {}
-    for file_name, name, kind in sorted(rows):
+    for file_name, _, name, kind in sorted(rows):
         inferred.setdefault(file_name, {})[name] = kind
     return inferred

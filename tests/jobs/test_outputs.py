@@ -31,10 +31,10 @@ def test_news_messages_and_files_hold_the_same_records(spark, workspace):
 
 
 def test_a_second_conversion_replaces_the_tables(spark, workspace):
-    for line in ('<row Id="1" Old="x" />', '<row Id="2" />'):
-        lines = frame(spark, "file_name string, line string", [("PostLinks.xml", line)])
+    for dump in (['<row Id="1" Old="x" />'], ['<row Id="2" />', '<row id="3" />']):
+        lines = frame(spark, "file_name string, line string", [("PostLinks.xml", line) for line in dump])
         assert convert_dump(lines, workspace) == ["postlinks"]
-    assert_rows(spark.sql(f"SELECT * FROM {workspace.full_name('postlinks')}"), [(2,)])
+    assert_rows(spark.sql(f"SELECT * FROM {workspace.full_name('postlinks')}"), [(2,), (3,)])
 
 
 def test_topics_are_published_once_there_is_something_to_learn(spark, inbox, workspace):
