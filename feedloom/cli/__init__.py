@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.cli import datasets, models, streams, tables
+from feedloom.cli import datasets, models, plans, streams, tables
 from feedloom.cli.options import Command, Invocation
 from feedloom.session import build_session
 from feedloom.sources.files import write_parquet
@@ -15,7 +15,7 @@ from feedloom.storage.workspace import MissingTableError, OutputExistsError
 
 COMMANDS = [
     member
-    for module in (streams, datasets, models, tables)
+    for module in (streams, datasets, models, tables, plans)
     for member in vars(module).values()
     if isinstance(member, Command)
 ]

@@ -10,7 +10,7 @@ from feedloom.functions.text import strip
 from feedloom.jobs.datasets import read_annotated
 from feedloom.models.label_model import LabelModel
 from feedloom.models.text_classifier import AI_TWEETS, TextClassifier
-from feedloom.operators.dedup import distinct_texts
+from feedloom.operators.dedup import first_per_text
 from feedloom.operators.labelling import ABSTAIN, verdict, with_votes
 from feedloom.operators.metrics import classification_report
 from feedloom.operators.splits import TRAIN
@@ -22,9 +22,10 @@ log = logging.getLogger(__name__)
 
 def weakly_labelled(tweets: DataFrame, term_lists: DataFrame, held_out: DataFrame) -> DataFrame:
     """Distinct texts with the label model's verdict as ``label``, without any text of ``held_out``."""
-    model = LabelModel.fit(with_votes(tweets, term_lists))
-    unseen = distinct_texts(tweets).join(held_out.select(strip(F.col("text")).alias("text")).distinct(), "text", "anti")
-    return model.transform(with_votes(unseen, term_lists)).select("text", F.col("slabel").alias("label"))
+    voted = folders.stage(with_votes(tweets.select("row_id", "text"), term_lists))
+    labelled = LabelModel.fit(voted).transform(voted).select("row_id", "text", F.col("slabel").alias("label"))
+    known_texts = held_out.select(strip(F.col("text")).alias("text")).distinct()
+    return first_per_text(labelled).join(known_texts, "text", "anti").select("text", "label")
 
 
 def ensure_ai_classifier(workspace: Workspace, version: int, examples: Callable[[], DataFrame]) -> TextClassifier:

@@ -26,7 +26,7 @@ def _voted_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``row_id``, ``text`` and ``gold`` of the tweets on which annotators have decided."""
+    """The tweets on which annotators have decided, with that ``gold`` label, to measure models against."""
     gold = gold_labels(read_table(spark, data_dir, "label_edits"))
     return read_table(spark, data_dir, "tweets").select("row_id", "text").join(gold, "row_id")
 
@@ -36,6 +36,8 @@ SELECT row_id, (choice = 'AI')::INT AS gold
 FROM (SELECT row_id, last(choice ORDER BY edited_at, edit_id) AS choice FROM label_edits GROUP BY ALL)
 WHERE choice IN ('AI', 'OTHER')"""
 
+GOLD_TWEETS_SQL = f"SELECT row_id, text, gold FROM tweets JOIN ({GOLD_LABELS_SQL}) USING (row_id)"
+
 
 def keyword_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each tweet 1 if it holds an AI keyword, else 0."""

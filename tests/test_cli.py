@@ -39,8 +39,14 @@ def test_every_command_explains_itself(command, capsys):
     assert command.summary.split()[0] in capsys.readouterr().out
 
 
+def test_plans_are_listed_with_their_purpose(feedloom, capsys):
+    feedloom("list-plans")
+    purposes = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert purposes["word_count"].startswith("How often each word")
+
+
 def test_a_result_is_printed_and_a_missing_table_is_a_plain_message(workspace, tiny_data_dir, capsys):
-    cli.main(["plan", "skew.source_value_counts", tiny_data_dir])
+    cli.main(["plan", "source_value_counts", tiny_data_dir])
     assert "position" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="no table trending_hashtags"):
         cli.main(["top-hashtags", "--workspace", workspace.root, "--database", workspace.database])
