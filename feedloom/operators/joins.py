@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key, or null, fills much of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,17 +34,23 @@ def lookup_join(
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    salts: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """An inner or left join in which the rows of a hot key are shared by many tasks.
 
     The facts of a hot key are dealt to its salts by a hash of the ``spread_by`` columns, which
     a retried task reproduces. Its lookup rows are copied to every salt, so no match is lost.
     Other keys have one salt and cost nothing extra. Null counts as a key and matches nothing.
+    Facts that are joined again and again can bring their ``hot_key_salts`` along.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how!r}")
-    salts = hot_key_salts(facts, key)
+    salts = hot_key_salts(facts, key) if salts is None else salts
     if not salts:
         return facts.join(lookup, key, how)
     n_salts = F.coalesce(constant_lookup(salts, "int")(_key_label(key)), F.lit(1))
@@ -58,9 +64,10 @@ def hot_key_salts(facts: DataFrame, key: str) -> dict[str, int]:
 
     A key is hot if it has more rows than half of a task's fair share, and gets a salt for each
     such half. There can be no more than two hot keys per task, however large the table is.
+    The facts are read once, and only their key: the total comes from the same shuffle as the counts.
     """
     counts = facts.groupBy(key).count()
-    half_share = F.greatest(facts.agg(F.count("*")).scalar() / (2 * task_count(facts.sparkSession)), F.lit(1))
+    half_share = F.greatest(counts.agg(F.sum("count")).scalar() / (2 * task_count(facts.sparkSession)), F.lit(1))
     salts = counts.select(_key_label(key), F.ceil(F.col("count") / half_share).alias("n_salts"))
     return dict(salts.where(F.col("n_salts") > 1).collect())
 
