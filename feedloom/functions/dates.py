@@ -8,6 +8,12 @@ from feedloom.functions.text import strip
 
 MONTHS = "january february march april may june july august september october november december".split()
 
+# The zone abbreviations that may follow a news date, from west to east.
+ZONES = """
+hst akst akdt pst pdt pt mst mdt mt cst cdt ct est edt et ast adt nst ndt brt art utc gmt wet west bst wat cet cest
+eet eest sast msk eat gst pkt ist npt ict wib hkt sgt awst jst kst acst acdt aest aedt nzst nzdt
+""".split()
+
 _MONTH_NUMBERS = {
     spelling: number for number, name in enumerate(MONTHS, start=1) for spelling in (name, name[:3], f"{number:02}")
 }
@@ -17,12 +23,13 @@ _TWEET_DATE = r"(?i)^(mon|tue|wed|thu|fri|sat|sun) [a-z]{3} \d\d \d\d:\d\d:[0-5]
 # Each date form of the news sites, in lower case, with the order that rewrites its groups
 # as "year month day hour minute second am/pm". Zones are matched only to be dropped.
 _CLOCK = r"(\d\d?):(\d\d)(?::([0-5]\d))?"
+_OFFSET = r"[+-](?:0\d|1[0-4]):?[0-5]\d"
 _ISO_DAY = r"(\d{4})-(\d\d)-(\d\d)"
 NEWS_DATE_FORMS = {
     rf"{_ISO_DAY}(?: (?=\d\d){_CLOCK})?": "$1 $2 $3 $4 $5 $6 ",
-    rf"{_ISO_DAY}t(?=\d\d){_CLOCK}(?:z|[+-]\d\d:?\d\d)?": "$1 $2 $3 $4 $5 $6 ",
+    rf"{_ISO_DAY}t(?=\d\d){_CLOCK}(?:z|{_OFFSET})?": "$1 $2 $3 $4 $5 $6 ",
     rf"([a-z]+) (\d\d?), (\d{{4}}) {_CLOCK} ([ap]m)": "$3 $1 $2 $4 $5 $6 $7",
-    rf"([a-z]+) (\d\d?), (\d{{4}}),? {_CLOCK} (?:[a-z]{{2,3}}t|utc)": "$3 $1 $2 $4 $5 $6 ",
+    rf"([a-z]+) (\d\d?), (\d{{4}}),? {_CLOCK} (?:{'|'.join(ZONES)})": "$3 $1 $2 $4 $5 $6 ",
     rf"(\d\d?)(?:st|nd|rd|th) ([a-z]+) (\d{{4}}) {_CLOCK} ([ap]m)": "$3 $2 $1 $4 $5 $6 $7",
     r"(\d\d?) ([a-z]+) (\d{4})": "$3 $2 $1 0 0 0 ",
 }

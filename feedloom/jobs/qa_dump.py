@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.frames import run_together, small_table
-from feedloom.sources.xml_rows import infer_attributes, parse_xml_rows
+from feedloom.sources.xml_rows import infer_attributes, parse_xml_rows, true_name
 from feedloom.storage.workspace import Workspace, quote_name
 
 POSTS_FILE = "Posts.xml"
@@ -50,7 +50,7 @@ def column_fill(workspace: Workspace, tables: list[str]) -> DataFrame:
         rows = workspace.table(table)
         columns = [
             F.struct(
-                F.lit(name).alias("column_name"),
+                F.lit(true_name(name)).alias("column_name"),
                 F.count("*").alias("n_rows"),
                 F.count_if(F.col(quote_name(name)).cast("string") != "").alias("n_filled"),
             )

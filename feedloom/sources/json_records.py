@@ -2,23 +2,53 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from feedloom.functions.arrays import let
 from feedloom.operators.frames import with_column_once
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+
+# A string that breaks off takes the rest of the payload with it, closing bracket included.
+_STRING = r"""(?s)"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+(?:"|.*+)"""
+_FURTHER_DIGITS = r"(?<=\d\d)\d++"
+_ONLY_TOKENS = r"""^[ \t\r\n]*+\{[ \t\r\n{}\[\]:,"0-9a-zE.+-]*+\z"""
 
 
 def json_object(payload: Column, schema: StructType) -> Column:
     """The payload's declared fields, or null unless it is exactly one valid JSON object.
 
-    A field of an unexpected type is null and leaves the others alone.
+    A field of an unexpected type is null and leaves the others alone. The result is also null beyond the
+    limits of Spark's parser: a declared text of 20 million characters, or about a thousand levels or digits.
+    ``is_json_object`` tells most of those from broken payloads.
     """
-    # On its own from_json cannot tell a broken payload from an empty object, and it overlooks
-    # text after the object. Inside an envelope, either fault keeps it from reaching "complete".
-    envelope = StructType([StructField("record", schema), StructField("complete", BooleanType())])
-    parsed = F.from_json(F.concat(F.lit('{"record":'), payload, F.lit(',"complete":true}')), envelope, _STRICT)
-    return F.get(F.filter(F.array(parsed), lambda result: result["complete"]), 0)["record"]
+    # On its own from_json cannot tell a broken payload from an empty object, and it overlooks text after
+    # the object. So the payload must be the one list element between two seals, which hold its own hash.
+    digest = F.xxhash64(payload)
+    seal = F.concat(F.lit('{"_seal":'), digest.cast("string"), F.lit("}"))
+    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), payload, F.lit(","), seal, F.lit("]}"))
+    item = StructType([*schema, StructField("_seal", LongType())])
+    envelope = StructType([StructField("items", ArrayType(item)), StructField("fault", StringType())])
+
+    def unsealed(parsed: Column) -> Column:
+        before, record, after = (F.get(parsed["items"], index) for index in range(3))
+        is_alone = (F.size(parsed["items"]) == 3) & (before["_seal"] == digest) & (after["_seal"] == digest)
+        # The parser carries on after a value of the wrong type, but also after some errors of syntax.
+        return F.when(is_alone & (parsed["fault"].isNull() | is_json_object(payload)), record.dropFields("_seal"))
+
+    return let(F.from_json(sealed, envelope, _STRICT), unsealed)
+
+
+def is_json_object(payload: Column) -> Column:
+    """Whether a payload is exactly one JSON object of under a thousand levels, however long its texts and numbers."""
+
+    def is_one_object(skeleton: Column) -> Column:
+        # Only if nothing closes the list early does the parser get to its last element.
+        listed = F.concat(F.lit("["), skeleton, F.lit(',"end"]'))
+        is_alone = (F.json_array_length(listed) == 2) & (F.get_json_object(listed, "$[1]") == "end")
+        return F.coalesce(skeleton.rlike(_ONLY_TOKENS) & is_alone, F.lit(False))
+
+    return let(F.regexp_replace(F.regexp_replace(payload, _STRING, '""'), _FURTHER_DIGITS, ""), is_one_object)
 
 
 def parse_payloads(messages: DataFrame, schema: StructType, output: str) -> DataFrame:

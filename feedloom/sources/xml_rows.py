@@ -1,18 +1,20 @@
 """XML dumps that hold one ``<row .../>`` element per line.
 
 Parsing line by line splits a dump of any size evenly, and a cut line costs only itself.
-Columns are named after the attributes, with a leading underscore. Like all names in Spark they
-ignore case, so ``Id`` and ``id`` are one column.
+Attributes are checked and decoded with string functions, since Spark's XML parser refuses long ones.
+Columns are named after them, with a leading underscore.
 """
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.functions.arrays import let
 from feedloom.functions.text import find_all, strip
 from feedloom.operators.frames import collect_at_most, with_column_once
-from feedloom.storage.workspace import quote_name
 
 MAX_COLUMNS = 100_000
 
@@ -24,11 +26,26 @@ VALUE_FORMS = {
     "timestamp": r"\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d++)?Z?)?",
 }
 
-_NAME = r"""[^\s=<>/"']++"""
-_VALUE = r"""(?:"[^"]*+"|'[^']*+')"""
-_ROW = rf"(?s)^<row(?:\s++{_NAME}\s*+=\s*+{_VALUE})*+\s*+(?:/>|>(?:(?!</row).)*+</row\s*+>)\z"
-_ATTRIBUTE = rf"\G(?:^<row)?\s++({_NAME}\s*+=\s*+{_VALUE})"
-_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "malformed", "valueTag": "#text"}
+# Names, characters and references as the XML 1.0 recommendation defines them.
+_INITIAL = (
+    r"A-Za-z_:\xC0-\xD6\xD8-\xF6\xF8-˿Ͱ-ͽͿ-῿‌‍⁰-↏"
+    r"Ⰰ-⿯、-퟿豈-﷏ﷰ-�\x{10000}-\x{EFFFF}"
+)
+_NAME = rf"[{_INITIAL}][{_INITIAL}0-9.\xB7̀-ͯ‿⁀-]*+"
+_NEVER_IN_A_VALUE = r"<\x00-\x08\x0B\x0C\x0E-\x1F￾￿"
+_LEGAL_CODE_POINTS = ((0x9, 0xA), (0xD, 0xD), (0x20, 0xD7FF), (0xE000, 0xFFFD), (0x10000, 0x10FFFF))
+_BYTE_ORDER_MARK = "0000FEFF"
+_STRAY_AMPERSAND = "&(?!(?:lt|gt|amp|quot|apos|#[0-9]++|#x[0-9A-Fa-f]++);)"
+_PLAIN_REPLACEMENTS = {
+    **{"\r\n": " ", "\r": " ", "\n": " ", "\t": " "},
+    **{"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&amp;": "&#38;"},
+}
+
+_VALUE = rf"""(?:"[^"{_NEVER_IN_A_VALUE}]*+"|'[^'{_NEVER_IN_A_VALUE}]*+')"""
+_OPENING = rf"^<row(?:[ \t\r\n]++{_NAME}[ \t\r\n]*+=[ \t\r\n]*+{_VALUE})*+[ \t\r\n]*+"
+_CONTENT = r"(?s)^>(?:(?!</row).)*+</row\s*+>\z"
+_ATTRIBUTE = r"""\G(?:^<row)?\s++([^\s=]++)\s*+=\s*+["']((?<=")[^"]*+|[^']*+)["']"""
+_OPTIONS = {"columnNameOfCorruptRecord": "malformed", "valueTag": "#text"}
 
 
 def typed_value(text: Column, data_type: str) -> Column:
@@ -41,18 +58,29 @@ def typed_value(text: Column, data_type: str) -> Column:
     return F.when(fits, text.try_cast(data_type))
 
 
+def column_names(attributes: Iterable[str]) -> dict[str, str]:
+    """The column for each attribute. Spark ignores case in names, so ``id`` beside ``Id`` becomes ``_id#2``."""
+    names, seen = {}, Counter()
+    for attribute in attributes:
+        seen[attribute.lower()] += 1
+        number = seen[attribute.lower()]
+        names[attribute] = f"_{attribute}#{number}" if number > 1 else f"_{attribute}"
+    return names
+
+
+def true_name(column: str) -> str:
+    """A column's name without the number that ``column_names`` may have added."""
+    return column.partition("#")[0]
+
+
 def parse_xml_rows(lines: DataFrame, attributes: Mapping[str, str]) -> DataFrame:
     """Keep the lines that are one well-formed row element, and add the attributes in their types."""
-    schema = ", ".join([*(f"{quote_name('_' + name)} string" for name in attributes), "malformed string"])
-    # from_xml checks an element's inside, but neither its name nor what follows it.
-    elements = lines.withColumn("line", strip(F.col("line"))).where(F.col("line").rlike(_ROW))
-    record = F.col("record")
-    return (
-        with_column_once(elements, "record", F.from_xml("line", schema, _OPTIONS))
-        .where(record["malformed"].isNull())
-        .withColumns({f"_{name}": typed_value(record[f"_{name}"], kind) for name, kind in attributes.items()})
-        .drop("record")
-    )
+
+    def value(name: str) -> Column:
+        return let(_decoded(F.col("written")[name]), lambda text: typed_value(text, attributes[name]))
+
+    columns = [value(name).alias(column) for name, column in column_names(attributes).items()]
+    return _with_written_attributes(lines).select(*lines.columns, *columns)
 
 
 def infer_attributes(lines: DataFrame) -> dict[str, dict[str, str]]:
@@ -60,17 +88,57 @@ def infer_attributes(lines: DataFrame) -> dict[str, dict[str, str]]:
 
     All files share one pass, which shuffles a single row per task and attribute.
     """
-    attributes = F.explode(find_all(F.col("line"), _ATTRIBUTE, 1)).alias("attribute")
-    written = parse_xml_rows(lines, {}).select("file_name", attributes)
-    name, quoted = (strip(F.split("attribute", "=", 2)[side]) for side in (0, 1))
-    found = with_column_once(written.withColumn("name", name), "value", F.substring(quoted, 2, F.length(quoted) - 2))
+    found = _with_written_attributes(lines).select("file_name", F.explode("written").alias("name", "value"))
     value = F.col("value")
     fitting = [F.when(F.every(F.when(value != "", typed_value(value, kind).isNotNull())), kind) for kind in VALUE_FORMS]
-    types = found.groupBy("file_name", F.lower("name")).agg(F.min("name"), F.coalesce(*fitting, F.lit("string")))
+    types = found.groupBy("file_name", "name").agg(F.coalesce(*fitting, F.lit("string")))
     rows = collect_at_most(types, MAX_COLUMNS)
     if rows is None:
         raise ValueError(f"the dump has more than {MAX_COLUMNS} attributes, too many for tables")
     inferred: dict[str, dict[str, str]] = {}
-    for file_name, _, name, kind in sorted(rows):
+    for file_name, name, kind in sorted(rows):
         inferred.setdefault(file_name, {})[name] = kind
     return inferred
+
+
+def _with_written_attributes(lines: DataFrame) -> DataFrame:
+    """The well-formed rows with ``written``, a map from each attribute to its value before decoding."""
+    line, opening = strip(F.col("line")), F.col("opening")
+    rest = F.substr(line, F.length(opening) + 1)
+    # from_xml checks an element's inside, but not what follows it.
+    inside = F.from_xml(F.concat(F.lit("<row"), rest), "malformed string", _OPTIONS)
+    is_closed = (rest == "/>") | F.when(rest.rlike(_CONTENT), inside["malformed"].isNull())
+    references = F.transform(find_all(opening, "&#(\\w++);", 1), _code_point)
+    has_legal_references = ~opening.rlike(_STRAY_AMPERSAND) & F.forall(references, _is_legal)
+
+    def if_unique(names: Column) -> Column:
+        is_unique = F.size(F.array_distinct(names)) == F.size(names)
+        return F.when(is_unique, F.map_from_arrays(names, find_all(opening, _ATTRIBUTE, 2)))
+
+    is_row = (opening != "") & is_closed & has_legal_references
+    opened = with_column_once(lines, "opening", F.regexp_extract(line, _OPENING, 0))
+    parsed = with_column_once(opened, "written", F.when(is_row, let(find_all(opening, _ATTRIBUTE, 1), if_unique)))
+    return parsed.dropna(subset="written")
+
+
+def _code_point(number: Column) -> Column:
+    """The value of a character reference's ``65`` or ``x41``; null if it is far too large."""
+    hexadecimal = F.conv(F.regexp_extract(number, "^x0*([0-9A-Fa-f]{1,6})$", 1), 16, 10)
+    return F.when(number.startswith("x"), hexadecimal).otherwise(number).try_cast("int")
+
+
+def _is_legal(code_point: Column) -> Column:
+    return reduce(lambda one, other: one | other, [code_point.between(*span) for span in _LEGAL_CODE_POINTS])
+
+
+def _decoded(written: Column) -> Column:
+    """A checked attribute value with its white space normalised and each reference decoded once."""
+
+    def decode_start(piece: Column, index: Column) -> Column:
+        number = F.substring_index(piece, ";", 1)
+        digits = F.concat(F.lit(_BYTE_ORDER_MARK), F.lpad(F.hex(_code_point(number)), 8, "0"))
+        character = F.decode(F.unhex(digits), "UTF-32")
+        return F.when(index == 0, piece).otherwise(F.concat(character, F.substr(piece, F.length(number) + 2)))
+
+    plain = reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), _PLAIN_REPLACEMENTS.items(), written)
+    return F.array_join(F.transform(F.split(plain, "&#"), decode_start), "")

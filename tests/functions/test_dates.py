@@ -22,6 +22,9 @@ NEWS_DATES = {
     "2024-04-06 24:00": "",
     "April 6, 2024 13:04 pm": "",
     "6 Avril 2024": "",
+    "April 06, 2024 15:04 MSK": "2024-04-06 15:04:00",
+    "April 06, 2024 15:04 cat": "",
+    "2024-04-06T15:04:05+99:99": "",
     "3 hours ago": "",
     "": "",
     None: None,

@@ -3,11 +3,18 @@
 import hashlib
 import json
 
+from feedloom.sources.json_records import is_json_object
 from feedloom.sources.news import flatten_news
 from feedloom.sources.tweets import flatten_tweets
-from tests.helpers import by_key, frame, physical_plan, tweet
+from tests.helpers import assert_maps, by_key, frame, physical_plan, tweet
 
-NO_OBJECTS = [None, "", "plain text", "null", '[{"id_str": "1"}]', '{"id_str": "1", "text": "cut', '{"id_str": "1"} x']
+NO_OBJECTS = [
+    *[None, "", "plain text", "null", "5", '[{"id_str": "1"}]', '{"id_str": "1", "text": "cut', '{"id_str": "1"} x'],
+    *['{"id_str":"1"},"x":1', '{"id_str":"2"},"complete":true} junk', '1,"record":{"id_str":"5"}'],
+    *['{"id_str":"1"},{"id_str":"2"}', '{"id_str":"1"},{"_seal":0}]} x', '{}],"items":[{"_seal":0},{"id_str":"1"}'],
+    *['{"id_str":"1","user":{"screen_name":"a\n"}}', '{"id_str":"1","user":{"screen_name":"\\q"}}', '{"id_str":"1",}'],
+    *['{"id_str":"1","user":{"x":tru}}', '{"id_str":"1","user":[1],"x":007}', '{"id_str":"1"},0] x', '{"id_str":"1"}"'],
+]
 
 
 def messages(spark, *payloads):
@@ -20,6 +27,11 @@ def test_only_objects_with_an_id_are_tweets(spark):
     assert by_key(flat, "message_id", "id_str") == {0: "7"}
 
 
+def test_validity_does_not_depend_on_the_length_of_texts_and_numbers(spark):
+    valid = ["{}", ' {"a": [1.50e+10, -0, null, {"": "\\"\\u00e9"}], "a": true}\r\n', f'{{"n": {"9" * 1_100}}}']
+    assert_maps(spark, is_json_object, dict.fromkeys(valid, True) | dict.fromkeys(NO_OBJECTS, False))
+
+
 def test_a_field_of_another_type_leaves_the_rest_alone(spark):
     odd = {"retweet_count": "100+", "geo": {"type": "Point"}, "user": [1], "entities": {"urls": 5}}
     flat = flatten_tweets(messages(spark, json.dumps(odd | {"id_str": "7", "text": "kept"})))

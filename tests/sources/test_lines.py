@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from feedloom.jobs.qa_dump import column_fill, convert_dump
 from feedloom.operators.lines import count_lines
 from feedloom.sources.csv_lines import parse_csv_lines
 from feedloom.sources.files import read_lines
@@ -24,6 +25,12 @@ XML_LINES = [
     '<row Id="12" Body="&nbsp;" />',
     '<rows Id="13" />',
     "<row/>",
+    '<row Id="14" Body="&amp;#65; &#38;lt; &#x0041;&#00066;\t\r\n&#9;&apos;&quot;;" />',
+    "<row Id = '15' Body='say \"hi\"' é.x-1=\"'\">text<inner/></row >",
+    *[f'<row Id="16" Body="{value}" />' for value in ("&#0;", "&#xD800;", "&#X41;", f"&#x{'F' * 20};", "&#;", "\x01")],
+    '<row Id="17"Body="" />',
+    '<row Id="18" 1st="" />',
+    '<row Id="19"><inner></row>',
     "",
 ]
 
@@ -46,6 +53,19 @@ def test_xml_rows_equal_those_of_a_plain_parser(spark):
     assert by_key(parsed, "line_id", "_Id", "_Body") == expected
 
 
+def test_a_record_of_any_length_comes_whole(spark):
+    body = "<p>é &amp;\n" * 200_000
+    line = f'<row Id="1" Body="{body.replace("&", "&amp;").replace("<", "&lt;").replace("\n", "&#xA;")}" />'
+    assert parse_xml_rows(lines(spark, [line]), {"Body": "string"}).first()["_Body"] == body
+
+
+def test_attributes_that_differ_only_in_case_stay_apart(spark, workspace):
+    records = ['<row Name="a" />', '<row Name="b" name="1" />', '<row name="2" NAME="" />']
+    tables = convert_dump(frame(spark, "file_name string, line string", [("T.xml", one) for one in records]), workspace)
+    assert_rows(column_fill(workspace, tables), [("t", "_NAME", 3, 0), ("t", "_Name", 3, 2), ("t", "_name", 3, 2)])
+    assert_rows(workspace.table("t"), [(None, "a", None), (None, "b", 1), ("", None, 2)])
+
+
 def test_values_that_do_not_fit_their_type_are_null(spark):
     values = [("-7", "2022-06-01T08:13:45.435"), ("1.5", "2022-13-01T00:00:00"), ("9" * 20, ""), ("", "soon")]
     rows = lines(spark, [f'<row N="{number}" At="{moment}" />' for number, moment in values])
