@@ -18,7 +18,7 @@ class Dictionary:
 
     Up to ``inline_limit`` short entries travel with the query as a constant: rows are looked up
     where they lie, without a shuffle, in streams too. A larger table is joined instead,
-    which gives the same result and needs a batch DataFrame.
+    which gives the same result and needs a batch DataFrame, such as ``append_batches`` hands over.
     """
 
     def __init__(self, entries: DataFrame, inline_limit: int = INLINE_LIMIT):
@@ -45,6 +45,8 @@ class Dictionary:
         """Run the array function ``each`` over the keys; ``use`` sees a key and its value."""
         if self._find:
             return rows.withColumn(output, each(keys, lambda key: use(key, self._find(key))))
+        if rows.isStreaming:
+            raise ValueError("this word list is too large to travel with a stream; apply it to each batch instead")
         numbered = with_unique_ids(rows.withColumn("_keys", keys), "_row")
         occurrences = numbered.select("_row", F.posexplode("_keys").alias("position", "key"))
         in_order = F.sort_array(F.collect_list(F.struct("position", "value")))["value"].alias("_values")

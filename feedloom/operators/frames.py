@@ -30,15 +30,17 @@ def collect_at_most(rows: DataFrame, limit: int) -> list[Row] | None:
 
 
 def collect_if_small(rows: DataFrame, limit: int) -> list[Row] | None:
-    """Like ``collect_at_most``, but also None if any row takes more than ``SMALL_ROW_BYTES`` as JSON.
+    """Like ``collect_at_most``, but also None if the rows take more than ``limit * SMALL_ROW_BYTES`` as JSON.
 
-    Rows are measured where they lie, so neither many rows nor one huge row is ever fetched.
+    Rows are measured where they lie, and long ones are fetched only once they are known to fit.
     """
     row = F.struct("*")
-    measured = collect_at_most(rows.select(F.when(F.octet_length(F.to_json(row)) <= SMALL_ROW_BYTES, row)), limit)
-    if measured is None or any(small is None for (small,) in measured):
+    size = F.octet_length(F.to_json(row))
+    measured = collect_at_most(rows.select(size, F.when(size <= SMALL_ROW_BYTES, row)), limit)
+    if measured is None or sum(size for size, _ in measured) > limit * SMALL_ROW_BYTES:
         return None
-    return [small for (small,) in measured]
+    small = [small for _, small in measured]
+    return rows.collect() if None in small else small
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

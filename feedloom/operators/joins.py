@@ -72,8 +72,12 @@ def hot_key_salts(facts: DataFrame, key: str) -> dict[str, int]:
     return dict(salts.where(F.col("n_salts") > 1).collect())
 
 
-def left_join_around_nulls(facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
-    """A left join for a key that is mostly null: those rows cannot match and skip the shuffle."""
+def left_join_around_nulls(
+    facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], max_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """A left join for a key that is mostly null: those rows cannot match and skip the shuffle, if there is one."""
+    if fits_broadcast(lookup, max_bytes):
+        return facts.join(F.broadcast(lookup), key, "left")
     joined = salted_join(facts.where(F.col(key).isNotNull()), lookup, key, spread_by, "left")
     return joined.unionByName(facts.where(F.col(key).isNull()), allowMissingColumns=True)
 

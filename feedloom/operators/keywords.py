@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.arrays import let, ngrams
+from feedloom.functions.arrays import constant, let, ngrams
 from feedloom.functions.patterns import any_of
 from feedloom.functions.text import delete, find_all
 from feedloom.operators.dictionary import INLINE_LIMIT, Dictionary
@@ -45,6 +45,11 @@ class KeywordLists:
         )
         self._inlined = collect_if_small(self._terms, inline_limit)
 
+    @property
+    def suits_streams(self) -> bool:
+        """Whether the lists are short enough to be matched against a stream, and not only against its batches."""
+        return self._inlined is not None
+
     def mark(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add ``matches``, a struct that says for each list whether the text matches it."""
         if self._inlined is None:
@@ -62,16 +67,22 @@ class KeywordLists:
     def usage_grid(self, rows: DataFrame, by: str, count: str) -> DataFrame:
         """How many rows match each term for each non-null value of ``by``, zeros included.
 
-        The zeros are laid out from the distinct values and terms, in blocks of terms, so the
-        work on the rows themselves does not grow with the size of the grid.
+        The rows are only counted; the zeros come from the product of the distinct values and terms.
         """
         rows = rows.where(F.col(by).isNotNull())
         used = self._find(rows, F.col("text"), "term").select(F.explode_outer("_found").alias("term"), by)
         counts = used.groupBy("term", by).agg(F.count("*").alias(count))
-        blocks = task_count(rows.sparkSession)
+        return self._times_terms(rows.select(by).distinct()).join(counts, ["term", by], "left").fillna({count: 0})
+
+    def _times_terms(self, values: DataFrame) -> DataFrame:
+        """Each row with each ``term``. A list that has proved small goes to the rows; else both meet block by block."""
+        if self._inlined is not None:
+            terms = sorted({term.term for term in self._inlined})
+            return values.withColumn("term", F.explode(constant(terms, "array<string>")))
+        blocks = task_count(values.sparkSession)
         terms = self._terms.select("term").distinct().withColumn("block", F.pmod(F.hash("term"), F.lit(blocks)))
-        values = rows.select(by).distinct().withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        return terms.join(values, "block").drop("block").join(counts, ["term", by], "left").fillna({count: 0})
+        copies = values.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        return terms.join(copies, "block").drop("block")
 
     def _pattern(self, name: str) -> str:
         return f" {any_of(term.phrase for term in self._inlined if term.list_name == name)} "

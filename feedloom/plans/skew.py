@@ -14,7 +14,7 @@ from feedloom.operators.grouping import (
     shuffle_balance,
     skew_report,
 )
-from feedloom.operators.joins import left_join_around_nulls, lookup_join, salted_join
+from feedloom.operators.joins import left_join_around_nulls, lookup_join
 from feedloom.operators.ranking import most_frequent
 from feedloom.plans import sql
 from feedloom.sources.files import read_table
@@ -149,9 +149,10 @@ FROM lineitem LEFT JOIN supplier ON s_suppkey = l_suppkey LEFT JOIN nation ON n_
 
 
 def posts_owner_hot_key_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post with its owner; the posts of very active users are shared among tasks."""
+    """Each post with its owner. If the users are too many to broadcast, active ones' posts are shared among tasks."""
     posts = read_table(spark, data_dir, "qa_posts").select("post_id", "score", F.col("owner_user_id").alias("user_id"))
-    owned = salted_join(posts.dropna(subset="user_id"), read_table(spark, data_dir, "qa_users"), "user_id", ["post_id"])
+    users = read_table(spark, data_dir, "qa_users").select("user_id", "display_name", "reputation", "home_place")
+    owned = lookup_join(posts.dropna(subset="user_id"), users, "user_id", ["post_id"], "inner")
     return owned.select("post_id", "score", "user_id", "display_name", "reputation", "home_place")
 
 
@@ -178,19 +179,19 @@ FROM qa_posts LEFT JOIN qa_users ON user_id = last_editor_user_id"""
 def question_left_join_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question with its asker, its accepted answer and that answer's author.
 
-    All three keys have nulls or hot values, so all three joins are salted.
+    All three keys have nulls or hot values, so each join is salted unless its right side proves small.
     """
     posts, users = read_table(spark, data_dir, "qa_posts"), read_table(spark, data_dir, "qa_users")
 
     def with_owner_name(rows: DataFrame, name: str) -> DataFrame:
         owners = users.select(F.col("user_id").alias("owner_user_id"), F.col("display_name").alias(name))
-        return salted_join(rows, owners, "owner_user_id", ["post_id"], "left")
+        return lookup_join(rows, owners, "owner_user_id", ["post_id"])
 
-    questions = with_owner_name(posts.where(F.col("post_type_id") == 1), "asker_name")
-    answers = with_owner_name(posts, "answerer_name").selectExpr(
-        "post_id AS accepted_answer_id", "post_id AS answer_id", "score AS answer_score", "answerer_name"
+    questions = with_owner_name(posts.where(F.col("post_type_id") == 1), "asker_name").drop("owner_user_id")
+    answers = posts.selectExpr(
+        "post_id AS accepted_answer_id", "post_id AS answer_id", "score AS answer_score", "owner_user_id"
     )
-    chained = salted_join(questions, answers, "accepted_answer_id", ["post_id"], "left")
+    chained = with_owner_name(lookup_join(questions, answers, "accepted_answer_id", ["post_id"]), "answerer_name")
     return chained.select("post_id", "title", "asker_name", "answer_id", "answer_score", "answerer_name")
 
 

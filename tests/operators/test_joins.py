@@ -30,8 +30,15 @@ def test_no_match_is_lost_or_doubled(facts, lookup, join, how):
     assert_rows(join(facts, lookup, "key", ["id"], how), facts.join(lookup, "key", how).collect())
 
 
-def test_rows_without_a_key_pass_the_join(facts, lookup):
-    assert_rows(left_join_around_nulls(facts, lookup, "key", ["id"]), facts.join(lookup, "key", "left").collect())
+@pytest.mark.parametrize("max_bytes", [0, 10**6])
+def test_rows_without_a_key_pass_the_join(facts, lookup, max_bytes):
+    joined = left_join_around_nulls(facts, lookup, "key", ["id"], max_bytes)
+    assert_rows(joined, facts.join(lookup, "key", "left").collect())
+
+
+@pytest.mark.parametrize("join", [lookup_join, left_join_around_nulls])
+def test_the_facts_are_not_read_beforehand_if_the_lookup_is_broadcast(facts, lookup, join):
+    assert "Broadcast" in physical_plan(join(facts.where("assert_true(id < 0) IS NULL"), lookup, "key", ["id"]))
 
 
 def test_hot_keys_are_shared_among_tasks(spark, facts, lookup):
