@@ -12,17 +12,26 @@ from feedloom.storage.folders import materialize
 
 
 def cluster_documents(
-    vectors: DataFrame, key: str, terms: list[str], k: int = 2, n_top_terms: int = 10, seed: int = 42
+    vectors: DataFrame,
+    key: str,
+    terms: list[str],
+    k: int = 2,
+    n_top_terms: int = 10,
+    seed: int = 42,
+    max_passes: int = 300,
 ) -> DataFrame:
     """Per ``key``: its ``cluster``, squared ``distance`` to the centre, and the centre's ``top_terms``.
 
     ``vectors`` holds sparse ``features`` over ``terms``. Centres are the exact means of the rows
     returned in them, so the distances describe the result and not the step before it.
+    It is an error if the centres still move after ``max_passes``.
     """
     laid_out = materialize(in_fixed_layout(vectors.select(key, "features"), key, rows_worth_a_task=10_000))
     if _has_different_vectors(laid_out):
-        k_means = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster")
-        labelled = k_means.fit(laid_out).transform(laid_out)
+        fitted = KMeans(k=k, seed=seed, maxIter=max_passes + 1, tol=1e-3, predictionCol="cluster").fit(laid_out)
+        if fitted.summary.numIter > max_passes:
+            raise RuntimeError(f"the clusters did not settle in {max_passes} passes; allow more")
+        labelled = fitted.transform(laid_out)
     else:
         labelled = laid_out.withColumn("cluster", F.lit(0))
     members = labelled.select(key, "cluster", *sparse_parts(F.col("features")))

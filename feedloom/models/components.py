@@ -19,16 +19,22 @@ from feedloom.operators.terms import mean_features, sparse_dot, sparse_parts
 from feedloom.storage.folders import materialize
 
 _SPARE_DIRECTIONS = 30
-_MAX_PASSES = 30
 _NEGLIGIBLE = 1e-12
 
 
 def principal_components(
-    vectors: DataFrame, key: str, dimensions: int, k: int = 2, tolerance: float = 0.01, seed: int = 42
+    vectors: DataFrame,
+    key: str,
+    dimensions: int,
+    k: int = 2,
+    tolerance: float = 0.01,
+    seed: int = 42,
+    max_passes: int = 30,
 ) -> DataFrame:
     """Per ``key``: ``pc1`` to ``pc<k>``, its centred sparse ``features`` projected on the main directions.
 
-    ``tolerance`` bounds the relative error of the variances. A column without variance is 0.
+    ``tolerance`` bounds the relative error of the variances, and it is an error if ``max_passes`` do not
+    reach it. A column without variance is 0.
     """
     rows = materialize(vectors.select(key, *sparse_parts(F.col("features"))))
     n_rows = max(rows.count(), 1)
@@ -38,18 +44,19 @@ def principal_components(
         return _scatter_product(rows, directions) / n_rows - np.outer(directions @ mean, mean)
 
     start = np.random.default_rng(seed).standard_normal((k + _SPARE_DIRECTIONS, dimensions))
+    directions = _top_eigenvectors(times_covariance, start, k, tolerance, max_passes)
     projections = [
         (sparse_dot(constant(direction.tolist(), "array<double>")) - float(direction @ mean)).alias(f"pc{number}")
-        for number, direction in enumerate(_top_eigenvectors(times_covariance, start, k, tolerance), start=1)
+        for number, direction in enumerate(directions, start=1)
     ]
     return rows.select(key, *projections)
 
 
 def _top_eigenvectors(
-    multiply: Callable[[np.ndarray], np.ndarray], block: np.ndarray, k: int, tolerance: float
+    multiply: Callable[[np.ndarray], np.ndarray], block: np.ndarray, k: int, tolerance: float, max_passes: int
 ) -> np.ndarray:
     basis = images = np.empty((0, block.shape[1]))
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         fresh = _orthonormal_rest(_orthonormal_rest(block, basis), basis)
         if not len(fresh):
             break
@@ -61,6 +68,8 @@ def _top_eigenvectors(
         residuals = np.linalg.norm(mixes @ images - variances[:, None] * directions, axis=1)
         if np.all(residuals <= tolerance * variances + _NEGLIGIBLE):
             break
+    else:
+        raise RuntimeError(f"the components did not reach the tolerance in {max_passes} passes; allow more")
     directions = directions[variances > _NEGLIGIBLE]
     signs = np.sign([direction[np.abs(direction).argmax()] for direction in directions])
     return np.vstack([directions * signs[:, None], np.zeros((k - len(directions), basis.shape[1]))])

@@ -2,9 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, HashingTF, StopWordsRemover, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +15,8 @@ from feedloom.storage.folders import materialize
 
 N_TOPICS = 10
 ITERATIONS = 20
-MAX_TERMS = 2**18
-
-# Each iteration learns from this share of the documents, but from no fewer than this many.
-_BATCH_SHARE, _MIN_BATCH = 0.05, 2_000
+NAMED_TERMS = 2**18
+SHARED_SLOTS = 2**15
 
 
 @dataclass(frozen=True)
@@ -29,28 +27,36 @@ class TopicModel:
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, key: str, n_topics: int = N_TOPICS, iterations: int = ITERATIONS, seed: int = 1
+        cls,
+        documents: DataFrame,
+        key: str,
+        n_topics: int = N_TOPICS,
+        iterations: int = ITERATIONS,
+        seed: int = 1,
+        named_terms: int = NAMED_TERMS,
     ) -> "TopicModel | None":
-        """Learn from the ``terms`` of documents with a unique ``key``; None if there is no term at all."""
+        """Learn from the ``terms`` of documents with a unique ``key``; None if there is no term at all.
+
+        Every iteration passes over the whole corpus, at any size. Every term counts, too: the commonest
+        ``named_terms`` have a slot each, and all others share a fixed number of slots by their hash.
+        """
         laid_out = materialize(in_fixed_layout(documents.select(key, "terms"), key, rows_worth_a_task=400))
         with_terms = laid_out.where(F.size("terms") > 0)
-        n_documents = with_terms.count()
-        if not n_documents:
+        if with_terms.isEmpty():
             return None
-        counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS).fit(with_terms)
-        share = min(1.0, max(_BATCH_SHARE, _MIN_BATCH / n_documents))
-        lda = LDA(k=n_topics, maxIter=iterations, seed=seed, subsamplingRate=share, learningOffset=1.0)
-        return cls(PipelineModel([counter, lda.fit(counter.transform(with_terms))]))
+        counters = _fit_counters(with_terms, named_terms)
+        lda = LDA(k=n_topics, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=1.0)
+        return cls(PipelineModel([*counters, lda.fit(PipelineModel(counters).transform(with_terms))]))
 
     def top_terms(self, n_terms: int = 10) -> DataFrame:
-        """``topic``, ``position``, ``term`` and its probability ``weight`` for each topic's likeliest terms."""
-        counter, topics = self.stages.stages
-        weighted_terms = F.arrays_zip("termIndices", "termWeights")
-        ranked = topics.describeTopics(n_terms).select("topic", F.posexplode(weighted_terms))
-        return ranked.select(
+        """``topic``, ``position``, ``term`` and its probability ``weight`` for each topic's likeliest named terms."""
+        vocabulary, topics = self.stages.stages[0].vocabulary, self.stages.stages[-1]
+        named = F.filter(F.arrays_zip("termIndices", "termWeights"), lambda slot: slot.termIndices < len(vocabulary))
+        described = topics.describeTopics(n_terms + topics.vocabSize() - len(vocabulary))
+        return described.select("topic", F.posexplode(F.slice(named, 1, n_terms))).select(
             "topic",
             (F.col("pos") + 1).alias("position"),
-            constant(counter.vocabulary, "array<string>")[F.col("col.termIndices")].alias("term"),
+            constant(vocabulary, "array<string>")[F.col("col.termIndices")].alias("term"),
             F.col("col.termWeights").alias("weight"),
         )
 
@@ -58,7 +64,7 @@ class TopicModel:
         """Replace ``terms`` by the topic shares ``mixture`` and the likeliest topic ``topic_predict``."""
         mixed = self.stages.transform(documents).withColumn("mixture", vector_to_array(F.col("topicDistribution")))
         assigned = mixed.withColumn("topic_predict", argmax(F.col("mixture")))
-        return assigned.drop("terms", "features", "topicDistribution")
+        return assigned.select(*documents.drop("terms").columns, "mixture", "topic_predict")
 
     def save(self, folder: str) -> None:
         """Store the model in place of an older one."""
@@ -68,3 +74,17 @@ class TopicModel:
     def load(cls, folder: str) -> "TopicModel":
         """Read a stored model."""
         return cls(PipelineModel.load(folder))
+
+
+def _fit_counters(documents: DataFrame, named_terms: int) -> list[Transformer]:
+    """The steps from ``terms`` to their counts as ``features``. Shared slots are left out if no term needs them."""
+    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=named_terms).fit(documents)
+    vocabulary = counter.vocabulary
+    if len(vocabulary) < named_terms:
+        return [counter]
+    return [
+        counter.setOutputCol("_named"),
+        StopWordsRemover(inputCol="terms", outputCol="_others", stopWords=vocabulary, caseSensitive=True),
+        HashingTF(inputCol="_others", outputCol="_shared", numFeatures=SHARED_SLOTS),
+        VectorAssembler(inputCols=["_named", "_shared"], outputCol="features"),
+    ]

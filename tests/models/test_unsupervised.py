@@ -1,5 +1,6 @@
 """Topics, clusters and principal components of documents whose structure is known."""
 
+import numpy as np
 import pytest
 
 from feedloom.models.clusters import cluster_documents
@@ -27,6 +28,25 @@ def test_a_stored_topic_model_tells_two_themes_apart(spark, workspace):
     assert [sum(mixtures[key]) for key in range(3)] == pytest.approx([1, 1, 0])
 
 
+def test_every_document_and_every_term_of_a_large_corpus_enters_the_topics(spark):
+    terms = "array('common', if(id % 100 = 0, concat('only in ', id), 'usual')) AS terms"
+    model = TopicModel.fit(spark.range(45_000).selectExpr("id", terms), "id", n_topics=2, named_terms=100)
+    rare = model.stages.transform(documents(spark, [[f"only in {number}"] for number in range(0, 45_000, 100)]))
+    slots = [row.features.indices[0] for row in rare.collect()]
+    learnt = model.stages.stages[-1].topicsMatrix().toArray().sum(axis=1)
+    assert learnt[slots].min() > np.median(learnt) + 0.1
+    assert {row.term for row in model.top_terms(1).collect()} <= {"common", "usual"}
+
+
+def test_running_out_of_passes_is_an_error(spark):
+    lots = np.random.default_rng(1)
+    vectors, terms = vectors_of(spark, lots.integers(200, size=(400, 6)).astype(str).tolist())
+    with pytest.raises(RuntimeError, match="1 passes"):
+        principal_components(vectors, "row_id", len(terms), max_passes=1)
+    with pytest.raises(RuntimeError, match="1 passes"):
+        cluster_documents(vectors, "row_id", terms, max_passes=1)
+
+
 def test_clusters_are_named_by_their_own_terms(spark):
     vectors, terms = vectors_of(spark, [SPORT] * 30 + [MONEY])
     clusters = cluster_documents(vectors, "row_id", terms)
