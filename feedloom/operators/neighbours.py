@@ -7,8 +7,9 @@ few leave the task. Both searches return ``id``, ``position``, ``neighbour_id``
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Row, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.arrays import unit
@@ -21,6 +22,9 @@ BLOCK_ROWS = 20_000
 
 _MATCHES = "id bigint, matches array<bigint>, similarities array<double>"
 _SAMPLE_PER_CENTRE = 64
+_FILING_BEAM = 4
+_N_TRIALS = 400
+_GOOD_PER_ANSWER = 4
 
 
 def exact_neighbours(queries: DataFrame, corpus: DataFrame, k: int = 10, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -29,18 +33,7 @@ def exact_neighbours(queries: DataFrame, corpus: DataFrame, k: int = 10, block_r
     Queries that fit into one block are sent to the corpus, which is then scanned where it lies.
     More queries than that meet the corpus block by block in a shuffle.
     """
-    queries, corpus = materialize(_unit_vectors(queries)), _unit_vectors(corpus)
-    if 0 < queries.count() <= block_rows:
-        shared = corpus.sparkSession.sparkContext.broadcast(queries.toArrow())
-
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, batches):
-                yield from kernels.best_matches(shared.value, pa.table(batch), k).to_batches()
-
-        found = corpus.mapInArrow(scan, _MATCHES)
-    else:
-        cell = F.lit(0).cast("bigint")
-        found = _search_cells(queries.withColumn("cell", cell), corpus.withColumn("cell", cell), k, block_rows)
+    found = _exact_matches(materialize(_unit_vectors(queries)), _unit_vectors(corpus), k, block_rows)
     matches = F.inline(F.arrays_zip("matches", "similarities")).alias("neighbour_id", "similarity")
     position = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour_id"))
     ranked = found.select("id", matches).select("id", position.alias("position"), "neighbour_id", "similarity")
@@ -48,14 +41,20 @@ def exact_neighbours(queries: DataFrame, corpus: DataFrame, k: int = 10, block_r
 
 
 def approximate_neighbours(
-    rows: DataFrame, k: int = 10, cell_rows: int = 1_500, max_centres: int = 1_024, probes: int | None = None
+    rows: DataFrame,
+    k: int = 10,
+    cell_rows: int = 1_500,
+    max_centres: int = 1_024,
+    quality: float = 0.95,
+    tolerance: float = 0.01,
 ) -> DataFrame:
     """For every row ``k`` others that are nearly always as good as the best, with their true cosine.
 
     A residual quantizer (Chen, Guan and Wang, 2010) divides the space into cells of about
     ``cell_rows``; three codebooks of ``max_centres`` are enough for a billion cells. Each row is
-    filed in its nearest cell and searches all of its ``probes`` nearest, by default a number that
-    grows with the logarithm of the table. That takes the same few shuffles at any size.
+    filed in its nearest cell and searches several. How many is measured on a sample against exact
+    search: enough that the share ``quality`` of the answers is within ``tolerance`` of the true
+    ``k``-th best. Rows whose cells hold too few others are searched exactly.
     """
     points = materialize(_unit_vectors(rows))
     n_rows = points.count()
@@ -64,28 +63,71 @@ def approximate_neighbours(
     n_cells = math.ceil(n_rows / cell_rows)
     n_levels = max(math.ceil(math.log(n_cells, max_centres)), 1)
     n_centres = math.ceil(n_cells ** (1 / n_levels))
-    probes = probes or n_levels + math.ceil(math.log2(n_cells) / 3)
-    sample = _shuffled_sample(points, n_rows, max(n_centres, k + 1) * _SAMPLE_PER_CENTRE)
+    sample = _shuffled_sample(points, n_rows, n_centres * _SAMPLE_PER_CENTRE, "codebooks").toArrow()
     codebooks = kernels.train_codebooks(kernels.matrix(sample["vector"]), n_centres, n_levels)
 
-    @F.arrow_udf("array<bigint>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        return kernels.lists(kernels.nearest_cells(kernels.matrix(vectors), codebooks, probes))
-
-    routed = materialize(points.withColumn("cells", nearest_cells("vector")))
-    queries = routed.select("id", "vector", F.explode("cells").alias("cell"))
-    corpus = _without_spare_copies(routed, k + 1).select("id", "vector", F.col("cells")[0].alias("cell"))
-    reserve = pa.Table.from_pydict(sample[: k + 1].to_pydict())
-    return _best_others(_search_cells(queries, corpus, k + 1, reserve=reserve), k)
+    def nearest_cells(count: int) -> Column:
+        @F.arrow_udf("array<bigint>")
+        def search(vectors: pa.Array) -> pa.Array:
+            return kernels.lists(kernels.nearest_cells(kernels.matrix(vectors), codebooks, count))
+
+        return search("vector")
+
+    home = nearest_cells(_FILING_BEAM ** (n_levels - 1))[0].alias("cell")
+    corpus = materialize(_without_spare_copies(points, k + 1).select("id", "vector", home))
+    trials = _trials(_shuffled_sample(points, n_rows, _N_TRIALS, "trials"), corpus, k, tolerance)
+    probed = F.explode(nearest_cells(_probes_needed(trials, codebooks, k, quality))).alias("cell")
+    found = materialize(_best_others(_search_cells(materialize(points.select("*", probed)), corpus, k + 1), k))
+    served = found.where(F.col("position") == min(k, n_rows - 1))
+    starved = materialize(points.join(served, "id", "anti"))
+    if starved.isEmpty():
+        return found
+    return found.join(starved, "id", "anti").unionByName(_best_others(_exact_matches(starved, corpus, k + 1), k))
+
+
+def _trials(queries: DataFrame, corpus: DataFrame, k: int, tolerance: float) -> list[Row]:
+    """For each of a few queries, its ``vector`` and the ``cells`` of the other rows that would be good answers."""
+    queries = materialize(queries)
+    best = _best_others(_exact_matches(queries, corpus, _GOOD_PER_ANSWER * k + 1), _GOOD_PER_ANSWER * k)
+    kth_best = F.min(F.when(F.col("position") <= k, F.col("similarity"))).over(Window.partitionBy("id"))
+    good = best.withColumn("floor", kth_best - tolerance).where(F.col("similarity") >= F.col("floor"))
+    homes = corpus.select(F.col("id").alias("neighbour_id"), "cell").join(F.broadcast(good), "neighbour_id")
+    return homes.groupBy("id").agg(F.collect_list("cell").alias("cells")).join(queries, "id").collect()
+
+
+def _probes_needed(trials: list[Row], codebooks: list[np.ndarray], k: int, quality: float) -> int:
+    """About the fewest cells per query in which the trials find the share ``quality`` of ``k`` good answers."""
+    vectors, possible = np.array([trial.vector for trial in trials]), sum(min(k, len(trial.cells)) for trial in trials)
+    probes, n_cells = 1, math.prod(map(len, codebooks))
+    while trials and probes < n_cells:
+        probed = kernels.nearest_cells(vectors, codebooks, probes)
+        if sum(min(k, np.isin(trial.cells, cells).sum()) for trial, cells in zip(trials, probed)) >= quality * possible:
+            break
+        probes = math.ceil(1.25 * probes)
+    return probes
 
 
 def _unit_vectors(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("id").cast("bigint"), unit(F.col("vector")).alias("vector"))
 
 
-def _shuffled_sample(points: DataFrame, n_rows: int, size: int) -> pa.Table:
-    lot = draw("id", "codebooks", SEED)
-    return points.where(lot < 2 * size / n_rows).orderBy(lot, "id").limit(size).toArrow()
+def _shuffled_sample(points: DataFrame, n_rows: int, size: int, purpose: str) -> DataFrame:
+    lot = draw("id", purpose, SEED)
+    return points.where(lot < 2 * size / n_rows).orderBy(lot, "id").limit(size)
+
+
+def _exact_matches(queries: DataFrame, corpus: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Each stored query's best ``k`` in every block of the whole corpus."""
+    if not 0 < queries.count() <= block_rows:
+        cell = F.lit(0).cast("bigint")
+        return _search_cells(queries.withColumn("cell", cell), corpus.withColumn("cell", cell), k, block_rows)
+    shared = corpus.sparkSession.sparkContext.broadcast(queries.toArrow())
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield from kernels.best_matches(shared.value, pa.table(batch), k).to_batches()
+
+    return corpus.mapInArrow(scan, _MATCHES)
 
 
 def _without_spare_copies(points: DataFrame, n_useful: int) -> DataFrame:
@@ -99,10 +141,8 @@ def _without_spare_copies(points: DataFrame, n_useful: int) -> DataFrame:
     return lookup_join(hashed, limits, "fingerprint", ["id"]).where(~is_spare)
 
 
-def _search_cells(
-    queries: DataFrame, corpus: DataFrame, k: int, block_rows: int = BLOCK_ROWS, reserve: pa.Table | None = None
-) -> DataFrame:
-    """Each query's best ``k`` in every block of its ``cell``. The ``reserve`` fills up a block of fewer rows.
+def _search_cells(queries: DataFrame, corpus: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Each query's best ``k`` in every block of its ``cell``.
 
     Both sides of a large cell are cut into blocks, and each pair of blocks is a group of its own.
     """
@@ -122,9 +162,6 @@ def _search_cells(
         return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).groupBy("cell", *sides)
 
     def search(wanted: pa.Table, offered: pa.Table) -> pa.Table:
-        offered = offered.select(["id", "vector"])
-        if reserve is not None and offered.num_rows < k:
-            offered = pa.concat_tables([offered, reserve.cast(offered.schema)])
         return kernels.best_matches(wanted, offered, k) if wanted.num_rows and offered.num_rows else pa.table({})
 
     return in_blocks(queries, *sides).cogroup(in_blocks(corpus, *reversed(sides))).applyInArrow(search, _MATCHES)

@@ -71,6 +71,12 @@ def test_approximate_neighbours_are_good_though_a_third_are_copies(spark, max_ce
     assert share_of_good_neighbours(found, dict(enumerate(vectors)), 10) >= 0.9
 
 
+def test_the_probes_keep_up_with_many_cells_on_two_levels(spark):
+    vectors = np.random.default_rng(4).normal(size=(5_000, 12))
+    found = approximate_neighbours(points(spark, vectors), cell_rows=25, max_centres=16).collect()
+    assert share_of_good_neighbours(found, dict(enumerate(vectors)), 10) >= 0.93
+
+
 @pytest.mark.parametrize("n_rows", [4, 30])
 def test_tiny_cells_still_give_every_row_its_neighbours(spark, n_rows):
     vectors = np.random.default_rng(3).normal(size=(n_rows, 4))
