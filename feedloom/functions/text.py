@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedloom.functions.arrays import let
+
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -42,6 +44,21 @@ def find_all(text: Column, pattern: str, group: int = 0) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), group)
 
 
+def occurrences(text: Column, pattern: str) -> Column:
+    """``start``, in code points from 0, and ``word`` of a pattern's match at every place, overlaps included."""
+
+    def advance(starts: Column, piece: Column) -> Column:
+        return F.array_append(starts, F.element_at(starts, -1) + F.length(piece))
+
+    def placed(words: Column) -> Column:
+        pieces = F.split(F.concat(F.lit(" "), text), f"(?!^)(?={pattern})")
+        starts = F.slice(F.aggregate(pieces, F.lit([-1]), advance), 2, F.size(words))
+        found = F.zip_with(starts, words, lambda start, word: F.struct(start.alias("start"), word.alias("word")))
+        return F.when(F.size(words) > 0, found).otherwise(F.array())
+
+    return let(find_all(text, f"(?=({pattern}))", 1), placed)
+
+
 def split_at_spaces(text: Column, also_at: str) -> Column:
     """The non-empty pieces between spaces and a few more characters.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.arrays import constant, constant_lookup, let
 from feedloom.functions.patterns import NOTHING, any_of
-from feedloom.functions.text import find_all
+from feedloom.functions.text import find_all, occurrences
 from feedloom.operators.dictionary import INLINE_LIMIT, Dictionary
 from feedloom.operators.frames import collect_if_small, with_column_once
 from feedloom.storage.workspace import quote_name
@@ -20,8 +20,8 @@ from feedloom.storage.workspace import quote_name
 PERSON, MONEY = "PERSON", "MONEY"
 NAME_LISTS = (PERSON, "ORG", "GPE", "DATE")
 MASK = "[MASKED]"
+AMOUNT = r"\$[0-9]++(?:\.[0-9]++)?"
 
-_AMOUNT = r"\$[0-9]++(?:\.[0-9]++)?"
 _WORD_CHARACTER = r"\p{Alnum}"
 
 
@@ -72,7 +72,7 @@ class Gazetteer:
         else:
             prepared, last_mention = self._with_endings(rows), self._last_inlined
         last = {kind: last_mention(kind) for kind in self.types}
-        last[MONEY] = F.when(text.contains("$"), F.try_element_at(find_all(text, _AMOUNT), F.lit(-1)))
+        last[MONEY] = F.when(text.contains("$"), F.try_element_at(find_all(text, AMOUNT), F.lit(-1)))
         candidates = [F.struct(F.lit(kind).alias("ner"), word.alias("word")) for kind, word in last.items()]
         return prepared.select(*rows.columns, F.inline(F.array(*candidates))).where(F.col("word") != "")
 
@@ -87,6 +87,23 @@ class Gazetteer:
         n_masked = F.when(F.col("masked").contains(MASK), F.regexp_count("text", F.lit(pattern))).otherwise(0)
         return rows.withColumn("masked", F.regexp_replace("text", pattern, MASK)).withColumn("n_masked", n_masked)
 
+    def locate(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add ``start``, ``word`` and ``ner`` of the mentions in ``text``: at least the longest from each place.
+
+        A term of several types has the first in alphabetical order.
+        """
+        if self._inlined is None:
+
+            def in_code_points(mention: Column) -> Column:
+                start = F.length(_joined(F.col("_segments"), F.lit(0), mention["start"])).alias("start")
+                return F.struct(start, mention["word"].alias("word"), F.array_min(mention["types"]).alias("ner"))
+
+            located = F.transform("_mentions", in_code_points)
+            return self._with_mentions(rows).select(*rows.columns, located.alias(output))
+        types = {term: kind for kind, term in sorted(self._inlined, reverse=True)}
+        found, type_of = occurrences(F.col("text"), _mention_pattern(list(types))), constant_lookup(types, "string")
+        return rows.withColumn(output, F.transform(found, lambda one: one.withField("ner", type_of(one["word"]))))
+
     def _with_endings(self, rows: DataFrame) -> DataFrame:
         """Add ``_endings``: for each place where mentions end, last place first, the longest of each type.
 

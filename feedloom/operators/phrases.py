@@ -1,5 +1,6 @@
-"""Noun phrases found by their shape, without a part-of-speech model."""
+"""Noun phrases found with short word lists, without a part-of-speech model."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.ml.feature import StopWordsRemover
@@ -9,21 +10,57 @@ from pyspark.sql import functions as F
 from feedloom.functions.patterns import any_of
 from feedloom.functions.text import find_all, strip_url_noise
 
-DETERMINERS = "a an the this these those my your his her its our their each every another some".split()
+DETERMINERS = "a an the my your his her its our their every".split()
 
+# Determiners that can also stand alone, as in "this works".
+PRONOUNS = "this these those each another some".split()
 
-def noun_phrases(text: Column, function_words: Iterable[str] | None = None) -> Column:
-    """The lower-cased noun phrases of an English text.
+# Common English verbs: regular ones, and irregular ones with their past tense.
+REGULAR_VERBS = """
+add agree allow announce appear ask believe call carry change close continue create decide decline expect explain fail
+follow happen help hire improve include increase invest join launch learn like live look love move need offer open
+play predict provide reach receive recover remain require seem share show start stay suggest talk train try turn
+use vote wait walk want warn watch work
+""".split()
+IRREGULAR_VERBS = """
+become/became begin/began break/broke bring/brought build/built buy/bought come/came fall/fell feel/felt find/found
+get/got give/gave go/went grow/grew hear/heard hold/held keep/kept know/knew leave/left lose/lost make/made mean/meant
+meet/met pay/paid rise/rose run/ran say/said see/saw sell/sold send/sent speak/spoke stop/stopped take/took tell/told
+think/thought win/won write/wrote
+""".split()
 
-    A phrase is a name of several capitalised words, or a determiner with the content words
-    that follow it, up to punctuation or a function word. Words at its end that look like past
-    tenses or adverbs are left off. ``function_words`` defaults to Spark's English stop words.
+ADVERBS = """
+actually almost already also always badly easily ever finally never often probably quickly really recently slowly
+sometimes soon still suddenly today together tomorrow tonight usually well yesterday yet
+""".split()
+
+
+def verb_forms() -> list[str]:
+    """The listed verbs in the plain form, the third person and the past tense."""
+    pasts = {verb: re.sub("(?<![aeiou])y$", "i", verb).removesuffix("e") + "ed" for verb in REGULAR_VERBS}
+    pasts |= dict(pair.split("/") for pair in IRREGULAR_VERBS)
+    third_persons = [re.sub("(?<![aeiou])y$", "ie", re.sub("(ch|o)$", r"\1e", verb)) + "s" for verb in pasts]
+    return [*pasts, *third_persons, *pasts.values()]
+
+
+def noun_phrases(
+    text: Column, function_words: Iterable[str] | None = None, verbs: Iterable[str] | None = None
+) -> Column:
+    """The lower-cased noun phrases of an English text, of any length.
+
+    A phrase is a name of several capitalised words, or a determiner with the words that follow it, up to
+    punctuation, a function word, a verb or an adverb. Right after an article or a possessive, a word that could
+    be a verb is a noun. ``function_words`` defaults to Spark's English stop words, ``verbs`` to ``verb_forms``.
     """
-    stop = any_of([*(function_words or StopWordsRemover.loadDefaultStopWords("english")), *DETERMINERS])
     letter = r"[\p{L}\p{M}]"
-    content = rf"(?!(?i:{stop})(?!{letter}|'))"
-    word = rf"{content}{letter}++(?:['-]{letter}++)*+(?!\d)"
+
+    def unless(words: Iterable[str]) -> str:
+        return rf"(?!(?i:{any_of(words)})(?!{letter}|['-]))"
+
+    stop = [*(function_words or StopWordsRemover.loadDefaultStopWords("english")), *DETERMINERS, *PRONOUNS]
+    word = rf"{unless(stop)}{letter}++(?:['-]{letter}++)*+(?!\d)"
+    nominal = unless([*(verbs or verb_forms()), *ADVERBS]) + word
     name = rf"(?=\p{{Lu}}\p{{Ll}}){word}"
-    described = rf"(?i:{any_of(DETERMINERS)})(?> {word}){{1,6}}(?<!\p{{L}}{{3}}(?:ed|ly))"
+    described = rf"(?:(?i:{any_of(DETERMINERS)}) {word}|(?i:{any_of(PRONOUNS)}) {nominal})(?: {nominal})*+"
     phrases = find_all(strip_url_noise(text), rf"(?<![\p{{L}}\p{{N}}#@'_-])(?:{described}|{name}(?: {name})++)")
     return F.transform(phrases, F.lower)

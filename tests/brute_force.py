@@ -1,6 +1,7 @@
 """Slow, plain versions of rules that the library states as regular expressions or Spark jobs."""
 
 import random
+import re
 import string
 from xml.etree import ElementTree
 
@@ -61,6 +62,28 @@ def mask(text, terms):
     return "[MASKED]".join([*gaps, text[done:]]), len(gaps)
 
 
+def spans(text, lists):
+    """Start, stop, type and text of the entities, by trying every form on every short stretch with a digit."""
+    forms = {
+        "TIME": r"([01]?\d|2[0-3]):[0-5]\d",
+        "CARDINAL": r"\d+(\.\d+)?",
+        "PERCENT": r"\d+(\.\d+)?%",
+        "ORDINAL": r"\d+(st|nd|rd|th)|first|second|third",
+    }
+    runs = re.findall(r"(?=([0-9][0-9.:%]*[a-z]{0,2}))", text)
+    stretches = {run[:length] for run in runs for length in range(len(run) + 1)} | {"first", "second", "third"}
+    terms = {kind: [one for one in stretches if re.fullmatch(form, one)] for kind, form in forms.items()} | lists
+    for day in filter(None, lists["DATE"]):
+        terms["TIME"] += [f"{day} {time}" for time in ("morning", "afternoon", "evening", "night")]
+    candidates = [(start, -stop, kind) for kind in terms for start, stop in mentions(text, terms[kind])]
+    candidates += [(match.start(), -match.end(), "MONEY") for match in re.finditer(r"\$[0-9]+(\.[0-9]+)?", text)]
+    taken = []
+    for start, minus_stop, kind in sorted(candidates):
+        if not taken or start >= taken[-1][1]:
+            taken.append((start, -minus_stop, kind, text[start:-minus_stop]))
+    return taken
+
+
 def xml_record(line):
     """The attributes of a line that is one well-formed element named row, else None."""
     try:

@@ -1,7 +1,10 @@
 """Finding and masking names. All names are made up for the tests."""
 
+import pytest
+
 from feedloom.operators.entities import Gazetteer
 from feedloom.operators.phrases import noun_phrases
+from feedloom.operators.spans import find_spans
 from tests import brute_force
 from tests.helpers import assert_maps, assert_rows, by_key, term_lists, texts
 
@@ -28,10 +31,30 @@ def test_names_are_masked_from_left_to_right(spark, inline_limit):
     assert by_key(masked, "row_id", "masked", "n_masked") == dict(enumerate([*expected, (None, 0)]))
 
 
+def test_spans_are_the_leftmost_longest_candidates(spark, inline_limit):
+    lists = {"PERSON": ["Al", "Al Bo", "first"], "ORG": ["Al", "Bo 3", "3.", "😀"], "DATE": ["May", "2", "3 May", ""]}
+    pieces = [*"23.:%$😀x", "Al", "Bo", "May", " night", "first", "rd", "15", *" " * 5]
+    values = brute_force.random_texts(pieces, count=2_000)
+    found = find_spans(texts(spark, [*values, None]), term_lists(spark, **lists), inline_limit=inline_limit)
+    expected = [(key, *span) for key, text in enumerate(values) for span in brute_force.spans(text, lists)]
+    assert_rows(found.drop("text"), expected)
+
+
+def test_a_long_term_still_travels_with_a_stream_and_a_huge_list_says_why_not(spark, inbox):
+    stream, names = inbox.stream().selectExpr("payload AS text"), term_lists(spark, ORG=["Al", "Bo" * 1_000])
+    assert Gazetteer(names).tag(stream).isStreaming
+    with pytest.raises(ValueError, match="each batch"):
+        Gazetteer(names, inline_limit=1).tag(stream)
+
+
 def test_noun_phrases_end_at_function_words_and_punctuation(spark):
     phrases = {
         "The neural network failed in New York, says a report": ["the neural network", "new york", "a report"],
         "this is it http://a.example/the thing": [],
+        "the big red old fast new shiny sports car": ["the big red old fast new shiny sports car"],
+        "The family, the speed": ["the family", "the speed"],
+        "this works: the dog runs fast": ["the dog"],
+        "my work really helps and this model tries": ["my work", "this model"],
         None: None,
     }
     assert_maps(spark, noun_phrases, phrases)
