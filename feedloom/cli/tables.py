@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame
 
 from feedloom.cli.options import KAFKA, KEYWORDS, Invocation, command, in_workspace, option, over_jdbc, table_option
 from feedloom.jobs import compaction, news_publishing, qa_dump
+from feedloom.jobs.qa_network import build_interaction_network
 from feedloom.jobs.user_graph import build_user_graph
-from feedloom.operators.pages import extract_links, unfetched_targets
+from feedloom.operators.pages import extract_links, select_articles, unfetched_targets
+from feedloom.operators.ranking import with_unique_ids
+from feedloom.sources.default_selectors import selector_rules
 from feedloom.sources.feeds import KafkaSink
 from feedloom.sources.files import read_lines
+from feedloom.sources.news import NEWS_FIELDS
 from feedloom.storage import layout
 from feedloom.storage.upserts import current_rows, upsert_table_names
 from feedloom.storage.workspace import SAVE_MODES
@@ -23,6 +27,14 @@ def publish_news(run: Invocation) -> DataFrame:
     return news_publishing.publish_news(run.table("pages"), run.table("site_rules"), run.workspace, kafka)
 
 
+@command(_PAGES, option("--rules", "table of selector rules, instead of the built-in ones", metavar="PATH"))
+def extract_articles(run: Invocation) -> DataFrame:
+    """Turn fetched pages into article records by CSS selectors."""
+    rules = run.table("rules") if run.options.rules else selector_rules(run.spark)
+    fields = [name for name in (*NEWS_FIELDS, "links") if name not in ("link", "domain")]
+    return select_articles(run.table("pages").select("page_id", "url", "html"), rules, fields)
+
+
 @command(_PAGES, _SITE_RULES)
 def crawl_frontier(run: Invocation) -> DataFrame:
     """List the pagination and article links that are still to be fetched."""
@@ -37,6 +49,13 @@ def convert_dump(run: Invocation) -> DataFrame:
     return qa_dump.column_fill(run.workspace, tables)
 
 
+@command(option("path", "the XML files of the dump"), in_workspace)
+def interaction_network(run: Invocation) -> DataFrame:
+    """Store who answered or commented on whose posts in a question-and-answer dump."""
+    lines = with_unique_ids(read_lines(run.spark, run.options.path), "line_id")
+    return build_interaction_network(lines, run.workspace)
+
+
 @command(in_workspace, table_option("--messages", "archived feed messages"), KEYWORDS)
 def user_graph(run: Invocation) -> DataFrame:
     """Build the graph of people who talk about AI."""

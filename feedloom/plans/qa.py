@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.markup import plain_text
 from feedloom.jobs.qa_dump import column_fill, convert_dump, read_posts
+from feedloom.jobs.qa_network import build_interaction_network
 from feedloom.operators.ranking import top_ranked
 from feedloom.plans import sql
 from feedloom.sources.files import read_table
@@ -33,6 +34,11 @@ def qa_top_answered(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.drop("line_id").withColumnsRenamed({"_Id": "post_id", "_AnswerCount": "answer_count", "_Body": "body"})
 
 
+def qa_interaction_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who answered or commented on whose posts and when, stored as a table for SQL users."""
+    return build_interaction_network(_lines(spark, data_dir), Workspace.scratch(spark))
+
+
 def strip_post_html(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's HTML body as one line of plain text."""
     return read_table(spark, data_dir, "qa_posts").select("post_id", plain_text(F.col("body")).alias("plain"))
