@@ -22,8 +22,10 @@ log = logging.getLogger(__name__)
 
 def weakly_labelled(tweets: DataFrame, term_lists: DataFrame, held_out: DataFrame) -> DataFrame:
     """Distinct texts with the label model's verdict as ``label``, without any text of ``held_out``."""
-    voted = folders.stage(with_votes(tweets.select("row_id", "text"), term_lists))
-    labelled = LabelModel.fit(voted).transform(voted).select("row_id", "text", F.col("slabel").alias("label"))
+    texts = tweets.groupBy("text").agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies"))
+    voted = folders.stage(with_votes(texts, term_lists))
+    judged = LabelModel.fit(voted, copies="copies").transform(voted)
+    labelled = judged.select("row_id", "text", F.col("slabel").alias("label"))
     known_texts = held_out.select(strip(F.col("text")).alias("text")).distinct()
     return first_per_text(labelled).join(known_texts, "text", "anti").select("text", "label")
 

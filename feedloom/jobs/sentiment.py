@@ -9,6 +9,7 @@ from feedloom.models.text_classifier import Recipe, TextClassifier
 from feedloom.operators.metrics import accuracy_by_group
 from feedloom.operators.splits import TRAIN, with_ratio_split
 from feedloom.sources.csv_lines import SENTIMENT_COLUMNS, parse_csv_lines
+from feedloom.storage.folders import materialize
 from feedloom.storage.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -23,7 +24,7 @@ def train_sentiment_model(lines: DataFrame, workspace: Workspace, recipe: Recipe
     """
     records = parse_csv_lines(lines, SENTIMENT_COLUMNS)
     usable = records.where(F.col("target").isin(NEGATIVE, POSITIVE) & F.col("text").isNotNull())
-    dealt = with_ratio_split(usable, "line_id")
+    dealt = materialize(with_ratio_split(usable.select("line_id", "target", "text"), "line_id"))
     examples = dealt.where(F.col("split") == TRAIN).withColumn("label", (F.col("target") == POSITIVE).cast("int"))
     TextClassifier.fit(examples, recipe).save(workspace.spark, workspace.path("models", recipe.name))
 

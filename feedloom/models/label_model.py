@@ -30,9 +30,14 @@ class LabelModel:
     weights: Mapping[str, tuple[float, float]]
 
     @classmethod
-    def fit(cls, voted: DataFrame, votes: Sequence[str] = VOTES, iterations: int = 200) -> "LabelModel":
-        """Fit on a table of votes, for two classes that are equally likely beforehand."""
-        counted = collect_at_most(voted.groupBy(*votes).count(), MAX_PATTERNS)
+    def fit(
+        cls, voted: DataFrame, votes: Sequence[str] = VOTES, iterations: int = 200, copies: str | None = None
+    ) -> "LabelModel":
+        """Fit on a table of votes, for two classes that are equally likely beforehand.
+
+        A row stands for as many as its column ``copies`` says, if there is one.
+        """
+        counted = collect_at_most(voted.groupBy(*votes).agg(F.sum(copies or F.lit(1))), MAX_PATTERNS)
         if counted is None:
             raise ValueError(f"the rules produce more than {MAX_PATTERNS} vote patterns")
         table = np.array(sorted(counted), dtype=float).reshape(-1, len(votes) + 1)
