@@ -1,12 +1,13 @@
 """Commands that train models and apply them to streams."""
 
+from pkgutil import resolve_name
+
 from pyspark.sql import DataFrame
 
 from feedloom.cli.options import (
     EDITS,
     KEYWORDS,
     LEXICON,
-    NAMES,
     OVERWRITE,
     PAGE,
     VERSION,
@@ -14,13 +15,14 @@ from feedloom.cli.options import (
     command,
     from_feed,
     in_workspace,
+    mirrored,
     option,
     paced,
     table_option,
 )
 from feedloom.jobs.ai_classifier import train_on_exports
 from feedloom.jobs.cycle import run_model_cycle
-from feedloom.jobs.name_tagging import name_tagger_loader, train_name_tagger
+from feedloom.jobs.name_tagging import train_name_tagger
 from feedloom.jobs.sentiment import train_sentiment_model
 from feedloom.jobs.topic_training import train_topics
 from feedloom.models.text_classifier import SENTIMENT_NGRAMS, SENTIMENT_WORDS
@@ -35,6 +37,9 @@ from feedloom.streaming.runner import DRAIN
 
 _RECIPES = {"ngrams": SENTIMENT_NGRAMS, "words": SENTIMENT_WORDS}
 _FEATURES = option("--features", "single words, or runs of up to three", choices=list(_RECIPES), default="ngrams")
+_MODEL = option(
+    "--model", "a function that connects to the model; see call_model", required=True, metavar="MODULE:FUNCTION"
+)
 
 
 @command(option("path", "headerless CSV files of target, id, date, flag, user and text"), in_workspace, _FEATURES)
@@ -44,7 +49,7 @@ def train_sentiment(run: Invocation) -> DataFrame:
     return train_sentiment_model(lines, run.workspace, _RECIPES[run.options.features])
 
 
-@command(in_workspace, from_feed(or_bronze=True), paced(), _FEATURES)
+@command(in_workspace, from_feed(or_bronze=True), paced(), mirrored, _FEATURES)
 def score_sentiment(run: Invocation) -> DataFrame:
     """Classify tweets as negative or positive with the stored sentiment model."""
     return scoring.score_sentiment(run.tweets(), run.workspace, run.trigger, _RECIPES[run.options.features])
@@ -56,7 +61,7 @@ def train_classifier(run: Invocation) -> DataFrame:
     return train_on_exports(run.workspace, run.options.version)
 
 
-@command(in_workspace, from_feed(or_bronze=True), paced(), VERSION)
+@command(in_workspace, from_feed(or_bronze=True), paced(), mirrored, VERSION)
 def score_tweets(run: Invocation) -> DataFrame:
     """Score tweets with the stored AI classifier."""
     return scoring.score_ai_tweets(run.tweets(), run.workspace, run.options.version, run.trigger)
@@ -95,8 +100,9 @@ def cycle(run: Invocation) -> DataFrame:
     LEXICON,
     from_feed(required=False),
     paced(scoring.EVERY_MINUTE),
+    mirrored,
     option("--topics", "how many topics to learn", type=int, default=N_TOPICS),
-    option("--iterations", "how many batches of headlines to learn from", type=int, default=ITERATIONS),
+    option("--iterations", "how many passes to make over the headlines", type=int, default=ITERATIONS),
 )
 def topics(run: Invocation) -> DataFrame:
     """Learn topics from news headlines, or give each arriving article its topic."""
@@ -108,19 +114,25 @@ def topics(run: Invocation) -> DataFrame:
     return scoring.assign_topics(run.feed([NEWS_TOPIC]), lexicon, run.workspace, run.trigger)
 
 
-@command(in_workspace, table_option("--texts", "rows with a text"), NAMES)
+@command(in_workspace, table_option("--annotated", "text and the entities that annotators marked in it"))
 def train_names(run: Invocation) -> None:
     """Train and store the statistical name tagger."""
-    train_name_tagger(run.table("texts"), run.table("names"), run.workspace)
+    train_name_tagger(run.table("annotated"), run.workspace)
 
 
-@command(in_workspace, from_feed(or_bronze=True), paced())
+@command(in_workspace, from_feed(or_bronze=True), paced(), mirrored)
 def tag_names(run: Invocation) -> DataFrame:
     """Tag tweets with the stored name tagger, which also finds names that no list holds."""
-    return tagging.tag_with_model(run.tweets(), name_tagger_loader(run.workspace), run.workspace, run.trigger)
+    return tagging.tag_names(run.tweets(), run.workspace, run.trigger)
+
+
+@command(in_workspace, from_feed(or_bronze=True), paced(), _MODEL)
+def tag_with_model(run: Invocation) -> DataFrame:
+    """Tag tweets with a model outside Spark, going on when its service fails."""
+    return tagging.tag_with_model(run.tweets(), resolve_name(run.options.model), run.workspace, run.trigger)
 
 
-@command(in_workspace)
-def repair_names(run: Invocation) -> DataFrame:
-    """Tag again the tweets on which the name tagger failed."""
-    return tagging.repair_model_tags(name_tagger_loader(run.workspace), run.workspace)
+@command(in_workspace, _MODEL)
+def repair_tags(run: Invocation) -> DataFrame:
+    """Tag again the tweets on which the outside model failed."""
+    return tagging.repair_model_tags(resolve_name(run.options.model), run.workspace)

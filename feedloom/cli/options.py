@@ -3,23 +3,25 @@
 import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.sources.default_keywords import default_term_lists
-from feedloom.sources.feeds import AI_TOPIC, MIXED_TOPIC, kafka_feed, parquet_stream
+from feedloom.sources.feeds import AI_TOPIC, MIXED_TOPIC, json_lines_stream, kafka_feed, parquet_stream
 from feedloom.sources.jdbc import Database
 from feedloom.sources.tweets import flatten_tweets
 from feedloom.storage.workspace import Workspace
 from feedloom.streaming.ingest import BRONZE_TWEETS
+from feedloom.streaming.replay import Replay
 from feedloom.streaming.runner import LIVE, Trigger
 
 Option = Callable[[ArgumentParser], object]
 
 KAFKA_SCHEME = "kafka://"
+JSON_PREFIX = "json:"
 
 
 class Invocation:
@@ -31,8 +33,9 @@ class Invocation:
 
     @cached_property
     def workspace(self) -> Workspace:
-        """The workspace of ``--workspace`` and ``--database``."""
-        return Workspace(self.spark, self.options.workspace, self.options.database)
+        """The workspace of ``--workspace`` and ``--database``; a streaming job mirrors it to ``--jdbc-url``."""
+        mirror = self.jdbc if "is_mirrored" in self.options and self.options.jdbc_url else None
+        return Workspace(self.spark, self.options.workspace, self.options.database, mirror)
 
     @property
     def trigger(self) -> Trigger:
@@ -59,11 +62,21 @@ class Invocation:
     def feed(self, default_topics: Sequence[str] = (AI_TOPIC, MIXED_TOPIC)) -> DataFrame:
         """The stream of messages that ``--feed`` names."""
         source, limit = self.options.feed, self.options.batch_limit
+        if source.startswith(JSON_PREFIX):
+            return json_lines_stream(self.spark, source.removeprefix(JSON_PREFIX), limit)
         if not source.startswith(KAFKA_SCHEME):
             return parquet_stream(self.spark, source, files_per_batch=limit)
         servers, _, named = source.removeprefix(KAFKA_SCHEME).partition("/")
         topics = named.split(",") if named else default_topics
-        return kafka_feed(self.spark, servers, topics, self.options.starting_offsets, limit)
+        options = self.options
+        return kafka_feed(self.spark, servers, topics, options.starting_offsets, limit, not options.allow_data_loss)
+
+    def ordered_feed(self, key: str, job: str) -> tuple[DataFrame, Trigger]:
+        """The feed and its pace; with ``--replay``, an archive in ascending ranges of ``key``."""
+        if not self.options.replay:
+            return self.feed(), self.trigger
+        replay = Replay(self.table("feed"), key, self.workspace.path("replays", job), max_rows=self.options.batch_limit)
+        return replay.stream(), replace(replay.trigger, time_limit=self.options.time_limit)
 
     def tweets(self) -> DataFrame:
         """The stream of flattened tweets from ``--feed`` or ``--bronze``."""
@@ -122,10 +135,11 @@ def from_feed(required: bool = True, or_bronze: bool = False) -> Option:
 
     def add(parser: ArgumentParser) -> None:
         source = parser.add_mutually_exclusive_group(required=required)
-        source.add_argument("--feed", help="kafka://HOST:PORT[/TOPIC,...] or a Parquet folder of messages")
+        source.add_argument("--feed", help="kafka://HOST:PORT[/TOPIC,...], json:FOLDER or a Parquet folder")
         if or_bronze:
             source.add_argument("--bronze", nargs="?", const="", metavar="FOLDER", help="follow the bronze lake")
         parser.add_argument("--starting-offsets", default="latest", help="where a new job starts in Kafka")
+        parser.add_argument("--allow-data-loss", action="store_true", help="go on if Kafka has dropped unread messages")
         parser.add_argument("--batch-limit", type=int, metavar="N", help="most Kafka messages, or files, per batch")
 
     return add
@@ -141,6 +155,13 @@ def over_jdbc(description: str, required: bool = False) -> Option:
     return add
 
 
+def mirrored(parser: ArgumentParser) -> None:
+    """The options that make a streaming job copy each batch into a relational database."""
+    over_jdbc("also write each batch to this database, for a dashboard")(parser)
+    parser.set_defaults(is_mirrored=True)
+
+
+REPLAY = option("--replay", "the feed is a finished Parquet archive: read it in order, then stop", action="store_true")
 KEYWORDS = option("--keywords", "table of term and list_name, instead of the built-in lists", metavar="PATH")
 NAMES = table_option("--names", "term and list_name, with the lists PERSON, ORG, GPE and DATE")
 LEXICON = table_option("--lexicon", "word, lemma and is_stop")

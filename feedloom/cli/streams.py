@@ -2,7 +2,19 @@
 
 from pyspark.sql import DataFrame
 
-from feedloom.cli.options import KAFKA, KEYWORDS, NAMES, Invocation, command, from_feed, in_workspace, option, paced
+from feedloom.cli.options import (
+    KAFKA,
+    KEYWORDS,
+    NAMES,
+    REPLAY,
+    Invocation,
+    command,
+    from_feed,
+    in_workspace,
+    mirrored,
+    option,
+    paced,
+)
 from feedloom.sources.feeds import MESSAGE_SCHEMA, NEWS_TOPIC, KafkaSink, json_lines_stream
 from feedloom.storage.batches import BatchFolder
 from feedloom.streaming import collection, ingest, layers, links, progress, routing, tagging, trending
@@ -29,19 +41,28 @@ def route(run: Invocation) -> DataFrame | None:
 
 @command(in_workspace, from_feed(), paced(), option("--folder", "write here instead of to the bronze lake"))
 def dump_tweets(run: Invocation) -> DataFrame:
-    """Append flattened tweets to the bronze lake."""
-    return ingest.dump_tweets(run.feed(), run.workspace, run.trigger, run.options.folder)
+    """Append flattened tweets to the bronze lake, and set aside what cannot be parsed."""
+    folder = run.options.folder
+    return ingest.dump_tweets(run.feed(), run.workspace, run.trigger, folder, set_aside=not folder)
+
+
+@command(in_workspace)
+def rejected(run: Invocation) -> DataFrame:
+    """List the payloads that did not reach the bronze lake, and why."""
+    return ingest.rejected_payloads(run.workspace)
 
 
 @command(
     in_workspace,
     from_feed(),
     paced(),
-    option("--within", "how long ids are remembered, and how late a message may be", default=ingest.REDELIVERY_SPAN),
+    REPLAY,
+    option("--within", "how long ids are remembered", default=ingest.REDELIVERY_SPAN),
 )
 def dump_unique_tweets(run: Invocation) -> DataFrame:
     """Append flattened tweets to the lake without the redelivered ones."""
-    return ingest.dump_unique_tweets(run.feed(), run.workspace, run.trigger, run.options.within)
+    feed, trigger = run.ordered_feed("received_at", "unique_tweets")
+    return ingest.dump_unique_tweets(feed, run.workspace, trigger, run.options.within)
 
 
 @command(in_workspace, from_feed(), paced())
@@ -54,12 +75,15 @@ def dump_news(run: Invocation) -> DataFrame:
     in_workspace,
     from_feed(),
     paced(),
+    mirrored,
+    REPLAY,
     option("--run-id", "the version number of the raw table", type=int, default=0),
     option("--budget", "how many tweets to collect", type=int, default=collection.DEFAULT_BUDGET),
 )
 def collect(run: Invocation) -> DataFrame:
     """Collect a raw dataset of a set size from the two tweet topics, then stop."""
-    return collection.collect_tweets(run.feed(), run.workspace, run.options.run_id, run.options.budget, run.trigger)
+    feed, trigger = run.ordered_feed("message_id", f"collection_{run.options.run_id}")
+    return collection.collect_tweets(feed, run.workspace, run.options.run_id, run.options.budget, trigger)
 
 
 @command(in_workspace, from_feed(), paced(), option("--rows", "tweets to print per batch", type=int, default=50))
@@ -85,6 +109,7 @@ def audit(run: Invocation) -> DataFrame:
     in_workspace,
     from_feed(or_bronze=True),
     paced(),
+    mirrored,
     option("--approximate", "track only the dominant hashtags, in state of a fixed size", action="store_true"),
 )
 def count_hashtags(run: Invocation) -> DataFrame:
@@ -99,13 +124,13 @@ def top_hashtags(run: Invocation) -> DataFrame:
     return trending.top_hashtags(run.workspace, run.options.top)
 
 
-@command(in_workspace, from_feed(or_bronze=True), paced(), NAMES)
+@command(in_workspace, from_feed(or_bronze=True), paced(), mirrored, NAMES)
 def tag_entities(run: Invocation) -> DataFrame:
     """Tag tweets with the listed names, dates and amounts of money in them."""
     return tagging.tag_with_gazetteer(run.tweets(), run.table("names"), run.workspace, run.trigger)
 
 
-@command(in_workspace, paced(), NAMES)
+@command(in_workspace, paced(layers.EVERY_FIVE_MINUTES), NAMES)
 def silver(run: Invocation) -> DataFrame:
     """Follow the bronze lake and append its entities to the silver layer."""
     return layers.build_silver(run.table("names"), run.workspace, run.trigger)

@@ -9,6 +9,7 @@ from feedloom.operators.listings import dashboard_page, tagger_pages
 from feedloom.sources.tweets import flatten_tweets
 from feedloom.storage.workspace import Workspace
 from feedloom.streaming.collection import DEFAULT_BUDGET, collect_tweets
+from feedloom.streaming.replay import Replay
 from feedloom.streaming.runner import DRAIN, Trigger
 from feedloom.streaming.scoring import score_ai_tweets
 
@@ -23,15 +24,18 @@ def run_model_cycle(
     budget: int = DEFAULT_BUDGET,
     trigger: Trigger = DRAIN,
     overwrite: bool = False,
+    replay: Replay | None = None,
 ) -> DataFrame:
     """Run every step for one version and return its figures as ``step``, ``measure`` and ``value``.
 
     Each step reads what the one before has stored. The classifier learns the train split's weak
     labels and is tested on the test split as annotators corrected it. The first pages of the
     dashboard and the annotation tool are stored as ``dashboard_page`` and ``tagger_page``.
-    To go on after a failure, run it again with ``overwrite``.
+    To go on after a failure, run it again with ``overwrite``. If the feed is an archive, its
+    ``replay`` makes the collection take the earliest tweets whichever files hold them.
     """
-    collected = collect_tweets(feed, workspace, version, budget, trigger)
+    source, pace = (replay.stream(), replay.trigger) if replay else (feed, trigger)
+    collected = collect_tweets(source, workspace, version, budget, pace)
     prepare_datasets(workspace, term_lists, version, overwrite, archive)
     exported = export_annotated(workspace, edits, version, overwrite)
     tested = train_on_exports(workspace, version)

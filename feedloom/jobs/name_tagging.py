@@ -1,26 +1,38 @@
-"""Training and storing the statistical name tagger."""
-
-from collections.abc import Callable
+"""Training, storing and measuring the statistical name tagger."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from feedloom.models.name_tagger import MAX_FEATURES, NameTagger, count_features
-from feedloom.operators.frames import collect_at_most
+from feedloom.models.name_tagger import NameTagger, annotated_names, learn_weights
+from feedloom.operators.frames import with_column_once
 from feedloom.storage import folders
 from feedloom.storage.workspace import Workspace
 
 _FOLDER = "models/name_tagger"
 
 
-def train_name_tagger(texts: DataFrame, term_lists: DataFrame, workspace: Workspace) -> None:
-    """Learn from the gazetteer's names in the texts, and store the model in place of an older one."""
-    folders.write_marked(count_features(texts, term_lists), workspace.path(_FOLDER))
+def train_name_tagger(annotated: DataFrame, workspace: Workspace) -> None:
+    """Learn from texts with annotators' ``entities``, and store the model in place of an older one."""
+    folders.write_marked(learn_weights(annotated), workspace.path(_FOLDER))
+
+
+def load_name_tagger(workspace: Workspace) -> NameTagger:
+    """The stored tagger."""
+    if not folders.is_marked(workspace.spark, workspace.path(_FOLDER)):
+        raise FileNotFoundError(f"there is no name tagger in {workspace.root}; train it first")
+    return NameTagger(workspace.spark.read.parquet(workspace.path(_FOLDER)))
 
 
-def name_tagger_loader(workspace: Workspace) -> Callable[[], NameTagger]:
-    """A function that gives each task the stored tagger, as ``call_model`` expects one."""
-    rows = collect_at_most(workspace.spark.read.parquet(workspace.path(_FOLDER)), MAX_FEATURES)
-    if rows is None:
-        raise ValueError(f"a name tagger has at most {MAX_FEATURES} features")
-    counts = workspace.spark.sparkContext.broadcast(dict(rows))
-    return lambda: NameTagger(counts.value)
+def evaluate_name_tagger(tagger: NameTagger, annotated: DataFrame) -> DataFrame:
+    """Per entity type, the names that annotators marked, that the tagger found, and on which both agree exactly."""
+    marked = annotated_names(F.col("text"), F.col("entities")).alias("marked")
+    tagged = tagger.with_names(annotated.dropna(subset="entities").select("text", marked))
+    both = with_column_once(tagged, "names", F.col("names"))
+    is_marked, is_found = (F.array_contains(names, F.col("name")) for names in ("marked", "names"))
+    counts = {"n_marked": is_marked, "n_found": is_found, "n_agreed": is_marked & is_found}
+    return (
+        both.withColumn("name", F.explode(F.array_union("marked", "names")))
+        .groupBy("name.ner")
+        .agg(*[F.count_if(condition).alias(name) for name, condition in counts.items()])
+        .withColumns({"precision": F.try_divide("n_agreed", "n_found"), "recall": F.try_divide("n_agreed", "n_marked")})
+    )

@@ -1,85 +1,105 @@
 """A statistical entity tagger that also types names which no gazetteer lists.
 
-Every run of capitalised words is a candidate. Naive Bayes learns from the candidates that a
-gazetteer knows which words and surroundings speak for which type, and from all others what is
-no name. Spark does the counting; the model is a table of the commonest features.
+Every run of capitalised words, and every word for a day, is a candidate. Naive Bayes learns from annotated
+texts which words and shapes speak for which type, and what is no name. The model is a table with a row for
+every feature; training is one aggregation, and tagging a lookup and a sum.
 """
 
-import math
-import sys
-from collections.abc import Sequence
-
-import pandas as pd
-import regex
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.functions.arrays import argmax, let
 from feedloom.functions.text import find_all
-from feedloom.operators.joins import lookup_join
+from feedloom.operators.dictionary import INLINE_LIMIT, Dictionary
+from feedloom.operators.frames import with_column_once
 from feedloom.storage.folders import materialize
 
-# Shipped with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 NO_NAME = "O"
 CLASSES = (NO_NAME, "PERSON", "ORG", "GPE", "DATE")
-MAX_FEATURES = 100_000
 
-_WORD = r"\p{Lu}\p{L}*+(?:['-]\p{Lu}\p{L}*+)*+"
-_CANDIDATE = rf"(?<![\p{{L}}\p{{N}}#@'_-]){_WORD}(?: {_WORD})*+"
+_WEEKDAY = "(?:Mon|Tues|Wednes|Thurs|Fri|Satur|Sun)day"
+_DAY = rf"(?:(?:next|last) (?:week|month|year|{_WEEKDAY})|{_WEEKDAY}|yesterday|today|tomorrow)"
+_END = r"(?![\p{L}\p{N}])"
+_CAPITALISED = r"(?:\p{Lu}\. |\p{Lu}')*+\p{Lu}\p{Ll}\p{L}*+(?:['-]\p{Lu}\p{L}*+)*+"
+_WORD = rf"(?!{_WEEKDAY})(?:(?:Co|Inc|Ltd|Jr|Sr)\.|{_CAPITALISED}){_END}"
+_CANDIDATE = rf"(?<![\p{{L}}\p{{N}}#@'_-])(?:{_WORD}(?: {_WORD})*+|{_DAY}|\p{{Lu}}{{2,}}+){_END}"
 _PRIOR = "any"
-_SMOOTHING = 0.1
+_N_FEATURES = 6
+_SMOOTHING = 1.0
+
+
+def annotated_names(text: Column, entities: Column) -> Column:
+    """The distinct ``ner`` and ``word`` of annotators' spans, leaving out those that do not fit the text."""
+
+    def fits(span: Column) -> Column:
+        in_text = (span.start_char >= 0) & (span.start_char < span.end_char) & (span.end_char <= F.length(text))
+        return in_text & span.ner.isin(*CLASSES[1:])
+
+    def name(span: Column) -> Column:
+        word = F.substr(text, span.start_char + 1, span.end_char - span.start_char)
+        return F.named_struct(F.lit("ner"), span.ner, F.lit("word"), word)
 
+    return F.array_distinct(F.transform(F.filter(entities, fits), name))
 
-def _features(candidate: str) -> list[str]:
-    words = candidate.split(" ")
-    shape = "".join("X" if word.isupper() else "x" for word in words)
-    return [_PRIOR, f"shape {shape}", f"first {words[0]}", f"last {words[-1]}", f"ending {words[-1][-3:]}"]
 
+def learn_weights(annotated: DataFrame) -> DataFrame:
+    """Train on rows of ``text`` and ``entities``: each ``feature`` with the ``weights`` that it adds to the classes.
 
-def count_features(texts: DataFrame, term_lists: DataFrame) -> DataFrame:
-    """Train: one row per common ``feature`` with its ``counts`` in each of the ``CLASSES``."""
+    An entity has ``start_char``, ``end_char`` and ``ner``. Rows whose entities are null have not been annotated.
+    """
+    names = annotated_names(F.col("text"), F.col("entities")).alias("names")
+    candidates = annotated.dropna(subset="entities").select(names, F.explode(_candidates()).alias("candidate"))
+    label = F.array_min(F.filter("names", lambda name: name.word == F.col("candidate"))["ner"])
+    feature = F.explode(_features(F.col("candidate"))).alias("feature")
+    examples = candidates.select(F.coalesce(label, F.lit(NO_NAME)).alias("label"), feature)
+    by_class = [F.count_if(F.col("label") == name).alias(name) for name in CLASSES]
+    counts = materialize(examples.groupBy("feature").agg(*by_class))
+    overall = counts.where(F.col("feature") == _PRIOR).first()
+    totals = {name: (overall[name] if overall else 0) + 1 / len(CLASSES) for name in CLASSES}
 
-    @F.pandas_udf("array<string>")
-    def features(candidates: pd.Series) -> pd.Series:
-        return candidates.map(_features)
+    def weight(name: str) -> Column:
+        share = totals[name] / sum(totals.values())
+        likelihood = (F.col(name) + _SMOOTHING * share) / totals[name]
+        return F.log(F.when(F.col("feature") == _PRIOR, share).otherwise(likelihood))
 
-    candidates = materialize(texts.select(F.explode(find_all(F.col("text"), _CANDIDATE)).alias("term")).distinct())
-    names = term_lists.where(F.col("list_name").isin(*CLASSES)).select("term", "list_name").distinct()
-    examples = lookup_join(candidates, names, "term", spread_by=["term"]).fillna({"list_name": NO_NAME})
-    counts = F.array(*[F.count_if(F.col("list_name") == name) for name in CLASSES])
-    return (
-        examples.select("list_name", F.explode(features("term")).alias("feature"))
-        .groupBy("feature")
-        .agg(counts.alias("counts"), F.count("*").alias("total"))
-        .orderBy(F.desc("total"), "feature")
-        .limit(MAX_FEATURES)
-        .drop("total")
-    )
+    return counts.select("feature", F.array(*map(weight, CLASSES)).alias("weights"))
 
 
 class NameTagger:
-    """Applies the rows of ``count_features``: texts in, each text's last name of every type out."""
+    """Applies the table of ``learn_weights``, however large it is."""
+
+    def __init__(self, weights: DataFrame, inline_limit: int = INLINE_LIMIT):
+        self._weights = Dictionary(weights.select("feature", "weights"), inline_limit)
+
+    def with_names(self, rows: DataFrame) -> DataFrame:
+        """Add ``names``: the distinct ``ner`` and ``word`` found in each ``text``, from left to right."""
+
+        def typed(candidate: Column, position: Column) -> Column:
+            known = F.array_compact(F.slice("_weights", position * _N_FEATURES + 1, _N_FEATURES))
+            scores = F.aggregate(known, F.lit([0.0] * len(CLASSES)), _added)
+            return F.named_struct(F.lit("ner"), F.lit(list(CLASSES))[argmax(scores)], F.lit("word"), candidate)
+
+        searched = with_column_once(rows, "_candidates", _candidates())
+        weighted = self._weights.look_up(searched, F.flatten(F.transform("_candidates", _features)), "_weights")
+        names = F.filter(F.transform("_candidates", typed), lambda name: name.ner != NO_NAME)
+        held = with_column_once(weighted, "_weights", F.col("_weights"))
+        return held.select(*rows.columns, F.array_distinct(names).alias("names"))
+
+
+def _candidates() -> Column:
+    return find_all(F.coalesce("text", F.lit("")), _CANDIDATE)
 
-    def __init__(self, counts: dict[str, Sequence[int]]):
-        self._counts = counts
-        self._totals = [total + _SMOOTHING for total in counts.get(_PRIOR, [0] * len(CLASSES))]
 
-    def __call__(self, texts: Sequence[str]) -> list[list[dict[str, str]]]:
-        return [self._tag(text) for text in texts]
+def _features(candidate: Column) -> Column:
+    shape = F.regexp_replace(F.regexp_replace(candidate, r"\p{Ll}++", "x"), r"\p{Lu}++", "X")
 
-    def _tag(self, text: str) -> list[dict[str, str]]:
-        last = {self._classify(candidate): candidate for candidate in regex.findall(_CANDIDATE, text)}
-        return [{"ner": kind, "word": word} for kind, word in last.items() if kind != NO_NAME]
+    def ending_in(last: Column) -> Column:
+        found = {"shape": shape, "first": F.substring_index(candidate, " ", 1), "last": last}
+        found |= {"ending": F.right(last, F.lit(3)), "length": F.length(last)}
+        return F.array(F.lit(_PRIOR), *[F.concat(F.lit(f"{name} "), value) for name, value in found.items()])
 
-    def _classify(self, candidate: str) -> str:
-        known = [self._counts[feature] for feature in _features(candidate) if feature in self._counts]
-        n_examples = sum(self._totals)
+    return let(F.substring_index(candidate, " ", -1), ending_in)
 
-        def log_odds(index: int) -> float:
-            total = self._totals[index]
-            unseen = _SMOOTHING * total / n_examples
-            return math.log(total) + sum(math.log((counts[index] + unseen) / total) for counts in known)
 
-        return CLASSES[max(range(len(CLASSES)), key=log_odds)]
+def _added(left: Column, right: Column) -> Column:
+    return F.zip_with(left, right, lambda one, other: one + other)

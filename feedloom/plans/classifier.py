@@ -11,30 +11,31 @@ from feedloom.plans.labels import gold_tweets
 from feedloom.sources.feeds import stream_table
 from feedloom.sources.files import read_table
 from feedloom.sources.tweets import flatten_tweets
+from feedloom.storage.folders import stage
 from feedloom.storage.workspace import Workspace
+from feedloom.streaming.collection import DEFAULT_BUDGET
+from feedloom.streaming.replay import Replay
 from feedloom.streaming.runner import DRAIN
 from feedloom.streaming.scoring import score_ai_tweets
 
 VERSION = 0
 
 
-def _trained(workspace: Workspace, data_dir: str) -> TextClassifier:
-    spark = workspace.spark
-    tweets = read_table(spark, data_dir, "tweets", use_all_cores=True)
-    term_lists, held_out = read_table(spark, data_dir, "term_lists"), gold_tweets(spark, data_dir)
+def _trained(workspace: Workspace, data_dir: str, held_out: DataFrame) -> TextClassifier:
+    tweets, term_lists = (read_table(workspace.spark, data_dir, table) for table in ("tweets", "term_lists"))
     return ensure_ai_classifier(workspace, VERSION, lambda: weakly_labelled(tweets, term_lists, held_out))
 
 
 def ai_classifier_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the classifier on weak labels and store it; return its scores on the human-labelled tweets."""
-    workspace = Workspace.scratch(spark)
-    return evaluate_ai_classifier(_trained(workspace, data_dir), gold_tweets(spark, data_dir), workspace, VERSION)
+    workspace, gold = Workspace.scratch(spark), stage(gold_tweets(spark, data_dir))
+    return evaluate_ai_classifier(_trained(workspace, data_dir, gold), gold, workspace, VERSION)
 
 
 def ai_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the classifier, then score the feed with it; return the scored tweets."""
     workspace = Workspace.scratch(spark)
-    _trained(workspace, data_dir)
+    _trained(workspace, data_dir, gold_tweets(spark, data_dir))
     tweets = flatten_tweets(stream_table(spark, data_dir, "tweet_messages"))
     return score_ai_tweets(tweets, workspace, VERSION, DRAIN).select("message_id", "id_str", "text", "ai_prob")
 
@@ -48,11 +49,13 @@ def ai_tweets_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_model_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect, split, label, correct, train, score and serve one version; return each step's figures."""
+    workspace, messages = Workspace.scratch(spark), read_table(spark, data_dir, "tweet_messages")
     return run_model_cycle(
         feed=stream_table(spark, data_dir, "tweet_messages"),
         term_lists=read_table(spark, data_dir, "term_lists"),
         edits=read_table(spark, data_dir, "label_edits"),
-        workspace=Workspace.scratch(spark),
+        workspace=workspace,
         version=VERSION,
         archive=read_table(spark, data_dir, "tweets"),
+        replay=Replay(messages, "message_id", workspace.path("replay"), first_rows=2 * DEFAULT_BUDGET),
     )

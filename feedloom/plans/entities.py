@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.jobs.name_tagging import name_tagger_loader, train_name_tagger
+from feedloom.jobs.name_tagging import evaluate_name_tagger, load_name_tagger, train_name_tagger
 from feedloom.operators.dedup import distinct_texts
 from feedloom.operators.entities import PERSON, Gazetteer
 from feedloom.operators.phrases import noun_phrases
 from feedloom.operators.ranking import most_frequent
+from feedloom.operators.spans import find_spans
 from feedloom.plans import sql
 from feedloom.plans.ingest import FLAT_MESSAGES_SQL
 from feedloom.sources.feeds import stream_table
@@ -17,7 +18,7 @@ from feedloom.storage.workspace import Workspace
 from feedloom.streaming.ingest import dump_tweets
 from feedloom.streaming.layers import build_gold, build_silver
 from feedloom.streaming.runner import DRAIN
-from feedloom.streaming.tagging import tag_with_gazetteer, tag_with_model
+from feedloom.streaming.tagging import tag_names, tag_with_gazetteer
 
 
 def _last_mentions_sql(rows: str) -> str:
@@ -83,17 +84,29 @@ def mask_person_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.mask(read_table(spark, data_dir, "tweets", use_all_cores=True)).select("row_id", "masked", "n_masked")
 
 
+def entity_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entity of every tweet with its offsets, including times, percentages, ordinals and numbers."""
+    tweets = read_table(spark, data_dir, "tweets", use_all_cores=True).select("row_id", "text")
+    return find_spans(tweets, read_table(spark, data_dir, "term_lists")).drop("text")
+
+
 def model_entity_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag the feed with a statistical name model, trained beforehand on the stored tweets.
+    """Tag the feed with a statistical name model, trained beforehand on the annotated tweets and stored.
 
-    One row per tweet and entity type. A tweet on which the model failed has one row with the ``error``.
+    One row per tweet and distinct name. The model is a table, so there is no service whose failure could stop the job.
     """
     workspace = Workspace.scratch(spark)
-    texts = read_table(spark, data_dir, "tweets", use_all_cores=True)
-    train_name_tagger(texts, read_table(spark, data_dir, "term_lists"), workspace)
+    train_name_tagger(read_table(spark, data_dir, "tagged_tweets"), workspace)
     tweets = flatten_tweets(stream_table(spark, data_dir, "tweet_messages"))
-    tagged = tag_with_model(tweets, name_tagger_loader(workspace), workspace, DRAIN)
-    return tagged.select("message_id", F.inline_outer("entities"), "error").dropna(how="all", subset=["ner", "error"])
+    return tag_names(tweets, workspace, DRAIN).select("message_id", "ner", "word")
+
+
+def name_tagger_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the name model by entity type, on a fifth of the annotated texts that it never saw."""
+    workspace, annotated = Workspace.scratch(spark), read_table(spark, data_dir, "tagged_tweets")
+    held_out = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
+    train_name_tagger(annotated.where(~held_out), workspace)
+    return evaluate_name_tagger(load_name_tagger(workspace), annotated.where(held_out))
 
 
 def top_noun_phrases(spark: SparkSession, data_dir: str) -> DataFrame:

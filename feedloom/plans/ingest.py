@@ -16,6 +16,7 @@ from feedloom.storage.workspace import Workspace
 from feedloom.streaming.collection import DEFAULT_BUDGET, collect_tweets
 from feedloom.streaming.ingest import dump_tweets, dump_unique_tweets, preview_tweets
 from feedloom.streaming.progress import ingest_with_progress, summarize_progress
+from feedloom.streaming.replay import Replay
 from feedloom.streaming.routing import route_feed
 from feedloom.streaming.runner import DRAIN
 
@@ -61,10 +62,12 @@ WHERE {sql.matches_list("text", "ai", "lookalike", "general")}"""
 
 def tweet_budgeted_table_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect two raw datasets from the feed: run 0 with 50,000 tweets and a trial run 1 with 100."""
-    workspace, feed = Workspace.scratch(spark), stream_table(spark, data_dir, "tweet_messages")
+    workspace, archive = Workspace.scratch(spark), read_table(spark, data_dir, "tweet_messages")
 
     def collect(run_id: int, budget: int) -> DataFrame:
-        return collect_tweets(feed, workspace, run_id, budget, DRAIN).withColumn("run_id", F.lit(run_id))
+        replay = Replay(archive, "message_id", workspace.path("replays", str(run_id)), first_rows=2 * budget)
+        collected = collect_tweets(replay.stream(), workspace, run_id, budget, replay.trigger)
+        return collected.withColumn("run_id", F.lit(run_id))
 
     full, trial = run_together(spark, [partial(collect, 0, DEFAULT_BUDGET), partial(collect, 1, 100)])
     return full.union(trial).select("run_id", "message_id", "topic", "id_str", "text")
@@ -88,7 +91,9 @@ def stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop redelivered tweets from the feed with bounded state; return how often each id was kept."""
-    kept = dump_unique_tweets(stream_table(spark, data_dir, "tweet_messages"), Workspace.scratch(spark), DRAIN)
+    workspace = Workspace.scratch(spark)
+    replay = Replay(read_table(spark, data_dir, "tweet_messages"), "received_at", workspace.path("replay"))
+    kept = dump_unique_tweets(replay.stream(), workspace, replay.trigger)
     return kept.groupBy("id_str").agg(F.count("*").alias("times_kept"))
 
 

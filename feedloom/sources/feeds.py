@@ -2,6 +2,9 @@
 
 A *feed* is a streaming DataFrame of messages with ``message_id``, ``topic``, ``received_at``
 and ``payload``. Jobs take a feed and do not care whether Kafka or a folder is behind it.
+
+Batches are bounded, so that a stop in a long backlog loses little work: by default to about one full
+task for each shuffle partition. ``BATCH_BYTES_SETTING`` changes that for folders.
 """
 
 import math
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
+from feedloom.session import task_count
 from feedloom.sources.files import leaves_cores_idle, table_path
 from feedloom.storage import folders
 
@@ -29,7 +33,16 @@ MESSAGE_SCHEMA = (
 
 MAX_KAFKA_PARTITIONS = 10_000
 
+BATCH_BYTES_SETTING = "feedloom.stream.maxBytesPerBatch"
+
 _ROWS_WORTH_A_TASK = 5_000
+_BATCH_BYTES_PER_TASK = 2**27
+_BATCH_MESSAGES_PER_TASK = 250_000
+
+
+def default_batch_rows(spark: SparkSession) -> int:
+    """The most messages in a batch, unless a job says otherwise."""
+    return _BATCH_MESSAGES_PER_TASK * task_count(spark)
 
 
 def kafka_feed(
@@ -38,13 +51,12 @@ def kafka_feed(
     topics: Sequence[str],
     starting_offsets: str = "latest",
     messages_per_batch: int | None = None,
-    fail_on_data_loss: bool = False,
+    fail_on_data_loss: bool = True,
 ) -> DataFrame:
     """Subscribe to Kafka topics. Spark's Kafka connector must be on the class path."""
     reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
     reader.options(subscribe=",".join(topics), startingOffsets=starting_offsets, failOnDataLoss=fail_on_data_loss)
-    if messages_per_batch:
-        reader.option("maxOffsetsPerTrigger", messages_per_batch)
+    reader.option("maxOffsetsPerTrigger", messages_per_batch or default_batch_rows(spark))
     return from_kafka_records(reader.load(), topics)
 
 
@@ -103,9 +115,17 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def json_lines_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a folder of JSON-lines files; each line that is not blank is a ``payload``."""
+    """Follow a folder of JSON-lines files as a feed of the mixed topic; each line that is not blank is a message.
+
+    It counts as received when its file was written. Its id is a hash of file and line, so ids have no order.
+    """
     lines = _file_reader(spark, files_per_batch).text(folder)
-    return lines.where(F.trim("value") != "").select(F.col("value").alias("payload"))
+    return lines.where(F.trim("value") != "").select(
+        F.xxhash64("_metadata.file_name", "value").alias("message_id"),
+        F.lit(MIXED_TOPIC).alias("topic"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("payload"),
+    )
 
 
 def throttled_stream(backlog: DataFrame, folder: str, rows_per_batch: int, rows_per_file: int = 250_000) -> DataFrame:
@@ -123,5 +143,9 @@ def throttled_stream(backlog: DataFrame, folder: str, rows_per_batch: int, rows_
 
 
 def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    # By default Spark silently skips files that are a week older than the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    max_bytes = spark.conf.get(BATCH_BYTES_SETTING, None) or _BATCH_BYTES_PER_TASK * task_count(spark)
+    return reader.option("maxBytesPerTrigger", max_bytes)

@@ -45,5 +45,16 @@ class Database:
         stored = self.read(rows.sparkSession, table, key).select(key)
         self.write(rows.join(stored, key, "anti"), table, "append")
 
+    def append_batch(self, rows: DataFrame, table: str, batch_id: int) -> None:
+        """Append a stream's batch with ``batch_id`` and ``row_hash``; a replay adds only what a failure left out.
+
+        Equal rows go through one connection and so into one transaction. Index ``batch_id`` to keep the check cheap.
+        """
+        marked = rows.withColumns({"row_hash": F.xxhash64(*rows.columns), "batch_id": F.lit(batch_id).cast("bigint")})
+        self.write(marked.limit(0), table, "append")
+        stored = self._reader(rows.sparkSession).option("dbtable", table).load().where(F.col("batch_id") == batch_id)
+        missing = marked.join(stored.select("row_hash"), "row_hash", "anti").select(*marked.columns)
+        self.write(missing.repartition(self.connections, "row_hash"), table, "append")
+
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("jdbc").options(url=self.url, fetchsize=10_000).options(**self.properties)

@@ -17,8 +17,8 @@ BATCH_ID = "batch_id"
 class BatchFolder:
     """A Parquet folder with one sub-folder ``batch_id=<n>`` per micro-batch.
 
-    After a failure Spark hands the last batch over again. A finished sub-folder is then left
-    alone and an unfinished one is written anew, so every row is stored exactly once.
+    After a failure Spark hands the last batch over again. A sub-folder appears only when it is
+    finished and is then left alone, so every row is stored, and seen by followers, exactly once.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: tuple[str, ...] = ()):
@@ -38,10 +38,10 @@ class BatchFolder:
     def append(self, rows: DataFrame, batch_id: int) -> int:
         """Store a batch unless it is there already, and return its number of rows."""
         if self.holds(batch_id):
-            return self.spark.read.schema(self.stored_schema).parquet(self._folder(batch_id)).count()
+            return self.batch(batch_id).count()
         written = Observation()
         counted = rows.select(*self.columns).observe(written, F.count("*").alias("rows"))
-        folders.write_marked(counted, self._folder(batch_id), self.partition_by)
+        folders.write_at_once(counted, self._folder(batch_id), self.partition_by)
         log.info("batch %d: %d rows written to %s", batch_id, written.get["rows"], self.path)
         return written.get["rows"]
 
@@ -49,20 +49,28 @@ class BatchFolder:
         """All stored rows, each with its ``batch_id``."""
         return self.spark.read.schema(self.stored_schema).parquet(self.path)
 
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows of one stored batch, read without listing the others."""
+        return self.spark.read.schema(self.stored_schema).parquet(self._folder(batch_id)).select(*self.columns)
+
     def follow(self) -> DataFrame:
         """The stored rows and all later ones as a stream."""
-        return self.spark.readStream.schema(self.stored_schema).option("ignoreMissingFiles", True).parquet(self.path)
+        return self.spark.readStream.schema(self.stored_schema).parquet(self.path)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH_ID}={batch_id}"
 
 
 class BatchTable(BatchFolder):
-    """A batch folder that is also a catalog table. SQL users see a batch whole or not at all."""
+    """A batch folder that is also a catalog table. SQL users see a batch whole or not at all.
+
+    If the workspace has a ``mirror``, each batch is also copied to the table of the same name there.
+    """
 
     def __init__(self, workspace: Workspace, table: str, schema: StructType):
         super().__init__(workspace.spark, workspace.path("tables", table), schema)
         self.name = workspace.full_name(table)
+        self._table, self._mirror = table, workspace.mirror
         workspace.ensure_table(table, self.stored_schema, partition_by=BATCH_ID)
         found = self.read().columns
         if found != self.stored_schema.fieldNames():
@@ -84,6 +92,8 @@ class BatchTable(BatchFolder):
 
     def _announce(self, batch_id: int) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION ({BATCH_ID} = {batch_id})")
+        if self._mirror:
+            self._mirror.append_batch(self.batch(batch_id), self._table, batch_id)
 
     def _begun_batches(self) -> list[int]:
         names = folders.subfolders(self.spark, self.path)

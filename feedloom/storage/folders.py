@@ -58,6 +58,22 @@ def write_marked(rows: DataFrame, folder: str, partition_by: tuple[str, ...] = (
     )
 
 
+def write_at_once(rows: DataFrame, folder: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Like ``write_marked`` for a new folder that a stream may follow: it is hidden until it is complete."""
+    spark, parent = rows.sparkSession, folder.rpartition("/")[0]
+    hidden = f"{parent}/_unfinished-{uuid.uuid4().hex}"
+    write_marked(rows, hidden, partition_by)
+    file_system, target = _resolve(spark, folder)
+    if file_system.exists(target) or not file_system.rename(_resolve(spark, hidden)[1], target):
+        raise OSError(f"{hidden} is complete, but could not become {folder}")
+
+
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def is_marked(spark: SparkSession, folder: str) -> bool:
     """Whether ``write_marked`` has finished this folder."""
     return exists(spark, f"{folder}/{_MARKER}")

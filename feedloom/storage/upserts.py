@@ -7,7 +7,7 @@ from feedloom.storage import folders
 from feedloom.storage.workspace import MissingTableError, Workspace, quote_name
 
 _UPSERTS = "upserts"
-_FULL, _CHANGES = "full", "changes"
+_FULL, _CHANGES, _SINCE = "full", "changes", "since"
 
 
 class UpsertTable:
@@ -15,8 +15,9 @@ class UpsertTable:
 
     A write stores only the changed rows, as a new numbered folder, and then repoints the
     view: its cost follows the size of the change, readers never see half of it, and a failed
-    write leaves the table as it was. Every ``compact_every``-th write stores a new full copy.
-    Keys must be unique within a write, and a table has one writer at a time.
+    write leaves the table as it was. Beyond ``compact_every`` folders the newest are merged, and an
+    older one joins them only once they outweigh it. ``key`` names one column, or several with commas
+    between them. Keys must be unique within a write, and a table has one writer at a time.
 
     A stream that writes the table passes its ``schema``. The view is then there from the start,
     empty if need be, and up to date even if the last run stopped just before repointing it.
@@ -47,7 +48,7 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self.workspace.spark.sql(self._content_sql())
+        return self.workspace.spark.sql(self._content_sql(self._parts))
 
     def upsert(self, rows: DataFrame, number: int) -> None:
         """Insert the rows with new keys and replace those with known ones."""
@@ -57,12 +58,21 @@ class UpsertTable:
         self._parts.append(self._write(rows, number, _CHANGES))
         self._publish()
         if len(self._parts) > self.compact_every:
-            self.replace(self.read(), number)
+            self._compact(number)
 
     def replace(self, rows: DataFrame, number: int) -> None:
         """Make the rows the table's whole content."""
-        previous = self._parts
-        self._parts = [self._write(rows, number, _FULL)]
+        self._switch_to([self._write(rows, number, _FULL)])
+
+    def _compact(self, number: int) -> None:
+        sizes = [folders.size_in_bytes(self.workspace.spark, f"{self._folder}/{part}") for part in self._parts]
+        kept = next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), len(sizes) - 2)
+        merged = self.workspace.spark.sql(self._content_sql(self._parts[kept:]))
+        kind = f"{_SINCE}-{self._parts[kept - 1].split('-')[0]}" if kept else _FULL
+        self._switch_to([*self._parts[:kept], self._write(merged, number, kind)])
+
+    def _switch_to(self, parts: list[str]) -> None:
+        previous, self._parts = self._parts, parts
         self._publish()
         # The previous content stays for queries that are still reading it.
         for folder in [folder for folder in self._written if folder.name not in previous + self._parts]:
@@ -74,35 +84,39 @@ class UpsertTable:
         return self._written[-1].name
 
     def _stored_parts(self) -> list[str]:
-        spark, parts = self.workspace.spark, []
+        """The finished folders that no later one includes. A merged one is named after the last that it leaves out."""
+        spark, parts, merged_since = self.workspace.spark, [], None
         for name in reversed(folders.subfolders(spark, self._folder)):
-            if folders.is_marked(spark, f"{self._folder}/{name}"):
+            number, kind, detail = name.split("-")[:3]
+            if (merged_since is None or number <= merged_since) and folders.is_marked(spark, f"{self._folder}/{name}"):
                 parts.insert(0, name)
-                if name.split("-")[1] == _FULL:
+                if kind == _FULL:
                     break
+                merged_since = detail if kind == _SINCE else merged_since
         return parts
 
-    def _content_sql(self) -> str:
-        if not self._parts and self._schema is None:
+    def _content_sql(self, parts: list[str]) -> str:
+        if not parts and self._schema is None:
             raise MissingTableError(f"there is no table {self.table} in {self.workspace.root}")
-        if not self._parts:
+        if not parts:
             return f"SELECT inline(CAST(array() AS array<struct<{self._schema.toNullable().toDDL()}>>))"
-        full = f"SELECT * FROM parquet.{quote_name(f'{self._folder}/{self._parts[0]}')}"
-        if len(self._parts) == 1:
+        full = f"SELECT * FROM parquet.{quote_name(f'{self._folder}/{parts[0]}')}"
+        if len(parts) == 1:
             return full
-        changes = quote_name(self._folder + "/{" + ",".join(self._parts[1:]) + "}")
-        key = quote_name(self.key)
+        changes = quote_name(self._folder + "/{" + ",".join(parts[1:]) + "}")
+        key = ", ".join(map(quote_name, self.key.split(",")))
+        same_key = " AND ".join(f"stored.{name} = changed.{name}" for name in map(quote_name, self.key.split(",")))
         return f"""
             WITH ranked AS (
                 SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY _metadata.file_path DESC) AS _age
                 FROM parquet.{changes}
             ), changed AS (SELECT * EXCEPT (_age) FROM ranked WHERE _age = 1)
-            {full} AS stored ANTI JOIN changed ON stored.{key} = changed.{key}
+            {full} AS stored ANTI JOIN changed ON {same_key}
             UNION ALL SELECT * FROM changed"""
 
     def _publish(self) -> None:
         view = self.workspace.full_name(self.table)
-        self.workspace.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._content_sql()}")
+        self.workspace.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._content_sql(self._parts)}")
 
 
 def upsert_table_names(workspace: Workspace) -> list[str]:

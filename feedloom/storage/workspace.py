@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from typing import Protocol
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -21,6 +22,16 @@ class MissingTableError(LookupError):
     """A table that a job needs has not been stored yet."""
 
 
+class Mirror(Protocol):
+    """A database outside the lake that streaming jobs keep up to date, for dashboards that need one."""
+
+    def write(self, rows: DataFrame, table: str, if_exists: str) -> None:
+        """Store rows under one of the ``SAVE_MODES``."""
+
+    def append_batch(self, rows: DataFrame, table: str, batch_id: int) -> None:
+        """Add whatever the table still lacks of a batch."""
+
+
 def quote_name(name: str) -> str:
     """A table, column or path name as an SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
@@ -39,10 +50,11 @@ class Workspace:
     with or without a metastore.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "feedloom"):
+    def __init__(self, spark: SparkSession, root: str, database: str = "feedloom", mirror: Mirror | None = None):
         self.spark = spark
         self.root = folders.absolute(spark, root)
         self.database = database
+        self.mirror = mirror
         location = quote_text(self.path("tables"))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} LOCATION {location}")
         registered = folders.absolute(spark, unquote(spark.catalog.getDatabase(quote_name(database)).locationUri))

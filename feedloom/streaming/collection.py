@@ -25,6 +25,7 @@ def collect_tweets(
     The mixed topic fills half of the budget and the AI topic the rest, so that both classes
     are well represented. A topic that runs dry ends its phase. The room that is left is
     counted in the table itself, hence restarts never carry it over the budget.
+    Batches count in the order in which they arrive; ``Replay`` gives an archive that of its ids.
     """
     table = BatchTable(workspace, raw_table_name(run_id), flatten_tweets(feed, "topic").schema)
     phases = {MIXED_TOPIC: budget // 2, AI_TOPIC: budget}
@@ -35,19 +36,19 @@ def collect_tweets(
     return table.read()
 
 
-def earliest_tweets(messages: DataFrame, count: int) -> DataFrame:
+def earliest_tweets(messages: DataFrame, count: int, *keep: str) -> DataFrame:
     """The ``count`` flattened tweets with the lowest ``message_id``, or all if there are fewer.
 
-    Only about as many messages are parsed as are needed, however long the backlog is.
+    Only about as many messages are parsed as are needed, however large the batch is.
     """
     # Every pass over a stream's batch reads all of its columns, so the ids are set apart first.
     ids = materialize(messages.select("message_id"))
     if ids.count() <= count:
-        return flatten_tweets(messages, "topic")
+        return flatten_tweets(messages, *keep)
     by_arrival, reach = KeyOrder(ids, "message_id"), 2 * count
     while True:
         early = messages.where(by_arrival.covering(1, reach))
-        tweets = KeyOrder(materialize(flatten_tweets(early, "topic")), "message_id")
+        tweets = KeyOrder(materialize(flatten_tweets(early, *keep)), "message_id")
         if tweets.total >= count or reach >= by_arrival.total:
             return tweets.first(count)
         reach *= 4
@@ -63,7 +64,7 @@ def _fill(
         # Every phase counts its batches from 0, so in the table their numbers take turns.
         number = batch_id * n_phases + phase
         if room > 0 and not table.holds(number):
-            room -= table.append(earliest_tweets(batch, room), number)
+            room -= table.append(earliest_tweets(batch, room, "topic"), number)
         if room <= 0:
             is_full.set()
 

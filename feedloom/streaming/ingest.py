@@ -5,56 +5,92 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.sources.json_records import parse_payloads
+from feedloom.sources.json_records import is_json_object, parse_payloads
 from feedloom.sources.news import flatten_news
 from feedloom.sources.tweets import TWEET_SCHEMA, flatten_tweets
-from feedloom.storage.batches import BatchTable
+from feedloom.storage.batches import BatchFolder, BatchTable
+from feedloom.storage.upserts import UpsertTable
 from feedloom.storage.workspace import Workspace
-from feedloom.streaming.runner import DRAIN, LIVE, Trigger, append_batches, append_to_lake, for_each_new_batch
+from feedloom.streaming.collection import earliest_tweets
+from feedloom.streaming.runner import (
+    DRAIN,
+    LIVE,
+    Trigger,
+    append_batches,
+    append_to_lake,
+    for_each_new_batch,
+    lake_writer,
+    run_all,
+)
 
 BRONZE_TWEETS = "lake/bronze/tweets"
 BRONZE_NEWS = "lake/bronze/news"
 UNIQUE_TWEETS = "lake/bronze/unique_tweets"
+REJECTED = "rejected/tweets"
+RECENT_IDS_TABLE = "recent_tweet_ids"
 
 REDELIVERY_SPAN = "10 minutes"
 
+_REJECTED_COLUMNS = "message_id bigint, payload string, reason string"
 
-def dump_tweets(feed: DataFrame, workspace: Workspace, trigger: Trigger = LIVE, folder: str | None = None) -> DataFrame:
+
+def dump_tweets(
+    feed: DataFrame, workspace: Workspace, trigger: Trigger = LIVE, folder: str | None = None, set_aside: bool = False
+) -> DataFrame:
     """Append a feed's flattened tweets, with ``received_at``, to the bronze lake and return its content.
 
-    A dump into another ``folder`` is a job of its own and keeps its checkpoint there.
+    A dump into another ``folder`` is a job of its own and keeps its checkpoint there. With ``set_aside``,
+    a second reader of the feed keeps what cannot be parsed for ``rejected_payloads``.
     """
-    tweets = flatten_tweets(feed, "received_at")
-    if folder:
-        return append_to_lake(tweets, folder, f"{folder}/_checkpoint", trigger)
-    return append_to_lake(tweets, workspace.path(BRONZE_TWEETS), workspace.checkpoint("bronze_tweets"), trigger)
+    tweets, lake = flatten_tweets(feed, "received_at"), folder or workspace.path(BRONZE_TWEETS)
+    outputs = {f"{folder}/_checkpoint" if folder else workspace.checkpoint("bronze_tweets"): (tweets, lake)}
+    if set_aside:
+        outputs[workspace.checkpoint("rejected_tweets")] = _unparsed(feed), workspace.path(REJECTED)
+    run_all({checkpoint: lake_writer(*output, checkpoint) for checkpoint, output in outputs.items()}, trigger)
+    return workspace.spark.read.schema(tweets.schema).parquet(lake)
 
 
-def dump_news(feed: DataFrame, workspace: Workspace, trigger: Trigger = LIVE) -> DataFrame:
-    """Append one row per news message to the bronze lake and return its content."""
-    return append_to_lake(flatten_news(feed), workspace.path(BRONZE_NEWS), workspace.checkpoint("bronze_news"), trigger)
+def rejected_payloads(workspace: Workspace) -> DataFrame:
+    """The payloads that were set aside, unchanged, with the ``reason``: ``broken``, or valid but ``oversized``."""
+    return workspace.spark.read.schema(_REJECTED_COLUMNS).parquet(workspace.path(REJECTED))
 
 
-def drop_redeliveries(tweets: DataFrame, within: str = REDELIVERY_SPAN, salts: int = 32) -> DataFrame:
-    """Pass each ``id_str`` once, remembering it for ``within`` of the broker's time ``received_at``.
+def _unparsed(feed: DataFrame) -> DataFrame:
+    failed = parse_payloads(feed.dropna(subset="payload"), TWEET_SCHEMA, "tweet").where(F.col("tweet").isNull())
+    reason = F.when(is_json_object(F.col("payload")), "oversized").otherwise("broken")
+    return failed.select("message_id", "payload", reason.alias("reason"))
 
-    The broker's clock is used because a tweet's own date may be old or unreadable. The stream
-    must not run more than ``within`` out of order on that clock, or stragglers are lost.
 
-    Streaming deduplication does not combine rows before its shuffle. A first, salted step
-    therefore thins a flood of one id to ``salts`` rows before they meet in one task.
-    """
-    salted = tweets.withWatermark("received_at", within).withColumn("_salt", F.pmod(F.hash("message_id"), F.lit(salts)))
-    thinned = salted.dropDuplicatesWithinWatermark(["id_str", "_salt"]) if salts > 1 else salted
-    return thinned.drop("_salt").dropDuplicatesWithinWatermark(["id_str"])
+def dump_news(feed: DataFrame, workspace: Workspace, trigger: Trigger = LIVE) -> DataFrame:
+    """Append one row per news message to the bronze lake and return its content."""
+    return append_to_lake(flatten_news(feed), workspace.path(BRONZE_NEWS), workspace.checkpoint("bronze_news"), trigger)
 
 
 def dump_unique_tweets(
     feed: DataFrame, workspace: Workspace, trigger: Trigger = LIVE, within: str = REDELIVERY_SPAN
 ) -> DataFrame:
-    """Like ``dump_tweets``, without redelivered tweets and into a folder of its own."""
-    tweets = drop_redeliveries(flatten_tweets(feed, "received_at"), within)
-    return append_to_lake(tweets, workspace.path(UNIQUE_TWEETS), workspace.checkpoint("unique_tweets"), trigger)
+    """Like ``dump_tweets``, with only the first delivery of each ``id_str`` and into a folder of its own.
+
+    A batch is folded to each id's earliest message before it is shuffled, and checked against the table
+    ``recent_tweet_ids``. An id leaves that table once it is more than ``within`` older than every new tweet
+    of a batch, on the broker's clock ``received_at``. So the memory follows the feed's slowest partition,
+    and unlike under a watermark, a new tweet is kept however late it comes.
+    """
+    tweets = flatten_tweets(feed, "received_at")
+    lake = BatchFolder(workspace.spark, workspace.path(UNIQUE_TWEETS), tweets.schema)
+    recent = UpsertTable(workspace, RECENT_IDS_TABLE, "id_str", tweets.select("id_str", "received_at").schema)
+    earliest = F.min_by(F.struct(*tweets.columns), F.struct("received_at", "message_id")).alias("first")
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        firsts = batch.groupBy("id_str").agg(earliest).select("first.*")
+        lake.append(firsts.join(recent.read(), "id_str", "anti"), batch_id)
+        passed = lake.batch(batch_id).select("id_str", "received_at")
+        horizon = passed.agg(F.min("received_at")).scalar() - F.expr(f"INTERVAL {within}")
+        remembered = recent.read().where(F.coalesce(F.col("received_at") >= horizon, F.lit(True)))
+        recent.replace(remembered.unionByName(passed), batch_id)
+
+    for_each_new_batch(tweets, recent, workspace.checkpoint("unique_tweets"), trigger, pass_on)
+    return lake.read()
 
 
 def audit_payloads(payloads: DataFrame, workspace: Workspace, trigger: Trigger = DRAIN) -> DataFrame:
@@ -80,13 +116,13 @@ def preview_tweets(
     show: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Keep the first flattened tweets of each batch in ``tweet_preview``, and hand them to ``show``."""
-    tweets = flatten_tweets(feed)
-    table = BatchTable(workspace, "tweet_preview", tweets.schema)
+    table = BatchTable(workspace, "tweet_preview", flatten_tweets(feed).schema)
 
     def preview(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch.orderBy("message_id").limit(n_rows), batch_id)
+        table.append(earliest_tweets(batch, n_rows), batch_id)
         if show:
-            show(table.read().where(F.col("batch_id") == batch_id).orderBy("message_id"))
+            show(table.batch(batch_id).orderBy("message_id"))
 
-    for_each_new_batch(tweets, table, workspace.checkpoint("tweet_preview"), trigger, preview)
+    messages = feed.select("message_id", "payload")
+    for_each_new_batch(messages, table, workspace.checkpoint("tweet_preview"), trigger, preview)
     return table.read()

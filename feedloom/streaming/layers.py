@@ -10,23 +10,23 @@ from pyspark.sql.types import StructType
 from feedloom.functions.dates import utc_day
 from feedloom.operators.entities import Gazetteer
 from feedloom.sources.feeds import parquet_stream
-from feedloom.storage import folders
 from feedloom.storage.batches import BatchFolder
+from feedloom.storage.upserts import UpsertTable
 from feedloom.storage.workspace import Workspace
 from feedloom.streaming.ingest import BRONZE_TWEETS
-from feedloom.streaming.runner import LIVE, Trigger, append_batches, run
+from feedloom.streaming.runner import Trigger, append_batches, mirror_aggregate
 
 SILVER = "lake/silver/entities"
-GOLD = "lake/gold/daily_entities"
+GOLD_TABLE = "gold_daily_entities"
 
 _BRONZE_COLUMNS = "message_id bigint, id_str string, received_at timestamp, text string"
 _SILVER_COLUMNS = "message_id bigint, id_str string, ner string, word string, day date"
-_GOLD_COLUMNS = "ner string, word string, n_messages bigint, n_tweets bigint, day date"
+_GOLD_KEY = ("day", "ner", "word")
 
 EVERY_FIVE_MINUTES = Trigger("5 minutes")
 
 
-def build_silver(term_lists: DataFrame, workspace: Workspace, trigger: Trigger = LIVE) -> DataFrame:
+def build_silver(term_lists: DataFrame, workspace: Workspace, trigger: Trigger = EVERY_FIVE_MINUTES) -> DataFrame:
     """Append the entities of new bronze tweets to silver, by UTC day of arrival; return silver."""
     bronze = parquet_stream(workspace.spark, workspace.path(BRONZE_TWEETS), StructType.fromDDL(_BRONZE_COLUMNS))
     silver, dated = _silver(workspace), bronze.withColumn("day", utc_day(F.col("received_at")))
@@ -35,29 +35,21 @@ def build_silver(term_lists: DataFrame, workspace: Workspace, trigger: Trigger =
 
 
 def build_gold(workspace: Workspace, trigger: Trigger = EVERY_FIVE_MINUTES) -> DataFrame:
-    """Count anew the days for which silver has new rows, and return gold.
+    """Add new silver rows to the messages and distinct tweets per day and entity, and return gold.
 
-    Distinct counts cannot be added up, and keeping them as stream state would mean keeping
-    every id or dropping late ones. Replacing whole days needs no state, takes in a message of
-    any age, and is harmless to repeat. Other days are neither read nor written.
+    A batch reads only its own rows and writes only the counts that they change. To count a message of any
+    age exactly, the stream's state holds every tweet's entities by day, so it belongs on disk (see ``session``).
     """
-    spark, silver, gold = workspace.spark, _silver(workspace), workspace.path(GOLD)
-
-    def recount(batch: DataFrame, _: int) -> None:
-        days = [row.day for row in batch.distinct().collect()]
-        counts = daily_counts(silver.read().where(F.col("day").isin(days)))
-        counts.write.partitionBy("day").option("partitionOverwriteMode", "dynamic").parquet(gold, mode="overwrite")
-
-    run(silver.follow().select("day").writeStream.foreachBatch(recount), workspace.checkpoint("gold"), trigger)
-    folders.create(spark, gold)
-    return spark.read.schema(_GOLD_COLUMNS).parquet(gold).select("day", "ner", "word", "n_messages", "n_tweets")
-
-
-def daily_counts(entities: DataFrame) -> DataFrame:
-    """Messages and distinct tweets per day and entity."""
-    return entities.groupBy("day", "ner", "word").agg(
-        F.count("*").alias("n_messages"), F.count_distinct("id_str").alias("n_tweets")
+    entities = _silver(workspace).follow().select(*_GOLD_KEY, "id_str")
+    firsts = entities.dropDuplicates().withColumn("is_tweet", F.lit(True))
+    counts = (
+        firsts.unionByName(entities.withColumn("is_tweet", F.lit(False)))
+        .groupBy(*_GOLD_KEY)
+        .agg(F.count_if(~F.col("is_tweet")).alias("n_messages"), F.count_if("is_tweet").alias("n_tweets"))
     )
+    gold = UpsertTable(workspace, GOLD_TABLE, ",".join(_GOLD_KEY), counts.schema)
+    mirror_aggregate(counts, gold, workspace.checkpoint(GOLD_TABLE), trigger)
+    return gold.read()
 
 
 def _silver(workspace: Workspace) -> BatchFolder:

@@ -3,23 +3,31 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.operators.dictionary import INLINE_LIMIT
 from feedloom.operators.keywords import AI, KeywordLists
 from feedloom.sources.tweets import flatten_tweets
 from feedloom.storage.folders import materialize
 from feedloom.storage.upserts import UpsertTable
 from feedloom.storage.workspace import Workspace
-from feedloom.streaming.runner import LIVE, Trigger, for_each_new_batch
+from feedloom.streaming.runner import LIVE, Trigger, for_each_new_batch, mirror_aggregate
 
 LINKS_TABLE = "ai_tweet_links"
 
 
-def store_ai_links(feed: DataFrame, term_lists: DataFrame, workspace: Workspace, trigger: Trigger = LIVE) -> DataFrame:
+def store_ai_links(
+    feed: DataFrame,
+    term_lists: DataFrame,
+    workspace: Workspace,
+    trigger: Trigger = LIVE,
+    inline_limit: int = INLINE_LIMIT,
+) -> DataFrame:
     """Insert new links into ``ai_tweet_links`` and update known ones; return the table.
 
-    The table is the only state. A batch is summed up per link, combined with the stored rows
-    of just those links, and only they are written.
+    The totals are a streaming aggregate, so a batch reads none of the table and writes only its own links.
+    A keyword list too large to travel with the stream is joined with each batch instead, whose sums are
+    then combined with the stored rows.
     """
-    keywords = KeywordLists(term_lists, [AI])
+    keywords = KeywordLists(term_lists, [AI], inline_limit)
     tweets = flatten_tweets(feed, "received_at").where(F.size("expanded_url") > 0)
     tweets = tweets.select("message_id", "received_at", "id_str", "text", "expanded_url")
     table = UpsertTable(workspace, LINKS_TABLE, "url", _sightings(tweets).schema)
@@ -31,7 +39,11 @@ def store_ai_links(feed: DataFrame, term_lists: DataFrame, workspace: Workspace,
             links = _combine(table.read().join(links, "url", "semi").unionByName(links))
         table.upsert(links, batch_id)
 
-    for_each_new_batch(tweets, table, workspace.checkpoint(LINKS_TABLE), trigger, merge)
+    if keywords.suits_streams:
+        totals = _combine(_sightings(keywords.matching(tweets, AI)))
+        mirror_aggregate(totals, table, workspace.checkpoint(LINKS_TABLE), trigger)
+    else:
+        for_each_new_batch(tweets, table, workspace.checkpoint(f"{LINKS_TABLE}_by_batch"), trigger, merge)
     return table.read()
 
 

@@ -2,7 +2,8 @@
 
 import math
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -21,10 +22,12 @@ class Trigger:
 
     With an ``interval`` it starts a batch that often and keeps running; without one it works
     off what is there and stops. ``time_limit`` stops it after that many seconds at the latest.
+    ``refill`` is asked for more input whenever a job has used up what is there, and says if it had any.
     """
 
     interval: str | None = None
     time_limit: float | None = None
+    refill: Callable[[], bool] | None = None
 
 
 LIVE = Trigger("5 seconds")
@@ -43,23 +46,41 @@ class BatchSink(Protocol):
 
 def run(writer: DataStreamWriter, checkpoint: str, trigger: Trigger, until: Callable[[], bool] = lambda: False) -> None:
     """Run a query until its input or its time is used up, or ``until`` turns true."""
+    run_all({checkpoint: writer}, trigger, until)
+
+
+def run_all(
+    writers: Mapping[str, DataStreamWriter], trigger: Trigger, until: Callable[[], bool] = lambda: False
+) -> None:
+    """Like ``run`` for several queries side by side, by their checkpoints. If one fails, all stop."""
     pace = {"processingTime": trigger.interval} if trigger.interval else {"availableNow": True}
     deadline = time.monotonic() + (math.inf if trigger.time_limit is None else trigger.time_limit)
-    query = writer.option("checkpointLocation", checkpoint).trigger(**pace).start()
-    try:
-        while not query.awaitTermination(_POLL_SECONDS):
-            if until() or time.monotonic() >= deadline:
-                break
-    finally:
-        query.stop()
+
+    def is_over() -> bool:
+        return until() or time.monotonic() >= deadline
+
+    while True:
+        with ExitStack() as started:
+            running = []
+            for checkpoint, writer in writers.items():
+                running.append(writer.option("checkpointLocation", checkpoint).trigger(**pace).start())
+                started.callback(running[-1].stop)
+            while running and not is_over():
+                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+        if is_over() or not (trigger.refill and trigger.refill()):
+            return
+
+
+def lake_writer(stream: DataFrame, folder: str, checkpoint: str) -> DataStreamWriter:
+    """A writer that appends a stream to a Parquet folder exactly once, if it runs with this checkpoint."""
+    _require_checkpoint(stream, checkpoint, has_output=folders.exists(stream.sparkSession, f"{folder}/_spark_metadata"))
+    return stream.writeStream.format("parquet").option("path", folder)
 
 
 def append_to_lake(stream: DataFrame, folder: str, checkpoint: str, trigger: Trigger) -> DataFrame:
     """Append a stream to a Parquet folder exactly once, and return the folder's content."""
-    spark = stream.sparkSession
-    _require_checkpoint(stream, checkpoint, has_output=folders.exists(spark, f"{folder}/_spark_metadata"))
-    run(stream.writeStream.format("parquet").option("path", folder), checkpoint, trigger)
-    return spark.read.schema(stream.schema).parquet(folder)
+    run(lake_writer(stream, folder, checkpoint), checkpoint, trigger)
+    return stream.sparkSession.read.schema(stream.schema).parquet(folder)
 
 
 def for_each_new_batch(
@@ -91,12 +112,17 @@ def append_batches(
 
 
 def mirror_aggregate(
-    aggregate: DataFrame, table: UpsertTable, checkpoint: str, trigger: Trigger, mode: str = "update"
+    aggregate: DataFrame,
+    table: UpsertTable,
+    checkpoint: str,
+    trigger: Trigger,
+    mode: str = "update",
+    after_batch: Callable[[], object] = lambda: None,
 ) -> None:
     """Keep a table equal to a streaming aggregate.
 
     Mode ``update`` writes only the groups that a batch changed. ``complete`` replaces the
-    table with each batch, which suits an aggregate of a few rows.
+    table with each batch, which suits an aggregate of a few rows. ``after_batch`` may be repeated.
     """
     store = {"update": table.upsert, "complete": table.replace}[mode]
 
@@ -106,6 +132,7 @@ def mirror_aggregate(
             batch.write.format("noop").mode("append").save()
         else:
             store(batch, batch_id)
+        after_batch()
 
     _require_checkpoint(aggregate, checkpoint, has_output=table.holds(0))
     run(aggregate.writeStream.outputMode(mode).foreachBatch(write), checkpoint, trigger)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from feedloom.jobs.name_tagging import load_name_tagger
 from feedloom.operators.entities import Gazetteer
 from feedloom.operators.model_calls import Model, call_model
 from feedloom.storage.batches import BATCH_ID, BatchTable
@@ -14,6 +15,7 @@ from feedloom.storage.workspace import Workspace
 from feedloom.streaming.runner import LIVE, Trigger, append_batches
 
 GAZETTEER_TABLE = "tweet_entities"
+NAMES_TABLE = "tweet_names"
 MODEL_TABLE = "model_entities"
 REPAIRS_TABLE = "model_entity_repairs"
 ENTITY_LIST = "array<struct<ner:string,word:string>>"
@@ -33,10 +35,22 @@ def tag_with_gazetteer(
     return table.read()
 
 
+def tag_names(tweets: DataFrame, workspace: Workspace, trigger: Trigger = LIVE) -> DataFrame:
+    """Append each name that the stored tagger finds in a tweet to ``tweet_names``, and return that table."""
+    tagger = load_name_tagger(workspace)
+    table = BatchTable(workspace, NAMES_TABLE, tagged_schema(tweets.select("message_id")))
+
+    def tag(batch: DataFrame) -> DataFrame:
+        return tagger.with_names(batch).select("message_id", F.inline_outer("names")).dropna(subset="ner")
+
+    append_batches(tweets.select("message_id", "text"), table, workspace.checkpoint(NAMES_TABLE), trigger, tag)
+    return table.read()
+
+
 def tag_with_model(
     tweets: DataFrame, connect: Callable[[], Model], workspace: Workspace, trigger: Trigger = LIVE, **call_options
 ) -> DataFrame:
-    """Append each tweet with the ``entities`` that a model finds in it to ``model_entities``.
+    """Append each tweet with the ``entities`` that a model outside Spark finds in it to ``model_entities``.
 
     When the model fails the stream goes on: the tweets are stored with the ``error``, and
     ``repair_model_tags`` tags them later. See ``call_model`` for ``connect`` and the options.

@@ -12,6 +12,7 @@ from feedloom.storage.workspace import Workspace
 from feedloom.streaming.runner import LIVE, Trigger, mirror_aggregate
 
 COUNTS_TABLE = "trending_hashtags"
+TOP_TABLE = "top_hashtags"
 SKETCH_TABLE = "dominant_hashtags"
 
 
@@ -25,11 +26,17 @@ def track_hashtags(tweets: DataFrame, workspace: Workspace, trigger: Trigger = L
     """Keep the complete counts in the table ``trending_hashtags``, and return that table.
 
     A batch writes only the counts it changed. The state grows with the number of different
-    hashtags; ``track_dominant_hashtags`` is for streams where that is too much.
+    hashtags; ``track_dominant_hashtags`` is for streams where that is too much. If the workspace
+    has a ``mirror``, each batch replaces the table ``top_hashtags`` there.
     """
+
+    def publish_top() -> None:
+        if workspace.mirror:
+            workspace.mirror.write(top_hashtags(workspace), TOP_TABLE, "replace")
+
     counts = hashtag_counts(tweets)
     table = UpsertTable(workspace, COUNTS_TABLE, "hashtag", counts.schema)
-    mirror_aggregate(counts, table, workspace.checkpoint(COUNTS_TABLE), trigger)
+    mirror_aggregate(counts, table, workspace.checkpoint(COUNTS_TABLE), trigger, after_batch=publish_top)
     return table.read()
 
 

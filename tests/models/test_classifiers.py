@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 
 from feedloom.models.label_model import LabelModel
-from feedloom.models.name_tagger import NameTagger, count_features
+from feedloom.models.name_tagger import NameTagger, learn_weights
 from feedloom.models.text_classifier import AI_TWEETS, SENTIMENT_NGRAMS, TextClassifier
 from feedloom.storage.workspace import OutputExistsError
-from tests.helpers import assert_rows, evaluate, frame, term_lists, texts
+from tests.helpers import assert_rows, by_key, evaluate, frame, texts
 
 
 def examples(spark, rows):
@@ -59,10 +59,13 @@ def test_a_model_without_examples_replaces_no_other(spark, workspace):
         blank.save(spark, folder)
 
 
-def test_the_name_tagger_types_names_that_no_list_holds(spark):
+@pytest.mark.parametrize("inline_limit", [1_000, 0], ids=["inlined", "joined"])
+def test_the_name_tagger_types_names_that_it_has_not_seen(spark, inline_limit):
     # The names are made up for the test.
-    lists = {"PERSON": ["Ann Bell", "Ann Moor", "Tom Bell"], "ORG": ["Apex Labs", "Zenit Labs", "Nord Bank"]}
-    rows = texts(spark, [f"Today we met {name}. Great" for names in lists.values() for name in names])
-    tagger = NameTagger(dict(count_features(rows, term_lists(spark, **lists)).collect()))
-    found = tagger(["Today, Tom Moor joined Orbit Labs", ""])
-    assert found == [[{"ner": "PERSON", "word": "Tom Moor"}, {"ner": "ORG", "word": "Orbit Labs"}], []]
+    names = {"Tom Reed": "PERSON", "Ann Moor": "PERSON", "Acme Labs": "ORG", "Zeta Labs": "ORG"}
+    faulty = [(0, 99, "GPE"), (0, 5, None)]
+    rows = [(f"Today, {name} won", [(7, 7 + len(name), ner), *faulty]) for name, ner in names.items()]
+    schema = "text string, entities array<struct<start_char: int, end_char: int, ner: string>>"
+    tagger = NameTagger(learn_weights(frame(spark, schema, [*rows, *[("Orbit Labs", None)] * 9])), inline_limit)
+    found = by_key(tagger.with_names(texts(spark, ["Today, Tom Moor joined Orbit Labs", "", None])), "row_id", "names")
+    assert found == {0: [("PERSON", "Tom Moor"), ("ORG", "Orbit Labs")], 1: [], 2: []}

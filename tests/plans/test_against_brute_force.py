@@ -1,5 +1,6 @@
 """Plans that SQL cannot state, compared with plain Python or held to their error bounds."""
 
+import html
 import re
 from collections import Counter, defaultdict
 from datetime import datetime
@@ -8,10 +9,23 @@ import numpy as np
 import pytest
 
 from feedloom.jobs.qa_dump import POST_ATTRIBUTES, POSTS_FILE
-from feedloom.operators.phrases import noun_phrases
-from feedloom.plans import classifier, datasets, entities, ingest, labels, qa, similarity, skew, tables, text, trends
+from feedloom.operators.entities import NAME_LISTS
+from feedloom.plans import (
+    classifier,
+    datasets,
+    entities,
+    ingest,
+    labels,
+    news,
+    qa,
+    similarity,
+    skew,
+    tables,
+    text,
+    trends,
+)
 from tests import brute_force
-from tests.helpers import assert_rows, by_key, evaluate, query
+from tests.helpers import assert_rows, by_key, query, texts
 
 
 @pytest.fixture(scope="module")
@@ -84,10 +98,48 @@ def test_sentences_cover_their_document(spark, data_dir):
         assert not any(re.search("[a-z]{5}[.!?] [A-Z]", sentence) for sentence in found[key])
 
 
-def test_noun_phrases_are_counted_over_all_tweets(spark, data_dir, tweet_texts):
-    counts = Counter(phrase for found in evaluate(spark, noun_phrases, tweet_texts.values()) for phrase in found or [])
-    top = sorted(counts.items(), key=lambda entry: (-entry[1], entry[0]))[:10]
-    assert_rows(entities.top_noun_phrases(spark, data_dir), [(place, *entry) for place, entry in enumerate(top, 1)])
+def test_noun_phrases_are_counted_over_all_tweets(spark, tmp_path):
+    values = ["The cat saw a dog", "a dog, A DOG and New York", None, "the cat"]
+    texts(spark, values).write.parquet(f"{tmp_path}/tweets.parquet")
+    expected = [(1, "a dog", 3), (2, "the cat", 2), (3, "new york", 1)]
+    assert_rows(entities.top_noun_phrases(spark, str(tmp_path)), expected)
+
+
+def test_entity_spans(spark, data_dir, tweet_texts):
+    names = f"SELECT list_name, list(term) FROM term_lists WHERE list_name IN {NAME_LISTS} GROUP BY 1"
+    lists = dict(query(data_dir, names))
+    expected = [(key, *span) for key, value in tweet_texts.items() for span in brute_force.spans(value or "", lists)]
+    assert_rows(entities.entity_spans(spark, data_dir), expected)
+
+
+def test_interaction_network(spark, data_dir, xml_records):
+    files = defaultdict(dict)
+    for _, file, record in xml_records:
+        if "Id" in record:
+            files[file].setdefault(record["Id"], record)
+    posts, expected = files["Posts.xml"], []
+    answers = [post for post in posts.values() if post.get("PostTypeId") == "2"]
+    reactions = [("answer", one, "ParentId", "OwnerUserId") for one in answers]
+    reactions += [("comment", one, "PostId", "UserId") for one in files["Comments.xml"].values()]
+    for reaction, record, post_field, user_field in reactions:
+        post = posts.get(record.get(post_field), {})
+        target = {"1": "question", "2": "answer"}.get(post.get("PostTypeId"), reaction)
+        ids = [typed(value, "bigint") for value in (record["Id"], record.get(user_field), post.get("OwnerUserId"))]
+        if target != reaction and None not in ids:
+            expected.append((f"{reaction}_to_{target}", *ids, typed(record.get("CreationDate"), "timestamp")))
+    assert_rows(qa.qa_interaction_network(spark, data_dir), expected)
+
+
+def test_selected_articles_hold_the_paragraphs_of_their_pages(spark, data_dir):
+    articles = {(row.origin, row.page_id): row for row in news.selector_article_extract(spark, data_dir).collect()}
+    assert [(len(articles),)] == query(data_dir, "SELECT count(*) + (SELECT count(*) FROM news_pages) FROM pages")
+    for page_id, page in query(data_dir, "SELECT page_id, html FROM pages"):
+        headline, body = re.search("(?s)<article><h1>(.*?)</h1>(.*)</article>", page).groups()
+        paragraphs = [html.unescape(piece).replace("\n", "").strip() for piece in re.split("<[^>]*>", body)]
+        found = articles["pages", page_id]
+        assert (found.headline or "") == html.unescape(headline).strip()
+        assert (found.content or "") == " ".join(filter(None, paragraphs))
+        assert found.links == [html.unescape(link) for link in re.findall('<li><a href="(.*?)">', page)]
 
 
 def test_dominant_hashtags(spark, data_dir, tweet_texts):

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from feedloom.plans import classifier, datasets, features, ingest, labels, news, sentiment, topics
-from feedloom.plans.entities import model_entity_tagging
+from feedloom.plans.entities import model_entity_tagging, name_tagger_evaluate
 from tests import brute_force
 from tests.helpers import by_key, query
 
@@ -98,14 +98,20 @@ def test_articles_of_one_section_tend_to_share_a_topic(spark, large_data_dir, se
     assert same_topic[np.triu(same_section, 1)].mean() >= 1.5 * same_topic[~same_section].mean()
 
 
-def test_the_name_model_finds_the_listed_people_in_other_tweets(spark, data_dir):
+def test_the_name_model_finds_listed_people_whom_its_training_never_named(spark, data_dir):
     names = [name for (name,) in query(data_dir, "SELECT term FROM term_lists WHERE list_name = 'PERSON'")]
     tweets = query(data_dir, f"SELECT message_id, text FROM ({ingest.FLAT_MESSAGES_SQL})")
     listed = {(key, name) for key, text in tweets if (name := brute_force.last_mention(text, names))}
-    found = set(by_key(model_entity_tagging(spark, data_dir).where("ner = 'PERSON'"), "message_id", "word").items())
+    found = set(model_entity_tagging(spark, data_dir).where("ner = 'PERSON'").select("message_id", "word").collect())
     assert len(found & listed) >= 0.7 * max(len(found), len(listed))
 
 
+def test_the_name_model_agrees_with_annotators_on_held_out_texts(spark, large_data_dir):
+    quality = by_key(name_tagger_evaluate(spark, large_data_dir), "ner", "precision", "recall")
+    assert quality.keys() == {"PERSON", "ORG", "GPE", "DATE"}
+    assert min(min(quality[ner]) for ner in ("PERSON", "ORG", "GPE")) >= 0.75
+
+
 def test_tweets_lie_nearest_to_their_own_centre(spark, tiny_data_dir, tfidf):
     keys, terms, matrix = tfidf
     found, clusters, distances, top_terms = zip(*sorted(features.tweet_clusters(spark, tiny_data_dir).collect()))

@@ -5,7 +5,8 @@ import pytest
 from feedloom.sources.feeds import from_kafka_records, throttled_stream, to_kafka_records
 from feedloom.sources.files import read_dumps, read_table, write_parquet
 from feedloom.storage.workspace import OutputExistsError
-from feedloom.streaming.runner import DRAIN, run
+from feedloom.streaming.replay import Replay
+from feedloom.streaming.runner import DRAIN, Trigger, run
 from tests.helpers import MESSAGES, NOON, assert_rows, by_key, frame, physical_plan
 
 KAFKA_RECORDS = "topic string, partition int, offset bigint, timestamp timestamp, value binary"
@@ -29,6 +30,20 @@ def test_a_throttled_backlog_arrives_whole_in_limited_batches(spark, workspace):
     assert sum(sizes) == 25 and max(sizes) <= 10
 
 
+def test_a_replay_delivers_growing_ranges_in_order_and_resumes(spark, workspace):
+    archive, batches = spark.range(100).repartition(5), []
+
+    def play(n_batches):
+        replay = Replay(archive, "id", workspace.path("replay"), first_rows=10, max_rows=35)
+        writer = replay.stream().writeStream.foreachBatch(lambda batch, _: batches.append(sorted(batch.collect())))
+        run(writer, workspace.checkpoint("play"), Trigger(refill=lambda: len(batches) < n_batches and replay.release()))
+
+    play(2)
+    assert [len(batch) for batch in batches] == [10, 35]
+    play(9)
+    assert [row.id for batch in batches for row in batch] == list(range(100)) and max(map(len, batches)) == 35
+
+
 def test_only_a_table_of_too_few_files_is_dealt_out(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     for table, n_files in {"one": 1, "many": 2 * cores}.items():

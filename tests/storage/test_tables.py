@@ -71,6 +71,17 @@ def test_upserts_replace_by_key_and_are_compacted(spark, workspace):
     assert len(list(local_path(workspace.root).glob("upserts/counts/key/*"))) <= 4
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, workspace):
+    table = UpsertTable(workspace, "hashes", "id", compact_every=2)
+    table.upsert(spark.range(50_000).selectExpr("id", "xxhash64(id) AS value"), 0)
+    for number in range(1, 6):
+        table.upsert(frame(spark, "id bigint, value bigint", [(0, number), (number, 0)]), number)
+    assert len(list(local_path(workspace.root).glob("upserts/hashes/id/*full*"))) == 1
+    stored = current_rows(workspace, "hashes")
+    assert_rows(stored.where("id <= 5"), [(0, 5), *[(number, 0) for number in range(1, 6)]])
+    assert stored.count() == 50_000
+
+
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, workspace):
     table = UpsertTable(workspace, "numbers", "id", spark.range(0).schema)
     assert_rows(workspace.table("numbers"), [])

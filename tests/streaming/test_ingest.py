@@ -1,5 +1,7 @@
 """Taking in feeds across stops, crashes and restarts. All messages are made up for the tests."""
 
+import os
+
 import pytest
 
 from feedloom.sources.feeds import AI_TOPIC, MESSAGE_SCHEMA, MIXED_TOPIC, json_lines_stream
@@ -7,9 +9,10 @@ from feedloom.storage.batches import BatchFolder
 from feedloom.streaming import ingest
 from feedloom.streaming.collection import collect_tweets
 from feedloom.streaming.progress import LOG_TABLE, TWEETS_TABLE, ingest_with_progress, summarize_progress
+from feedloom.streaming.replay import Replay
 from feedloom.streaming.routing import route_feed
 from feedloom.streaming.runner import DRAIN, Trigger, append_to_lake
-from tests.helpers import assert_rows, by_key, forget_last_commit, term_lists, tweet
+from tests.helpers import NOON, assert_rows, by_key, forget_last_commit, term_lists, tweet
 
 
 def tweets(*ids):
@@ -49,6 +52,46 @@ def test_ids_are_remembered_over_a_restart_and_then_forgotten(inbox, workspace):
     assert deliver([1, 4], minute=121) == ["1", "1", "2", "3", "4"]
 
 
+def test_the_first_delivery_is_stored_and_the_memory_shrinks(inbox, workspace):
+    def dump():
+        kept = ingest.dump_unique_tweets(inbox.stream(), workspace, DRAIN)
+        remembered = workspace.table(ingest.RECENT_IDS_TABLE).collect()
+        return by_key(kept, "id_str", "text"), {row.id_str for row in remembered}
+
+    inbox.send(*[tweet("1", "again")] * 50, minute=65)
+    inbox.send(tweet("1", "first"), tweet("1", "tied"), minute=60)
+    assert dump() == ({"1": "first"}, {"1"})
+    forget_last_commit(workspace.checkpoint("unique_tweets"))
+    inbox.send(tweet("2", "an hour late"))
+    assert dump() == ({"1": "first", "2": "an hour late"}, {"1", "2"})
+    inbox.send(tweet("3", "new"), minute=71)
+    assert dump()[1] == {"3"}
+
+
+def test_json_files_reach_bronze_and_unparsed_lines_are_set_aside(spark, workspace, tmp_path):
+    def dump():
+        return ingest.dump_tweets(json_lines_stream(spark, str(tmp_path)), workspace, DRAIN, set_aside=True)
+
+    oversized = tweet("3", geo=10**1_100)
+    (tmp_path / "first.json").write_text("\n".join([*tweets(1, 1), '{"limit": 3}', " ", "cut {"]))
+    dump()
+    forget_last_commit(workspace.checkpoint("rejected_tweets"))
+    (tmp_path / "old.json").write_text("\n".join([tweet("2"), oversized]))
+    os.utime(tmp_path / "old.json", (1e9, 1e9))
+    assert_rows(dump().select("id_str"), [("1",), ("1",), ("2",)])
+    assert_rows(ingest.rejected_payloads(workspace).drop("message_id"), [("cut {", "broken"), (oversized, "oversized")])
+
+
+def test_a_small_budget_takes_the_lowest_ids_and_leaves_the_archive_unread(spark, inbox, workspace):
+    for first in (600, 300, 0):
+        numbers = range(first, first + 300)
+        inbox.add([(number, (MIXED_TOPIC, AI_TOPIC)[number % 10 == 9], NOON, tweet("1")) for number in numbers])
+    replay = Replay(spark.read.parquet(str(inbox.folder)), "message_id", workspace.path("replay"), first_rows=8)
+    collected = collect_tweets(replay.stream(), workspace, 0, 4, replay.trigger)
+    assert sorted(row.message_id for row in collected.collect()) == [0, 1, 9, 19]
+    assert spark.read.parquet(workspace.path("replay", "*")).count() == 40
+
+
 def test_an_audit_reads_only_new_files(spark, workspace, tmp_path):
     def audit():
         return ingest.audit_payloads(json_lines_stream(spark, str(tmp_path)), workspace)

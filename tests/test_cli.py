@@ -6,7 +6,7 @@ import shutil
 import pytest
 
 from feedloom import cli
-from tests.helpers import query
+from tests.helpers import query, tweet
 
 
 @pytest.fixture
@@ -56,6 +56,8 @@ def test_a_result_is_printed_and_a_missing_table_is_a_plain_message(workspace, t
     "line",
     [
         "dump-unique-tweets {here} {feed}",
+        "collect {here} {feed} --replay --budget 10",
+        "extract-articles --pages {data}/news_pages.parquet",
         "ingest-backlog {here} {feed} --batch-limit 1",
         "count-hashtags {here} {feed} --approximate",
         "store-links {here} {feed}",
@@ -76,11 +78,27 @@ def test_scoring_goes_on_where_a_cycle_ended(feedloom):
     assert len(feedloom("score-tweets {here} {feed}")) == sum(row.value for row in figures if row.step == "score")
 
 
-def test_from_name_lists_to_a_tagged_feed(feedloom):
-    feedloom("train-names {here} {names} --texts {tweets}")
-    tagged = feedloom("tag-names {here} {feed}")
-    assert any(row.entities for row in tagged)
-    assert sorted(feedloom("repair-names {here}")) == sorted(tagged)
+def test_from_annotated_texts_to_names_in_a_database(spark, feedloom, jdbc_url):
+    feedloom("train-names {here} --annotated {data}/tagged_tweets.parquet")
+    names = feedloom("tag-names {here} {feed} --jdbc-url " + jdbc_url)
+    assert spark.read.jdbc(jdbc_url, "tweet_names").count() == len(names) > 0
+
+
+def test_an_outside_model_is_named_on_the_command_line(feedloom, monkeypatch):
+    def connect():
+        return lambda texts: [[{"ner": "GPE", "word": "Rome"}] for _ in texts]
+
+    monkeypatch.setattr(cli, "made_up_model", connect, raising=False)
+    tagged = feedloom("tag-with-model {here} {feed} --model feedloom.cli:made_up_model")
+    assert tagged and all(row.entities for row in tagged)
+    assert sorted(feedloom("repair-tags {here} --model feedloom.cli:made_up_model")) == sorted(tagged)
+
+
+def test_from_json_files_to_the_lake(feedloom, tmp_path):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "tweets.json").write_text(tweet("1") + "\nmade-up damage")
+    assert [row.id_str for row in feedloom("dump-tweets {here} --feed json:{tmp}/files --drain")] == ["1"]
+    assert [row.payload for row in feedloom("rejected {here}")] == ["made-up damage"]
 
 
 def test_from_the_feed_to_a_dashboards_database(spark, feedloom, jdbc_url):
@@ -143,3 +161,11 @@ def test_from_xml_files_to_statistics(feedloom, tmp_path):
     assert feedloom("convert-dump {tmp}/Votes.xml {here}") == [("votes", "_Id", 2, 2)]
     assert feedloom("sql 'SELECT sum(_Id) FROM votes' {here}") == [(6,)]
     assert feedloom("analyze votes _Id {here}") == [("_Id", 2, 0, 1, 5, 2)]
+
+
+def test_from_xml_files_to_a_network_that_a_second_run_replaces(feedloom, tmp_path):
+    question = '<row Id="1" PostTypeId="1" OwnerUserId="{}" />\n'
+    (tmp_path / "Posts.xml").write_text(question.format(7) + question.format(8))
+    for user in (5, 6):
+        (tmp_path / "Comments.xml").write_text(f'<row Id="2" PostId="1" UserId="{user}" CreationDate="soon" />')
+        assert feedloom("interaction-network {tmp}/*.xml {here}") == [("comment_to_question", 2, user, 7, None)]
