@@ -23,6 +23,8 @@ _IDENTIFIER = r"""(?<![\w.%+-])(?:
   | (?P<code> (?= [^\W\d]*+ (?: -[^\W\d]*+ )*+ \d ) (?= [\w-]{6} ) \w++ (?: -\w++ )*+ )
 )"""
 
+_MIN_OUTLINE_LENGTH = 12
+
 Span = tuple[str, int, int]
 
 
@@ -32,7 +34,7 @@ class Scanner:
     def __init__(self):
         self._formats = {kind: regex.compile(pattern) for kind, pattern in _FORMATS.items()}
         self._identifier = regex.compile(_IDENTIFIER, regex.VERBOSE)
-        self._word = regex.compile(r"\w+")
+        self._word, self._digit, self._letter = map(regex.compile, (r"\w+", r"\d", r"\p{L}"))
 
     def checked_spans(self, text: str) -> list[Span]:
         """The leftmost matches of each kind's format that also pass its check, by kind and start."""
@@ -61,11 +63,18 @@ class Scanner:
                 "start": start,
                 "end": end,
                 "value": text[start:end],
-                "patterns": [(form.format(f"<{shape}>"), share) for form, share in contexts.get(start, ())],
+                "patterns": [(form.format(f"<{shape}>"), share) for form, share in contexts.get(start, ())]
+                + self._outlines(text[start:end]),
             }
             for (kind, start, end), shape in zip(found, shapes)
         ]
 
+    def _outlines(self, value: str) -> list[tuple[str, float]]:
+        """How an identifier is spelt, as in ``aa-0000-0000``, if it is long enough for that to be telling."""
+        if len(value) < _MIN_OUTLINE_LENGTH:
+            return []
+        return [(self._letter.sub("a", self._digit.sub("0", value)), 1.0)]
+
     def _contexts(self, text: str, slots: list[Span]) -> dict[int, list[tuple[str, float]]]:
         """By the start of each slot: the one and two words before and after it, each with its specificity.
 

@@ -1,9 +1,10 @@
 """Finding personal data by bootstrapping from known identifiers to the wording that gives others away.
 
 Identifiers in a checkable format are the seeds. The words beside them are patterns, such as
-``call <number>``. Patterns and identifiers form a graph, over which confidence spreads round by round:
-a pattern is trusted if the known identifiers in it agree on a kind, and what else stands in a trusted
-pattern becomes known, in every text that mentions it. The scoring follows Snowball (Agichtein and Gravano 2000).
+``call <number>``, and so is the spelling of a long one, such as ``0000-0000-0000-0000``. Patterns and
+identifiers form a graph, over which confidence spreads round by round: a pattern is trusted if the known
+identifiers in it agree on a kind, and what else stands in a trusted pattern becomes known, in every text
+that mentions it. The scoring follows Snowball (Agichtein and Gravano 2000).
 """
 
 from dataclasses import dataclass
@@ -25,6 +26,9 @@ _SPAN = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}
 _MENTIONS = pa.list_(pa.struct(_SPAN | {"value": pa.string(), "patterns": _PATTERNS}))
 _SIGN_OF_AN_IDENTIFIER = r"[\p{Nd}@]|[(\[]at[)\]]"
 
+# Decimals add up to the same sum in any order, so a retried task cannot tip a pattern over the threshold.
+_EXACT_SHARE = "decimal(7, 6)"
+
 
 @dataclass(frozen=True)
 class Bootstrapping:
@@ -106,9 +110,8 @@ def _graph(mentions: DataFrame, settings: Bootstrapping) -> DataFrame:
     """
     uses = mentions.select("identifier", F.inline("patterns"))
     pairs = stage(uses.groupBy("pattern", "identifier").agg(F.max("specificity").alias("specificity")))
-    patterns = pairs.groupBy("pattern").agg(
-        F.avg(F.col("specificity").cast("decimal(7, 6)")).cast("double").alias("specificity"), F.count("*").alias("size")
-    )
+    specificity = F.avg(F.col("specificity").cast(_EXACT_SHARE)).cast("double").alias("specificity")
+    patterns = pairs.groupBy("pattern").agg(specificity, F.count("*").alias("size"))
     at_best = F.col("specificity") * F.col("size") / (F.col("size") + settings.doubt)
     promising = patterns.where(at_best >= settings.min_confidence)
     return stage(salted_join(pairs.drop("specificity"), promising, "pattern", ["identifier"]))
@@ -123,7 +126,7 @@ def _bootstrap(graph: DataFrame, known: DataFrame, settings: Bootstrapping) -> D
         trusted = (
             salted_join(graph, known, "identifier", ["pattern"], salts=hot_identifiers)
             .groupBy("pattern", "specificity", "size", "kind")
-            .agg(F.sum(F.col("confidence").cast("decimal(7, 6)")).alias("support"), F.count("*").alias("n_known"))
+            .agg(F.sum(F.col("confidence").cast(_EXACT_SHARE)).alias("support"), F.count("*").alias("n_known"))
             .groupBy("pattern", "specificity", "size")
             .agg(F.max(F.struct("support", "kind")).alias("best"), F.sum(n_known).alias("n_known"))
             .select("pattern", "best.kind", (F.col("specificity") * F.col("best.support") / weight).alias("confidence"))

@@ -81,6 +81,13 @@ def test_common_words_copies_and_mixed_kinds_earn_no_trust(spark):
     assert masked(spark, [*unknown, *common, *[f"dial {PHONES[0]}"] * 50, *mixed])[:3] == unknown
 
 
+def test_a_spelling_is_trusted_only_if_more_pass_the_check_than_chance_explains(spark):
+    numbers = [f"4000 0000 0000 0{number:03}" for number in range(200)]
+    cards, mistyped = [number for number in numbers if passes_luhn(number)], "4000 0000 0000 0003"
+    assert masked(spark, [mistyped, *cards])[0] == "[CARD]"
+    assert masked(spark, [mistyped, *numbers])[0] == mistyped
+
+
 def test_own_seeds_teach_a_new_kind(spark):
     seeds = frame(spark, "kind string, value string", [*(("patient", f"px-{n}000") for n in range(4)), (None, None)])
     texts = [f"Patient no. PX-{number}000" for number in range(8)]
