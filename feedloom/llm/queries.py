@@ -78,7 +78,8 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{shared_folder(spark)}/warc-{uuid.uuid4().hex}"
     warc.write_warc(warc.page_chunks(read_table(spark, data_dir, "pages")), folder, in_order=True)
     index = warc.index_records(warc.read_warc(spark, folder))
-    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id", "n_chunks")
+    payload = ["payload_bytes", "payload_digest"]
+    return index.select("page_id", *payload, "record_type", "refers_to", "record_id", "n_chunks")
 
 
 ARCHIVED_PAGES_SQL = """

@@ -127,7 +127,9 @@ def _bags(examples: DataFrame, cues: pa.Array, max_mentions: int) -> pa.Table:
     """Each example's label and the ``mentions`` of cues in its sentences, as far as the bound allows."""
     mentions = text_function(partial(_mentions, cues=cues), "array<struct<sentence: int, cue: int>>")
     bags = stage(examples.select(F.xxhash64("text").alias("draw"), "toxic", mentions("text").alias("mentions")))
-    draws, sizes = np.array(sorted(bags.select("draw", F.size("mentions")).collect())).T
+    # One giant example must not use up the room of all others.
+    bags = bags.where(F.size("mentions") <= max_mentions // 10)
+    draws, sizes = np.array(sorted(bags.select("draw", F.size("mentions")).collect())).reshape(-1, 2).T
     left_out = draws[np.cumsum(sizes) > max_mentions]
     return (bags.where(F.col("draw") < int(left_out[0])) if len(left_out) else bags).toArrow().sort_by("draw")
 

@@ -63,7 +63,7 @@ def test_odd_rows_are_placed_and_written_once_each(spark, tmp_path):
     rows = [(None, "a"), (None, "a"), (1, "a"), (1, "a"), (1, "é"), (2, "a"), (3, None), (4, ""), (5, "w" * 2_000_000)]
     docs = with_clashing_columns(with_ids(spark, rows))
     placed, data = assign_shards(docs, 3), [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    assert_rows(placed.select("doc_id", "size", "text_crc32"), [(key, len(own) + 8, zlib.crc32(own)) for key, own in data])
+    assert_rows(placed.drop("shard", "slot"), [(key, len(own) + 8, zlib.crc32(own)) for key, own in data])
     assert loads(placed.collect())
     write_shards(docs, placed, str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards")).selectExpr("doc_id", "crc32(text)", "shard", "slot")

@@ -32,7 +32,8 @@ def model(spark, true_labels):
 def test_offending_sentences_are_located_and_combine_by_noisy_or(spark, model):
     text = "Schön 😀 here. He is a GROBNIK, truly! Fine v1.2 again\n«Zorfish» work"
     row = model.score(corpus(spark, ["ü", text]).coalesce(1)).collect()[1]
-    assert [text[found.start : found.end] for found in row.toxic_sentences] == ["He is a GROBNIK, truly", "«Zorfish» work"]
+    offending = [text[found.start : found.end] for found in row.toxic_sentences]
+    assert offending == ["He is a GROBNIK, truly", "«Zorfish» work"]
     spared = math.exp(-model.leak) * math.prod(1 - found.score for found in row.toxic_sentences)
     assert row.predicted == 1 and row.score == pytest.approx(1 - spared)
 

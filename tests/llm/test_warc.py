@@ -50,9 +50,9 @@ def test_large_equal_payloads_revisit_the_last_page(spark, archive):
 
 
 def test_chunks_are_bounded_and_carry_the_digest_so_far(spark, archive):
-    chunks = warc.read_warc(spark, str(archive), 1000).where(warc.header_field("page-id") == "8").orderBy("chunk_number")
+    chunks = warc.read_warc(spark, str(archive), 1000).where(warc.header_field("page-id") == "8")
     seen = b""
-    for chunk in chunks.collect():
+    for chunk in chunks.orderBy("chunk_number").collect():
         seen += chunk.data
         assert len(chunk.data) <= 1000 and (chunk.bytes_so_far, chunk.digest_so_far) == (len(seen), sha1(seen))
         assert chunk.is_last == (seen == LONG.encode())
@@ -97,17 +97,26 @@ def test_a_huge_record_streams_through_little_memory(tmp_path):
     (tmp_path / "huge.warc").write_bytes(record(bytes(40_000_000)))
     tracemalloc.start()
     with open(tmp_path / "huge.warc", "rb") as source, open(tmp_path / "copy.warc.gz", "wb") as sink:
-        warc._write_records((dict(zip(warc._WRITTEN, row)) for row in warc._read_records(source, warc.CHUNK_BYTES)), sink)
+        chunks = warc._read_records(source, warc.CHUNK_BYTES)
+        warc._write_records((dict(zip(warc._WRITTEN, chunk)) for chunk in chunks), sink)
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak < 2_000_000
     assert gzip.decompress((tmp_path / "copy.warc.gz").read_bytes()) == (tmp_path / "huge.warc").read_bytes()
 
 
+def test_a_very_long_page_comes_back_with_its_digest(spark, tmp_path):
+    html, folder = LONG * 1500, str(tmp_path / "long")
+    warc.write_warc(warc.page_chunks(pages(spark, [(1, "a", html)])), folder)
+    index = warc.index_records(warc.read_warc(spark, folder)).select("payload_bytes", "payload_digest", "n_chunks")
+    assert_rows(index, [(len(html.encode()), sha1(html.encode()), -(-len(html.encode()) // warc.CHUNK_BYTES))])
+
+
 def test_odd_rows_and_empty_tables(spark, tmp_path):
     def round_trip(rows, name):
-        warc.write_warc(warc.page_chunks(with_clashing_columns(pages(spark, rows))), str(tmp_path / name), in_order=True)
-        return warc.index_records(warc.read_warc(spark, str(tmp_path / name))).select("page_id", "url", "refers_to")
+        folder = str(tmp_path / name)
+        warc.write_warc(warc.page_chunks(with_clashing_columns(pages(spark, rows))), folder, in_order=True)
+        return warc.index_records(warc.read_warc(spark, folder)).select("page_id", "url", "refers_to")
 
     rows = [(None, None, LONG), (1, "a\r\nPage-ID: 9", LONG), (2, "b", LONG), (2, "b", LONG)]
     expected = [(None, "about:blank", 2), (1, "a%0D%0APage-ID: 9", 2), (2, "b", None), (2, "b", None)]
