@@ -24,4 +24,6 @@ def with_fields(docs: DataFrame, record: Column) -> DataFrame:
 
 def document_key() -> Column:
     """A small join key ``key`` that is never null and tells apart different texts with the same id."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    # With nullable fields the key has the type of its stored copy, so a join needs no cast that would cost a shuffle.
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    return F.struct("doc_id", text_hash.alias("text_hash")).alias("key")

@@ -52,8 +52,8 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each group that ``near_duplicate_groups`` finds."""
-    kept = _judge(docs, shingle_words, max_distance).where("kept").select("key")
-    return unpack_row(docs.select(document_key(), whole_row()).join(kept, "key", "semi").dropDuplicates(["key"]))
+    kept = _judge(docs, shingle_words, max_distance).where("kept").select("key").distinct()
+    return unpack_row(docs.select(document_key(), whole_row()).dropDuplicates(["key"]).join(kept, "key"))
 
 
 def covering_masks(max_distance: int, fixed: int = 0) -> list[int]:

@@ -9,7 +9,8 @@ import xxhash
 
 from feedloom.llm import queries
 from feedloom.llm.simhash import close_links, covering_masks, drop_near_duplicates, fingerprint, near_duplicate_groups
-from tests.helpers import assert_rows, by_key, frame
+from feedloom.sources.files import read_table
+from tests.helpers import assert_rows, by_key, frame, physical_plan, settings
 from tests.llm.corpora import (
     ODD_TEXTS,
     ascii_lower,
@@ -71,6 +72,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_rows(near_duplicate_groups(docs).select("doc_id", "component_id"), expected)
 
 
+def test_texts_pass_through_one_shuffle_only(spark, tiny_data_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(drop_near_duplicates(read_table(spark, tiny_data_dir, "documents")))
+    assert plan.partition("FileScan parquet [doc_id")[0].count("Exchange") == 1
+
+
 def test_no_rows_give_no_groups(spark):
     assert near_duplicate_groups(corpus(spark, [])).collect() == []
 
