@@ -5,6 +5,7 @@ inequality, the cosine of ``x`` and ``y`` is at most their quantised product plu
 ``error_x + error_y + error_x * error_y``. Pairs whose bound misses the threshold need no second look.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -17,25 +18,28 @@ from pyspark.sql import functions as F
 from feedloom.llm.components import smallest_connected, smallest_in_component
 from feedloom.operators.joins import lookup_join, salted_join
 from feedloom.operators.kernels import lists, matrix
+from feedloom.session import task_count
 from feedloom.storage.folders import stage
 
 THRESHOLD = 0.93
-TILE_ROWS = 1024
+MIN_TILE_ROWS, MAX_TILE_ROWS = 2**9, 2**14
 
 _TILE = ("scope", "low_block", "high_block")
 _QUANTISED = "node bigint, scope string, codes array<tinyint>, scale double, error double"
+_TILES_PER_TASK = 4
 _ROUNDING_MARGIN = 1e-9
-_VALUES_AT_ONCE = 2**18
+_PAIRS_AT_ONCE = _VALUES_AT_ONCE = 2**18
 
 
 def similar_vector_groups(
-    vectors: DataFrame, threshold: float = THRESHOLD, within: str | None = "label", tile_rows: int = TILE_ROWS
+    vectors: DataFrame, threshold: float = THRESHOLD, within: str | None = "label", tile_rows: int | None = None
 ) -> DataFrame:
     """Link rows whose ``embedding`` has a cosine of at least ``threshold``, among those equal in ``within``.
 
     Each input row gives ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id
     that links reach) and ``kept`` (that is its own). No pair is missed, so the work is quadratic in the distinct
-    vectors of one ``within`` value; it is cut into tiles of about ``tile_rows`` squared, spread over all tasks.
+    vectors of one ``within`` value; it is cut into tiles of about ``tile_rows`` squared. By default they are as
+    large as memory allows while every task still gets several, since a vector is copied once for each of its tiles.
     Tiles first get int8 codes only. Full vectors follow just for the rows that may have a partner in a tile,
     and a tile returns counts and one star per connected set instead of pairs.
 
@@ -52,7 +56,7 @@ def similar_vector_groups(
         folded.agg(F.first("vector").alias("vector"), F.min("vec_id").alias("member"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    suspects = stage(_screen(nodes, threshold, tile_rows))
+    suspects = stage(_screen(nodes, threshold, tile_rows or _tile_rows(nodes)))
     confirmed = stage(
         suspects.join(nodes.select("node", "vector", "copies"), "node")
         .groupBy(*_TILE)
@@ -104,6 +108,12 @@ def _describe(vectors: DataFrame, label: Column) -> DataFrame:
     return vectors.select("vec_id", vector.alias("vector"), scope.alias("scope"), digest.alias("digest"))
 
 
+def _tile_rows(nodes: DataFrame) -> int:
+    n_pairs = nodes.groupBy("scope").count().agg(F.zeroifnull(F.sum(F.pow("count", 2) / 2))).first()[0]
+    sharing_out = math.sqrt(n_pairs / (_TILES_PER_TASK * task_count(nodes.sparkSession)))
+    return min(max(int(sharing_out), MIN_TILE_ROWS), MAX_TILE_ROWS)
+
+
 def _screen(nodes: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     """Deal each scope into blocks, pair these up as tiles, and find the nodes that may have a partner in each."""
     quantised = nodes.select("node", "scope", "vector").mapInArrow(_quantise_batches, _QUANTISED)
@@ -129,30 +139,42 @@ def _quantise_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             )
 
 
-def _candidates(tile: pa.Table, quantised: tuple[np.ndarray, ...], threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers of the pairs whose bound reaches the threshold, each pair once."""
+def _candidates(
+    tile: pa.Table, quantised: tuple[np.ndarray, ...], threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers of the pairs whose bound reaches the threshold: each pair once, a small square at a time."""
     low, high = (np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in ("low_block", "high_block"))
-    possible = cosine_bounds(*(tuple(part[rows] for part in quantised) for rows in (low, high))) >= threshold
-    left, right = np.nonzero(np.tril(possible, -1) if np.array_equal(low, high) else possible)
-    return low[left], high[right]
+    is_diagonal, step = np.array_equal(low, high), math.isqrt(_PAIRS_AT_ONCE)
+    for top in range(0, len(low), step):
+        for first in range(0, top + 1 if is_diagonal else len(high), step):
+            sides = low[top : top + step], high[first : first + step]
+            possible = cosine_bounds(*(tuple(part[rows] for part in quantised) for rows in sides)) >= threshold
+            left, right = np.nonzero(np.tril(possible, -1) if is_diagonal and first == top else possible)
+            if len(left):
+                yield sides[0][left], sides[1][right]
 
 
 def _screen_tile(tile: pa.Table, threshold: float) -> pa.Table:
     quantised = matrix(tile["codes"]), tile["scale"].to_numpy(), tile["error"].to_numpy()
-    return tile.filter(np.bincount(np.concatenate(_candidates(tile, quantised, threshold)), minlength=len(tile)) > 0)
+    is_suspect = np.zeros(len(tile), bool)
+    for left, right in _candidates(tile, quantised, threshold):
+        is_suspect[left] = is_suspect[right] = True
+    return tile.filter(is_suspect)
 
 
 def _confirm_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """Each linked ``node`` with its number of links in this tile and a ``target`` that stands for its tree."""
+    """Each linked ``node`` with its number of links in this tile and a ``target`` that stands for its connected set."""
     vectors, nodes, copies = matrix(tile["vector"]), tile["node"].to_numpy(), tile["copies"].to_numpy()
-    units, (left, right) = _units(vectors), _candidates(tile, quantise(vectors), threshold)
-    parts = partial(np.array_split, indices_or_sections=len(left) * units.shape[1] // _VALUES_AT_ONCE + 1)
-    cosines = [np.einsum("pd,pd->p", units[one], units[other]) for one, other in zip(parts(left), parts(right))]
-    linked = np.concatenate(cosines) >= threshold
-    left, right = left[linked], right[linked]
-    n_links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
-    targets = nodes[smallest_connected(len(nodes), left, right)]
-    return pa.table({"node": nodes, "target": targets, "n_links": n_links.astype(np.int64)}).filter(n_links > 0)
+    units, n_links, roots = _units(vectors), np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for left, right in _candidates(tile, quantise(vectors), threshold):
+        parts = partial(np.array_split, indices_or_sections=len(left) * units.shape[1] // _VALUES_AT_ONCE + 1)
+        cosines = [np.einsum("pd,pd->p", units[one], units[other]) for one, other in zip(parts(left), parts(right))]
+        linked = np.concatenate(cosines) >= threshold
+        left, right = left[linked], right[linked]
+        np.add.at(n_links, left, copies[right])
+        np.add.at(n_links, right, copies[left])
+        roots = smallest_connected(len(tile), roots[left], roots[right])[roots]
+    return pa.table({"node": nodes, "target": nodes[roots], "n_links": n_links}).filter(n_links > 0)
 
 
 def _units(vectors: np.ndarray) -> np.ndarray:

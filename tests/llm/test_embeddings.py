@@ -34,12 +34,13 @@ def test_the_bound_holds_for_every_pair_and_stays_close(dimensions):
     assert quantise(values)[0].dtype == np.int8 and excess.min() >= 0 and excess[:100, :100].max() < 0.03
 
 
-@pytest.mark.parametrize("tile_rows", [16, 1024])
+@pytest.mark.parametrize("tile_rows", [64, 1024, 4096])
 def test_links_and_groups_equal_those_of_all_pairs(spark, tile_rows):
     chance = np.random.default_rng(2)
     # The noise puts many cosines right around the threshold; a third of the rows are copies of one.
-    values = chance.normal(size=(5, 24))[chance.integers(5, size=400)] + 0.3 * chance.normal(size=(400, 24))
-    rows = [(number - 50, vector, number % 2) for number, vector in enumerate(values.tolist() + [values[0].tolist()] * 200)]
+    values = chance.normal(size=(5, 24))[chance.integers(5, size=1800)] + 0.3 * chance.normal(size=(1800, 24))
+    values[::3] = values[0]
+    rows = [(number - 50, vector, int(number % 20 == 0)) for number, vector in enumerate(values.tolist())]
     assert_rows(similar_vector_groups(vectors(spark, rows), tile_rows=tile_rows), all_pairs(rows))
 
 
