@@ -35,17 +35,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Like ``materialize``, but as Parquet: later steps can skip columns and partitions, and know its true size.
-
-    The folder has a fresh name and is removed when the application ends.
-    """
-    spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/stage-{uuid.uuid4().hex}"
-    rows.write.partitionBy(*partition_by).parquet(folder)
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a folder with a fresh name in the shared folder. It is removed when the application ends."""
+    folder = f"{shared_folder(spark)}/{purpose}_{uuid.uuid4().hex}"
     file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return folder
+
+
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet: later steps can skip columns and partitions, and know its true size."""
+    folder = scratch_folder(rows.sparkSession, "stage")
+    rows.write.partitionBy(*partition_by).parquet(folder, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def write_marked(rows: DataFrame, folder: str, partition_by: tuple[str, ...] = (), max_file_rows: int = 0) -> None:

@@ -1,7 +1,6 @@
 """A workspace: one folder that holds a project's lake, tables, models and checkpoints."""
 
 import re
-import uuid
 from typing import Protocol
 from urllib.parse import unquote
 
@@ -64,9 +63,9 @@ class Workspace:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Workspace":
-        """A new, empty workspace in the cluster's shared folder."""
-        name = f"feedloom_{uuid.uuid4().hex}"
-        return cls(spark, f"{folders.shared_folder(spark)}/{name}", name)
+        """A new, empty workspace in the cluster's shared folder, which lasts as long as the application."""
+        folder = folders.scratch_folder(spark, "feedloom")
+        return cls(spark, folder, folder.rpartition("/")[2])
 
     def path(self, *parts: str) -> str:
         """A path inside the workspace."""
