@@ -3,8 +3,6 @@
 A constant named ``*_SQL`` states columns of the report above it in DuckDB's SQL, over views named like the tables.
 """
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ from feedloom.llm.simhash import near_duplicate_groups
 from feedloom.llm.tokenizers import BytePairTokenizer
 from feedloom.llm.toxicity import ToxicityModel
 from feedloom.sources.files import read_table
-from feedloom.storage.folders import shared_folder
+from feedloom.storage.folders import scratch_folder
 
 
 def in_fold(fold: int, n_folds: int) -> Column:
@@ -75,7 +73,7 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages as deduplicated WARC files in the shared folder, and index what reading them back finds."""
-    folder = f"{shared_folder(spark)}/warc-{uuid.uuid4().hex}"
+    folder = f"{scratch_folder(spark, 'archive')}/pages"
     warc.write_warc(warc.page_chunks(read_table(spark, data_dir, "pages")), folder, in_order=True)
     index = warc.index_records(warc.read_warc(spark, folder))
     payload = ["payload_bytes", "payload_digest"]
@@ -147,5 +145,19 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_vector_groups(read_table(spark, data_dir, "embeddings"))
 
 
+REPORTS = (
+    repetition_report,
+    length_bucket_batches,
+    curriculum_mix,
+    archive_round_trip,
+    personal_data_report,
+    toxicity_scores,
+    simhash_groups,
+    lattice_scores,
+    balanced_shards,
+    embedding_groups,
+)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")

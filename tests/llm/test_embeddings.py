@@ -2,7 +2,6 @@
 
 import math
 from collections import Counter
-from itertools import combinations
 
 import numpy as np
 import pytest
@@ -18,11 +17,11 @@ def vectors(spark, rows):
 
 
 def all_pairs(rows):
-    units = {vec_id: np.divide(vector, math.hypot(*vector)) for vec_id, vector, _ in rows}
-    pairs = [(one[0], other[0]) for one, other in combinations(rows, 2) if one[2] == other[2]]
-    links = [(one, other) for one, other in pairs if units[one] @ units[other] >= 0.93]
-    n_links, groups = Counter(end for link in links for end in link), smallest_reachable(units, links)
-    return [(vec_id, n_links[vec_id], groups[vec_id], groups[vec_id] == vec_id) for vec_id in units]
+    ids, values, labels = map(np.array, zip(*rows))
+    units = values / np.linalg.norm(values, axis=1, keepdims=True)
+    links = ids[np.argwhere(np.tril((units @ units.T >= 0.93) & (labels[:, None] == labels), -1))].tolist()
+    n_links, groups = Counter(end for link in links for end in link), smallest_reachable(ids.tolist(), links)
+    return [(vec_id, n_links[vec_id], groups[vec_id], groups[vec_id] == vec_id) for vec_id in groups]
 
 
 @pytest.mark.parametrize("dimensions", [1, 3, 64, 2000])

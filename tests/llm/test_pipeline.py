@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from feedloom.llm.__main__ import main
 from feedloom.llm.identifiers import Scanner
 from feedloom.sources.files import read_table
 from feedloom.storage.folders import stage
+from feedloom.storage.workspace import OutputExistsError
 from tests.helpers import frame, query
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashing_columns, words_of
 
@@ -73,3 +75,11 @@ def test_odd_rows_pass_all_stages(spark, tiny_data_dir):
 
 def test_no_rows_pass_all_stages(spark, tiny_data_dir):
     assert not any(results(spark, frame(spark, DOCUMENTS, []), tiny_data_dir).values())
+
+
+def test_a_report_is_written_from_the_command_line_but_never_over_another(spark, tiny_data_dir, tmp_path):
+    arguments = ["repetition_report", tiny_data_dir, str(tmp_path / "report")]
+    main(arguments)
+    assert spark.read.parquet(arguments[-1]).count() == read_table(spark, tiny_data_dir, "documents").count()
+    with pytest.raises(OutputExistsError):
+        main(arguments)
