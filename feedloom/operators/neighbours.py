@@ -33,11 +33,7 @@ def exact_neighbours(queries: DataFrame, corpus: DataFrame, k: int = 10, block_r
     Queries that fit into one block are sent to the corpus, which is then scanned where it lies.
     More queries than that meet the corpus block by block in a shuffle.
     """
-    found = _exact_matches(materialize(_unit_vectors(queries)), _unit_vectors(corpus), k, block_rows)
-    matches = F.inline(F.arrays_zip("matches", "similarities")).alias("neighbour_id", "similarity")
-    position = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour_id"))
-    ranked = found.select("id", matches).select("id", position.alias("position"), "neighbour_id", "similarity")
-    return ranked.where(F.col("position") <= k)
+    return _ranked(_exact_matches(materialize(_unit_vectors(queries)), _unit_vectors(corpus), k, block_rows), k)
 
 
 def approximate_neighbours(
@@ -82,13 +78,13 @@ def approximate_neighbours(
     starved = materialize(points.join(served, "id", "anti"))
     if starved.isEmpty():
         return found
-    return found.join(starved, "id", "anti").unionByName(_best_others(_exact_matches(starved, corpus, k + 1), k))
+    return found.join(starved, "id", "anti").unionByName(_exact_others(starved, corpus, k))
 
 
 def _trials(queries: DataFrame, corpus: DataFrame, k: int, tolerance: float) -> list[Row]:
     """For each of a few queries, its ``vector`` and the ``cells`` of the other rows that would be good answers."""
     queries = materialize(queries)
-    best = _best_others(_exact_matches(queries, corpus, _GOOD_PER_ANSWER * k + 1), _GOOD_PER_ANSWER * k)
+    best = _exact_others(queries, corpus, _GOOD_PER_ANSWER * k)
     kth_best = F.min(F.when(F.col("position") <= k, F.col("similarity"))).over(Window.partitionBy("id"))
     good = best.withColumn("floor", kth_best - tolerance).where(F.col("similarity") >= F.col("floor"))
     homes = corpus.select(F.col("id").alias("neighbour_id"), "cell").join(F.broadcast(good), "neighbour_id")
@@ -116,6 +112,19 @@ def _shuffled_sample(points: DataFrame, n_rows: int, size: int, purpose: str) ->
     return points.where(lot < 2 * size / n_rows).orderBy(lot, "id").limit(size)
 
 
+def _exact_others(queries: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
+    return _ranked(_exact_matches(queries, corpus, k + 1), k, without_self=True)
+
+
+def _ranked(found: DataFrame, k: int, without_self: bool = False) -> DataFrame:
+    """Each query's best ``k`` from any number of lists of matches. Spark applies the limit before the shuffle too."""
+    pairs = found.select("id", F.inline(F.arrays_zip("matches", "similarities")).alias("neighbour_id", "similarity"))
+    if without_self:
+        pairs = pairs.where(F.col("id") != F.col("neighbour_id"))
+    position = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour_id"))
+    return pairs.select("id", position.alias("position"), "neighbour_id", "similarity").where(F.col("position") <= k)
+
+
 def _exact_matches(queries: DataFrame, corpus: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Each stored query's best ``k`` in every block of the whole corpus."""
     if not 0 < queries.count() <= block_rows:
