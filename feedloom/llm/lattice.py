@@ -2,7 +2,8 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import pairwise, starmap
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ END = 0
 
 _WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 _ZIPF_OFFSET = 2.7
+_WINDOW_BYTES = 2**18
 
 
 @dataclass(frozen=True)
@@ -66,10 +68,12 @@ class SubwordModel:
     def expected_uses(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
         """How often each node's piece is used in so many of each word, weighting segmentations by their probability."""
         lattice = _Lattice(self, words)
-        forward, backward = lattice.forward(), lattice.backward()
-        through = forward[lattice.starts] + lattice.weights + backward[lattice.ends]
-        uses = np.exp(through - forward[lattice.finals][lattice.words]) * counts[lattice.words]
-        return np.bincount(lattice.pieces, uses, len(self.log_probs))
+        forward, backward, uses = lattice.forward(), lattice.backward(), np.zeros(len(self.log_probs))
+        for edges in map(lattice.edges, lattice.windows):
+            through = forward[edges.starts] + edges.weights + backward[edges.ends]
+            shares = np.exp(through - forward[lattice.finals][edges.words])
+            uses += np.bincount(edges.pieces, shares * counts[edges.words], len(uses))
+        return uses
 
     def updated(self, uses: np.ndarray, prior_strength: float) -> "SubwordModel":
         """The same pieces with probabilities from their uses, plus ``prior_strength`` uses spread as in this model."""
@@ -78,55 +82,77 @@ class SubwordModel:
         return replace(self, log_probs=log_counts - np.log(uses.sum() + prior_strength))
 
 
+class _Edges(NamedTuple):
+    """Occurrences of pieces. Those in one of the ``layers`` start equally far into their words."""
+
+    words: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    pieces: np.ndarray
+    weights: np.ndarray
+    layers: list[slice]
+
+
 class _Lattice:
     """All occurrences of pieces in some words, as edges between byte boundaries.
 
-    Edges are sorted into ``layers`` by how far into its word each ends, so one step of the recursion
-    advances all words at once.
+    One step of a recursion takes a layer, and so advances all words at once. Edges are found for a window
+    of bytes at a time, so a word of any length needs little more memory than its own boundaries.
     """
 
     def __init__(self, model: SubwordModel, words: pa.Array):
         marked = pc.binary_join_element_wise("", words.cast(pa.string()), " ")
         lengths = pc.binary_length(marked).to_numpy().astype(np.int64)
-        word_ends, owners = np.cumsum(lengths), np.repeat(np.arange(len(words)), lengths)
-        data = np.frombuffer(marked.buffers()[2], np.uint8, lengths.sum())
-        starts, ends, pieces = _occurrences(model, data, word_ends[owners])
-        depths = ends - (word_ends - lengths)[owners[starts]]
-        order = np.argsort(depths, kind="stable")
-        self.words, self.pieces = owners[starts[order]], pieces[order]
+        self._model, self._word_ends, self._latest = model, np.cumsum(lengths), {}
+        self._data = np.frombuffer(marked.buffers()[2], np.uint8, lengths.sum())
         # A word has one more boundary than bytes, hence the shift by the word's number.
-        self.starts, self.ends = starts[order] + self.words, ends[order] + self.words
-        self.weights = model.log_probs[self.pieces]
-        self.finals = word_ends + np.arange(len(words))
-        self.initials = self.finals - lengths
-        self.n_boundaries = len(data) + len(words)
-        self.layers = np.cumsum(np.bincount(depths))
+        self.finals = self._word_ends + np.arange(len(words))
+        self._initials = self.finals - lengths
+        self.windows = range(0, len(self._data), _WINDOW_BYTES)
 
     def forward(self) -> np.ndarray:
         """The log probability of all paths from its word's beginning to each boundary."""
-        return self._sweep(self.initials, self.starts, self.ends, pairwise(self.layers))
+        reached = self._certain_at(self._initials)
+        for edges in map(self.edges, self.windows):
+            for layer in edges.layers:
+                np.logaddexp.at(reached, edges.ends[layer], reached[edges.starts[layer]] + edges.weights[layer])
+        return reached
 
     def backward(self) -> np.ndarray:
         """The log probability of all paths from each boundary to its word's end."""
-        return self._sweep(self.finals, self.ends, self.starts, map(sorted, pairwise(self.layers[::-1])))
-
-    def _sweep(self, origins: np.ndarray, sources: np.ndarray, targets: np.ndarray, layers) -> np.ndarray:
-        reached = np.full(self.n_boundaries, -np.inf)
-        reached[origins] = 0
-        for first, end in layers:
-            np.logaddexp.at(reached, targets[first:end], reached[sources[first:end]] + self.weights[first:end])
-        return reached
-
-
-def _occurrences(model: SubwordModel, data: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    """Start, end and node of every piece in the bytes, by walking the trie from all positions at once."""
-    starts = np.arange(len(data))
-    walks, found = np.stack([starts, starts, np.full_like(starts, END)]), [np.empty((3, 0), np.int64)]
-    while walks.size:
-        starts, ends, nodes = walks
-        wanted = 256 * nodes + data[ends]
-        branches = np.minimum(np.searchsorted(model.steps, wanted), len(model.steps) - 1)
-        walks = np.stack([starts, ends + 1, branches + 1])[:, model.steps[branches] == wanted]
-        found.append(walks[:, np.isfinite(model.log_probs[walks[2]])])
-        walks = walks[:, walks[1] < limits[walks[0]]]
-    return np.hstack(found)
+        ahead = self._certain_at(self.finals)
+        for edges in map(self.edges, reversed(self.windows)):
+            for layer in reversed(edges.layers):
+                np.logaddexp.at(ahead, edges.starts[layer], ahead[edges.ends[layer]] + edges.weights[layer])
+        return ahead
+
+    def edges(self, window: int) -> _Edges:
+        """The edges that start in one of the ``windows``."""
+        if window not in self._latest:
+            starts, ends, pieces, words = self._occurrences(window)
+            depths = starts + words - self._initials[words]
+            order = np.argsort(depths, kind="stable")
+            borders = [0, *(np.flatnonzero(np.diff(depths[order])) + 1).tolist(), len(order)]
+            columns = words, starts + words, ends + words, pieces, self._model.log_probs[pieces]
+            layers = list(starmap(slice, pairwise(borders)))
+            self._latest = {window: _Edges(*(column[order] for column in columns), layers)}
+        return self._latest[window]
+
+    def _certain_at(self, boundaries: np.ndarray) -> np.ndarray:
+        log_probs = np.full(len(self._data) + len(self.finals), -np.inf)
+        log_probs[boundaries] = 0
+        return log_probs
+
+    def _occurrences(self, window: int) -> np.ndarray:
+        """Start, end, node and word of every piece, by walking the trie from all of a window's bytes at once."""
+        steps, starts = self._model.steps, np.arange(window, min(window + _WINDOW_BYTES, len(self._data)))
+        words = np.searchsorted(self._word_ends, starts, side="right")
+        walks, found = np.stack([starts, starts, np.full_like(starts, END), words]), []
+        while walks.size:
+            starts, ends, nodes, words = walks
+            wanted = 256 * nodes + self._data[ends]
+            branches = np.minimum(np.searchsorted(steps, wanted), len(steps) - 1)
+            walks = np.stack([starts, ends + 1, branches + 1, words]).compress(steps[branches] == wanted, axis=1)
+            found.append(walks.compress(np.isfinite(self._model.log_probs[walks[2]]), axis=1))
+            walks = walks.compress(walks[1] < self._word_ends[walks[3]], axis=1)
+        return np.hstack(found)

@@ -75,9 +75,13 @@ def test_the_baseline_is_exact_however_many_words_travel(spark, common_words):
     np.testing.assert_allclose([(row.n_tokens, row.n_known, row.base_score) for row in rows], baseline(texts, training))
 
 
-def test_a_very_long_word_does_not_underflow():
-    expected = math.log(CHANCES[b" "]) + 100_000 * math.log(CHANCES[b"z"])
-    assert VOCABULARY.log_likelihoods(pa.array(["z" * 100_000])) == pytest.approx([expected])
+def test_a_very_long_word_counts_whole_and_does_not_underflow():
+    # Each letter is a piece or two bytes, and one of them straddles two windows.
+    words, letter = pa.array(["é" * 150_000, "a"]), CHANCES["é".encode()] + CHANCES[b"z"] ** 2
+    expected = [math.log(CHANCES[b" "]) + 150_000 * math.log(letter), *VOCABULARY.log_likelihoods(words[1:])]
+    assert VOCABULARY.log_likelihoods(words) == pytest.approx(expected, rel=1e-9)
+    as_pieces = 150_000 * CHANCES["é".encode()] / letter
+    assert VOCABULARY.expected_uses(words, np.ones(2)).max() == pytest.approx(as_pieces, rel=1e-4)
 
 
 def test_odd_ids_and_empty_tables(spark):
