@@ -24,6 +24,7 @@ from feedloom.storage.folders import stage
 
 THRESHOLD = 0.7
 STEM_LENGTHS = (3, 4, 5, 6, 7)
+MAX_CUE_LENGTH = 64
 
 _SENTENCE_BIAS = -4.0
 _MIN_SURPRISE = 7.0
@@ -38,7 +39,7 @@ _SCORES = "score double, toxic_sentences array<struct<start: bigint, end: bigint
 class ToxicityModel:
     """The weight of each cue, and the hazard that a document is toxic without one.
 
-    A cue is a lower-case word, or the beginning of one followed by ``*``.
+    A cue is a lower-case word of up to ``MAX_CUE_LENGTH`` characters, or the beginning of any word followed by ``*``.
     """
 
     cues: Mapping[str, float]
@@ -118,7 +119,8 @@ def _shortlist(examples: DataFrame, n_toxic: int, n_clean: int, max_cues: int) -
     counts = partial_counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     surprise = evidence(F.col("toxic"), n_toxic) + evidence(F.col("clean"), n_clean)
     enriched = F.col("toxic") / n_toxic >= _MIN_ENRICHMENT * F.col("clean") / n_clean
-    leaning = counts.where(enriched & (surprise >= _MIN_SURPRISE)).select("cue", surprise.alias("surprise"))
+    usable = enriched & (surprise >= _MIN_SURPRISE) & (F.length("cue") <= MAX_CUE_LENGTH)
+    leaning = counts.where(usable).select("cue", surprise.alias("surprise"))
     best = leaning.orderBy(F.desc("surprise"), "cue").take(max_cues)
     return pa.array([row.cue for row in best], pa.string()), np.array([row.surprise for row in best])
 
