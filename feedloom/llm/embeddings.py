@@ -99,12 +99,12 @@ def cosine_bounds(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...]) -
 
 
 def _describe(vectors: DataFrame, label: Column) -> DataFrame:
-    """Rows may link if their ``scope`` is equal, and are copies if their ``digest`` is. It is null if unusable."""
+    """Rows may link if their ``scope`` is equal. Copies share a 128-bit ``digest``; unusable rows have none."""
     vector = F.col("embedding")
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     usable = label.isNotNull() & finite & F.exists(vector, lambda value: value != 0)
     scope = F.concat_ws(" ", F.size(vector), label.cast("string"))
-    digest = F.when(usable, F.sha2(F.concat(vector.cast("string"), scope), 256))
+    digest = F.when(usable, F.concat_ws(" ", *[F.hex(F.xxhash64(F.lit(seed), scope, vector)) for seed in range(2)]))
     return vectors.select("vec_id", vector.alias("vector"), scope.alias("scope"), digest.alias("digest"))
 
 
