@@ -34,7 +34,7 @@ def test_a_second_conversion_replaces_the_tables(spark, workspace):
     for dump in (['<row Id="1" Old="x" />'], ['<row Id="2" />', '<row id="3" />']):
         lines = frame(spark, "file_name string, line string", [("PostLinks.xml", line) for line in dump])
         assert convert_dump(lines, workspace) == ["postlinks"]
-    assert_rows(spark.sql(f"SELECT * FROM {workspace.full_name('postlinks')}"), [(2,), (3,)])
+    assert_rows(spark.sql(f"SELECT * FROM {workspace.full_name('postlinks')}"), [(2, None), (None, 3)])
 
 
 def test_topics_are_published_once_there_is_something_to_learn(spark, inbox, workspace):
