@@ -37,7 +37,8 @@ class TopicModel:
     ) -> "TopicModel | None":
         """Learn from the ``terms`` of documents with a unique ``key``; None if there is no term at all.
 
-        Every iteration passes over the whole corpus, at any size. Every term counts, too: the commonest
+        At any size, each iteration learns from as many documents as the corpus has. Spark draws them with
+        replacement, so 20 iterations miss about two in a billion. Every term counts: the commonest
         ``named_terms`` have a slot each, and all others share a fixed number of slots by their hash.
         """
         laid_out = materialize(in_fixed_layout(documents.select(key, "terms"), key, rows_worth_a_task=400))
