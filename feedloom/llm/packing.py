@@ -18,6 +18,8 @@ MAX_LENGTH = 4096
 N_BUCKETS = 16
 TOKEN_BUDGET = 65_536
 
+_TOKENS_PER_FILE = 2**25
+
 
 def pack(
     docs: DataFrame,
@@ -33,7 +35,8 @@ def pack(
     Each gives a row with ``doc_id``, ``part``, ``n_tokens``, ``tokens`` (the ids as bytes of ``tokenizer.dtype``),
     its ``bucket`` and ``padded_length``, a gapless ``batch_id`` and its ``slot`` in that batch. Only a bucket's last
     batch can be short. Batches fill in ``order``, by default a repeatable shuffle, and ``progress`` from 0 to 1
-    says when a batch is due if the buckets are to be interleaved evenly.
+    says when a batch is due if the buckets are to be interleaved evenly. Partitions are merged to about 64 MB of
+    tokens, so that the result is not written as many small files.
 
     A null or empty text is the end mark alone. Null ids and repeated rows are packed like any other,
     other columns are ignored, and no rows give no rows.
@@ -50,7 +53,8 @@ def pack(
     queued = with_amount_before(bucketed)
     bucket = _bucket_table(histogram, limits, token_budget)[F.col("group")]
     number = F.floor(F.col("before") / bucket["batch_size"])
-    return queued.select(
+    n_files = sum(length * count for length, count in histogram.items()) // _TOKENS_PER_FILE
+    return queued.coalesce(max(n_files, docs.sparkSession.sparkContext.defaultParallelism)).select(
         "doc_id",
         "part",
         "n_tokens",
