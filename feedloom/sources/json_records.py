@@ -8,6 +8,7 @@ from feedloom.functions.arrays import let
 from feedloom.operators.frames import with_column_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_ANY_SIZE = dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1))
 
 # A string that breaks off takes the rest of the payload with it, closing bracket included.
 _STRING = r"""(?s)"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+(?:"|.*+)"""
@@ -18,9 +19,9 @@ _ONLY_TOKENS = r"""^[ \t\r\n]*+\{[ \t\r\n{}\[\]:,"0-9a-zE.+-]*+\z"""
 def json_object(payload: Column, schema: StructType) -> Column:
     """The payload's declared fields, or null unless it is exactly one valid JSON object.
 
-    A field of an unexpected type is null and leaves the others alone. The result is also null beyond the
-    limits of Spark's parser: a declared text of 20 million characters, or about a thousand levels or digits.
-    ``is_json_object`` tells most of those from broken payloads.
+    A field of an unexpected type is null and leaves the others alone. Texts and numbers may have any length,
+    and undeclared fields any depth. Two limits of Spark's parser cannot be lifted, and give null: a field name of
+    over 50,000 characters, and a thousand levels in or beside a declared field of an unexpected type.
     """
     # On its own from_json cannot tell a broken payload from an empty object, and it overlooks text after
     # the object. So the payload must be the one list element between two seals, which hold its own hash.
@@ -36,7 +37,7 @@ def json_object(payload: Column, schema: StructType) -> Column:
         # The parser carries on after a value of the wrong type, but also after some errors of syntax.
         return F.when(is_alone & (parsed["fault"].isNull() | is_json_object(payload)), record.dropFields("_seal"))
 
-    return let(F.from_json(sealed, envelope, _STRICT), unsealed)
+    return let(F.from_json(sealed, envelope, _STRICT | _ANY_SIZE), unsealed)
 
 
 def is_json_object(payload: Column) -> Column:

@@ -3,6 +3,9 @@
 import hashlib
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
 from feedloom.sources.json_records import is_json_object
 from feedloom.sources.news import flatten_news
 from feedloom.sources.tweets import flatten_tweets
@@ -32,6 +35,22 @@ def test_validity_does_not_depend_on_the_length_of_texts_and_numbers(spark):
     assert_maps(spark, is_json_object, dict.fromkeys(valid, True) | dict.fromkeys(NO_OBJECTS, False))
 
 
+@pytest.mark.parametrize(
+    "field",
+    [f'"geo": {"9" * 1_100}', f'"other": 0.{"9" * 1_100}', f'"other": {"[" * 1_100}{"]" * 1_100}'],
+    ids=["declared number", "undeclared number", "nesting"],
+)
+def test_long_numbers_and_deep_nesting_do_not_cost_a_tweet(spark, field):
+    flat = flatten_tweets(messages(spark, f'{{{field}, "id_str": "7", "text": "kept"}}'))
+    assert by_key(flat, "id_str", "text") == {"7": "kept"}
+
+
+def test_a_giant_article_arrives_whole(spark):
+    payload = F.concat(F.lit('{"content": "'), F.repeat("payload", 21_000_000), F.lit('"}'))
+    articles = flatten_news(messages(spark, "a").withColumn("payload", payload))
+    assert articles.select(F.length("content")).first()[0] == 21_000_000
+
+
 def test_a_field_of_another_type_leaves_the_rest_alone(spark):
     odd = {"retweet_count": "100+", "geo": {"type": "Point"}, "user": [1], "entities": {"urls": 5}}
     flat = flatten_tweets(messages(spark, json.dumps(odd | {"id_str": "7", "text": "kept"})))

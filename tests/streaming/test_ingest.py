@@ -72,13 +72,13 @@ def test_json_files_reach_bronze_and_unparsed_lines_are_set_aside(spark, workspa
     def dump():
         return ingest.dump_tweets(json_lines_stream(spark, str(tmp_path)), workspace, DRAIN, set_aside=True)
 
-    oversized = tweet("3", geo=10**1_100)
+    oversized = tweet("3", **{"n" * 60_000: 1})
     (tmp_path / "first.json").write_text("\n".join([*tweets(1, 1), '{"limit": 3}', " ", "cut {"]))
     dump()
     forget_last_commit(workspace.checkpoint("rejected_tweets"))
-    (tmp_path / "old.json").write_text("\n".join([tweet("2"), oversized]))
+    (tmp_path / "old.json").write_text("\n".join([tweet("2"), oversized, tweet("4", geo=10**1_100)]))
     os.utime(tmp_path / "old.json", (1e9, 1e9))
-    assert_rows(dump().select("id_str"), [("1",), ("1",), ("2",)])
+    assert_rows(dump().select("id_str"), [("1",), ("1",), ("2",), ("4",)])
     assert_rows(ingest.rejected_payloads(workspace).drop("message_id"), [("cut {", "broken"), (oversized, "oversized")])
 
 
