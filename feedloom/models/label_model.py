@@ -1,8 +1,9 @@
 """Learning how far to trust each labelling rule, from the rules' votes alone.
 
 The model is that of Dawid and Skene (1979): a row has a hidden class, and given the class each
-rule casts its vote independently. Rows with equal votes are interchangeable, so Spark reduces
-any table to the counts of its vote patterns, and expectation-maximisation runs on those.
+rule casts its vote independently; a rule and its fallback count as one. Rows with equal votes are
+interchangeable, so Spark reduces any table to the counts of its vote patterns, and
+expectation-maximisation runs on those.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.frames import collect_at_most
-from feedloom.operators.labelling import ABSTAIN, NEGATIVE, POSITIVE, VOTES, verdict
+from feedloom.operators.labelling import ABSTAIN, FALLBACKS, NEGATIVE, POSITIVE, VOTES, verdict
 
 MAX_PATTERNS = 3**12
 
@@ -31,17 +32,27 @@ class LabelModel:
 
     @classmethod
     def fit(
-        cls, voted: DataFrame, votes: Sequence[str] = VOTES, iterations: int = 200, copies: str | None = None
+        cls,
+        voted: DataFrame,
+        votes: Sequence[str] = VOTES,
+        iterations: int = 200,
+        copies: str | None = None,
+        fallbacks: Mapping[str, str] = FALLBACKS,
     ) -> "LabelModel":
         """Fit on a table of votes, for two classes that are equally likely beforehand.
 
-        A row stands for as many as its column ``copies`` says, if there is one.
+        A row stands for as many as its column ``copies`` says, if there is one. ``fallbacks`` maps a rule that
+        votes only where another abstains to that other. The two are fitted as one voter, because it is no
+        evidence of their accuracy that they never contradict each other.
         """
         counted = collect_at_most(voted.groupBy(*votes).agg(F.sum(copies or F.lit(1))), MAX_PATTERNS)
         if counted is None:
             raise ValueError(f"the rules produce more than {MAX_PATTERNS} vote patterns")
         table = np.array(sorted(counted), dtype=float).reshape(-1, len(votes) + 1)
-        log_odds = _estimate_log_odds(table[:, :-1], table[:, -1], iterations)
+        voters, voter_of_rule = np.unique([fallbacks.get(name, name) for name in votes], return_inverse=True)
+        # An abstention is the lowest vote, so the largest among a voter's rules is the one that was cast.
+        cast = [table[:, :-1][:, voter_of_rule == voter].max(axis=1) for voter in range(len(voters))]
+        log_odds = _estimate_log_odds(np.column_stack(cast), table[:, -1], iterations)[voter_of_rule]
         return cls(
             {
                 name: (min(negative, -MIN_WEIGHT), max(positive, MIN_WEIGHT))

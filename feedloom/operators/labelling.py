@@ -24,6 +24,9 @@ PHRASE_RULES = {
 
 VOTES = ("is_ai", "is_not_ai", *PHRASE_RULES)
 
+# Rules that vote only where another one abstains, each with that other rule.
+FALLBACKS = {"is_not_ai": "is_ai"}
+
 
 def with_keyword_label(rows: DataFrame, term_lists: DataFrame) -> DataFrame:
     """Add ``label``: 1 if the ``text`` matches the AI keyword list, else 0."""

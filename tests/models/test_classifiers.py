@@ -28,6 +28,17 @@ def test_the_label_model_learns_which_rules_to_trust(spark):
     assert model.transform(voted).where("slabel = truth").count() > (majority == truth[:, 0]).sum() + 200
 
 
+def test_splitting_a_rule_into_a_rule_and_its_fallback_wins_it_no_trust(spark):
+    lots = np.random.default_rng(6)
+    truth = lots.integers(2, size=(6_000, 1))
+    votes = np.where(lots.random((6_000, 4)) < [0.7, 0.85, 0.85, 0.85], truth, 1 - truth)
+    whole = frame(spark, "a int, b int, c int, d int", votes.tolist())
+    split = whole.selectExpr("if(a = 1, 1, -1) AS yes", "if(a = 0, 0, -1) AS no", "b", "c", "d")
+    weights = LabelModel.fit(split, split.columns, fallbacks={"no": "yes"}).weights
+    assert (weights["no"][0], weights["yes"][1]) == pytest.approx(LabelModel.fit(whole, whole.columns).weights["a"])
+    assert weights["yes"][1] == pytest.approx(np.log(0.7 / 0.3), abs=0.15)
+
+
 def test_without_evidence_votes_still_point_their_own_way(spark):
     voted = frame(spark, "a int, b int", [(1, -1), (-1, 0), (-1, -1)])
     labelled = LabelModel.fit(voted.limit(0), ["a", "b"]).transform(voted)
