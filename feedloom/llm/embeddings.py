@@ -28,6 +28,7 @@ _TILE = ("scope", "low_block", "high_block")
 _QUANTISED = "node bigint, scope string, codes array<tinyint>, scale double, error double"
 _TILES_PER_TASK = 4
 _ROUNDING_MARGIN = 1e-9
+_SINGLE_PRECISION_MARGIN = 1e-6
 _PAIRS_AT_ONCE = _VALUES_AT_ONCE = 2**18
 
 
@@ -91,11 +92,23 @@ def quantise(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def cosine_bounds(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...]) -> np.ndarray:
     """For two sets of quantised vectors, a matrix that none of their cosines exceeds."""
     (left_codes, left_scale, left_error), (right_codes, right_scale, right_error) = left, right
-    # BLAS has no integer product, but floating point adds up integers exactly while they fit its mantissa.
-    exact = np.float32 if left_codes.shape[1] * 127**2 < 2**24 else np.float64
-    products = left_codes.astype(exact) @ right_codes.astype(exact).T
     slack = np.outer(1 + left_error, 1 + right_error) - (1 - _ROUNDING_MARGIN)
-    return products * np.outer(left_scale, right_scale) + slack
+    return _code_products(left_codes, right_codes) * np.outer(left_scale, right_scale) + slack
+
+
+def row_bounds(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...]) -> np.ndarray:
+    """For each row of ``cosine_bounds``, a number that none of its entries exceeds, without building that matrix."""
+    (left_codes, left_scale, left_error), (right_codes, right_scale, right_error) = left, right
+    products = _code_products(left_codes, right_codes)
+    products *= right_scale.astype(products.dtype)
+    slack = (1 + left_error) * (1 + right_error.max()) - (1 - _SINGLE_PRECISION_MARGIN)
+    return products.max(axis=1) * left_scale + slack
+
+
+def _code_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    # BLAS has no integer product, but floating point adds up integers exactly while they fit its mantissa.
+    exact = np.float32 if left.shape[1] * 127**2 < 2**24 else np.float64
+    return left.astype(exact) @ right.astype(exact).T
 
 
 def _describe(vectors: DataFrame, label: Column) -> DataFrame:
@@ -143,15 +156,22 @@ def _candidates(
     tile: pa.Table, quantised: tuple[np.ndarray, ...], threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The row numbers of the pairs whose bound reaches the threshold: each pair once, a small square at a time."""
+
+    def pick(rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        return tuple(part[rows] for part in quantised)
+
     low, high = (np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in ("low_block", "high_block"))
     is_diagonal, step = np.array_equal(low, high), math.isqrt(_PAIRS_AT_ONCE)
     for top in range(0, len(low), step):
         for first in range(0, top + 1 if is_diagonal else len(high), step):
-            sides = low[top : top + step], high[first : first + step]
-            possible = cosine_bounds(*(tuple(part[rows] for part in quantised) for rows in sides)) >= threshold
-            left, right = np.nonzero(np.tril(possible, -1) if is_diagonal and first == top else possible)
+            rows, columns = low[top : top + step], high[first : first + step]
+            rows = rows[row_bounds(pick(rows), pick(columns)) >= threshold]
+            if not len(rows):
+                continue
+            possible = cosine_bounds(pick(rows), pick(columns)) >= threshold
+            left, right = np.nonzero(possible & (rows[:, None] > columns) if is_diagonal else possible)
             if len(left):
-                yield sides[0][left], sides[1][right]
+                yield rows[left], columns[right]
 
 
 def _screen_tile(tile: pa.Table, threshold: float) -> pa.Table:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from feedloom.llm import queries
-from feedloom.llm.embeddings import cosine_bounds, quantise, similar_vector_groups
+from feedloom.llm.embeddings import cosine_bounds, quantise, row_bounds, similar_vector_groups
 from tests.helpers import assert_rows, frame, query
 from tests.llm.corpora import smallest_reachable, with_clashing_columns
 
@@ -33,6 +33,15 @@ def test_the_bound_holds_for_every_pair_and_stays_close(dimensions):
     assert quantise(values)[0].dtype == np.int8 and excess.min() >= 0 and excess[:100, :100].max() < 0.03
 
 
+@pytest.mark.parametrize("dimensions", [1, 3, 64, 2000])
+@pytest.mark.parametrize("n_columns", [1, 100])
+def test_a_row_bound_covers_all_pairs_of_its_row_and_stays_close(dimensions, n_columns):
+    chance = np.random.default_rng(3)
+    left, right = (quantise(chance.normal(size=(n_rows, dimensions))) for n_rows in (300, n_columns))
+    excess = row_bounds(left, right) - cosine_bounds(left, right).max(axis=1)
+    assert excess.min() >= 0 and excess.max() < 0.01
+
+
 @pytest.mark.parametrize("tile_rows", [64, 1024, 4096])
 def test_links_and_groups_equal_those_of_all_pairs(spark, tile_rows):
     chance = np.random.default_rng(2)
