@@ -51,9 +51,13 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row, with all its columns, of each group that ``near_duplicate_groups`` finds."""
+    """Exactly one row, with all its columns, of each group that ``near_duplicate_groups`` finds.
+
+    Of rows that tie on id and text, the one stays whose other columns, written as JSON, sort first.
+    """
     kept = _judge(docs, shingle_words, max_distance).where("kept").select("key").distinct()
-    return unpack_row(docs.select(document_key(), whole_row()).dropDuplicates(["key"]).join(kept, "key"))
+    first = F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row")
+    return unpack_row(docs.select(document_key(), whole_row()).groupBy("key").agg(first).join(kept, "key"))
 
 
 def covering_masks(max_distance: int, fixed: int = 0) -> list[int]:

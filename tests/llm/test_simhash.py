@@ -72,6 +72,13 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_rows(near_duplicate_groups(docs).select("doc_id", "component_id"), expected)
 
 
+def test_rows_that_tie_on_id_and_text_give_the_same_survivor_in_any_order(spark):
+    rows = [(1, "same text", source, {"from": source}) for source in ("web", "books", "news")]
+    for ordered in (rows, rows[::-1]):
+        docs = frame(spark, "doc_id bigint, text string, source string, notes map<string, string>", ordered)
+        assert_rows(drop_near_duplicates(docs).select("doc_id", "source"), [(1, "books")])
+
+
 def test_texts_pass_through_one_shuffle_only(spark, tiny_data_dir):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = physical_plan(drop_near_duplicates(read_table(spark, tiny_data_dir, "documents")))
