@@ -20,9 +20,14 @@ def shuffled_order(spark: SparkSession, *identity: Column | str) -> list[Column]
 
 
 def stored_order() -> list[Column]:
-    """``block`` and ``rank`` for the order in which one folder holds its rows: by file name, then place in the file."""
-    file, start = F.input_file_name().alias("file"), F.input_file_block_start().alias("start")
-    block = F.struct(file, start, F.spark_partition_id().alias("task"))
+    """``block`` and ``rank`` for the order in which one folder holds its rows: by file, then place in the file.
+
+    Files go by their part number and then by name, since by name alone ``part-100000`` precedes ``part-99999``.
+    """
+    file, start = F.input_file_name(), F.input_file_block_start().alias("start")
+    name = F.substring_index(file, "/", -1)
+    part = F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("bigint")
+    block = F.struct(F.zeroifnull(part).alias("part"), file.alias("file"), start, F.spark_partition_id().alias("task"))
     return [block.alias("block"), F.monotonically_increasing_id().alias("rank")]
 
 

@@ -4,6 +4,8 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -85,6 +87,14 @@ def test_batches_can_follow_the_stored_order(spark, tokenizer):
     assert [row.doc_id for row in rows] == list(range(100))
 
 
+def test_the_stored_order_holds_when_file_numbers_outgrow_five_digits(spark, tokenizer, tmp_path):
+    numbers = [2, 10_001, 99_999, 100_000, 1_000_000]
+    for number in numbers:
+        pq.write_table(pa.table({"doc_id": [number], "text": ["a b c"]}), tmp_path / f"part-{number:05}-c000.parquet")
+    rows = pack(spark.read.parquet(str(tmp_path)), tokenizer, order=stored_order()).orderBy("slot").collect()
+    assert [row.doc_id for row in rows] == numbers
+
+
 def test_long_texts_are_tokenised_as_if_in_one_piece(tokenizer):
     text = prose(1, 40_000).replace(". ", ".  \n\n ")
     whole = tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={})
