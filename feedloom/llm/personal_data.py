@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from feedloom.llm.columns import document_key, unpack_row, whole_row
-from feedloom.llm.identifiers import KINDS, Scanner, without_overlap
+from feedloom.llm.identifiers import KINDS, Scanner, Span, without_overlap
 from feedloom.llm.words import text_function
 from feedloom.operators.joins import hot_key_salts, salted_join
 from feedloom.storage.folders import stage
@@ -79,13 +79,14 @@ def find_personal_data(
 def redact(found: DataFrame) -> DataFrame:
     """Replace the ``spans`` in each ``text`` by their kind, as in ``[EMAIL]``. Overlapping spans give one mark.
 
-    Texts without spans, null ones included, stay exactly as they are and never reach Python.
+    A mark can lay bare an identifier that had run into its neighbour, such as a card number before an IP address.
+    These are masked as well. Texts without spans, null ones included, stay exactly as they are and never reach Python.
     """
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), spans.to_pylist())
-        return pa.array([text and _mask(text, own) for text, own in rows], texts.type)
+        scanner, rows = Scanner(), zip(texts.to_pylist(), spans.to_pylist())
+        return pa.array([text and _mask_until_clean(text, own, scanner) for text, own in rows], texts.type)
 
     affected = F.when(F.size("spans") > 0, F.col("text"))
     return found.withColumn("text", F.coalesce(masked(affected, "spans"), "text"))
@@ -150,9 +151,17 @@ def _scan(texts: pa.Array) -> pa.Array:
     return pa.array([scanner.mentions(text.as_py()) if sign else [] for text, sign in zip(texts, signs)], _MENTIONS)
 
 
-def _mask(text: str, spans: list[dict]) -> str:
+def _mask_until_clean(text: str, found: list[dict], scanner: Scanner) -> str:
+    spans = [(span["kind"], span["start"], span["end"]) for span in found]
+    while spans:
+        text = _mask(text, spans)
+        spans = scanner.checked_spans(text)
+    return text
+
+
+def _mask(text: str, spans: list[Span]) -> str:
     parts, done = [], 0
-    for kind, start, end in without_overlap((span["kind"], span["start"], span["end"]) for span in spans):
+    for kind, start, end in without_overlap(spans):
         parts += [text[done:start], f"[{kind.upper()}]"]
         done = end
     return "".join([*parts, text[done:]])

@@ -116,3 +116,9 @@ def test_the_report_lists_every_checked_span(spark, data_dir, sample_texts):
         for kind in ("email", "ip", "card", "phone"):
             assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in spans)
         assert set(spans) <= set(row.spans.split(","))
+
+
+def test_a_card_number_that_ran_into_another_identifier_is_masked_too(spark):
+    texts = ["paid 4111 1111 1111 1111 192.0.2.7 today", "4111111111111111 7up@example.org"]
+    masked = redact(find_personal_data(corpus(spark, texts)))
+    assert by_key(masked, "doc_id", "text") == {0: "paid [CARD] [IP] today", 1: "[CARD] [EMAIL]"}
