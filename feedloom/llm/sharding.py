@@ -21,6 +21,8 @@ N_SHARDS = 24
 MAX_SHARDS = 1024
 RECORD_OVERHEAD_BYTES = 8
 
+# Where ids are null or repeated, 32 bits are too few to tell the texts apart.
+_IDENTITY = ("doc_id", "size", "text_crc32", "text_hash")
 _MAX_LOTS = 2**18
 _MAX_LOT_BITS = 8
 _GAIN_BITS = 2
@@ -29,7 +31,7 @@ _GAIN_BITS = 2
 def assign_shards(
     docs: DataFrame, n_shards: int = N_SHARDS, links: DataFrame | None = None, slack: float = 0.02, rounds: int = 10
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, ``size``, ``text_crc32``, ``shard`` and a ``slot`` in it, gapless from 0.
+    """One row per input row: ``doc_id``, ``size``, ``text_crc32``, ``text_hash``, ``shard`` and a gapless ``slot``.
 
     ``links`` pairs a ``doc_id`` with a ``linked_id``; by default, equal texts are linked. A document's size is its
     text's UTF-8 bytes plus ``RECORD_OVERHEAD_BYTES``. Shards end up within about a document of their mean size if
@@ -42,7 +44,7 @@ def assign_shards(
     """
     if not 1 <= n_shards <= MAX_SHARDS:
         raise ValueError(f"quotas are kept for each pair of shards, so there can be 1 to {MAX_SHARDS} of them")
-    items = stage(_measured(docs).select("doc_id", "size", "text_crc32", F.sha2("text", 256).alias("content")))
+    items = stage(_measured(docs).select(*_IDENTITY, F.sha2("text", 256).alias("content")))
     edges = stage(_both_ways(_equal_text_links(items) if links is None else links))
     total = items.agg(F.zeroifnull(F.sum("size"))).first()[0]
     nodes = stage(_early_nodes(items, edges, bulky=slack * total / n_shards))
@@ -58,7 +60,7 @@ def assign_shards(
 
 def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
     """Write ``doc_id``, ``text`` and ``slot`` to a new Parquet folder per shard, whose files are in slot order."""
-    key = F.struct("doc_id", "size", "text_crc32").alias("key")
+    key = F.struct(*_IDENTITY).alias("key")
     texts = _measured(docs).select(key, "text").dropDuplicates(["key"])
     placed = assignment.select(key, "doc_id", "shard", "slot").join(texts, "key").drop("key")
     placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
@@ -96,7 +98,8 @@ def grant_moves(
 def _measured(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     size = F.octet_length(text).cast("bigint") + RECORD_OVERHEAD_BYTES
-    return docs.select("doc_id", text.alias("text"), size.alias("size"), F.crc32(text).alias("text_crc32"))
+    digests = F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash")
+    return docs.select("doc_id", text.alias("text"), size.alias("size"), *digests)
 
 
 def _equal_text_links(items: DataFrame) -> DataFrame:
@@ -190,6 +193,6 @@ def _moved(placed: DataFrame, wishes: DataFrame, granted: Sequence[Sequence[int]
 
 
 def _with_slots(rows: DataFrame) -> DataFrame:
-    order = shuffled_order(rows.sparkSession, "text_crc32", "doc_id")
+    order = shuffled_order(rows.sparkSession, "text_hash", "doc_id")
     queued = with_amount_before(rows.select("*", F.col("shard").alias("group"), F.lit(1).alias("amount"), *order))
     return queued.select(*rows.columns, F.col("before").alias("slot"))

@@ -63,11 +63,19 @@ def test_odd_rows_are_placed_and_written_once_each(spark, tmp_path):
     rows = [(None, "a"), (None, "a"), (1, "a"), (1, "a"), (1, "é"), (2, "a"), (3, None), (4, ""), (5, "w" * 2_000_000)]
     docs = with_clashing_columns(with_ids(spark, rows))
     placed, data = assign_shards(docs, 3), [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    assert_rows(placed.drop("shard", "slot"), [(key, len(own) + 8, zlib.crc32(own)) for key, own in data])
+    measures = [(key, len(own) + 8, zlib.crc32(own)) for key, own in data]
+    assert_rows(placed.select("doc_id", "size", "text_crc32"), measures)
     assert loads(placed.collect())
     write_shards(docs, placed, str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards")).selectExpr("doc_id", "crc32(text)", "shard", "slot")
-    assert_rows(written, placed.drop("size").collect())
+    assert_rows(written, placed.drop("size", "text_hash").collect())
+
+
+def test_nameless_texts_with_the_same_size_and_checksum_are_both_written(spark, tmp_path):
+    assert zlib.crc32(b"plumless") == zlib.crc32(b"buckeroo")
+    docs = with_ids(spark, [(None, "plumless"), (None, "buckeroo")])
+    write_shards(docs, assign_shards(docs, 2), str(tmp_path / "shards"))
+    assert_rows(spark.read.parquet(str(tmp_path / "shards")).select("doc_id", "text"), docs.collect())
 
 
 def test_no_rows_give_no_shards(spark):
