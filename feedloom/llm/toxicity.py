@@ -59,6 +59,7 @@ class ToxicityModel:
         The examples are a repeatable sample of at most ``max_examples`` labelled ids. Spark counts all their
         cues and shortlists the ``max_cues`` that lean most clearly to toxic documents. The weights are then
         fitted on as many whole examples as hold ``max_cue_mentions`` mentions of those, which bounds memory.
+        An example with over a tenth of these mentions to itself counts for the shortlist, but not for the weights.
 
         Null ids and labels are ignored. Equal texts count once, as toxic if any label says so.
         Without examples of both kinds the model has no cues and scores everything 0.
