@@ -13,8 +13,9 @@ import tiktoken
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 BYTE_PAIR_FILE = "byte_bpe_50k.tiktoken"
 
-# How byte-level BPE vocabularies of the GPT-2 kind split a text before merging.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How byte-level BPE vocabularies of the GPT-2 kind split a text before merging. The group keeps
+# the common cases apart from the look-ahead, so that they are matched without backtracking.
+SPLIT_PATTERN = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 
 _CHARS_AT_ONCE = 2**16
 _UP_TO_LAST_WORD_END = re.compile(r".*\S(?=[ \n])", re.DOTALL)

@@ -10,11 +10,12 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from feedloom.llm import queries
 from feedloom.llm.ordering import stored_order
 from feedloom.llm.packing import TOKEN_BUDGET, collate, optimal_buckets, pack
-from feedloom.llm.tokenizers import SPLIT_PATTERN
+from feedloom.llm.tokenizers import SPLIT_PATTERN, vocabulary_file
 from feedloom.storage.folders import stage
 from tests.helpers import assert_rows
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, with_clashing_columns, with_ids
@@ -95,6 +96,13 @@ def test_the_stored_order_holds_when_file_numbers_outgrow_five_digits(spark, tok
     assert [row.doc_id for row in rows] == numbers
 
 
+def test_token_ids_equal_those_of_another_implementation(tokenizer):
+    other, encode = Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json")), tokenizer.encoder()
+    other.encode_special_tokens = True
+    for text in filter(None, [*TEXTS, "I'll say it's 3.14,  they've\t\n\n 'read' 中文 ...  "]):
+        assert encode(text)[:-1].tolist() == other.encode(text, add_special_tokens=False).ids
+
+
 def test_long_texts_are_tokenised_as_if_in_one_piece(tokenizer):
     text = prose(1, 40_000).replace(". ", ".  \n\n ")
     whole = tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={})
