@@ -2,7 +2,7 @@
 
 A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Ids may be null or repeated,
 and other columns may have any name. An operator that adds columns keeps the others, except that
-an added column replaces one of the same name.
+an added column replaces one of the same name. Bytes of a text that are not valid UTF-8 are read as U+FFFD.
 """
 
 import sys

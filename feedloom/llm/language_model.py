@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.lattice import END, SubwordModel
-from feedloom.llm.words import Words, grouped, records, slices, text_function
+from feedloom.llm.words import Words, grouped, records, slices, text_function, valid_text
 from feedloom.operators.joins import salted_join
 from feedloom.storage.folders import stage
 
@@ -49,7 +49,7 @@ class LanguageModel:
         own scores as a prior worth ``prior_strength`` pieces. With no passes, or no rows, these stay unchanged.
         A null or empty text is an end token alone, and repeated rows count again.
         """
-        partial_counts = docs.select("text").mapInArrow(_count_words, "word string, count bigint")
+        partial_counts = docs.select(valid_text()).mapInArrow(_count_words, "word string, count bigint")
         word_counts = stage(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
         n_words, n_distinct = word_counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
         n_texts, subwords = docs.count(), vocabulary

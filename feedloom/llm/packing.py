@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.arrays import constant
 from feedloom.llm.ordering import shuffled_order, with_amount_before
 from feedloom.llm.tokenizers import BytePairTokenizer
-from feedloom.llm.words import slices
+from feedloom.llm.words import slices, valid_text
 from feedloom.storage.folders import stage
 
 MAX_LENGTH = 4096
@@ -43,7 +43,7 @@ def pack(
     """
     if not 1 <= max_length <= token_budget or n_buckets < 1:
         raise ValueError("packing needs a bucket, and a maximum length between 1 and the token budget")
-    texts = docs.select("doc_id", *(order or shuffled_order(docs.sparkSession, "doc_id", "text")), "text")
+    texts = docs.select("doc_id", *(order or shuffled_order(docs.sparkSession, "doc_id", "text")), valid_text())
     schema = f"{texts.drop('text').schema.toDDL()}, part int, n_tokens int, tokens binary"
     sequences = stage(texts.mapInArrow(partial(_sequences, tokenizer=tokenizer, max_length=max_length), schema))
     histogram = dict(sequences.groupBy("n_tokens").count().collect())

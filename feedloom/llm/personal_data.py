@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from feedloom.llm.columns import document_key, unpack_row, whole_row
 from feedloom.llm.identifiers import KINDS, Scanner, Span, without_overlap
-from feedloom.llm.words import text_function
+from feedloom.llm.words import text_function, valid_text
 from feedloom.operators.joins import hot_key_salts, salted_join
 from feedloom.storage.folders import stage
 
@@ -88,7 +88,7 @@ def redact(found: DataFrame) -> DataFrame:
         scanner, rows = Scanner(), zip(texts.to_pylist(), spans.to_pylist())
         return pa.array([text and _mask_until_clean(text, own, scanner) for text, own in rows], texts.type)
 
-    affected = F.when(F.size("spans") > 0, F.col("text"))
+    affected = F.when(F.size("spans") > 0, valid_text())
     return found.withColumn("text", F.coalesce(masked(affected, "spans"), "text"))
 
 

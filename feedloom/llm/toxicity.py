@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm.columns import with_fields
-from feedloom.llm.words import WHITE_SPACE, Words, grouped, is_among, records, slices, text_function
+from feedloom.llm.words import WHITE_SPACE, Words, grouped, is_among, records, slices, text_function, valid_text
 from feedloom.operators.frames import small_table
 from feedloom.storage.folders import stage
 
@@ -105,7 +105,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     usable = known.join(docs.select("doc_id"), "doc_id", "semi").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    labelled = docs.select("doc_id", valid_text()).join(F.broadcast(drawn), "doc_id")
     return stage(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
 
 

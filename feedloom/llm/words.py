@@ -14,6 +14,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 2**21
 
 
+def valid_text(text: Column | str = "text") -> Column:
+    """The column ``text`` for a kernel. Spark lets invalid UTF-8 pass, but Python and Arrow stop at it."""
+    return F.make_valid_utf8(text).alias("text")
+
+
 def word_count(text: Column) -> Column:
     """How many runs of characters other than ASCII white space a text has; 0 for null."""
     return F.zeroifnull(F.regexp_count(text, F.lit(WORD))).cast("bigint")
@@ -34,7 +39,7 @@ def text_function(kernel: Callable[[pa.Array], pa.Array], result_type: str) -> C
     def by_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(texts[run]) for run in slices(texts)])
 
-    return by_slices
+    return lambda text: by_slices(valid_text(text))
 
 
 def records(**fields: np.ndarray | pa.Array) -> pa.StructArray:
