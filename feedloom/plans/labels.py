@@ -93,9 +93,10 @@ WITH ballots AS (
            [v FOR v IN {_ALL_VOTES} IF v >= 0] AS given FROM ({VOTES_SQL})
 )
 SELECT function_name, coalesce(list(DISTINCT vote ORDER BY vote) FILTER (vote >= 0), []) AS polarity,
-       avg((vote >= 0)::INT) AS coverage, avg((vote >= 0 AND len(given) > 1)::INT) AS "overlaps",
-       avg((vote >= 0 AND list_contains(given, 1 - vote))::INT) AS conflicts
-FROM ballots GROUP BY ALL"""
+       coalesce(avg((vote >= 0)::INT), 0) AS coverage,
+       coalesce(avg((vote >= 0 AND len(given) > 1)::INT), 0) AS "overlaps",
+       coalesce(avg((vote >= 0 AND list_contains(given, 1 - vote))::INT), 0) AS conflicts
+FROM unnest({list(VOTES)}) rules(function_name) LEFT JOIN ballots USING (function_name) GROUP BY ALL"""
 
 
 def label_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,13 +139,14 @@ WITH judged AS (FROM ({GOLD_LABELS_SQL}) JOIN ({KEYWORD_LABELS_SQL}) USING (row_
            coalesce(100 * avg((gold = label)::INT) FILTER (gold = class), 0) AS recall,
            coalesce(2 * "precision" * recall / nullif("precision" + recall, 0), 0) AS f1,
            count(*) FILTER (gold = class) AS support
-    FROM (SELECT *, unnest([0, 1]) AS class FROM judged) GROUP BY class
+    FROM unnest([0, 1]) both_classes(class) LEFT JOIN judged ON class IN (gold, label) GROUP BY class
 )
 FROM classes
-UNION ALL SELECT 'micro', 100 * avg((gold = label)::INT) AS accuracy, accuracy, accuracy, count(*) FROM judged
+UNION ALL SELECT 'micro', coalesce(100 * avg((gold = label)::INT), 0) AS hits, hits, hits, count(*) FROM judged
 UNION ALL SELECT 'macro', avg("precision"), avg(recall), avg(f1), sum(support)::BIGINT FROM classes
-UNION ALL SELECT 'weighted', weighted_avg("precision", support), weighted_avg(recall, support),
-                 weighted_avg(f1, support), sum(support)::BIGINT FROM classes"""
+UNION ALL SELECT 'weighted', coalesce(weighted_avg("precision", nullif(support, 0)), 0),
+                 coalesce(weighted_avg(recall, nullif(support, 0)), 0),
+                 coalesce(weighted_avg(f1, nullif(support, 0)), 0), sum(support)::BIGINT FROM classes"""
 
 
 def keyword_source_grid(spark: SparkSession, data_dir: str) -> DataFrame:
