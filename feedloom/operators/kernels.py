@@ -1,7 +1,8 @@
 """The NumPy steps of the vector operators. Each works on one bounded block of rows."""
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _SCORES_AT_ONCE = 2**18
 _ROW_BITS, _SCORE_BITS = 22, 40
 _RUN_LENGTH = 16
+_BLOCKS_PER_MERGE = 4
 _BELOW_ANY_COSINE = -1.5
+_PACKED_BYTES, _PACKED_SCALE = 5, 2**39 - 1
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -28,6 +31,26 @@ def lists(values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, values.ravel())
 
 
+def pack(vectors: pa.Array) -> pa.Array:
+    """The directions of vectors as bytes, 40 bits to a number. A cosine moves by under 2e-12 * sqrt(dimensions)."""
+    values = matrix(vectors)
+    steps = np.rint(values / np.linalg.norm(values, axis=1, keepdims=True) * _PACKED_SCALE).astype("<i8")
+    packed = steps.view(np.uint8).reshape(-1, 8)[:, :_PACKED_BYTES].copy()
+    row_type = pa.binary(values.shape[1] * _PACKED_BYTES)
+    return pa.Array.from_buffers(row_type, len(values), [None, pa.py_buffer(packed)]).cast(pa.binary())
+
+
+def unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of unit vectors, be they lists or made by ``pack``, one per row."""
+    if pa.types.is_nested(vectors.type):
+        return matrix(vectors)
+    # Each number is read with the bytes before it, which the shift drops while it keeps the sign.
+    spare = 8 - _PACKED_BYTES
+    packed = b"".join([bytes(spare), *vectors.to_numpy(zero_copy_only=False)])
+    steps = np.ndarray(len(packed) // _PACKED_BYTES, "<i8", packed, strides=_PACKED_BYTES) >> 8 * spare
+    return (steps / _PACKED_SCALE).reshape(len(vectors), -1)
+
+
 def mean_word_vectors(texts: pa.Array, lexicon: pa.Table, dimensions: int) -> pa.StructArray:
     """For each list of words, the ``n_known`` that are a ``word`` of the lexicon and the mean of their ``vector``."""
     places = pc.index_in(pc.list_flatten(texts), lexicon["word"])
@@ -46,9 +69,9 @@ def best_matches(queries: pa.Table, corpus: pa.Table, k: int) -> pa.Table:
     in the ``k`` runs of corpus rows with the best maximum, so only those runs are ranked in full.
     """
     corpus = corpus.sort_by([("id", "descending")])
-    offered, n_runs = matrix(corpus["vector"]), -(-corpus.num_rows // _RUN_LENGTH)
+    offered, n_runs = unit_matrix(corpus["vector"]), -(-corpus.num_rows // _RUN_LENGTH)
     rows, similarities = [], []
-    for block in _blocks(matrix(queries["vector"]), len(offered)):
+    for block in _blocks(unit_matrix(queries["vector"]), len(offered)):
         scores, own = np.empty((n_runs * _RUN_LENGTH, len(block))), np.arange(len(block))[:, None]
         np.matmul(offered, block.T, out=scores[: len(offered)])
         scores[len(offered) :] = _BELOW_ANY_COSINE
@@ -60,6 +83,34 @@ def best_matches(queries: pa.Table, corpus: pa.Table, k: int) -> pa.Table:
     return pa.table({"id": queries["id"], "matches": lists(matches), "similarities": lists(np.vstack(similarities))})
 
 
+def probed_matches(
+    batches: Iterable[pa.RecordBatch], codebooks: Sequence[np.ndarray], probes: int, k: int, max_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """Each query's ``id`` with the ``matches`` and ``similarities`` of the best ``k`` others in its cells, best first.
+
+    The rows hold an ``id`` and a unit ``vector`` and are sorted by ``cell`` and ``id``. The queries come first, with
+    the ``cell`` -1 and a ``home`` that is always probed. Only they are kept; the corpus streams past them.
+    """
+    pieces = _cell_pieces(batches, max_rows)
+    cell, queries = next(pieces, (0, None))
+    if cell >= 0:
+        return
+    ids, (wanted, visits) = queries["id"].to_numpy(), _planned_visits(queries, codebooks, probes)
+    matches, similarities = np.zeros((len(ids), k), np.int64), np.full((len(ids), k), _BELOW_ANY_COSINE)
+    for cell, piece in pieces:
+        asking = visits[slice(*visits.searchsorted([cell * len(ids), (cell + 1) * len(ids)]))] % len(ids)
+        if not len(asking):
+            continue
+        offered, offered_ids = unit_matrix(piece["vector"]), piece["id"].to_numpy()
+        for block, rows, cosines in _contenders(wanted, asking, offered, similarities[:, 0], k + 1):
+            cosines[offered_ids[rows] == ids[block, None]] = _BELOW_ANY_COSINE
+            found, cosines = np.hstack([matches[block], offered_ids[rows]]), np.hstack([similarities[block], cosines])
+            best = np.arange(len(block))[:, None], cosines.argsort(kind="stable")[:, -k:]
+            matches[block], similarities[block] = found[best], cosines[best]
+    found = pa.table({"id": ids, "matches": lists(matches[:, ::-1]), "similarities": lists(similarities[:, ::-1])})
+    yield from found.to_batches(max_rows)
+
+
 def train_codebooks(sample: np.ndarray, n_centres: int, n_levels: int, passes: int = 10) -> list[np.ndarray]:
     """K-means centres for a shuffled sample, then for what they leave unexplained, and so on."""
     codebooks = []
@@ -92,6 +143,19 @@ def nearest_cells(vectors: np.ndarray, codebooks: Sequence[np.ndarray], count: i
     return np.vstack(found)
 
 
+def home_and_nearest(vectors: np.ndarray, codebooks: Sequence[np.ndarray], beam: int, count: int) -> np.ndarray:
+    """Like ``nearest_cells``, but the first cell is the best of a search of width ``beam``, whatever the ``count``."""
+    return _led_by(nearest_cells(vectors, codebooks, beam)[:, :1], nearest_cells(vectors, codebooks, count))
+
+
+def detours(vectors: np.ndarray, codebooks: Sequence[np.ndarray], cells: np.ndarray) -> np.ndarray:
+    """How much farther than its first cell, in squared distance, each of a vector's cells lies from it."""
+    choices = np.unravel_index(cells.ravel(), [len(centres) for centres in codebooks])
+    places = sum(centres[choice.reshape(cells.shape)] for centres, choice in zip(codebooks, choices))
+    distances = np.einsum("vcd,vcd->vc", places, places) - 2 * np.einsum("vcd,vd->vc", places, vectors)
+    return distances - distances[:, :1]
+
+
 def scatter_product(rows: pa.RecordBatch, directions: np.ndarray) -> np.ndarray:
     """``X.T @ X @ direction`` for each direction, where the rows' ``indices`` and ``values`` make up ``X``."""
     indices, values = (pc.list_flatten(rows[name]).to_numpy() for name in ("indices", "values"))
@@ -103,6 +167,92 @@ def scatter_product(rows: pa.RecordBatch, directions: np.ndarray) -> np.ndarray:
     return products
 
 
+def _led_by(homes: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Each row of cells with its home in front. A row that lacked its home gives up its last cell for it."""
+    others = np.take_along_axis(cells, (cells == homes).argsort(kind="stable"), 1)
+    return np.hstack([homes, others[:, :-1]])
+
+
+def _cell_pieces(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[tuple[int, pa.Table]]:
+    """Each ``cell`` of sorted batches with its rows, in pieces of up to ``max_rows`` unless it is negative."""
+    runs = (
+        (cell, batch.slice(start, length))
+        for batch in batches
+        for cell, start, length in zip(*np.unique(batch["cell"].to_numpy(), return_index=True, return_counts=True))
+    )
+    for cell, own_runs in groupby(runs, lambda run: run[0]):
+        held = []
+        for _, run in own_runs:
+            rows = pa.Table.from_batches([*held, run])
+            while cell >= 0 and len(rows) > max_rows:
+                yield cell, rows[:max_rows]
+                rows = rows[max_rows:]
+            held = rows.to_batches()
+        yield cell, rows
+
+
+def _planned_visits(queries: pa.Table, codebooks: Sequence[np.ndarray], probes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The queries' vectors, and ``cell * len(queries) + query`` for each cell that a query probes, sorted."""
+    wanted, visits, start = [], [], 0
+    for batch in filter(len, queries.to_batches(_SCORES_AT_ONCE // probes + 1)):
+        wanted.append(unit_matrix(batch["vector"]))
+        cells = _led_by(batch["home"].to_numpy()[:, None], nearest_cells(wanted[-1], codebooks, probes))
+        visits.append(cells * len(queries) + np.arange(start, start + len(batch))[:, None])
+        start += len(batch)
+    visits = np.concatenate(visits, axis=None)
+    visits.sort()
+    return np.vstack(wanted), visits
+
+
+def _contenders(
+    wanted: np.ndarray, asking: np.ndarray, offered: np.ndarray, floors: np.ndarray, count: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of the asking queries, each with its best ``count`` offered rows that reach its floor, and their cosines.
+
+    Ties go to the first row. A query's rows are in ascending order, padded with impossible cosines.
+    """
+    rough = offered.astype(np.float32)
+    for block in _blocks(asking, len(offered) // _BLOCKS_PER_MERGE + count):
+        own = wanted[block]
+        owners, rows = _close_pairs(own.astype(np.float32), rough, floors[block].astype(np.float32), count)
+        if not len(rows):
+            continue
+        touched, sizes = np.unique(owners, return_counts=True)
+        filled = np.arange(sizes.max()) < sizes[:, None]
+        places, cosines = np.zeros(filled.shape, np.intp), np.full(filled.shape, _BELOW_ANY_COSINE)
+        pairs = zip(_blocks(owners, offered.shape[1]), _blocks(rows, offered.shape[1]))
+        places[filled] = rows
+        cosines[filled] = np.concatenate([np.einsum("pd,pd->p", own[left], offered[right]) for left, right in pairs])
+        if (width := filled.shape[1]) > count:
+            best = np.sort(width - 1 - _highest(cosines, np.arange(width)[::-1], count))
+            places, cosines = np.take_along_axis(places, best, 1), np.take_along_axis(cosines, best, 1)
+        yield block[touched], places, cosines
+
+
+def _close_pairs(wanted: np.ndarray, offered: np.ndarray, floors: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """The sorted pairs of a query and a row that may reach the query's floor and be among its best ``count``.
+
+    The scores are in single precision, so only rows that fall short by more than its rounding error are left out.
+    """
+    n_runs, slack = -(-len(offered) // _RUN_LENGTH), 2 * (offered.shape[1] + 1) * np.finfo(np.float32).eps
+    pairs = []
+    for block in _blocks(np.arange(len(wanted)), len(offered)):
+        scores, floor = np.empty((n_runs * _RUN_LENGTH, len(block)), np.float32), floors[block]
+        np.matmul(offered, wanted[block].T, out=scores[: len(offered)])
+        scores[len(offered) :] = -np.inf
+        runs = scores.reshape(_RUN_LENGTH, -1)
+        maxima = runs.max(axis=0).reshape(n_runs, -1)
+        if n_runs >= count:
+            rising = maxima.max(axis=0) > floor
+            floor[rising] = np.maximum(floor[rising], np.partition(maxima.T[rising], -count)[:, -count])
+        floor -= slack
+        promising = np.flatnonzero(maxima >= floor)
+        step, found = np.nonzero(runs.take(promising, axis=1) >= floor[promising % len(block)])
+        run, owner = np.divmod(promising[found], len(block))
+        pairs.append(block[owner] * len(offered) + step * n_runs + run)
+    return np.divmod(np.sort(np.concatenate(pairs)), len(offered))
+
+
 def _blocks(rows: np.ndarray, scores_per_row: int) -> list[np.ndarray]:
     """The rows in blocks whose scores stay in the processor's cache."""
     return np.array_split(rows, min(len(rows), len(rows) * scores_per_row // _SCORES_AT_ONCE + 1))

@@ -5,18 +5,21 @@ few leave the task. Both searches return ``id``, ``position``, ``neighbour_id``
 """
 
 import math
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Row, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.arrays import unit
 from feedloom.operators import kernels
+from feedloom.operators.frames import small_table
 from feedloom.operators.joins import lookup_join
 from feedloom.operators.splits import SEED, draw
-from feedloom.storage.folders import materialize
+from feedloom.storage.folders import Spool, materialize, short_lived_shuffles
 
 BLOCK_ROWS = 20_000
 
@@ -25,6 +28,34 @@ _SAMPLE_PER_CENTRE = 64
 _FILING_BEAM = 4
 _N_TRIALS = 400
 _GOOD_PER_ANSWER = 4
+_BORDER_LOSS = 1 / 3
+_UNFILED_PARTS, _FILED_PARTS = 3, 8
+_WAVE_SHARE = 0.4
+_ROWS_FILED_PER_TASK = 300_000
+_PROBES_PER_TASK = 4_000_000
+
+
+class _Index(NamedTuple):
+    """The codebooks of cells and regions, and how far a search reaches.
+
+    A query searches ``probes`` cells. A row is on offer in those of its ``spread`` nearest regions that are at most
+    ``margin`` farther than the first, so only rows near a border are copied.
+    """
+
+    cells: list[np.ndarray]
+    regions: list[np.ndarray]
+    probes: int
+    spread: int
+    margin: float
+
+
+class _Block(NamedTuple):
+    """One task's share of a region's queries. ``n_rows`` counts them and the rows on offer."""
+
+    region: int
+    number: int
+    n_blocks: int
+    n_rows: int
 
 
 def exact_neighbours(queries: DataFrame, corpus: DataFrame, k: int = 10, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -43,64 +74,197 @@ def approximate_neighbours(
     max_centres: int = 1_024,
     quality: float = 0.95,
     tolerance: float = 0.01,
+    region_rows: int = 50_000,
 ) -> DataFrame:
     """For every row ``k`` others that are nearly always as good as the best, with their true cosine.
 
     A residual quantizer (Chen, Guan and Wang, 2010) divides the space into cells of about
     ``cell_rows``; three codebooks of ``max_centres`` are enough for a billion cells. Each row is
-    filed in its nearest cell and searches several. How many is measured on a sample against exact
+    filed in its nearest cell and searches several. So that it need not travel to each of them, a
+    coarser quantizer forms regions of about ``region_rows``: a row searches in its nearest region
+    only, and is on offer in a few. How many cells and regions is measured on a sample against exact
     search: enough that the share ``quality`` of the answers is within ``tolerance`` of the true
     ``k``-th best. Rows whose cells hold too few others are searched exactly.
+
+    Regions are searched in waves. The disk holds the vectors that are still needed, once and as
+    ``kernels.pack`` stores them, the answers so far, and the shuffle of a single wave.
     """
-    points = materialize(_unit_vectors(rows))
-    n_rows = points.count()
-    if not n_rows:
-        return exact_neighbours(points, points, k)
+    spark = rows.sparkSession
+    unfiled, filed, answers = Spool(spark), Spool(spark), Spool(spark)
+    packed = F.arrow_udf(kernels.pack, "binary")(F.col("vector").cast("array<double>")).alias("vector")
+    with short_lived_shuffles(spark):
+        unfiled.add(rows.select(F.col("id").cast("bigint"), packed), F.pmod(F.hash("id"), _UNFILED_PARTS))
+        points = unfiled.read()
+        n_rows = points.count()
+        if n_rows < 2:
+            return _ranked(spark.createDataFrame([], _MATCHES), k)
+        k = min(k, n_rows - 1)
+        cells = _codebooks(points, n_rows, cell_rows, max_centres)
+        regions = _codebooks(points, n_rows, region_rows, max_centres)
+        marked = _mark_spare_copies(points, k + 1)
+        trials = _trials(_shuffled_sample(points, n_rows, _N_TRIALS, "trials"), _corpus(marked), k, tolerance)
+        index = _tuned_index(trials, cells, regions, k, quality)
+
+        # A row is stored by the last region that needs it, and leaves the disk once that has been searched.
+        regions_per_part = math.ceil(math.prod(map(len, regions)) / _FILED_PARTS)
+        n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _UNFILED_PARTS / _ROWS_FILED_PER_TASK))
+        for part in range(_UNFILED_PARTS):
+            share = marked.where(F.col("part") == part).coalesce(n_tasks)
+            filed.add(_filed(share, index), F.array_max("regions") / regions_per_part)
+            unfiled.discard(part)
+        starved = materialize(_starved(filed.read(), index, k))
+        exact = None if starved.isEmpty() else materialize(_exact_others(starved, _corpus(filed.read()), k))
+        most_queries = min(2 * region_rows, math.ceil(_PROBES_PER_TASK / index.probes))
+        for number, wave in enumerate(_waves(filed.read(), n_rows, most_queries)):
+            for part in range(wave[0].region // regions_per_part):
+                filed.discard(part)
+            answers.add(_search_wave(filed.read(), wave, index, k), F.lit(number))
+        for part in range(_FILED_PARTS):
+            filed.discard(part)
+    pairs = answers.read().select("id", F.posexplode(F.arrays_zip("matches", "similarities")))
+    found = pairs.selectExpr("id", "pos + 1 AS position", "col.matches neighbour_id", "col.similarities similarity")
+    return found if exact is None else _replace_answers(found, starved, exact)
+
+
+def _codebooks(points: DataFrame, n_rows: int, cell_rows: int, max_centres: int) -> list[np.ndarray]:
+    """A quantizer for cells of about ``cell_rows``, fitted on a bounded sample. Its fullest centres come first."""
     n_cells = math.ceil(n_rows / cell_rows)
     n_levels = max(math.ceil(math.log(n_cells, max_centres)), 1)
     n_centres = math.ceil(n_cells ** (1 / n_levels))
-    sample = _shuffled_sample(points, n_rows, n_centres * _SAMPLE_PER_CENTRE, "codebooks").toArrow()
-    codebooks = kernels.train_codebooks(kernels.matrix(sample["vector"]), n_centres, n_levels)
-
-    def nearest_cells(count: int) -> Column:
-        @F.arrow_udf("array<bigint>")
-        def search(vectors: pa.Array) -> pa.Array:
-            return kernels.lists(kernels.nearest_cells(kernels.matrix(vectors), codebooks, count))
-
-        return search("vector")
-
-    home = nearest_cells(_FILING_BEAM ** (n_levels - 1))[0].alias("cell")
-    corpus = materialize(_without_spare_copies(points, k + 1).select("id", "vector", home))
-    trials = _trials(_shuffled_sample(points, n_rows, _N_TRIALS, "trials"), corpus, k, tolerance)
-    probed = F.explode(nearest_cells(_probes_needed(trials, codebooks, k, quality))).alias("cell")
-    found = materialize(_best_others(_search_cells(materialize(points.select("*", probed)), corpus, k + 1), k))
-    served = found.where(F.col("position") == min(k, n_rows - 1))
-    starved = materialize(points.join(served, "id", "anti"))
-    if starved.isEmpty():
-        return found
-    return found.join(starved, "id", "anti").unionByName(_exact_others(starved, corpus, k))
-
-
-def _trials(queries: DataFrame, corpus: DataFrame, k: int, tolerance: float) -> list[Row]:
-    """For each of a few queries, its ``vector`` and the ``cells`` of the other rows that would be good answers."""
+    drawn = _shuffled_sample(points, n_rows, min(n_cells, max_centres) * _SAMPLE_PER_CENTRE, "codebooks")
+    sample = kernels.unit_matrix(drawn.toArrow()["vector"])
+    first, *others = kernels.train_codebooks(sample, n_centres, n_levels)
+    sizes = np.bincount(kernels.nearest_cells(sample, [first], 1)[:, 0], minlength=len(first))
+    return [first[np.argsort(-sizes, kind="stable")], *others]
+
+
+def _filing_beam(codebooks: list[np.ndarray]) -> int:
+    """The width of the search for a row's own cell."""
+    return _FILING_BEAM ** (len(codebooks) - 1)
+
+
+def _trials(queries: DataFrame, corpus: DataFrame, k: int, tolerance: float) -> pa.Table:
+    """The ``id`` and ``vector`` of a few queries, with the vector of each other row that would be a good ``answer``."""
     queries = materialize(queries)
     best = _exact_others(queries, corpus, _GOOD_PER_ANSWER * k)
     kth_best = F.min(F.when(F.col("position") <= k, F.col("similarity"))).over(Window.partitionBy("id"))
     good = best.withColumn("floor", kth_best - tolerance).where(F.col("similarity") >= F.col("floor"))
-    homes = corpus.select(F.col("id").alias("neighbour_id"), "cell").join(F.broadcast(good), "neighbour_id")
-    return homes.groupBy("id").agg(F.collect_list("cell").alias("cells")).join(queries, "id").collect()
+    answers = corpus.selectExpr("id AS neighbour_id", "vector AS answer").join(F.broadcast(good), "neighbour_id")
+    return answers.join(F.broadcast(queries), "id").select("id", "vector", "answer").toArrow()
 
 
-def _probes_needed(trials: list[Row], codebooks: list[np.ndarray], k: int, quality: float) -> int:
-    """About the fewest cells per query in which the trials find the share ``quality`` of ``k`` good answers."""
-    vectors, possible = np.array([trial.vector for trial in trials]), sum(min(k, len(trial.cells)) for trial in trials)
-    probes, n_cells = 1, math.prod(map(len, codebooks))
-    while trials and probes < n_cells:
-        probed = kernels.nearest_cells(vectors, codebooks, probes)
-        if sum(min(k, np.isin(trial.cells, cells).sum()) for trial, cells in zip(trials, probed)) >= quality * possible:
-            break
-        probes = math.ceil(1.25 * probes)
-    return probes
+def _tuned_index(
+    trials: pa.Table, cells: list[np.ndarray], regions: list[np.ndarray], k: int, quality: float
+) -> _Index:
+    """About the fewest regions and probes with which the trials find the share ``quality`` of ``k`` good answers.
+
+    The borders of the regions may cause the share ``_BORDER_LOSS`` of the allowed loss; the probes get what is left.
+    """
+    _, first, owners = np.unique(trials["id"].to_numpy(), return_index=True, return_inverse=True)
+    queries, answers = kernels.unit_matrix(trials["vector"])[first], kernels.unit_matrix(trials["answer"])
+    query_regions = kernels.nearest_cells(queries, regions, _filing_beam(regions))[owners, :1]
+    answer_cells = kernels.nearest_cells(answers, cells, _filing_beam(cells))[:, :1]
+    possible = np.minimum(np.bincount(owners), k).sum()
+
+    def is_enough(found: np.ndarray, share_of_loss: float) -> bool:
+        return np.minimum(np.bincount(owners, found), k).sum() >= (1 - share_of_loss * (1 - quality)) * possible
+
+    def fewest(is_found: Callable[[int], np.ndarray], codebooks: list[np.ndarray], share_of_loss: float) -> int:
+        count = 1
+        while count < math.prod(map(len, codebooks)) and not is_enough(is_found(count), share_of_loss):
+            count = math.ceil(1.25 * count)
+        return count
+
+    def answer_regions(count: int) -> np.ndarray:
+        return kernels.home_and_nearest(answers, regions, _filing_beam(regions), count)
+
+    def is_probed(count: int) -> np.ndarray:
+        return (kernels.nearest_cells(queries, cells, count)[owners] == answer_cells).any(axis=1)
+
+    spread = fewest(lambda count: (answer_regions(count) == query_regions).any(axis=1), regions, _BORDER_LOSS / 2)
+    near = answer_regions(spread)
+    detours = np.where(near == query_regions, kernels.detours(answers, regions, near), np.inf).min(axis=1).clip(0)
+    margins = np.sort(detours)
+    margin = margins[bisect_left(margins[:-1], True, key=lambda margin: is_enough(detours <= margin, _BORDER_LOSS))]
+    probes = fewest(lambda count: (detours <= margin) & is_probed(count), cells, 1)
+    return _Index(cells, regions, probes, spread, margin)
+
+
+def _filed(points: DataFrame, index: _Index) -> DataFrame:
+    """The points with their ``cell`` and the ``regions`` in which they are on offer. They search in the first."""
+    cells, regions, _, spread, margin = index
+    cell_beam, region_beam = _filing_beam(cells), _filing_beam(regions)
+
+    @F.arrow_udf("cell bigint, regions array<bigint>")
+    def locate(vectors: pa.Array) -> pa.Array:
+        values = kernels.unit_matrix(vectors)
+        cell = kernels.nearest_cells(values, cells, cell_beam)[:, 0]
+        near = kernels.home_and_nearest(values, regions, region_beam, spread)
+        is_close = kernels.detours(values, regions, near) <= margin
+        close = pa.ListArray.from_arrays(np.append(0, is_close.sum(axis=1).cumsum()), near[is_close])
+        return pa.StructArray.from_arrays([cell, close], ["cell", "regions"])
+
+    return points.select("id", "vector", "is_spare", F.inline(F.array(locate("vector"))))
+
+
+def _starved(filed: DataFrame, index: _Index, k: int) -> DataFrame:
+    """The queries that may find fewer than ``k`` others: their cells offer at most ``k`` rows in their region."""
+    cells, probes, beam = index.cells, index.probes, _filing_beam(index.cells)
+
+    @F.arrow_udf("array<bigint>")
+    def probed(vectors: pa.Array) -> pa.Array:
+        return kernels.lists(kernels.home_and_nearest(kernels.unit_matrix(vectors), cells, beam, probes))
+
+    offers = filed.where(~F.col("is_spare")).select(F.explode("regions").alias("region"), "cell")
+    queries = filed.select("id", "vector", F.col("regions")[0].alias("region"), "cell")
+    members = offers.withColumn("offer", F.lit(1)).union(queries.select("region", "cell", F.lit(0)))
+    place = F.struct("region", "cell").alias("place")
+    sizes = materialize(members.groupBy("region", "cell").agg(F.sum("offer").alias("size")).select(place, "size"))
+    lonely = lookup_join(queries.select("*", place), sizes.where(F.col("size") <= k), "place", ["id"], "inner")
+    visits = lonely.withColumn("cell", F.explode(probed("vector"))).select("id", "vector", place)
+    in_reach = visits.join(sizes, "place").groupBy("id", "vector").agg(F.sum("size").alias("size"))
+    return in_reach.where(F.col("size") <= k).drop("size")
+
+
+def _waves(filed: DataFrame, n_rows: int, most_queries: int) -> list[list[_Block]]:
+    """All blocks by region, in waves that shuffle ``_WAVE_SHARE`` of ``n_rows``, or what it takes to fill the cores."""
+    cores = filed.sparkSession.sparkContext.defaultParallelism
+    most_queries = min(most_queries, math.ceil(n_rows / cores))
+    members = filed.select("is_spare", F.posexplode("regions").alias("rank", "region"))
+    sizes = members.groupBy("region").agg(F.count_if(F.col("rank") == 0), F.count_if(~F.col("is_spare")))
+    waves, load = [[]], 0
+    for region, n_queries, n_offers in sorted(sizes.collect()):
+        n_blocks = math.ceil(n_queries / most_queries)
+        for number in range(n_blocks):
+            block = _Block(region, number, n_blocks, n_queries // n_blocks + n_offers)
+            load += block.n_rows
+            if load > _WAVE_SHARE * n_rows and len(waves[-1]) >= cores:
+                waves.append([])
+                load = block.n_rows
+            waves[-1].append(block)
+    return waves
+
+
+def _search_wave(filed: DataFrame, wave: list[_Block], index: _Index, k: int) -> DataFrame:
+    """The best ``k`` others of the queries in some blocks. Each block is a task, and the largest start first."""
+    tasks = [(task, *block) for task, block in enumerate(sorted(wave, key=lambda block: -block.n_rows))]
+    blocks = small_table(filed.sparkSession, tasks, "task int, region bigint, number int, n_blocks int, n_rows bigint")
+    members = filed.select("*", F.posexplode("regions").alias("rank", "region")).join(F.broadcast(blocks), "region")
+    asks = (F.col("rank") == 0) & (F.pmod(F.xxhash64("id"), F.col("n_blocks")) == F.col("number"))
+    roles = F.explode(F.array(F.when(asks, -1), F.when(~F.col("is_spare"), F.col("cell")))).alias("cell")
+    sent = members.select("task", "id", "vector", F.col("cell").alias("home"), roles).dropna(subset="cell")
+    cells, probes = index.cells, index.probes
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return kernels.probed_matches(batches, cells, probes, k, BLOCK_ROWS)
+
+    return sent.repartitionById(len(wave), "task").sortWithinPartitions("cell", "id").mapInArrow(search, _MATCHES)
+
+
+def _replace_answers(found: DataFrame, queries: DataFrame, better: DataFrame) -> DataFrame:
+    """The answers that were found, but the ``better`` ones for some queries."""
+    flagged = lookup_join(found, queries.select("id", F.lit(True).alias("replaced")), "id", ["position"])
+    return flagged.where(F.col("replaced").isNull()).drop("replaced").unionByName(better)
 
 
 def _unit_vectors(rows: DataFrame) -> DataFrame:
@@ -139,15 +303,19 @@ def _exact_matches(queries: DataFrame, corpus: DataFrame, k: int, block_rows: in
     return corpus.mapInArrow(scan, _MATCHES)
 
 
-def _without_spare_copies(points: DataFrame, n_useful: int) -> DataFrame:
-    """Of equal vectors only the first ``n_useful``: no search can use more, so none gets a worse answer."""
-    hashed = points.withColumn("fingerprint", F.xxhash64(F.col("vector").cast("array<float>")))
+def _mark_spare_copies(points: DataFrame, n_useful: int) -> DataFrame:
+    """Set ``is_spare`` for all but the first ``n_useful`` of equal vectors: no search can use more as answers."""
+    hashed = points.withColumn("fingerprint", F.xxhash64("vector"))
     # Spark applies a limit on the rank before the shuffle too, so a flood of copies never meets in a task.
     copy = F.row_number().over(Window.partitionBy("fingerprint").orderBy("id"))
     numbered = hashed.select("fingerprint", F.col("id").alias("last_useful"), copy.alias("copy"))
     limits = materialize(numbered.where(F.col("copy") == n_useful))
     is_spare = F.coalesce(F.col("id") > F.col("last_useful"), F.lit(False))
-    return lookup_join(hashed, limits, "fingerprint", ["id"]).where(~is_spare)
+    return lookup_join(hashed, limits, "fingerprint", ["id"]).select(*points.columns, is_spare.alias("is_spare"))
+
+
+def _corpus(marked: DataFrame) -> DataFrame:
+    return marked.where(~F.col("is_spare")).select("id", "vector")
 
 
 def _search_cells(queries: DataFrame, corpus: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -174,16 +342,3 @@ def _search_cells(queries: DataFrame, corpus: DataFrame, k: int, block_rows: int
         return kernels.best_matches(wanted, offered, k) if wanted.num_rows and offered.num_rows else pa.table({})
 
     return in_blocks(queries, *sides).cogroup(in_blocks(corpus, *reversed(sides))).applyInArrow(search, _MATCHES)
-
-
-def _best_others(found: DataFrame, k: int) -> DataFrame:
-    """Merge each query's few lists of matches, leaving out the query itself and rows that came twice."""
-    candidates = F.flatten(F.collect_list(F.arrays_zip("similarities", "matches")))
-    ranked = found.groupBy("id").agg(F.sort_array(candidates, asc=False).alias("ranked"))
-    best = F.slice(F.array_distinct(F.array_remove("matches", F.col("id"))), 1, k)
-    similarity = F.element_at("similarities", F.array_position("matches", F.col("neighbour_id")).cast("int"))
-    return (
-        ranked.select("id", "ranked.matches", "ranked.similarities")
-        .select("*", F.posexplode(best).alias("index", "neighbour_id"))
-        .select("id", (F.col("index") + 1).alias("position"), "neighbour_id", similarity.alias("similarity"))
-    )

@@ -124,6 +124,15 @@ def physical_plan(rows):
 
 def records_read(spark, folder, action):
     """How many stored records the tasks of an action read, by an event log that is written to a new folder."""
+    return sum(task["Input Metrics"]["Records Read"] for task in _task_metrics(spark, folder, action))
+
+
+def bytes_shuffled(spark, folder, action):
+    """How many bytes the tasks of an action write to shuffles, by an event log that is written to a new folder."""
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in _task_metrics(spark, folder, action))
+
+
+def _task_metrics(spark, folder, action):
     context, java = spark.sparkContext._jsc.sc(), spark._jvm
     folder.mkdir()
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -140,7 +149,7 @@ def records_read(spark, folder, action):
         context.removeSparkListener(log)
         log.stop()
     events = map(json.loads, (folder / "events").read_bytes().splitlines())
-    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
 
 
 def tweet(id_str, text="", urls=None, **fields):

@@ -3,13 +3,17 @@
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from feedloom.operators import kernels
 from feedloom.operators.joins import BROADCAST_BYTES
 from feedloom.operators.neighbours import approximate_neighbours, exact_neighbours
 from feedloom.operators.word_vectors import WordVectors
+from feedloom.storage.folders import shared_folder
 from tests.brute_force import cosines, share_of_good_neighbours
-from tests.helpers import assert_rows, frame, texts
+from tests.helpers import assert_rows, bytes_shuffled, frame, local_path, texts
 
 USABLE = {"east": [2.0, 0.0], "west": [-2.0, 0.0], "north": [0.0, 3.0]}
 UNUSABLE = {
@@ -77,6 +81,46 @@ def test_the_probes_keep_up_with_many_cells_on_two_levels(spark):
     assert share_of_good_neighbours(found, dict(enumerate(vectors)), 10) >= 0.93
 
 
+def test_more_probes_do_not_shuffle_more(spark, tmp_path):
+    rows = points(spark, np.random.default_rng(5).normal(size=(3_000, 32)))
+
+    def shuffled(cell_rows):
+        folder = tmp_path / str(cell_rows)
+        return bytes_shuffled(spark, folder, lambda: approximate_neighbours(rows, cell_rows=cell_rows).collect())
+
+    assert shuffled(30) < 1.5 * shuffled(3_000)
+
+
+@pytest.mark.parametrize("max_centres", [1_024, 8], ids=["one level", "two levels"])
+def test_waves_of_regions_find_good_neighbours_and_leave_only_them_on_disk(spark, max_centres):
+    vectors = np.random.default_rng(6).normal(size=(3_000, 10))
+    vectors[::4] = vectors[0]
+    shared = local_path(shared_folder(spark))
+    before = set(shared.rglob("*.parquet"))
+    found = approximate_neighbours(points(spark, vectors), cell_rows=50, max_centres=max_centres, region_rows=150)
+    assert share_of_good_neighbours(found.collect(), dict(enumerate(vectors)), 10) >= 0.93
+    left = set(shared.rglob("*.parquet")) - before
+    assert {name for path in left for name in pq.read_schema(path).names} == {"id", "matches", "similarities"}
+
+
+def test_tiny_regions_still_give_every_row_its_neighbours(spark):
+    vectors = np.random.default_rng(7).normal(size=(60, 4))
+    found = approximate_neighbours(points(spark, vectors), quality=0.1, region_rows=5).collect()
+    assert share_of_good_neighbours(found, dict(enumerate(vectors)), 10) > 0.5
+
+
+def test_a_cell_in_many_pieces_tells_near_copies_apart_beyond_single_precision():
+    vectors = 1 + 2e-4 * np.random.default_rng(8).normal(size=(900, 8))
+    rows = {"id": np.arange(900), "vector": kernels.pack(kernels.lists(vectors)), "home": np.zeros(900, int)}
+    batches = [batch for cell in (-1, 0) for batch in pa.table(rows | {"cell": [cell] * 900}).to_batches(70)]
+    found = pa.Table.from_batches(kernels.probed_matches(batches, [np.zeros((1, 8))], 1, 5, 200))
+    truth = cosines(vectors, vectors)
+    np.fill_diagonal(truth, -1)
+    best = np.sort(truth)[:, :-6:-1]
+    assert np.abs(kernels.matrix(found["similarities"]) - best).max() < 1e-11
+    assert np.abs(np.take_along_axis(truth, kernels.matrix(found["matches"]), 1) - best).max() < 1e-11
+
+
 @pytest.mark.parametrize("n_rows", [4, 30])
 def test_tiny_cells_still_give_every_row_its_neighbours(spark, n_rows):
     vectors = np.random.default_rng(3).normal(size=(n_rows, 4))

@@ -90,3 +90,11 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, workspace):
         table.upsert(failing(spark.range(5)), 1)
     assert_rows(current_rows(workspace, "numbers"), [(0,)])
     assert not UpsertTable(workspace, "numbers", "id").holds(1)
+
+
+def test_a_spool_discards_only_the_named_part(spark):
+    spool = folders.Spool(spark)
+    for start in (0, 4):
+        spool.add(spark.range(start, start + 4), F.col("id") % 2)
+    spool.discard(0)
+    assert_rows(spool.read(), [(1, 1), (3, 1), (5, 1), (7, 1)])
