@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, HashingTF, StopWordsRemover, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, HashingTF, StopWordsRemover, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,8 +79,9 @@ class TopicModel:
 
 def _fit_counters(documents: DataFrame, named_terms: int) -> list[Transformer]:
     """The steps from ``terms`` to their counts as ``features``. Shared slots are left out if no term needs them."""
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=named_terms).fit(documents)
-    vocabulary = counter.vocabulary
+    # Spark numbers equally frequent terms differently in each run, which would defeat the model's seed.
+    vocabulary = sorted(CountVectorizer(inputCol="terms", vocabSize=named_terms).fit(documents).vocabulary)
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
     if len(vocabulary) < named_terms:
         return [counter]
     return [
