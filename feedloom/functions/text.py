Stop compiling the name pattern for every row in entity_spans

Symptom: entity_spans took 2753 CPU seconds a GB on 600,000 tweets, all in one stage without a shuffle.
Evidence: Offsets came from Spark's split, which compiled the pattern of all names again for each text with a match; the stage used 103 s of JVM CPU.
Fix: occurrences cuts texts with regexp_extract_all, which compiles once per task, and tries a pattern only at characters that can begin a match. It steps by whole code points, so a caller's own form that matches at an emoji no longer shifts later offsets.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1270 -> 312 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 108 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7698 -> 1172 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.80 GB, longest task 273 -> 39 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1485 -> 310 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 133 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -44,19 +44,24 @@ def find_all(text: Column, pattern: str, group: int = 0) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), group)
 
 
-def occurrences(text: Column, pattern: str) -> Column:
-    """``start``, in code points from 0, and ``word`` of a pattern's match at every place, overlaps included."""
+def occurrences(text: Column, pattern: str, initials: str = "") -> Column:
+    """``start``, in code points from 0, and ``word`` of a pattern's match at every place, overlaps included.
+
+    If ``initials`` lists all characters with which a match can begin, the pattern is tried only at those.
+    """
+    at_initial = f"(?=[{re.escape(initials)}])" if initials else ""
 
     def advance(starts: Column, piece: Column) -> Column:
         return F.array_append(starts, F.element_at(starts, -1) + F.length(piece))
 
     def placed(words: Column) -> Column:
-        pieces = F.split(F.concat(F.lit(" "), text), f"(?!^)(?={pattern})")
+        # Cuts the text before each match. Spark's split would compile the pattern anew for every row.
+        pieces = find_all(F.concat(F.lit(" "), text), f"(?s:.+?){at_initial}(?={pattern})|(?s:.+)")
         starts = F.slice(F.aggregate(pieces, F.lit([-1]), advance), 2, F.size(words))
         found = F.zip_with(starts, words, lambda start, word: F.struct(start.alias("start"), word.alias("word")))
         return F.when(F.size(words) > 0, found).otherwise(F.array())
 
-    return let(find_all(text, f"(?=({pattern}))", 1), placed)
+    return let(find_all(text, f"{at_initial}(?=({pattern}))(?s:.?)", 1), placed)
 
 
 def split_at_spaces(text: Column, also_at: str) -> Column:

@@ -25,12 +25,15 @@ AMOUNT = r"\$[0-9]++(?:\.[0-9]++)?"
 _WORD_CHARACTER = r"\p{Alnum}"
 
 
+def _initials(terms: Sequence[str]) -> str:
+    return "".join(sorted({term[0] for term in terms}))
+
+
 def _mention_pattern(terms: Sequence[str]) -> str:
     """Matches a mention of any term. Most places in a text fail the first, cheapest test."""
     if not terms:
         return NOTHING
-    initials = re.escape("".join(sorted({term[0] for term in terms})))
-    return f"(?=[{initials}])(?<!{_WORD_CHARACTER}){any_of(terms)}(?!{_WORD_CHARACTER})"
+    return f"(?=[{re.escape(_initials(terms))}])(?<!{_WORD_CHARACTER}){any_of(terms)}(?!{_WORD_CHARACTER})"
 
 
 def _mentions_at_end(term: str, lists: Mapping[str, set[str]]) -> dict[str, str | None]:
@@ -101,7 +104,8 @@ class Gazetteer:
             located = F.transform("_mentions", in_code_points)
             return self._with_mentions(rows).select(*rows.columns, located.alias(output))
         types = {term: kind for kind, term in sorted(self._inlined, reverse=True)}
-        found, type_of = occurrences(F.col("text"), _mention_pattern(list(types))), constant_lookup(types, "string")
+        terms, type_of = list(types), constant_lookup(types, "string")
+        found = occurrences(F.col("text"), _mention_pattern(terms), _initials(terms))
         return rows.withColumn(output, F.transform(found, lambda one: one.withField("ner", type_of(one["word"]))))
 
     def _with_endings(self, rows: DataFrame) -> DataFrame:

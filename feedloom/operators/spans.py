@@ -24,6 +24,9 @@ FORMS = {
     "CARDINAL": r"(?<!\p{Alnum})\d++(?:\.\d++)?(?!\p{Alnum})",
 }
 
+# These forms begin with a dollar sign or a digit. A caller's own forms may begin with anything.
+_NUMBER_FORMS, _NUMBER_INITIALS = frozenset(FORMS.values()), "$0123456789"
+
 _CANDIDATES = "array<struct<start: int, minus_length: int, ner: string, word: string>>"
 
 
@@ -51,7 +54,8 @@ def find_spans(
         return F.when(overlaps, taken).otherwise(F.array_append(taken, candidate))
 
     gazetteer = Gazetteer(_with_derived_terms(term_lists), (*NAME_LISTS, TIME, ORDINAL), inline_limit)
-    by_form = F.transform(occurrences(F.col("text"), "|".join(forms.values())), typed)
+    initials = _NUMBER_INITIALS if _NUMBER_FORMS.issuperset(forms.values()) else ""
+    by_form = F.transform(occurrences(F.col("text"), "|".join(forms.values()), initials), typed)
     candidates = F.sort_array(F.transform(F.concat("_listed", by_form), ranked))
     chosen = F.inline(F.aggregate(candidates, constant([], _CANDIDATES), take))
     offsets = [F.col("start").alias("start_char"), (F.col("start") - F.col("minus_length")).alias("end_char")]

@@ -4,9 +4,9 @@ import pytest
 
 from feedloom.operators.entities import Gazetteer
 from feedloom.operators.phrases import noun_phrases
-from feedloom.operators.spans import find_spans
+from feedloom.operators.spans import FORMS, find_spans
 from tests import brute_force
-from tests.helpers import assert_maps, assert_rows, by_key, term_lists, texts
+from tests.helpers import assert_maps, assert_rows, by_key, frame, physical_plan, term_lists, texts
 
 NAMES = {"PERSON": ["Al", "Al", "Al Bo", "Bo Al", "Bo", "É", "Al.", ""], "ORG": ["Bo", "Bo Bo", "+Co", ". Al", "😀"]}
 SAMPLES = brute_force.random_texts(["Al", "Bo", "É", "+Co", "al", "1", ".", " ", " ", " ", "\n", "😀"], count=1_000)
@@ -40,6 +40,27 @@ def test_spans_are_the_leftmost_longest_candidates(spark, inline_limit):
     assert_rows(found.drop("text"), expected)
 
 
+def test_spans_compile_no_pattern_per_row_and_skip_hopeless_places(spark):
+    plan = physical_plan(find_spans(spark.range(2).selectExpr("string(id) AS text"), term_lists(spark, ORG=["Al"])))
+    assert "split(" not in plan
+    assert "(?=[Afst])(?=(" in plan and r"(?=[\$0123456789])(?=(" in plan
+
+
+def test_spans_of_null_empty_and_repeated_rows(spark, inline_limit):
+    rows = [(1, "Al 5"), (1, "Al 5"), (None, "😀\r\n^]\u2028$3"), (2, None), (3, ""), (4, "x\n" * 5_000 + "Al")]
+    lists = term_lists(spark, PERSON=["Al", "Al", None, ""], ORG=["^]", "\\", "-", "&"])
+    found = find_spans(frame(spark, "row_id bigint, text string", rows), lists, inline_limit=inline_limit)
+    twice = [(1, 0, 2, "PERSON", "Al"), (1, 3, 4, "CARDINAL", "5")] * 2
+    odd = [(None, 3, 5, "ORG", "^]"), (None, 6, 8, "MONEY", "$3"), (4, 10_000, 10_002, "PERSON", "Al")]
+    assert_rows(found.drop("text"), twice + odd)
+
+
+def test_own_forms_may_begin_with_any_character(spark):
+    found = find_spans(texts(spark, ["#ai 7 😀! 8"]), term_lists(spark), FORMS | {"TAG": r"#\w+", "CRY": r"\S+!"})
+    expected = [(0, 3, "TAG", "#ai"), (4, 5, "CARDINAL", "7"), (6, 8, "CRY", "😀!"), (9, 10, "CARDINAL", "8")]
+    assert_rows(found.drop("row_id", "text"), expected)
+
+
 def test_a_long_term_still_travels_with_a_stream_and_a_huge_list_says_why_not(spark, inbox):
     stream, names = inbox.stream().selectExpr("payload AS text"), term_lists(spark, ORG=["Al", "Bo" * 1_000])
     assert Gazetteer(names).tag(stream).isStreaming
