@@ -11,12 +11,12 @@ from feedloom.models.label_model import LabelModel
 from feedloom.operators.annotations import with_corrections
 from feedloom.operators.dedup import first_per_text
 from feedloom.operators.frames import run_together
-from feedloom.operators.labelling import POSITIVE, VOTES, with_votes
-from feedloom.operators.ranking import KeyOrder
-from feedloom.operators.splits import FIXED_SIZES, TRAIN, with_fixed_split
+from feedloom.operators.labelling import POSITIVE, VOTES, voting_lists, with_votes
+from feedloom.operators.ranking import KeyOrder, range_sample_size
+from feedloom.operators.splits import FIXED_SIZES, TRAIN, lowest_draws, split_ends, with_fixed_split
 from feedloom.sources.files import refuse_existing, write_parquet
 from feedloom.storage.batches import BATCH_ID
-from feedloom.storage.folders import stage
+from feedloom.storage.folders import materialize, stage_counted
 from feedloom.storage.workspace import Workspace
 
 SPLITS = (*FIXED_SIZES, TRAIN)
@@ -53,10 +53,15 @@ def prepare_datasets(
         stored = [workspace.path("tables", name) for name in (unique_table, *tables.values())]
         refuse_existing(spark, *stored, *exports.values())
 
-    dealt = with_fixed_split(stage(first_per_text(tweets).drop("n_copies")), "row_id")
-    model = LabelModel.fit(with_votes(dealt.where(F.col("split") == WEAK_TRAIN), term_lists))
-    numbered = KeyOrder(dealt, "row_id", within="split").numbered("id_in_split", overall="text_id")
-    labelled = _with_labels(with_votes(numbered, term_lists), model)
+    unique, n_unique = stage_counted(first_per_text(tweets).drop("n_copies"))
+    # One pass fetches the splits of fixed size. Being random rows, they also show where to cut the ids into ranges.
+    needed = max(sum(FIXED_SIZES.values()), range_sample_size(spark))
+    drawn, n_drawn = lowest_draws(unique.select("row_id", "text"), "row_id", n_unique, needed)
+    deal = partial(with_fixed_split, key="row_id", ends=split_ends(drawn, "row_id", n_unique))
+    keywords = voting_lists(term_lists)
+    model = LabelModel.fit(with_votes(deal(drawn).where(F.col("split") == WEAK_TRAIN), keywords))
+    order = KeyOrder(deal(unique), "row_id", within="split", sample=(drawn, n_drawn))
+    labelled = _with_labels(with_votes(order.numbered("id_in_split", overall="text_id"), keywords), model)
     workspace.write_table(labelled.write.partitionBy("split"), unique_table, policy)
 
     def store(split: str) -> None:
@@ -81,8 +86,12 @@ def export_annotated(workspace: Workspace, edits: DataFrame, version: int, overw
     if not overwrite:
         refuse_existing(spark, *exports.values())
 
+    # Corrected together, these two small splits need only one pass over the edits.
+    corrected = materialize(with_corrections(_all_splits({split: tables[split] for split in HAND_CHECKED}), edits))
+    tables |= {split: corrected.where(F.col("split") == split).drop("split").coalesce(1) for split in HAND_CHECKED}
+
     def export(split: str) -> DataFrame:
-        rows = _with_export_id(with_corrections(tables[split], edits) if split in HAND_CHECKED else tables[split])
+        rows = _with_export_id(tables[split])
         write_parquet(rows, exports[split], overwrite)
         return spark.read.schema(rows.schema).parquet(exports[split])
 

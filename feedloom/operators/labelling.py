@@ -41,7 +41,12 @@ def lacks_partner(text: Column, word: str, partner: str) -> Column:
     return text.contains(word) & text.rlike(pair)
 
 
-def with_votes(rows: DataFrame, term_lists: DataFrame) -> DataFrame:
+def voting_lists(term_lists: DataFrame) -> KeywordLists:
+    """The rules' keyword lists, fetched once for any number of calls of ``with_votes``."""
+    return KeywordLists(term_lists, [AI, LOOKALIKE])
+
+
+def with_votes(rows: DataFrame, term_lists: DataFrame | KeywordLists) -> DataFrame:
     """Add one column per rule in ``VOTES`` with its vote on the ``text``: 1, 0, or -1 to abstain."""
 
     def vote(applies: Column, label: int) -> Column:
@@ -53,7 +58,8 @@ def with_votes(rows: DataFrame, term_lists: DataFrame) -> DataFrame:
         "is_not_ai": vote(matches[LOOKALIKE] & ~matches[AI], NEGATIVE),
         **{name: vote(lacks_partner(text, *phrase), NEGATIVE) for name, phrase in PHRASE_RULES.items()},
     }
-    return KeywordLists(term_lists, [AI, LOOKALIKE]).mark(rows, text).withColumns(votes).drop("matches")
+    keywords = term_lists if isinstance(term_lists, KeywordLists) else voting_lists(term_lists)
+    return keywords.mark(rows, text).withColumns(votes).drop("matches")
 
 
 def verdict(probability: Column) -> Column:

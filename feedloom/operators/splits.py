@@ -8,10 +8,11 @@ import math
 from collections.abc import Mapping
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedloom.operators.ranking import top_ranked
+from feedloom.storage.folders import stage_counted
 
 SEED = 42
 TRAIN = "train"
@@ -37,30 +38,62 @@ def with_ratio_split(rows: DataFrame, key: str, ratios: Mapping[str, float] = RA
 
 
 def with_fixed_split(
-    rows: DataFrame, key: str, sizes: Mapping[str, int] = FIXED_SIZES, rest: str = TRAIN, seed: int = SEED
+    rows: DataFrame,
+    key: str,
+    sizes: Mapping[str, int] = FIXED_SIZES,
+    rest: str = TRAIN,
+    seed: int = SEED,
+    ends: Mapping[str, Row] | None = None,
 ) -> DataFrame:
     """Add ``split``: random sets of exactly the given sizes, and ``rest`` for all other rows.
 
     No set gets more than an equal share of the table. The sets are the first rows in the order
     of their draws, so only the draws at which they end have to be found, among the few lowest.
-    ``rows`` is read three times; materialize it if it is costly.
+    ``rows`` is read three times; materialize it if it is costly. Given a table's ``split_ends``
+    as ``ends``, it is read once and may be any part of that table.
     """
-    n_rows = rows.count()
-    capped = {name: min(size, n_rows // (len(sizes) + 1)) for name, size in sizes.items()}
-    ends = {end: name for (name, size), end in zip(capped.items(), accumulate(capped.values())) if size}
-    lot = draw(key, "fixed split", seed)
-    last_rows = _rows_at(rows.select(lot.alias("lot"), F.col(key).alias("key")), list(ends), n_rows)
+    if ends is None:
+        ends = split_ends(rows, key, rows.count(), sizes, seed)
+    lot = _fixed_lot(key, seed)
     choices = [
-        F.when((lot < last.lot) | ((lot == last.lot) & (F.col(key) <= last.key)), ends[last.position])
-        for last in last_rows
+        F.when((lot < last.lot) | ((lot == last.lot) & (F.col(key) <= last.key)), name) for name, last in ends.items()
     ]
     return rows.withColumn("split", F.coalesce(*choices, F.lit(rest)))
 
 
+def split_ends(
+    rows: DataFrame, key: str, n_rows: int, sizes: Mapping[str, int] = FIXED_SIZES, seed: int = SEED
+) -> dict[str, Row]:
+    """``lot`` and ``key`` of each fixed set's last row in a table of ``n_rows``; its ``lowest_draws`` are enough."""
+    capped = {name: min(size, n_rows // (len(sizes) + 1)) for name, size in sizes.items()}
+    ends = {end: name for (name, size), end in zip(capped.items(), accumulate(capped.values())) if size}
+    lots = rows.select(_fixed_lot(key, seed).alias("lot"), F.col(key).alias("key"))
+    return {ends[last.position]: last for last in _rows_at(lots, list(ends), n_rows)}
+
+
+def lowest_draws(rows: DataFrame, key: str, n_rows: int, needed: int, seed: int = SEED) -> tuple[DataFrame, int]:
+    """Store and count the rows that the fixed sets take first: ``needed`` or a few more, at most all ``n_rows``."""
+    reach = _likely_reach(needed)
+    while True:
+        lowest, n_lowest = stage_counted(rows.where(_fixed_lot(key, seed) < reach / max(n_rows, 1)))
+        if n_lowest >= needed or reach >= n_rows:
+            return lowest, n_lowest
+        reach *= 2
+
+
+def _fixed_lot(key: str, seed: int) -> Column:
+    return draw(key, "fixed split", seed)
+
+
+def _likely_reach(needed: int) -> float:
+    """How many rows to aim for, so that chance hardly ever gives fewer than ``needed``."""
+    return needed + 5 * math.sqrt(needed)
+
+
 def _rows_at(lots: DataFrame, positions: list[int], n_rows: int) -> list:
     """The rows at some positions in the order of their lots. The search widens until it has them all."""
     found, needed = [], max(positions, default=0)
-    reach = needed + 5 * math.sqrt(needed)
+    reach = _likely_reach(needed)
     while len(found) < len(positions):
         lowest = top_ranked(lots.where(F.col("lot") < reach / n_rows), ["lot", "key"], needed)
         found = sorted(lowest.where(F.col("position").isin(positions)).collect())

@@ -7,7 +7,10 @@ import pytest
 from feedloom.jobs.ai_classifier import ensure_ai_classifier, weakly_labelled
 from feedloom.jobs.annotation import LabelledTable
 from feedloom.jobs.datasets import export_annotated, prepare_datasets
+from feedloom.operators.dedup import distinct_texts
+from feedloom.operators.splits import with_fixed_split
 from feedloom.sources.tweets import flatten_tweets
+from feedloom.storage.folders import stage
 from feedloom.storage.workspace import MissingTableError, OutputExistsError
 from feedloom.streaming.runner import DRAIN
 from feedloom.streaming.scoring import AI_TABLE, score_ai_tweets
@@ -19,6 +22,7 @@ from tests.helpers import (
     evaluate,
     forget_last_commit,
     frame,
+    records_read,
     term_lists,
     texts,
     tweet,
@@ -57,6 +61,45 @@ def test_outputs_are_replaced_only_on_request(spark, workspace, keywords):
     assert_rows(unannotated.select("id", "label"), [(0, 1)])
 
 
+def test_preparing_passes_over_the_distinct_tweets_three_times(spark, workspace, keywords, tmp_path):
+    n_rows = 100_000
+    workspace.save_table(spark.range(n_rows).selectExpr("id AS row_id", "string(id) AS text"), "raw_tweet_dataset_0")
+    read = records_read(spark, tmp_path / "log", lambda: prepare_datasets(workspace, keywords, 0))
+    # Three more passes read the raw table and fill the splits' tables and folders.
+    assert read < 6.5 * n_rows
+
+
+def test_exporting_reads_the_edits_once(spark, workspace, keywords, tmp_path):
+    workspace.save_table(texts(spark, "abcdefgh"), "raw_tweet_dataset_0")
+    prepare_datasets(workspace, keywords, 0)
+    edits = stage(frame(spark, EDITS, [(key, key, "AI", NOON) for key in range(1_000)]))
+    assert records_read(spark, tmp_path / "log", lambda: export_annotated(workspace, edits, 0)) < 1_100
+
+
+def test_null_and_repeated_rows_are_dealt_and_corrected(spark, workspace, keywords):
+    rows = [*[(key, f"ai {key}") for key in range(20)] * 2, (None, "ai none"), (3, "ai again"), (30, None), (31, " ")]
+    tweets = frame(spark, "row_id bigint, text string", rows)
+    workspace.save_table(tweets, "raw_tweet_dataset_0")
+    prepare_datasets(workspace, keywords, 0)
+    edits = [*[(key, key, "ABSTAIN", NOON) for key in range(10)] * 2, (10, None, "OTHER", NOON), (11, 11, None, None)]
+    exported = by_key(export_annotated(workspace, frame(spark, EDITS, edits), 0), "text", "split", "id", "label")
+    dealt = with_fixed_split(distinct_texts(tweets), "row_id").collect()
+    assert len(exported) == len(dealt) == 23
+    for key, text, split in dealt:
+        rule = int(text != "")
+        label = {"weak_train": None, "train": rule}.get(split, -1 if key in range(10) else rule)
+        assert exported[text][::2] == (split, label)
+    sizes = {"test": 5, "dev": 5, "weak_train": 5, "train": 8}
+    assert {row[:2] for row in exported.values()} == {(split, n) for split in sizes for n in range(sizes[split])}
+
+
+@pytest.mark.parametrize("values", [[], [None]])
+def test_a_version_without_texts_has_empty_exports(spark, workspace, keywords, values):
+    workspace.save_table(texts(spark, values), "raw_tweet_dataset_0")
+    assert_rows(prepare_datasets(workspace, keywords, 0), [])
+    assert_rows(export_annotated(workspace, frame(spark, EDITS, []), 0), [])
+
+
 def test_a_late_older_edit_does_not_undo_a_newer_one(spark, workspace):
     labelled = frame(spark, "row_id bigint, label int", [(1, 0), (2, 0), (3, 1)])
     newer = [(1, 1, "AI", NOON), (2, 99, "AI", NOON)]

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from feedloom.operators.splits import sample, with_fixed_split, with_ratio_split
+from feedloom.operators.splits import draw, lowest_draws, sample, split_ends, with_fixed_split, with_ratio_split
 from tests.helpers import assert_rows, by_key
 
 
@@ -25,6 +25,14 @@ def test_fixed_splits_have_exact_sizes_and_no_bias(spark, n_rows, sizes):
     assert all(abs(lower_half[name] - size / 2) <= 3 * size**0.5 for name, size in sizes.items())
 
 
+@pytest.mark.parametrize("least_lot", [0, 0.3], ids=["even", "no low draws"])
+def test_the_lowest_draws_tell_where_the_fixed_splits_end(spark, least_lot):
+    rows, sizes = spark.range(2_000).where(draw("id", "fixed split", 42) >= least_lot), {"test": 30, "dev": 70}
+    drawn, n_drawn = lowest_draws(rows, "id", rows.count(), 100)
+    assert 100 <= n_drawn == drawn.count() < 1_000
+    assert split_ends(drawn, "id", rows.count(), sizes) == split_ends(rows, "id", rows.count(), sizes)
+
+
 def test_ratio_splits_and_samples_are_independent_draws(spark):
     drawn = by_key(with_ratio_split(sample(spark.range(100_000), "id", 0.1), "id"), "id", "split")
     assert Counter(drawn.values()) == pytest.approx({"train": 8_000, "validation": 1_000, "test": 1_000}, abs=250)
