@@ -30,22 +30,25 @@ def text_spread(tweets: DataFrame) -> DataFrame:
     """Per text ``hash``: its rows, distinct tweets and clients, and first and last ``row_id``.
 
     The first step is keyed by hash and tweet, or hash and client, which shares a viral text among
-    all tasks. The second adds up one partial row per task. Two ``count_distinct`` would do the
-    same, but shuffle every row three times instead of twice.
+    all tasks. The second adds up one partial row per task. The clients' groups account for every row,
+    so a tweet's group is shuffled again only if it has surplus rows: repeats, or rows without an id.
     """
-    is_tweet, has_value = F.col("kind") == 0, F.col("value").isNotNull()
+    is_client, has_value = F.col("kind") == 1, F.col("value").isNotNull()
+    row_id, n_rows = F.when(is_client, F.col("row_id")), F.sum(F.when(is_client, F.col("count")))
     return (
         tweets.where(F.col("text").isNotNull())
         .withColumn("digest", F.unhex(content_hash(F.col("text"))))
         .select("digest", "row_id", F.posexplode(F.array("id_str", "source")).alias("kind", "value"))
         .groupBy("digest", "kind", "value")
-        .agg(F.count("*").alias("n_rows"), F.min("row_id").alias("first"), F.max("row_id").alias("last"))
+        .agg(F.count("*").alias("count"), F.min(row_id).alias("first"), F.max(row_id).alias("last"))
+        .withColumn("surplus", F.when(is_client, 0).otherwise(F.col("count") - has_value.cast("int")))
+        .where(is_client | (F.col("surplus") > 0))
         .groupBy("digest")
         .agg(
             F.lower(F.hex("digest")).alias("hash"),
-            F.sum(F.when(is_tweet, F.col("n_rows"))).alias("n_rows"),
-            F.count_if(is_tweet & has_value).alias("n_tweets"),
-            F.count_if(~is_tweet & has_value).alias("n_sources"),
+            n_rows.alias("n_rows"),
+            (n_rows - F.sum("surplus")).alias("n_tweets"),
+            F.count_if(is_client & has_value).alias("n_sources"),
             F.min("first").alias("first_row_id"),
             F.max("last").alias("last_row_id"),
         )

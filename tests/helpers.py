@@ -132,6 +132,12 @@ def bytes_shuffled(spark, folder, action):
     return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in _task_metrics(spark, folder, action))
 
 
+def records_shuffled(spark, folder, action):
+    """How many records the tasks of an action write to shuffles, by an event log that is written to a new folder."""
+    tasks = _task_metrics(spark, folder, action)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 def _task_metrics(spark, folder, action):
     context, java = spark.sparkContext._jsc.sc(), spark._jvm
     folder.mkdir()

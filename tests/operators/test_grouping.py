@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedloom.operators import grouping
 from feedloom.operators.dedup import first_per_text, text_spread
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, records_shuffled, settings
 
 
 @pytest.fixture
@@ -51,3 +51,20 @@ def test_the_spread_of_a_text_counts_distinct_tweets_and_clients(spark):
     rows = [(1, "7", "a", "web"), (2, "7", "a", "app"), (3, "8", "a", "web"), (4, "9", "a", None), (5, "7", "b", None)]
     tweets = frame(spark, "row_id bigint, id_str string, text string, source string", [*rows, (6, "1", None, "web")])
     assert_rows(text_spread(tweets).drop("hash"), [(4, 3, 2, 1, 4), (1, 1, 0, 5, 5)])
+
+
+def test_the_spread_of_null_empty_and_repeated_rows(spark):
+    schema = "row_id bigint, id_str string, text string, source string"
+    nameless = [(1, None, "a", None), (2, None, "b", "web"), (3, None, "b", "web"), (4, "web", "b", "web")]
+    repeated = [*[(5, "7", "", "")] * 3, (None, "", "", None), (None, "7", " ", "app")]
+    expected = [(1, 0, 0, 1, 1), (3, 1, 1, 2, 4), (4, 2, 1, 5, 5), (1, 1, 1, None, None)]
+    assert_rows(text_spread(frame(spark, schema, nameless + repeated)).drop("hash"), expected)
+    assert_rows(text_spread(frame(spark, schema, [])), [])
+
+
+def test_a_tweet_without_repeats_is_shuffled_once_and_its_client_twice(spark, tmp_path):
+    n_rows = 20_000
+    tweets = spark.range(n_rows).selectExpr("id AS row_id", "hex(id) AS id_str", "hex(id) AS text", "'web' AS source")
+    # Merged into one task, so few rows would be folded as those of a large table are not.
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert records_shuffled(spark, tmp_path / "log", text_spread(tweets).collect) <= 3 * n_rows
